@@ -1,0 +1,83 @@
+"""What each measure computes, and which filters it looks past."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from calltally.operators.groups import Ranking, highest_first, lowest_first
+from calltally.plans.dimensions import is_unmapped
+from calltally.schemas import STATUS
+
+
+@dataclass(frozen=True)
+class Total:
+    """A sum over rows of one agent each. It treats the attributes in ``ignores`` as neither grouped nor filtered."""
+
+    term: Callable[[], Column]
+    ignores: Sequence[str] = ()
+    needs: Sequence[str] = ()
+
+
+SUMS = {
+    "_calls": Total(lambda: F.col("calls")),
+    "_seconds": Total(lambda: F.col("duration_sec")),
+    "_agents": Total(lambda: F.lit(1)),
+    "_resolved": Total(lambda: F.col("resolved"), ignores=["resolved_flag"]),
+    "_calls_of_any_status": Total(lambda: F.col("calls"), ignores=[STATUS]),
+    "_unmapped_calls": Total(lambda: F.when(is_unmapped(), F.col("calls")), ignores=[STATUS], needs=[STATUS]),
+    "_unmapped_agents": Total(lambda: F.when(is_unmapped(), 1), ignores=[STATUS], needs=[STATUS]),
+}
+
+
+@dataclass(frozen=True)
+class Aggregate:
+    """A sum, which is 0 over no calls, or a ratio of two, which is null then."""
+
+    numerator: str
+    denominator: str | None = None
+
+    def sums(self) -> list[str]:
+        return [name for name in (self.numerator, self.denominator) if name]
+
+    def value(self) -> Column:
+        numerator = F.coalesce(self.numerator, F.lit(0))
+        return F.try_divide(numerator, self.denominator) if self.denominator else numerator
+
+
+AGGREGATES = {
+    "calls_handled": Aggregate("_calls"),
+    "avg_handle_time_sec": Aggregate("_seconds", "_calls"),
+    "resolution_rate": Aggregate("_resolved", "_calls"),
+    "active_agents": Aggregate("_agents"),
+    "unmapped_call_count": Aggregate("_unmapped_calls"),
+    "unmapped_agent_count": Aggregate("_unmapped_agents"),
+    "unmapped_call_pct": Aggregate("_unmapped_calls", "_calls_of_any_status"),
+}
+BASE_MEASURES = ("calls_handled", "avg_handle_time_sec", "resolution_rate", "active_agents")
+
+# An agent's place among the active members of the team. Filters on agents hide rows but change no rank.
+AGENT_RANKS: dict[str, Ranking] = {
+    "rank_within_team_by_volume": highest_first("calls_handled"),
+    "rank_within_team_by_speed": lowest_first("avg_handle_time_sec"),
+}
+
+# A team's place among those of all known managers. Filters on managers hide rows but change no rank.
+TEAM_RANK = "team_rank_by_volume"
+
+# Plain means of daily mean handle times, as of the last date in view. Date filters never shorten a window.
+ROLLING_7_DAYS = "rolling_7day_avg_handle_time"
+ROLLING_7_ROWS = "rolling_7row_avg_handle_time"
+WINDOW_LENGTH = 7
+
+# Validation: distinct calls follow every filter; the row count and the verdict ignore them all.
+DISTINCT_CALLS = "distinct_call_refs"
+WHOLE_FACT = ("fact_row_count", "dedup_integrity")
+VERDICT_PASS = "PASS"
+VERDICT_FAIL = "FAIL - duplicate call_ref present in fact_call_clean"
+
+MEASURES = (*AGGREGATES, *AGENT_RANKS, TEAM_RANK, ROLLING_7_DAYS, ROLLING_7_ROWS, DISTINCT_CALLS, *WHOLE_FACT)
+COUNTS = (*[name for name, measure in AGGREGATES.items() if measure.denominator is None], DISTINCT_CALLS)
