@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,10 +12,11 @@ from calltally.frames import literal_table
 from calltally.functions.dates import week_start
 from calltally.functions.metrics import sum_or_zero
 from calltally.jobs.gate import LoadRefused
-from calltally.jobs.loading import fact_dates, stage_batch
+from calltally.jobs.loading import stage_batch
+from calltally.jobs.merge import apply_merge, merge_calls, prepare_merge, restated_totals
 from calltally.plans import merging, standardize
 from calltally.plans.calls import agent_days, current_calls
-from calltally.plans.dimensions import agent_dimension, date_dimension, refreshed_agents
+from calltally.plans.dimensions import refreshed_agents
 from calltally.plans.quality import has_invalid_duration
 from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, FACT, QUARANTINE, STAGING
 from calltally.session import in_parallel
@@ -41,49 +41,6 @@ LOAD_LOG = Table(
 )
 
 
-@dataclass(frozen=True)
-class Merge:
-    """What a batch did. ``dates`` are the days whose calls changed; ``restated`` is set if daily totals are kept."""
-
-    changes: DataFrame
-    inserted: int
-    replaced: int
-    kept: int
-    added_seconds: int
-    dates: list[str]
-    restated: DataFrame | None
-
-
-def merge_calls(change: Transaction, calls: DataFrame, batch: str) -> Merge:
-    """Upsert one row per call into the fact table, rewriting only the dates that gain or lose a row.
-
-    If the warehouse keeps daily totals, they are restated in the same transaction.
-    """
-    change.create_if_absent(FACT)
-    changes = checkpoint(merging.plan_merge(change.read(FACT), calls))
-    alters, action = merging.alters_fact(), F.col("merge_action")
-    added_seconds = F.col("duration_sec").cast("bigint") - F.coalesce("stored.duration_sec", F.lit(0))
-    *counts, new_dates, old_dates = changes.agg(
-        *[F.count_if(action == name) for name in (merging.INSERTED, merging.REPLACED, merging.KEPT)],
-        sum_or_zero(F.when(alters, added_seconds)),
-        *[F.collect_set(F.when(alters, F.col(day))).cast("array<string>") for day in ("call_date", "stored.call_date")],
-    ).first()
-    dates = sorted({*new_dates, *old_dates})
-
-    if dates:
-        winners = changes.where(alters).withColumns({"loaded_at": change.now, "batch": F.lit(batch)})
-        others = change.read(FACT, dates)
-        if old_dates:
-            others = others.join(winners.where(action == merging.REPLACED), "call_ref", "left_anti")
-        change.replace(FACT, others.unionByName(winners.select(*others.columns)), dates)
-
-    restated = None
-    if change.has(AGENT_DAYS):
-        restated = merging.restated_agent_days(change.read(AGENT_DAYS, dates), changes)
-        change.replace(AGENT_DAYS, merging.remaining_agent_days(restated), dates)
-    return Merge(changes, *counts, dates, restated)
-
-
 def keep_daily_totals(warehouse: Warehouse) -> None:
     """Start storing totals per date and agent, if not done yet. From then on every load and merge maintains them."""
     if warehouse.snapshot().has(AGENT_DAYS):
@@ -107,14 +64,12 @@ def nightly_refresh(warehouse: Warehouse, exports: DataFrame, batch: str) -> boo
         return False
 
     with warehouse.transaction() as change:
-        change.create_if_absent(DIM_AGENT)
+        change.create_if_absent(FACT, DIM_AGENT, DIM_DATE)
         stage_batch(change, exports, batch)
         merge = merge_calls(change, current_calls(change.read(STAGING, [batch])), batch)
         merged = change.read(FACT)
         if invalid := merged.where(has_invalid_duration()).count():
             raise LoadRefused(invalid, merged.count())
-        agents = agent_dimension(change.read(DIM_AGENT), merge.changes.where(merging.alters_fact()))
-        change.replace_all({DIM_AGENT: agents, DIM_DATE: date_dimension(fact_dates(change))})
     log.info("Batch %s: %d calls inserted, %d replaced, %d kept", batch, merge.inserted, merge.replaced, merge.kept)
     return True
 
@@ -132,15 +87,14 @@ def apply_corrections(warehouse: Warehouse, feed: DataFrame, batch: str) -> None
 
     screened = checkpoint(standardize.screen(feed))
     with warehouse.transaction() as change:
-        before = change.read(FACT)
-        merge = merge_calls(change, merging.correction_batch(screened), batch)
+        merge = prepare_merge(change, merging.correction_batch(screened))
         records = {
-            CORRECTION_LOG: merging.correction_log(screened, merge.changes, before),
+            CORRECTION_LOG: merging.correction_log(screened, merge.changes, change.read(FACT)),
             QUARANTINE: standardize.rejected(screened),
         }
-        if merge.restated is not None:
-            records[RESTATEMENTS] = merging.changed_agent_days(merge.restated)
-        change.add_batch(records, batch)
+        if change.has(AGENT_DAYS):
+            records[RESTATEMENTS] = merging.changed_agent_days(restated_totals(change, merge))
+        in_parallel(change.spark, lambda: apply_merge(change, merge, batch), lambda: change.add_batch(records, batch))
 
 
 def backfill(warehouse: Warehouse, staging: DataFrame, max_batches: int | None = None) -> list[date]:

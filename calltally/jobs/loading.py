@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.frames import literal_table
 from calltally.jobs.gate import validate
 from calltally.jobs.views import publish_views
 from calltally.operators.constraints import count_violations
@@ -107,12 +106,6 @@ def check_constraints(stored: Snapshot, *tables: Table) -> DataFrame:
     return count_violations(rows, {table.name: table.constraints for table in tables})
 
 
-def fact_dates(stored: Snapshot) -> DataFrame:
-    """The dates that have calls, known from the fact table's partitions without reading it."""
-    dates = literal_table(stored.spark, [[day] for day in stored.partitions(FACT)], "call_date string")
-    return dates.select(F.col("call_date").cast("date"))
-
-
 def _replace_fact(change: Transaction, calls: DataFrame) -> None:
     audit = {"loaded_at": change.now, "batch": F.lit(FULL_LOAD), "merge_action": F.lit(INSERTED)}
     change.replace(FACT, calls.withColumns(audit))

@@ -13,7 +13,7 @@ from calltally.measures import Model
 from calltally.operators.compare import DIFFERENT, MATCHED
 from calltally.operators.constraints import PrimaryKey, count_violations
 from calltally.plans import controls, reports
-from calltally.plans.calls import agent_days, current_calls
+from calltally.plans.calls import agent_days
 from calltally.plans.dimensions import enrich_calls, is_unmapped
 from calltally.plans.reconciliation import LAYER_CHECKS, ReportInputs, compare_layers
 from calltally.schemas import DIM_AGENT, DIM_MANAGER, STATUS, column_names
@@ -45,10 +45,13 @@ class DuplicateKeys(ValueError):
     """A table that must have one row per key has more, so every figure built on it would be inflated."""
 
 
-def morning_reports(warehouse: Warehouse, staging: DataFrame, agents: DataFrame, managers: DataFrame) -> DataFrame:
-    """Deduplicate staging and replace the version audit and the four manager reports, sorted, in one commit.
+def morning_reports(
+    warehouse: Warehouse, staging: DataFrame, calls: DataFrame, agents: DataFrame, managers: DataFrame
+) -> DataFrame:
+    """Replace the version audit of staging and the four manager reports on its calls, sorted, in one commit.
 
-    Returns one row of control figures per report, measured from what was stored.
+    The calls are totalled once, so all four see the same. Returns one row of control figures per
+    report, measured from what was stored.
     """
     with warehouse.transaction() as change:
 
@@ -56,7 +59,7 @@ def morning_reports(warehouse: Warehouse, staging: DataFrame, agents: DataFrame,
             change.replace_all({Table(name): reports.presented(report, name) for name, report in named.items()})
 
         def store_manager_reports() -> None:
-            days = checkpoint(agent_days(current_calls(staging)))
+            days = checkpoint(agent_days(calls))
             store(
                 {
                     "agent_scorecard": reports.agent_scorecard(days, agents, managers),

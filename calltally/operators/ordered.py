@@ -113,33 +113,30 @@ def scan_in_order(
 
     ``df`` is read once more to look for hot groups, so it should be a stored or checkpointed table.
     """
-    direction = F.desc if descending else F.asc
-
-    def window(partition: Sequence[str], ordering: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*map(direction, ordering))
+    ordering = _ordering(order, descending)
 
     def scanned(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        return rows.withColumns({name: scan.local(window(partition, order)) for name, scan in scans.items()})
+        window = Window.partitionBy(*partition).orderBy(*ordering)
+        return rows.withColumns({name: scan.local(window) for name, scan in scans.items()})
 
     hot = find_hot_groups(df, keys)
     if hot is None:
         return scanned(df, keys)
 
     slice_keys = [*keys, SLICE]
-    sliced = hot.ordered_slices(df, [direction(column) for column in order])
+    sliced = hot.ordered_slices(df, ordering)
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
     carried = {name: f"_carry_{name}" for name in scans}
     carries = (
         sliced.groupBy(*slice_keys)
         .agg(*[scan.summary(F.col(PLACE)).alias(carried[name]) for name, scan in scans.items()])
-        .withColumns(
-            {carried[name]: scan.carry(F.col(carried[name]), window(keys, [SLICE])) for name, scan in scans.items()}
-        )
+        .withColumns({carried[name]: scan.carry(F.col(carried[name]), slices) for name, scan in scans.items()})
     )
     # There is one summary per hot group plus one per cut between slices, and both numbers are bounded.
     stitched = join_null_safe(scanned(sliced.drop(PLACE), slice_keys), F.broadcast(carries), slice_keys).withColumns(
         {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
     )
-    return scanned(hot.cold_rows(df), keys).unionByName(stitched.drop(*carried.values()))
+    return scanned(hot.cold_rows(df), keys).unionByName(stitched.drop(SLICE, *carried.values()))
 
 
 def list_in_order(
@@ -163,7 +160,10 @@ def list_in_order(
     hot = find_hot_groups(df, keys)
     if hot is None:
         return listed(df, keys)
-    direction = F.desc if descending else F.asc
-    pieces = listed(hot.ordered_slices(df, [direction(column) for column in order]), [*keys, SLICE])
+    pieces = listed(hot.ordered_slices(df, _ordering(order, descending)), [*keys, SLICE])
     whole = pieces.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), joined("listing", [SLICE], True))
     return listed(hot.cold_rows(df), keys).unionByName(whole)
+
+
+def _ordering(order: Sequence[str], descending: bool) -> list[Column]:
+    return [F.desc(column) if descending else F.asc(column) for column in order]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltally.functions.changes import differs
 from calltally.functions.metrics import TOTALS, sum_or_zero
 from calltally.operators.lookup import lookup
 from calltally.operators.skew import is_small
@@ -21,7 +22,8 @@ def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Add to a batch of one row per call the ``stored`` row, as a struct, and the ``merge_action``.
 
     The newer export wins, however late it comes. Of two equally new ones the later staged wins, and
-    the batch wins if either never passed through staging.
+    the batch wins if either never passed through staging. ``alters_fact`` says whether the row has to be
+    written: one that wins with the very values already stored does not.
     """
     if not is_small(stored):
         batch = written(batch)
@@ -31,7 +33,10 @@ def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     wins = (F.col("load_ts") > old["load_ts"]) | ((F.col("load_ts") == old["load_ts"]) & staged_later)
     packed = stored.select("call_ref", F.struct(*VERSION_COLUMNS[1:]).alias("stored"))
     action = F.when(old.isNull(), INSERTED).when(wins, REPLACED).otherwise(KEPT)
-    return batch.join(packed, "call_ref", "left").withColumn("merge_action", action)
+    alters_fact = (action != KEPT) & differs(old, F.struct(*VERSION_COLUMNS[1:]))
+    return batch.join(packed.hint("merge"), "call_ref", "left").withColumns(
+        {"merge_action": action, "alters_fact": alters_fact}
+    )
 
 
 def _rows_for_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -44,11 +49,6 @@ def _rows_for_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.where(F.col("call_ref").between(low, high)).join(batch.select("call_ref"), "call_ref", "left_semi")
 
 
-def alters_fact() -> Column:
-    """Whether a planned row has to be written. One that wins with the very values already stored does not."""
-    return (F.col("merge_action") != KEPT) & ~F.col("stored").eqNullSafe(F.struct(*VERSION_COLUMNS[1:]))
-
-
 def restated_agent_days(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """Daily totals before (``old_``) and after (``new_``) a planned merge, without reading any other call.
 
@@ -65,7 +65,7 @@ def restated_agent_days(totals: DataFrame, changes: DataFrame) -> DataFrame:
             F.lit(False).alias("was_stored"),
         )
 
-    winners = changes.where(alters_fact())
+    winners = changes.where("alters_fact")
     ledger = (
         totals.withColumn("was_stored", F.lit(True))
         .unionByName(entries(winners, 1))

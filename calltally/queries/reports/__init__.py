@@ -62,9 +62,9 @@ def version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def morning_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the version audit and the four manager reports, and return the control figures of each."""
-    inputs = Inputs(spark, data_dir)
-    return reporting.morning_reports(Warehouse.temporary(spark), inputs.staging(), inputs.agents(), inputs.managers())
+    """Deduplicate staging, store the version audit and the four manager reports, and return their control figures."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    return reporting.morning_reports(warehouse, inputs.staging(), inputs.calls(), inputs.agents(), inputs.managers())
 
 
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:

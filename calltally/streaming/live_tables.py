@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from calltally.jobs.incremental import keep_daily_totals, merge_calls
+from calltally.jobs.incremental import keep_daily_totals
+from calltally.jobs.merge import merge_calls
 from calltally.plans.calls import current_calls
 from calltally.plans.reports import manager_rollup
 from calltally.schemas import AGENT_DAYS, FACT
