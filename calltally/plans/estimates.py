@@ -61,8 +61,9 @@ def handle_time_percentiles(calls: DataFrame, agents: DataFrame) -> DataFrame:
 def frequent_topics(calls: DataFrame, least_share: float = 0.015) -> DataFrame:
     """The topics that hold about ``least_share`` or more of the calls with a topic; the long tail is never shuffled."""
     most_possible = int(1 / least_share) + 1
-    summary = calls.select(topic_of(F.col("reason")).alias("topic")).agg(
-        F.count("topic").alias("calls"),
+    topics = calls.select(topic_of(F.col("reason")).alias("topic")).dropna()
+    summary = topics.agg(
+        F.count("*").alias("calls"),
         F.call_function("approx_top_k", F.col("topic"), F.lit(most_possible), F.lit(TRACKED_TOPICS)).alias("top"),
     )
     frequent = summary.select("calls", F.inline("top")).where(F.col("count") >= least_share * F.col("calls"))

@@ -6,19 +6,19 @@ empty field is null. All files of one input share a layout; for mixed layouts se
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from calltally.frames import literal_table
-from calltally.functions.text import parse_integer
-from calltally.operators.lookup import lookup
+from calltally.functions.text import null_if_empty, parse_integer
 from calltally.schemas import EXPORT_HEADERS, EXTRACT_COLUMNS, EXTRACT_SCHEMA, FEEDS, MANAGER_HEADERS, ORG_CHART_HEADERS
 from calltally.session import in_parallel
 from calltally.sources.feeds import Delivery
@@ -40,25 +40,55 @@ def read_csv(spark: SparkSession, path: str, headers: Mapping[str, str], multili
     ``line_no`` rises in reading order, by file name and then by position, and has gaps. A file that
     may hold quoted line breaks is read by one task; ``multiline=False`` lets Spark split large files.
     """
-    rows = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **DIALECT)
-    missing = [header for header in headers.values() if header not in rows.columns]
-    if missing:
+    first_line = spark.read.text(path, lineSep="\n").where(F.btrim("value", F.lit("\r")) != "").first()
+    header_line = first_line.value if first_line else ""
+    names = next(csv.reader([header_line]))
+    if missing := [header for header in headers.values() if header not in names]:
         raise LayoutError(f"{path} lacks the columns {', '.join(missing)}")
 
+    rows = _scan(spark, path, header_line, names, multiline)
+    files = sorted(rows.inputFiles(), key=unquote)
     # Splits of a file start at least this far apart, so each starts in a block of its own.
     block_bytes = max(1, min(spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes()))
-    located = rows.select(
-        F.col("_metadata.file_name").alias("_file"),
-        F.floor(F.col("_metadata.file_block_start") / block_bytes).alias("_block"),
-        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_row"),
-        *[F.col(header).alias(column) for column, header in headers.items()],
-    )
-    files = sorted(rows.inputFiles(), key=unquote)
     blocks = [1 if multiline else Location(spark, unquote(file)).size() // block_bytes + 1 for file in files]
     first_blocks = zip((file.rpartition("/")[2] for file in files), accumulate(blocks, initial=0))
-    numbered = lookup(located, literal_table(spark, first_blocks, "_file string, _first_block bigint"), ["_file"])
-    line_no = (F.col("_first_block") + F.col("_block")) * _ROWS_PER_TASK + F.col("_row") + 1
-    return numbered.select(line_no.alias("line_no"), *headers)
+    located = rows.select(
+        F.col("origin.file_name").alias("file_name"),
+        F.floor(F.col("origin.file_block_start") / block_bytes).alias("block"),
+        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row"),
+        *[F.col(f"field_{names.index(header)}").alias(column) for column, header in headers.items()],
+    )
+    # The list of files is one that Spark already holds in a single process to plan the scan.
+    starts = F.broadcast(literal_table(spark, first_blocks, "file_name string, first_block bigint"))
+    line_no = (F.col("first_block") + F.col("block")) * _ROWS_PER_TASK + F.col("row") + 1
+    return located.join(starts, "file_name", "left").select(line_no.alias("line_no"), *headers)
+
+
+def _scan(spark: SparkSession, path: str, header_line: str, names: Sequence[str], multiline: bool) -> DataFrame:
+    """The files' records as ``field_0``, ``field_1`` and so on, with their ``origin``. Every header is checked.
+
+    Left to detect CRLF as the end of multi-line records, Spark also rewrites it inside quoted text. So
+    such records are ended at LF instead, and the CR left on the last field of each is taken off here.
+    """
+    keeps_cr = multiline and header_line.endswith("\r")
+    if keeps_cr and not header_line.endswith('"\r'):
+        names = [*names[:-1], names[-1] + "\r"]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    records = {"multiLine": True, "lineSep": "\n"} if multiline else {}
+    fields = [f"field_{index}" for index in range(len(names))]
+    rows = spark.read.csv(path, schema, enforceSchema=False, **records, **DIALECT)
+    rows = rows.select("*", "_metadata").toDF(*fields, "origin")
+    if not keeps_cr:
+        return rows
+
+    def without_cr(field: str, later: Sequence[str]) -> Column:
+        ends_record = F.col(field).endswith("\r") & F.coalesce(*later, F.lit(None)).isNull()
+        return F.when(ends_record, null_if_empty(F.left(field, F.length(field) - 1))).otherwise(F.col(field))
+
+    is_empty_line = F.col(fields[0]).eqNullSafe("\r") & F.coalesce(*fields[1:], F.lit(None)).isNull()
+    return rows.where(~is_empty_line).withColumns(
+        {field: without_cr(field, fields[index + 1 :]) for index, field in enumerate(fields)}
+    )
 
 
 def read_feed(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

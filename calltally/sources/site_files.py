@@ -8,10 +8,12 @@ also drops repeated deliveries.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltally.frames import evaluate_once
+from calltally.frames import evaluate_once, literal_table
 from calltally.functions.text import null_if_empty
 from calltally.schemas import EXPORT_HEADERS
 from calltally.storage.files import Location
@@ -34,12 +36,15 @@ def read_site_folder(spark: SparkSession, folder: str, site_pattern: str = SITE_
     """
     root = Location(spark, folder).path
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    file_name = F.substr(F.col("path"), F.lit(len(root) + 2))
-    return files.select(
-        file_name.alias("file_name"),
-        F.regexp_extract(file_name, site_pattern, 1).alias("site_name"),
-        F.col("content").cast("string").alias("csv_text"),
+    contents = files.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_name"), F.col("content").cast("string").alias("csv_text")
     )
+    # Spark lists files of no bytes but gives them no row.
+    prefix = len(urlsplit(root).path) + 1
+    listed = [[unquote(urlsplit(file).path)[prefix:], ""] for file in files.inputFiles()]
+    empty = literal_table(spark, listed, contents.schema).join(contents, "file_name", "left_anti")
+    site_name = F.regexp_extract("file_name", site_pattern, 1).alias("site_name")
+    return contents.unionByName(empty).select("file_name", site_name, "csv_text")
 
 
 def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:

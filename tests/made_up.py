@@ -120,6 +120,17 @@ def csv_text(rows: Iterable[dict], headers: Mapping[str, str] = EXPORT_HEADERS,
     return text.getvalue()
 
 
+def write_delivery(folder: Path, feeds: Mapping[str, Sequence[dict]]) -> str:
+    """Write feeds as CSV files, with an org chart on which agent 1 moves from manager M1 to M2."""
+    texts = {feed: csv_text(feeds.get(feed, [])) for feed in FEEDS}
+    texts["org_chart"] = "AgentNum,AgentName,ManagerID\r\n1,Ann,M1\r\n,Vacant,M1\r\n1,Ann,M2\r\n"
+    texts["manager_reference"] = "ManagerID,ManagerName,Title\r\nM1,Bo,Lead\r\nM2,Cy,Lead\r\n"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(text, newline="")
+    return str(folder)
+
+
 def write_rows(path: Path, table: str, rows: Sequence[dict]) -> None:
     fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, INPUT_SCHEMAS[table].split(","))]
     path.parent.mkdir(parents=True, exist_ok=True)
