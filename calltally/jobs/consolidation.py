@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltally.frames import union_all
-from calltally.functions.metrics import sum_or_zero
 from calltally.jobs.gate import validate
 from calltally.plans import standardize
 from calltally.plans.calls import consolidated_calls, wins_per_source
@@ -136,5 +135,5 @@ def consolidate_site_folder(warehouse: Warehouse, folder: str, org_chart: DataFr
 
 def _rejects_per_site(files: DataFrame, records: DataFrame) -> DataFrame:
     kinds = {"unreadable_files": files, "malformed_records": records}
-    marks = union_all([rows.select("site_name", F.lit(1).alias(kind)) for kind, rows in kinds.items()], fill_missing=True)
-    return marks.groupBy("site_name").agg(*[sum_or_zero(kind).alias(kind) for kind in kinds])
+    faults = union_all(rows.select("site_name", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
+    return faults.groupBy("site_name").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,15 @@ from calltally.plans import merging, standardize
 from calltally.plans.calls import agent_days, current_calls
 from calltally.plans.dimensions import refreshed_agents
 from calltally.plans.quality import has_invalid_duration
-from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, FACT, QUARANTINE, STAGING
+from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, FACT, STAGING
 from calltally.session import in_parallel
-from calltally.storage.scratch import checkpoint
-from calltally.storage.warehouse import Table, Transaction, Warehouse
+from calltally.storage.scratch import checkpoint, written
+from calltally.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 CORRECTION_LOG = Table("correction_log", partition="batch")
+REJECTED_CORRECTIONS = Table("rejected_corrections", partition="batch")
 AGENT_CHANGES = Table("agent_changes", partition="batch")
 RESTATEMENTS = Table(
     "restated_agent_days",
@@ -77,8 +79,9 @@ def nightly_refresh(warehouse: Warehouse, exports: DataFrame, batch: str) -> boo
 def apply_corrections(warehouse: Warehouse, feed: DataFrame, batch: str) -> None:
     """Upsert a feed of late corrections straight into the fact table, whatever their age or duration.
 
-    ``correction_log`` gets the outcome of every line and the quarantine the malformed ones. If daily
-    totals are kept, ``restated_agent_days`` lists the figures that moved. A batch name is applied only once.
+    ``correction_log`` gets the outcome of every line, and malformed ones are quarantined in
+    ``rejected_corrections``. If daily totals are kept, ``restated_agent_days`` lists the figures that
+    moved. A batch name is applied only once.
     """
     if batch in warehouse.snapshot().partitions(CORRECTION_LOG):
         log.info("Corrections %s were already applied", batch)
@@ -90,7 +93,7 @@ def apply_corrections(warehouse: Warehouse, feed: DataFrame, batch: str) -> None
         merge = prepare_merge(change, merging.correction_batch(screened))
         records = {
             CORRECTION_LOG: merging.correction_log(screened, merge.changes, change.read(FACT)),
-            QUARANTINE: standardize.rejected(screened),
+            REJECTED_CORRECTIONS: standardize.rejected(screened),
         }
         if change.has(AGENT_DAYS):
             records[RESTATEMENTS] = merging.changed_agent_days(restated_totals(change, merge))
@@ -101,31 +104,35 @@ def backfill(warehouse: Warehouse, staging: DataFrame, max_batches: int | None =
     """Merge a staging history into the fact table one week of arrivals at a time; return the weeks done.
 
     Each week is committed with its row in ``load_log``, which is all that a later run needs to carry on.
-    A week that is in the log is not read again. ``max_batches`` ends this run early.
+    A week that is in the log is not merged again. ``max_batches`` ends this run early.
     """
     with warehouse.transaction() as stored:
         stored.create_if_absent(FACT, LOAD_LOG)
-    weeks, (fact_rows, fact_seconds) = in_parallel(
-        warehouse.spark,
-        staging.groupBy(week_start(F.col("ingested_at").cast("date")))
-        .agg(F.count("*"), F.count_if(F.col("agent_num").isNull()))
-        .collect,
-        stored.read(FACT).agg(F.count("*"), sum_or_zero("duration_sec")).first,
-    )
+    arrivals = staging.withColumn("week", week_start(F.col("ingested_at").cast("date")))
+    weeks = arrivals.groupBy("week").agg(F.count("*"), F.count_if(F.col("agent_num").isNull())).collect()
     finished = stored.partitions(LOAD_LOG)
-    pending = sorted(week for week in weeks if week[0].isoformat() not in finished)[:max_batches]
-
-    for monday, rows_read, rows_skipped in pending:
-        start = F.lit(monday.isoformat()).cast("timestamp_ntz")
-        arrivals = staging.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + timedelta(weeks=1)))
+    pending = sorted(counts for counts in weeks if counts.week.isoformat() not in finished)[:max_batches]
+    mondays = [counts.week for counts in pending]
+    if not pending:
+        return mondays
+
+    # Filters on a zoneless time do not reach Parquet, so staging is split once instead of scanned for each week.
+    batches = written(current_calls(arrivals.where(F.col("week").isin(mondays)), per=["week"]), partition="week")
+    fact_rows, fact_seconds = stored.read(FACT).agg(F.count("*"), sum_or_zero("duration_sec")).first()
+    for monday, *row_counts in pending:
         with warehouse.transaction() as change:
-            merge = merge_calls(change, current_calls(arrivals), f"backfill-{monday}")
+            merge = prepare_merge(change, batches.where(F.col("week") == monday).drop("week"))
             fact_rows += merge.inserted
             fact_seconds += merge.added_seconds
-            entry = (monday, rows_read, rows_skipped, merge.inserted, merge.replaced, merge.kept, fact_rows, fact_seconds)
-            change.replace(LOAD_LOG, literal_table(warehouse.spark, [entry], LOAD_LOG.columns), [monday.isoformat()])
+            entry = [monday, *row_counts, merge.inserted, merge.replaced, merge.kept, fact_rows, fact_seconds]
+            log_row = literal_table(change.spark, [entry], LOAD_LOG.columns)
+            in_parallel(
+                change.spark,
+                partial(apply_merge, change, merge, f"backfill-{monday}"),
+                partial(change.replace, LOAD_LOG, log_row, [monday.isoformat()]),
+            )
         log.info("Backfilled the week of %s; the fact table has %d rows", monday, fact_rows)
-    return [monday for monday, _, _ in pending]
+    return mondays
 
 
 def upsert_agents(warehouse: Warehouse, staff_export: DataFrame, batch: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from calltally.frames import literal_table
 from calltally.functions.metrics import sum_or_zero
+from calltally.operators.skew import broadcast_limit
 from calltally.plans import merging
 from calltally.plans.dimensions import agent_dimension, date_dimension
 from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, FACT
@@ -27,17 +28,19 @@ class Merge:
     replaced: int
     kept: int
     added_seconds: int
+    replaced_key_bytes: int
     dates: list[str]
 
 
 def prepare_merge(stored: Snapshot, calls: DataFrame) -> Merge:
     """Set one row per call against the stored calls, without changing anything yet."""
     changes = checkpoint(merging.plan_merge(stored.read(FACT), calls))
-    alters = F.col("alters_fact")
+    action, alters = F.col("merge_action"), F.col("alters_fact")
     added_seconds = F.col("duration_sec").cast("bigint") - F.zeroifnull("stored.duration_sec")
     *counts, new_dates, old_dates = changes.agg(
-        *[F.count_if(F.col("merge_action") == name) for name in (merging.INSERTED, merging.REPLACED, merging.KEPT)],
+        *[F.count_if(action == name) for name in (merging.INSERTED, merging.REPLACED, merging.KEPT)],
         sum_or_zero(F.when(alters, added_seconds)),
+        sum_or_zero(F.when(action == merging.REPLACED, F.octet_length("call_ref"))),
         *[F.collect_set(F.when(alters, F.col(day))).cast("array<string>") for day in ("call_date", "stored.call_date")],
     ).first()
     return Merge(changes, *counts, dates=sorted({*new_dates, *old_dates}))
@@ -52,19 +55,28 @@ def apply_merge(change: Transaction, merge: Merge, batch: str) -> None:
     if not merge.dates:
         return
     winners = merge.changes.where("alters_fact").withColumns({"loaded_at": change.now, "batch": F.lit(batch)})
-    others = change.read(FACT, merge.dates)
-    if merge.replaced:
-        others = others.join(winners.where(F.col("merge_action") == merging.REPLACED), "call_ref", "left_anti")
-
-    writes = [(FACT, others.unionByName(winners.select(*others.columns)), merge.dates)]
+    writes = [partial(_rewrite_dates, change, merge, winners)]
     if change.has(AGENT_DAYS):
-        writes.append((AGENT_DAYS, merging.remaining_agent_days(restated_totals(change, merge)), merge.dates))
+        totals = merging.remaining_agent_days(restated_totals(change, merge))
+        writes.append(partial(change.replace, AGENT_DAYS, totals, merge.dates))
     if change.has(DIM_AGENT):
-        writes.append((DIM_AGENT, agent_dimension(change.read(DIM_AGENT), winners)))
+        writes.append(partial(change.replace, DIM_AGENT, agent_dimension(change.read(DIM_AGENT), winners)))
     if change.has(DIM_DATE):
         dates = literal_table(change.spark, [[day] for day in change.partitions(FACT) + merge.dates], "day string")
-        writes.append((DIM_DATE, date_dimension(dates.select(F.col("day").cast("date").alias("call_date")))))
-    in_parallel(change.spark, *[partial(change.replace, *write) for write in writes])
+        calendar = date_dimension(dates.select(F.col("day").cast("date").alias("call_date")))
+        writes.append(partial(change.replace, DIM_DATE, calendar))
+    in_parallel(change.spark, *writes)
+
+
+def _rewrite_dates(change: Transaction, merge: Merge, winners: DataFrame) -> None:
+    """If the replaced keys are few enough to broadcast, the rows that stay go from scan to write without a shuffle."""
+    stored = change.read(FACT, merge.dates)
+    winners = winners.select(*stored.columns)
+    replaced = winners.where(F.col("merge_action") == merging.REPLACED).select("call_ref")
+    few = merge.replaced_key_bytes <= broadcast_limit(change.spark)
+    if few:
+        replaced, winners = F.broadcast(replaced), winners.hint("rebalance", "call_date")
+    change.replace(FACT, stored.join(replaced, "call_ref", "left_anti").union(winners), merge.dates, clustered=few)
 
 
 def merge_calls(change: Transaction, calls: DataFrame, batch: str) -> Merge:

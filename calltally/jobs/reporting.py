@@ -18,7 +18,7 @@ from calltally.plans.dimensions import enrich_calls, is_unmapped
 from calltally.plans.reconciliation import LAYER_CHECKS, ReportInputs, compare_layers
 from calltally.schemas import DIM_AGENT, DIM_MANAGER, STATUS, column_names
 from calltally.session import in_parallel
-from calltally.storage.scratch import checkpoint
+from calltally.storage.scratch import checkpoint, reusable
 from calltally.storage.warehouse import Table, Warehouse
 
 # Each morning report, with the column whose sum serves as its control total.
@@ -111,7 +111,7 @@ def reconcile(warehouse: Warehouse, calls: DataFrame, agents: DataFrame, manager
     Returns one row of counts per check. Raises :class:`DuplicateKeys` first if any call occurs twice,
     since both layers would then agree on wrong figures.
     """
-    calls = checkpoint(calls.select("call_ref", "agent_num", "call_date", "duration_sec", "resolved_flag"))
+    calls = reusable(calls.select("call_ref", "agent_num", "call_date", "duration_sec", "resolved_flag"))
     integrity = controls.dedup_integrity(calls).first()
     if integrity.dedup_integrity != controls.INTEGRITY_PASS:
         raise DuplicateKeys(f"{integrity.row_count} fact rows hold only {integrity.distinct_call_refs} calls")

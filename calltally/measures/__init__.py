@@ -1,10 +1,13 @@
 """Fifteen measures that can be asked for at any grain and under any filters, as a dashboard does.
 
 They are defined apart from the reports on purpose, so that each layer can be checked against the other.
+The order of steps gives a measure its meaning: aggregate under the filters it obeys, rank or roll, and
+only then apply the filters it looks past. Filtering earlier would make every rank 1 and cut windows short.
 """
 
-from calltally.measures.definitions import BASE_MEASURES, MEASURES
-from calltally.measures.evaluation import evaluate, evaluate_levels
-from calltally.measures.model import ATTRIBUTES, Filters, Model
+from calltally.measures.aggregates import BASE_MEASURES
+from calltally.measures.context import ATTRIBUTES, Filters
+from calltally.measures.evaluation import MEASURES, evaluate, evaluate_levels
+from calltally.measures.model import Model
 
 __all__ = ["ATTRIBUTES", "BASE_MEASURES", "MEASURES", "Filters", "Model", "evaluate", "evaluate_levels"]

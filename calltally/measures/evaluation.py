@@ -1,57 +1,24 @@
-"""Evaluating measures for all cells of a table at once.
-
-The order of steps is what gives measures their meaning: aggregate under the filters a measure obeys,
-rank or roll, and only then apply the filters it looks past. Filtering earlier would make every rank 1
-and cut rolling windows short.
-"""
+"""Putting the families of measures together into one table, with all its cells computed at once."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.frames import literal_table, union_all, with_constants
-from calltally.functions.dates import calendar_columns
-from calltally.functions.metrics import sum_totals
-from calltally.measures import definitions as defined
-from calltally.measures.model import (
-    AGENT,
-    ATTRIBUTES,
-    CALENDAR,
-    MANAGER,
-    Filters,
-    Model,
-    filtered,
-    selected_values,
-    without_empty_reasons,
-)
-from calltally.operators.groups import highest_first, with_ranks
-from calltally.operators.joins import join_null_safe
-from calltally.operators.rolling import dense_active_mean, dense_calendar_mean
-from calltally.storage.scratch import checkpoint
-
-
-@dataclass(frozen=True)
-class _Context:
-    """What tells cells apart, and which calls they see."""
-
-    grain: Sequence[str]
-    filters: Filters
-
-    def attributes(self) -> list[str]:
-        return _distinct([*self.grain, *self.filters])
+from calltally.frames import union_all, with_constants
+from calltally.measures.aggregates import AGGREGATES, COUNTS, aggregate, aggregate_levels, looked_past
+from calltally.measures.context import ATTRIBUTES, MANAGER, Context, Filters, unique
+from calltally.measures.model import Model
+from calltally.measures.ranks import AGENT_RANKS, TEAM_RANK, rank_agents, rank_teams
+from calltally.measures.rolling import OVER_WORKING_DAYS, ROLLING_MEANS, rolling_means
+from calltally.measures.validation import DISTINCT_CALLS, WHOLE_FACT, distinct_calls, whole_fact
+from calltally.operators.joins import side_by_side
+from calltally.operators.lookup import lookup
 
-    def only(self, attributes: Collection[str]) -> _Context:
-        grain = [name for name in self.grain if name in attributes]
-        return _Context(grain, {name: wanted for name, wanted in self.filters.items() if name in attributes})
-
-    def without(self, attributes: Collection[str]) -> _Context:
-        return self.only(set(ATTRIBUTES) - set(attributes))
+MEASURES = (*AGGREGATES, *AGENT_RANKS, TEAM_RANK, *ROLLING_MEANS, DISTINCT_CALLS, *WHOLE_FACT)
 
 
 def evaluate(
@@ -63,36 +30,17 @@ def evaluate(
 ) -> DataFrame:
     """One row per combination of ``by`` that has calls or a rolling value, with a column for each measure.
 
-    Agent ranks and the seven-row mean need one agent per row, and the team rank one manager, whether by
-    grouping or by a filter on a single value; otherwise they are null. Calls without a known manager
+    Agent ranks and the working-day mean need one agent per row, and the team rank one manager, whether
+    by grouping or by a filter on a single value; otherwise they are null. Calls without a known manager
     take no place in the team ranking unless ``rank_blank_manager`` is set.
     """
-    filters = dict(filters or {})
-    _check_names(measures, [*by, *filters])
-    pinned = [name for name in ("agent_num", "manager_id") if name in filters and _is_single_value(filters[name])]
-    context = _Context(_distinct([*by, *pinned]), filters)
-
-    # Rows of single agents show the rank of their whole team, which takes a coarser aggregate of its own.
-    teams = _Context([name for name in context.grain if name not in ("agent_num", "agent_name")], filters)
-    apart = {defined.TEAM_RANK}.intersection(measures) if teams.grain != context.grain else set()
-    together = [name for name in measures if name not in apart]
-
-    blocks = _rolling_means(model, together, context)
-    if defined.DISTINCT_CALLS in together:
-        blocks.append(_distinct_calls(model, context))
-    if not blocks or not set(together).isdisjoint([*defined.AGGREGATES, *defined.AGENT_RANKS, defined.TEAM_RANK]):
-        blocks.append(_aggregates_and_ranks(model, together, context, rank_blank_manager))
-    cells = reduce(lambda left, right: _side_by_side(left, right, context.grain, "full"), reversed(blocks))
-    if apart and teams.only(MANAGER).grain:
-        team_ranks = _aggregates_and_ranks(model, [defined.TEAM_RANK], teams, rank_blank_manager)
-        cells = join_null_safe(cells, team_ranks, teams.grain, "left")
-    if not set(measures).isdisjoint(defined.WHOLE_FACT):
-        cells = with_constants(cells, _whole_fact(model))
-
-    blank_types = {name: "double" if name == defined.ROLLING_7_ROWS else "int" for name in measures}
-    blanks = {name: F.lit(None).cast(blank_types[name]) for name in measures if name not in cells.columns}
-    zeros = {name: F.coalesce(name, F.lit(0)) for name in measures if name in defined.COUNTS}
-    return cells.withColumns(blanks | zeros).select(*by, *measures)
+    context = _checked_context(measures, by, filters)
+    context = context.also_by(*filter(context.pins, ["agent_num", "manager_id"]))
+    undefined = _undefined_measures(context)
+    cells = _cells(model, [name for name in measures if name not in undefined], context, rank_blank_manager)
+    nulls = {name: F.lit(None).cast(data_type) for name, data_type in undefined.items()}
+    zeros = {name: F.zeroifnull(name) for name in (*COUNTS, DISTINCT_CALLS) if name in measures}
+    return cells.withColumns(nulls | zeros).select(*by, *measures)
 
 
 def evaluate_levels(
@@ -100,163 +48,58 @@ def evaluate_levels(
 ) -> DataFrame:
     """Stack the measures at several named grains, as a drill-down matrix shows them; ``grain`` names the level.
 
-    Every subtotal comes from the calls. Plain aggregates take one pass for all levels; ranks,
-    rolling means and measures that look past an attribute in use are evaluated level by level.
+    Every subtotal comes from the calls, never from the figures of a finer level. Plain aggregates take
+    one pass for all levels, and other measures one for each.
     """
-    filters = dict(filters or {})
-    columns = _distinct(name for level in levels.values() for name in level)
-    _check_names(measures, [*columns, *filters])
-    sums = _sums_of(name for name in measures if name in defined.AGGREGATES)
-    ignored = {attribute for name in sums for attribute in defined.SUMS[name].ignores}
-    if not set(measures) <= defined.AGGREGATES.keys() or not ignored.isdisjoint([*columns, *filters]):
-        tables = [evaluate(model, measures, by, filters).withColumn("grain", F.lit(n)) for n, by in levels.items()]
-        return union_all(tables, fill_missing=True).select("grain", *columns, *measures)
-
-    # Each level is first totalled per agent, so that counting agents is counting rows.
-    per_agent = _distinct(["agent_num", *_needed_by(sums)])
-    memberships = [
-        F.struct(F.lit(name).alias("grain"), *[F.when(F.lit(c in level), F.col(c)).alias(c) for c in columns])
-        for name, level in levels.items()
-    ]
-    terms = (
-        model.totals([*columns, *per_agent], filters)
-        .withColumn("_cell", F.explode(F.array(*memberships)))
-        .groupBy(*[F.col("_cell")[c].alias(f"_{c}") for c in ["grain", *columns]], *per_agent)
-        .agg(*sum_totals())
-        .select(*[F.col(f"_{c}").alias(c) for c in ["grain", *columns]], *[defined.SUMS[n].term().alias(n) for n in sums])
-    )
-    # A grand total has its row even when there are no calls.
-    grand_totals = [[name] for name, level in levels.items() if not level]
-    terms = union_all([terms, literal_table(terms.sparkSession, grand_totals, "grain string")], fill_missing=True)
-    cells = terms.groupBy("grain", *columns).agg(*[F.sum(name).alias(name) for name in sums])
-    return cells.select("grain", *columns, *[defined.AGGREGATES[name].value().alias(name) for name in measures])
-
-
-def _aggregates_and_ranks(model: Model, measures: Sequence[str], context: _Context, rank_blank: bool) -> DataFrame:
-    grain = set(context.grain)
-    agent_ranks = {name: rank for name, rank in defined.AGENT_RANKS.items() if name in measures and "agent_num" in grain}
-    rank_teams = defined.TEAM_RANK in measures and not grain.isdisjoint(MANAGER)
-
-    # A filter that a rank looks past is applied last. Its attribute has one value per cell, so it can ride along.
-    looked_past = set(AGENT) if agent_ranks else set()
-    if rank_teams:
-        looked_past |= set(MANAGER) if "manager_id" in grain else grain.intersection(MANAGER)
-    late = context.only(looked_past).filters
-    early = _Context(
-        _distinct([*context.grain, *late, *(["team_id"] if agent_ranks else [])]), context.without(looked_past).filters
-    )
-    wanted = [name for name in measures if name in defined.AGGREGATES]
-    cells = _aggregates(model, _distinct(["calls_handled", *wanted, *[r.column for r in agent_ranks.values()]]), early)
-
-    if agent_ranks:
-        cells = with_ranks(cells, [*early.without([*AGENT, *MANAGER]).grain, "team_id"], **agent_ranks)
-    if rank_teams:
-        competes = F.lit(rank_blank) | F.col(early.only(MANAGER).grain[0]).isNotNull()
-        # Nulls sort last, so a group without a score takes no place from the others.
-        scored = cells.withColumn("_score", F.when(competes, F.col("calls_handled")))
-        cells = with_ranks(scored, early.without(MANAGER).grain, _rank=highest_first("_score"))
-        cells = cells.withColumn(defined.TEAM_RANK, F.when(competes, F.col("_rank")))
-    return filtered(cells, late).select(*context.grain, *[name for name in measures if name in cells.columns])
-
-
-def _aggregates(model: Model, measures: Sequence[str], context: _Context) -> DataFrame:
-    """Sums that see the same calls share one aggregation; those that look past an attribute are joined on."""
-    sums = _sums_of(measures)
-    passes = defaultdict(list)
-    for name in sums:
-        passes[frozenset(defined.SUMS[name].ignores).intersection(context.attributes())].append(name)
-    ignored = frozenset().union(*passes)
-    totals = model.totals([*context.grain, *ignored, *_needed_by(sums)], context.without(ignored).filters)
-    if ignored:
-        totals = checkpoint(totals)
-
-    def summed(names: Sequence[str], seen: _Context) -> DataFrame:
-        rows = filtered(totals, seen.only(ignored).filters)
-        if ignored:
-            per_agent = rows.groupBy(*_distinct([*seen.grain, "agent_num", *_needed_by(names)]))
-            rows = per_agent.agg(*sum_totals())
-        return rows.groupBy(*seen.grain).agg(*[F.sum(defined.SUMS[name].term()).alias(name) for name in names])
-
-    cells = summed(passes.pop(frozenset()), context)
-    for attributes, names in passes.items():
-        wider = context.without(attributes)
-        cells = _side_by_side(cells, summed(names, wider), wider.grain, "left")
-    return cells.select(*context.grain, *[defined.AGGREGATES[name].value().alias(name) for name in measures])
-
+    finest = _checked_context(measures, unique(name for level in levels.values() for name in level), filters)
+    if set(measures) <= AGGREGATES.keys() and not looked_past(measures, finest):
+        return aggregate_levels(model, measures, levels, finest)
+    model = _for_several_passes(model, measures, finest)
+    tables = [evaluate(model, measures, by, filters).withColumn("grain", F.lit(name)) for name, by in levels.items()]
+    return union_all(tables, fill_missing=True).select("grain", *finest.grain, *measures)
 
-def _rolling_means(model: Model, measures: Sequence[str], context: _Context) -> list[DataFrame]:
-    series, period = context.without(CALENDAR), context.only(CALENDAR)
-    by_days = defined.ROLLING_7_DAYS in measures
-    by_rows = defined.ROLLING_7_ROWS in measures and "agent_num" in series.grain
-    if not (by_days or by_rows):
-        return []
 
-    keys = [*series.grain, "date_key"]
-    mean = F.sum("duration_sec") / F.sum("calls")
-    daily = checkpoint(model.totals(keys, series.filters).groupBy(*keys).agg(mean.alias("_mean")))
-    all_dates = model.rows(["date_key"]) if series.filters else daily
-    first_day, last_day = (
-        F.lit(day).cast("date")
-        for day in all_dates.agg(F.min("date_key").cast("string"), F.max("date_key").cast("string")).first()
-    )
-
-    # A cell shows the value on its last date, where the calendar ends with the last call.
-    dates = model.calls.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.sequence(first_day, last_day)).alias("date_key")
-    )
-    in_view = filtered(dates.withColumns(calendar_columns("date_key", *period.attributes())), period.filters)
-    cell_dates = in_view.groupBy(*period.grain).agg(F.max("date_key").alias("_as_of"))
-
-    means = {}
-    if by_days:
-        means[defined.ROLLING_7_DAYS] = dense_calendar_mean(
-            daily, series.grain, "date_key", "_mean", defined.WINDOW_LENGTH
-        )
-    if by_rows:
-        means[defined.ROLLING_7_ROWS] = dense_active_mean(
-            daily, series.grain, "date_key", "_mean", defined.WINDOW_LENGTH, last_day
-        )
-    # There is at most one cell date per day of the calendar.
-    return [
-        dense.withColumnRenamed("date_key", "_as_of")
-        .join(F.broadcast(cell_dates), "_as_of")
-        .select(*context.grain, F.col("_mean").alias(name))
-        for name, dense in means.items()
-    ]
-
-
-def _distinct_calls(model: Model, context: _Context) -> DataFrame:
-    calls = filtered(without_empty_reasons(model.rows(context.attributes())), context.filters)
-    return calls.groupBy(*context.grain).agg(F.count_distinct("call_ref").alias(defined.DISTINCT_CALLS))
-
-
-def _whole_fact(model: Model) -> DataFrame:
-    intact = F.count("*") == F.count_distinct("call_ref")
-    verdict = F.when(intact, defined.VERDICT_PASS).otherwise(defined.VERDICT_FAIL)
-    return model.calls.agg(F.count("*").alias("fact_row_count"), verdict.alias("dedup_integrity"))
-
-
-def _side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return join_null_safe(left, right, keys, how) if keys else with_constants(left, right)
-
-
-def _sums_of(measures: Iterable[str]) -> list[str]:
-    return _distinct(name for measure in measures for name in defined.AGGREGATES[measure].sums())
-
-
-def _needed_by(sums: Iterable[str]) -> list[str]:
-    return _distinct(attribute for name in sums for attribute in defined.SUMS[name].needs)
-
-
-def _is_single_value(wanted: object) -> bool:
-    return not callable(wanted) and len(selected_values(wanted)) == 1
-
-
-def _distinct(names: Iterable[str]) -> list[str]:
-    return list(dict.fromkeys(names))
-
-
-def _check_names(measures: Sequence[str], attributes: Sequence[str]) -> None:
-    for kind, given, known in (("measure", measures, defined.MEASURES), ("attribute", attributes, ATTRIBUTES)):
+def _cells(model: Model, measures: Sequence[str], context: Context, rank_blank_manager: bool) -> DataFrame:
+    # Rows of single agents show the rank of their whole team, which takes a coarser aggregate of its own.
+    teams = Context(context.without(["agent_num", "agent_name", "team_id"]).grain, context.filters)
+    teams_apart = TEAM_RANK in measures and teams.grain != context.grain
+    together = set(measures) - {TEAM_RANK} if teams_apart else set(measures)
+    rolling = [name for name in ROLLING_MEANS if name in together]
+    if teams_apart or not (together <= {*AGGREGATES, *AGENT_RANKS, TEAM_RANK} or together == set(rolling)):
+        model = _for_several_passes(model, measures, context)
+
+    blocks = rolling_means(model, rolling, context) if rolling else []
+    if DISTINCT_CALLS in together:
+        blocks.append(distinct_calls(model, context))
+    if together & AGENT_RANKS.keys():
+        blocks.append(rank_agents(model, measures, context))
+    elif TEAM_RANK in together:
+        blocks.append(rank_teams(model, measures, context, rank_blank_manager))
+    elif together & AGGREGATES.keys() or not blocks:
+        blocks.append(aggregate(model, [name for name in measures if name in AGGREGATES], context))
+
+    cells = reduce(lambda left, right: side_by_side(left, right, context.grain, "full"), blocks)
+    if teams_apart:
+        cells = lookup(cells, rank_teams(model, [], teams, rank_blank_manager), teams.grain)
+    return with_constants(cells, whole_fact(model)) if together.intersection(WHOLE_FACT) else cells
+
+
+def _for_several_passes(model: Model, measures: Sequence[str], context: Context) -> Model:
+    counts_calls = not {DISTINCT_CALLS, *WHOLE_FACT}.isdisjoint(measures)
+    return model.reusable(*context.attributes(), *(["call_ref"] if counts_calls else []))
+
+
+def _undefined_measures(context: Context) -> dict[str, str]:
+    """The measures that mean nothing at this grain, with their types."""
+    undefined = {} if context.only(MANAGER).grain else {TEAM_RANK: "int"}
+    if "agent_num" not in context.grain:
+        undefined |= dict.fromkeys(AGENT_RANKS, "int") | {OVER_WORKING_DAYS: "double"}
+    return undefined
+
+
+def _checked_context(measures: Sequence[str], by: Sequence[str], filters: Filters | None) -> Context:
+    context = Context(list(by), filters or {})
+    for kind, given, known in (("measure", measures, MEASURES), ("attribute", context.attributes(), ATTRIBUTES)):
         if unknown := [name for name in given if name not in known]:
             raise ValueError(f"Unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}.")
+    return context

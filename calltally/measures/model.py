@@ -2,47 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.functions.dates import CALENDAR_ATTRIBUTES, calendar_columns
+from calltally.functions.dates import calendar_columns
 from calltally.functions.metrics import count_totals
 from calltally.functions.text import null_if_empty
+from calltally.measures.context import CALENDAR, MANAGER, Context
 from calltally.plans.dimensions import enrich_calls, enrich_totals
 from calltally.schemas import STATUS
-from calltally.storage.scratch import checkpoint
+from calltally.storage.scratch import reusable
 
-# team_id is the manager as the org chart has it. manager_id is the same if that manager is known, else
-# null: the blank group, which keeps gaps in the org chart visible.
-CALL = ("reason", "resolved_flag", "winning_source")
-AGENT = ("agent_num", "agent_name", STATUS, "team_id")
-MANAGER = ("manager_id", "manager_name", "title")
-CALENDAR = tuple(CALENDAR_ATTRIBUTES)
-ATTRIBUTES = (*CALL, *AGENT, *MANAGER, *CALENDAR)
-
-Filters = Mapping[str, Any]
-"""For each attribute a value, a list of values, or a function from its column to a condition."""
-
-
-def filtered(df: DataFrame, filters: Filters) -> DataFrame:
-    """The rows that pass all filters. ``None`` selects the blank group."""
-    for attribute, wanted in filters.items():
-        column = F.col(attribute)
-        if callable(wanted):
-            df = df.where(wanted(column))
-        else:
-            values = selected_values(wanted)
-            df = df.where(column.isin(values) | column.isNull() if None in values else column.isin(values))
-    return df
-
-
-def selected_values(wanted: Any) -> list:
-    """The values that a filter other than a function lets through."""
-    return list(wanted) if isinstance(wanted, list | tuple | set) else [wanted]
+# What measures read whatever the request is, as far as the calls have it.
+MEASURED_COLUMNS = ("agent_num", "call_date", "duration_sec", "resolved_flag", "team_id", STATUS)
 
 
 @dataclass(frozen=True)
@@ -53,31 +28,34 @@ class Model:
     agents: DataFrame | None = None
     managers: DataFrame | None = None
 
-    def checkpointed(self, *columns: str) -> Model:
-        """The model with its calls, or these columns of them, computed once. Stored calls do not need this."""
-        return replace(self, calls=checkpoint(self.calls.select(*columns or self.calls.columns)))
+    def reusable(self, *also: str) -> Model:
+        """The model made cheap to read again, keeping the measured columns of its calls and those named."""
+        wanted = {*MEASURED_COLUMNS, *also}
+        return replace(self, calls=reusable(self.calls.select([name for name in self.calls.columns if name in wanted])))
 
     def rows(self, attributes: Collection[str]) -> DataFrame:
         """Every call, with these attributes added."""
-        calls = self._with_calendar(attributes)
-        staff = self._staff(attributes)
+        calls, staff = self._with_calendar(attributes), self._staff(attributes)
         return calls if staff is None else enrich_calls(calls, staff)
 
-    def totals(self, attributes: Collection[str], filters: Filters) -> DataFrame:
-        """Totals of the calls that pass the filters, with one row per agent and combination of the attributes.
+    def rows_in(self, context: Context) -> DataFrame:
+        """The calls that pass the context's filters, with its attributes."""
+        return context.apply_filters(_without_empty_reasons(self.rows(context.attributes())))
+
+    def totals_in(self, context: Context) -> DataFrame:
+        """Totals of the calls that pass the context's filters, with one row per cell and agent.
 
         Calls are aggregated before any dimension is joined, and filters on calls and dates reach the scan.
         """
-        calls = self._with_calendar([*attributes, *filters])
-        on_calls = {name: wanted for name, wanted in filters.items() if name in calls.columns}
-        grain = dict.fromkeys(["agent_num", *[name for name in attributes if name in calls.columns]])
-        totals = filtered(without_empty_reasons(calls), on_calls).groupBy(*grain).agg(*count_totals())
-        staff = self._staff([*attributes, *filters])
+        calls = _without_empty_reasons(self._with_calendar(context.attributes()))
+        on_calls = context.only(calls.columns).also_by("agent_num")
+        totals = on_calls.apply_filters(calls).groupBy(*on_calls.grain).agg(*count_totals())
+        staff = self._staff(context.attributes())
         if staff is None:
             return totals
         # Free-text reasons can leave a busy agent with any number of rows.
-        enrich = enrich_calls if "reason" in grain else enrich_totals
-        return filtered(enrich(totals, staff), {name: filters[name] for name in filters.keys() - on_calls.keys()})
+        enrich = enrich_calls if "reason" in context.grain else enrich_totals
+        return context.without(calls.columns).apply_filters(enrich(totals, staff))
 
     def _with_calendar(self, attributes: Collection[str]) -> DataFrame:
         wanted = [name for name in CALENDAR if name in attributes and name not in self.calls.columns]
@@ -97,6 +75,6 @@ class Model:
         return staff
 
 
-def without_empty_reasons(calls: DataFrame) -> DataFrame:
+def _without_empty_reasons(calls: DataFrame) -> DataFrame:
     """Calls with an empty reason group and filter together with those that have none."""
     return calls.withColumn("reason", null_if_empty(F.col("reason"))) if "reason" in calls.columns else calls

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.metrics import calls_where, sum_or_zero
+from calltally.operators.rolling import date_span, every_date
 from calltally.plans.dimensions import enrich_totals
 from calltally.storage.scratch import checkpoint
 
@@ -23,31 +24,34 @@ def forecast_team_volume(days: DataFrame, agents: DataFrame) -> DataFrame:
 
     Only calls before the last known week are learned from, so that week shows how good the forecast is.
     """
-    in_teams = enrich_totals(days, agents)
-    volumes = checkpoint(in_teams.groupBy("manager_id", "call_date").agg(F.sum("calls").alias("calls")))
-    day = F.col("call_date")
-    last_day = F.lit(volumes.agg(F.max(day).cast("string")).first()[0]).cast("date")
-    check_start = F.date_sub(last_day, CHECK_DAYS - 1)
-
-    floor = volumes.where(day < check_start).groupBy("call_date").agg(F.sum("calls").alias("calls"))
-    profile_start = F.greatest(F.min(day), F.date_sub(F.max(day), PROFILE_DAYS - 1))
-    calendar = floor.agg(F.sequence(profile_start, F.max(day)).alias("dates")).select(F.explode("dates").alias("call_date"))
-    usual = (
-        calendar.join(floor, "call_date", "left")
-        .groupBy(F.weekday(day).alias("weekday"))
-        .agg(F.median(F.zeroifnull("calls")).alias("usual_calls"))
-    )
+    team_days = enrich_totals(days, agents).groupBy("manager_id", "call_date")
+    volumes = checkpoint(team_days.agg(F.sum("calls").alias("calls")))
+    first_day, last_day = date_span(volumes, "call_date")
+    day, check_start = F.col("call_date"), F.date_sub(last_day, CHECK_DAYS - 1)
 
-    weighted_calls = F.col("calls") * F.pow(0.5, F.datediff(check_start, day) / SHARE_HALF_LIFE_DAYS)
+    recency = F.pow(0.5, F.datediff(check_start, day) / SHARE_HALF_LIFE_DAYS)
+    weight = sum_or_zero(F.when(day < check_start, F.col("calls") * recency))
     actuals = [calls_where(day == F.date_add(check_start, offset)) for offset in range(CHECK_DAYS)]
-    teams = volumes.groupBy("manager_id").agg(
-        sum_or_zero(F.when(day < check_start, weighted_calls)).alias("weight"),
-        F.array(*actuals, *[F.lit(None)] * HORIZON_DAYS).alias("actuals"),
+    grid = (
+        volumes.groupBy("manager_id")
+        .agg(weight.alias("weight"), F.array(*actuals, *[F.lit(None)] * HORIZON_DAYS).alias("actuals"))
+        .select("manager_id", "weight", F.posexplode("actuals").alias("offset", "actual_calls"))
+        .withColumn("forecast_date", F.date_add(check_start, F.col("offset")))
     )
-    share = F.try_divide("weight", floor.agg(F.sum(weighted_calls)).scalar())
-    grid = teams.select("manager_id", "weight", F.posexplode("actuals").alias("offset", "actual_calls"))
-    grid = grid.withColumn("forecast_date", F.date_add(check_start, F.col("offset")))
-    # The profile has one row per weekday.
-    profiled = grid.join(F.broadcast(usual), F.weekday("forecast_date") == F.col("weekday"), "left")
+    usual = F.broadcast(_usual_volume(volumes, first_day, check_start))
+    profiled = grid.join(usual, F.weekday("forecast_date") == F.col("weekday"), "left")
+    share = F.try_divide("weight", volumes.agg(weight).scalar())
     forecast = F.zeroifnull(share * F.col("usual_calls")).alias("forecast_calls")
     return profiled.select("manager_id", "forecast_date", "actual_calls", forecast)
+
+
+def _usual_volume(volumes: DataFrame, first_day: Column, before: Column) -> DataFrame:
+    """At most seven rows: the whole floor's median calls on each weekday, with closed days counting as 0."""
+    dates = every_date(volumes.sparkSession, F.date_sub(before, PROFILE_DAYS), F.date_sub(before, 1), "call_date")
+    floor = volumes.groupBy("call_date").agg(F.sum("calls").alias("calls"))
+    return (
+        dates.where(F.col("call_date") >= first_day)
+        .join(floor, "call_date", "left")
+        .groupBy(F.weekday("call_date").alias("weekday"))
+        .agg(F.median(F.zeroifnull("calls")).alias("usual_calls"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.text import topic_of
+from calltally.operators.rolling import date_span
 from calltally.plans.dimensions import enrich_calls
 from calltally.storage.scratch import checkpoint
 
@@ -34,6 +35,6 @@ def split_by_date(calls: DataFrame, agents: DataFrame, days: int = HOLDOUT_DAYS)
         F.log(F.greatest("duration_sec", F.lit(1))).alias("log_duration"),
     )
     examples = checkpoint(enrich_calls(described, agents).select(*described.columns, "manager_id"))
-    last_day = examples.agg(F.max("call_date").cast("string")).first()[0]
-    is_recent = F.datediff(F.lit(last_day).cast("date"), "call_date") < days
+    _, last_day = date_span(examples, "call_date")
+    is_recent = F.datediff(last_day, "call_date") < days
     return Holdout(earlier=examples.where(~is_recent), recent=examples.where(is_recent))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from calltally.functions.metrics import calls_where
 from calltally.models.holdout import Holdout
-from calltally.operators.lookup import lookup
-from calltally.session import in_parallel
+from calltally.operators.lookup import lookup, lookup_all
 from calltally.storage.scratch import checkpoint, written
 
 # A rarer topic is a free note and no useful suggestion. This also means there are at most 200 to choose from.
@@ -20,6 +19,8 @@ LEAST_TOPIC_SHARE = 0.005
 PRIOR_CALLS = 50
 LEAST_VARIANCE = 0.01
 
+_PROFILE = ("topic", "mean", "deviation", "resolution_rate")
+
 
 def suggest_topics(holdout: Holdout) -> DataFrame:
     """A ``predicted_topic`` for every call without a topic, and for all recent calls as a check on accuracy."""
@@ -38,17 +39,16 @@ def suggest_topics(holdout: Holdout) -> DataFrame:
     if not topics:
         return targets.select("call_ref", "topic", F.lit(None).cast("string").alias("predicted_topic"))
 
-    agent_mix, team_mix = in_parallel(
-        cells.sparkSession,
-        lambda: _topic_counts(cells, "agent_num", topics, "agent"),
-        lambda: _topic_counts(cells, "manager_id", topics, "team"),
-    )
-    described = lookup(lookup(targets, agent_mix, ["agent_num"]), team_mix, ["manager_id"])
-    candidates = [
-        F.struct(_log_posterior(index, topic).alias("score"), F.lit(topic.topic).alias("topic"))
-        for index, topic in enumerate(topics)
-    ]
-    return described.select("call_ref", "topic", F.array_max(F.array(*candidates))["topic"].alias("predicted_topic"))
+    overall_mix = F.lit([topic.share for topic in topics])
+    teams = _topic_counts(cells, ["manager_id"], topics)
+    teams = written(teams.select("manager_id", _mix_leaning_on(overall_mix).alias("team_mix")))
+    agents = lookup(_topic_counts(cells, ["agent_num", "manager_id"], topics), teams, ["manager_id"])
+    agents = written(agents.select("agent_num", _mix_leaning_on(F.col("team_mix")).alias("agent_mix")))
+
+    described = lookup_all(targets, [(agents, ["agent_num"]), (teams, ["manager_id"])])
+    profiles = F.array(*[F.struct(*[F.lit(topic[field]).alias(field) for field in _PROFILE]) for topic in topics])
+    scores = F.zip_with(F.coalesce("agent_mix", "team_mix", overall_mix), profiles, _scored)
+    return described.select("call_ref", "topic", F.array_max(scores)["topic"].alias("predicted_topic"))
 
 
 def _common_topics(cells: DataFrame) -> list[Row]:
@@ -57,7 +57,7 @@ def _common_topics(cells: DataFrame) -> list[Row]:
     profiles = cells.groupBy("topic").agg(
         calls.alias("calls"),
         mean.alias("mean"),
-        F.greatest(F.sum("squares") / calls - mean**2, F.lit(LEAST_VARIANCE)).alias("variance"),
+        F.sqrt(F.greatest(F.sum("squares") / calls - mean**2, F.lit(LEAST_VARIANCE))).alias("deviation"),
         ((F.sum("resolved") + 1) / (calls + 2)).alias("resolution_rate"),
     )
     shares = profiles.withColumn("share", F.col("calls") / cells.agg(F.sum("calls")).scalar())
@@ -65,16 +65,21 @@ def _common_topics(cells: DataFrame) -> list[Row]:
     return [topic for topic in commonest if topic.share >= LEAST_TOPIC_SHARE] or commonest[:1]
 
 
-def _topic_counts(cells: DataFrame, key: str, topics: Sequence[Row], name: str) -> DataFrame:
+def _topic_counts(cells: DataFrame, keys: Sequence[str], topics: Sequence[Row]) -> DataFrame:
     by_topic = F.array(*[calls_where(F.col("topic") == topic.topic) for topic in topics])
-    return written(cells.groupBy(key).agg(by_topic.alias(f"{name}_by_topic"), F.sum("calls").alias(f"{name}_calls")))
+    return cells.groupBy(*keys).agg(by_topic.alias("by_topic"), F.sum("calls").alias("calls"))
+
+
+def _mix_leaning_on(wider_mix: Column) -> Column:
+    def smoothed(calls_on_topic: Column, wider_share: Column) -> Column:
+        return (calls_on_topic + PRIOR_CALLS * wider_share) / (F.col("calls") + PRIOR_CALLS)
+
+    return F.zip_with("by_topic", wider_mix, smoothed)
 
 
-def _log_posterior(index: int, topic: Row) -> Column:
-    prior = F.lit(topic.share)
-    for level in ("team", "agent"):
-        on_topic, calls = F.zeroifnull(F.col(f"{level}_by_topic")[index]), F.zeroifnull(f"{level}_calls")
-        prior = (on_topic + PRIOR_CALLS * prior) / (calls + PRIOR_CALLS)
-    outcome = F.when(F.col("resolved_flag"), topic.resolution_rate).otherwise(1 - topic.resolution_rate)
-    surprise = (F.col("log_duration") - topic.mean) ** 2 / (2 * topic.variance)
-    return F.log(prior * outcome / topic.variance**0.5) - surprise
+def _scored(share: Column, profile: Column) -> Column:
+    """A topic with its log posterior for the row's call, taking log durations as normal within a topic."""
+    outcome = F.when(F.col("resolved_flag"), profile["resolution_rate"]).otherwise(1 - profile["resolution_rate"])
+    distance = (F.col("log_duration") - profile["mean"]) / profile["deviation"]
+    score = F.log(share * outcome / profile["deviation"]) - distance**2 / 2
+    return F.struct(score.alias("score"), profile["topic"].alias("topic"))

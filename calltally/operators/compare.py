@@ -11,27 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
 from calltally.functions.changes import nearly_equal
-from calltally.operators.joins import join_null_safe
+from calltally.operators.joins import side_by_side
 
 MATCHED, DIFFERENT, LEFT_ONLY, RIGHT_ONLY = "matched", "different", "left_only", "right_only"
 
 
-def compare_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+def compare_tables(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance: float = 1e-9, pair_null_keys: bool = True
+) -> DataFrame:
     """Pair two tables' rows on ``keys`` and compare every other column that they share.
 
     Returns the keys, each side's values as the structs ``left`` and ``right`` (null for a missing row),
-    and a ``status``. Floats agree within the relative tolerance. Without keys, two one-row tables are paired.
+    and a ``status``. Floats agree within the relative tolerance. Without keys, two one-row tables are
+    paired. Turning off ``pair_null_keys`` saves a shuffle of tables that are already partitioned by key.
     """
     shared = [field for field in left.schema if field.name in right.columns and field.name not in keys]
 
     def packed(df: DataFrame, side: str) -> DataFrame:
-        return df.select(*(keys or [F.lit(0).alias("_only")]), F.struct(*[field.name for field in shared]).alias(side))
+        return df.select(*keys, F.struct(*[field.name for field in shared]).alias(side))
 
     def agrees(field: StructField) -> Column:
-        ours, theirs = F.col("left")[field.name], F.col("right")[field.name]
-        if isinstance(field.dataType, FractionalType):
-            return nearly_equal(ours, theirs, tolerance)
-        return ours.eqNullSafe(theirs)
+        a, b = F.col("left")[field.name], F.col("right")[field.name]
+        return nearly_equal(a, b, tolerance) if isinstance(field.dataType, FractionalType) else a.eqNullSafe(b)
 
     status = (
         F.when(F.col("right").isNull(), LEFT_ONLY)
@@ -39,5 +40,6 @@ def compare_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], toler
         .when(reduce(operator.and_, map(agrees, shared), F.lit(True)), MATCHED)
         .otherwise(DIFFERENT)
     )
-    pairs = join_null_safe(packed(left, "left"), packed(right, "right"), keys or ["_only"], "full")
+    ours, theirs = packed(left, "left"), packed(right, "right")
+    pairs = side_by_side(ours, theirs, keys, "full") if pair_null_keys else ours.join(theirs, list(keys), "full")
     return pairs.select(*keys, "left", "right", status.alias("status"))

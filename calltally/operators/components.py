@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         merge = written(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges = written(_contract(edges, merge))
+        edges = written(_edges_between_components(edges, merge))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -40,7 +40,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", "priority").alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _edges_between_components(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
     between = moved.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.operators.lookup import lookup
+from calltally.operators.lookup import lookup_all
 from calltally.storage.scratch import written
 
 EFFECT = "effect"
@@ -19,10 +19,9 @@ EFFECT = "effect"
 def with_total_effect(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
     """Add the sum of the factors' effects as ``EFFECT``. A level that was never seen adds nothing."""
     parts = {factor: f"_effect_{factor}" for factor in effects}
-    for factor, table in effects.items():
-        rows = lookup(rows, table.withColumnRenamed(EFFECT, parts[factor]), [factor])
-    total = sum((F.coalesce(part, F.lit(0.0)) for part in parts.values()), F.lit(0.0))
-    return rows.withColumn(EFFECT, total).drop(*parts.values())
+    tables = [(table.withColumnRenamed(EFFECT, parts[factor]), [factor]) for factor, table in effects.items()]
+    total = sum((F.zeroifnull(part) for part in parts.values()), F.lit(0.0))
+    return lookup_all(rows, tables).withColumn(EFFECT, total).drop(*parts.values())
 
 
 def fit_effects(cells: DataFrame, steps: Sequence[str], estimate: Callable[[Column], Column]) -> dict[str, DataFrame]:

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltally.operators.lookup import lookup
+from calltally.operators.lookup import lookup, lookup_all
 from calltally.operators.ordered import scan_in_order, sum_before
 from calltally.operators.skew import find_hot_groups, is_small
-from calltally.storage.scratch import checkpoint, written
+from calltally.storage.scratch import reusable, written
 
 
 @dataclass(frozen=True)
@@ -39,14 +39,15 @@ def with_ranks(df: DataFrame, keys: Sequence[str], **rankings: Ranking) -> DataF
         return with_ranks(df.withColumn("_everyone", F.lit(0)), ["_everyone"], **rankings).drop("_everyone")
     if is_small(df):
         return _rank_by_window(df, keys, rankings)
-    df = checkpoint(df)
+    df = reusable(df)
     hot = find_hot_groups(df, keys)
     if hot is None:
         return _rank_by_window(df, keys, rankings)
 
-    ranked = crowded = hot.hot_rows(df)
-    for name, ranking in rankings.items():
-        ranked = lookup(ranked, _rank_of_each_value(crowded, keys, name, ranking), [*keys, ranking.column])
+    crowded = hot.hot_rows(df)
+    ranked = lookup_all(
+        crowded, [(_rank_of_each_value(crowded, keys, name, by), [*keys, by.column]) for name, by in rankings.items()]
+    )
     return _rank_by_window(hot.cold_rows(df), keys, rankings).unionByName(ranked)
 
 
@@ -60,7 +61,7 @@ def _rank_by_window(df: DataFrame, keys: Sequence[str], rankings: dict[str, Rank
 
 def _rank_of_each_value(df: DataFrame, keys: Sequence[str], name: str, ranking: Ranking) -> DataFrame:
     """A value's rank is one more than the number of rows ahead of it, which a histogram is enough to tell."""
-    histogram = checkpoint(df.groupBy(*keys, ranking.column).agg(F.count("*").alias("_tied")))
+    histogram = df.groupBy(*keys, ranking.column).agg(F.count("*").alias("_tied"))
     steps = scan_in_order(histogram, keys, [ranking.column], ranking.descending, _ahead=sum_before("_tied"))
     return written(steps.select(*keys, ranking.column, (F.col("_ahead") + 1).cast("int").alias(name)))
 
@@ -70,6 +71,6 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column)
     if is_small(df):
         group = Window.partitionBy(*keys)
         return df.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
-    df = checkpoint(df)
+    df = reusable(df)
     totals = df.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
     return lookup(df, written(totals), keys)

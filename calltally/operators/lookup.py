@@ -1,29 +1,47 @@
-"""Attaching a dimension to rows among which a few keys may dominate."""
+"""Joins for rows among which a few keys may dominate."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.operators.joins import join_null_safe
-from calltally.operators.skew import SLICE, SLICES, find_hot_groups, fits_broadcast
+from calltally.operators.skew import SLICE, SLICES, HotGroups, find_hot_groups, fits_broadcast
+from calltally.storage.scratch import reusable
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join a table that has one row per key. Every row stays, and null keys match each other.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table, usually of one row per key, as a left or inner join in which null keys match each other.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, and each hot key's
-    rows are salted over several tasks, with a copy of its table row sent to each.
+    rows are salted over several tasks, with a copy of its table rows sent to each.
     """
-    if fits_broadcast(table):
-        return join_null_safe(rows, F.broadcast(table), keys, "left")
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return join_null_safe(rows, table, keys, "left")
-
+    return lookup_all(rows, [(table, keys)], how)
+
+
+def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
+    """Like :func:`lookup` for several tables, each joined on its own columns of ``rows``."""
+    sized = [(table, keys, fits_broadcast(table)) for table, keys in tables]
+    if not all(fits for _, _, fits in sized):
+        rows = reusable(rows)
+    joined = rows
+    for table, keys, fits in sized:
+        if fits:
+            joined = join_null_safe(joined, F.broadcast(table), keys, how)
+        elif hot := find_hot_groups(rows, keys):
+            joined = _salted_join(joined, table, hot, how)
+        else:
+            joined = join_null_safe(joined, table, keys, how)
+    return joined
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, hot: HotGroups, how: str) -> DataFrame:
+    """The salt is a hash of the row, so a task that is run again sends each row to the same place."""
     slices = F.coalesce(F.col(SLICES), F.lit(1))
-    salted = join_null_safe(rows, hot.groups, keys, "left").withColumn(SLICE, F.pmod(F.xxhash64(*rows.columns), slices))
-    copies = join_null_safe(table, hot.groups, keys, "left").withColumn(SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return join_null_safe(salted.drop(SLICES), copies.drop(SLICES), [*keys, SLICE], "left").drop(SLICE)
+    one_slice = F.pmod(F.xxhash64(*rows.columns), slices)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    salted = join_null_safe(rows, hot.groups, hot.keys, "left").withColumn(SLICE, one_slice).drop(SLICES)
+    copies = join_null_safe(table, hot.groups, hot.keys, "left").withColumn(SLICE, every_slice).drop(SLICES)
+    return join_null_safe(salted, copies, [*hot.keys, SLICE], how).drop(SLICE)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from calltally.operators.joins import join_null_safe
 from calltally.operators.skew import PLACE, SLICE, find_hot_groups
+from calltally.storage.scratch import reusable
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,11 +110,8 @@ def next_row(*columns: str) -> Scan:
 def scan_in_order(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False, **scans: Scan
 ) -> DataFrame:
-    """Add a column for each scan. ``order`` must be unique within a group.
-
-    ``df`` is read once more to look for hot groups, so it should be a stored or checkpointed table.
-    """
-    ordering = _ordering(order, descending)
+    """Add a column for each scan. ``order`` must be unique within a group."""
+    df, ordering = reusable(df), _ordering(order, descending)
 
     def scanned(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*ordering)
@@ -156,7 +154,7 @@ def list_in_order(
         grouped = rows.repartition(*partition).groupBy(*partition)
         return grouped.agg(F.count("*").alias("row_count"), joined(text, order, not descending))
 
-    df = df.select(*keys, *order, text)
+    df = reusable(df.select(*keys, *order, text))
     hot = find_hot_groups(df, keys)
     if hot is None:
         return listed(df, keys)

@@ -7,10 +7,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def date_span(df: DataFrame, day: str) -> tuple[Column, Column]:
+    """Find a column's first and last date now, and return them as literals; both are null if there are no rows."""
+    first, last = df.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")
+
+
+def every_date(spark: SparkSession, first: Column, last: Column, name: str) -> DataFrame:
+    """One row for each date from ``first`` to ``last``; none if either is null."""
+    return spark.tvf.explode(F.sequence(first, last)).toDF(name)
+
+
 def last_calendar_days(series: Sequence[str], day: str, length: int) -> WindowSpec:
     """The rows within ``length`` calendar days ending at the current one. Idle days are not made up for."""
     return Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(1 - length, 0)
@@ -39,5 +50,5 @@ def dense_active_mean(
         F.avg(value).over(last_active_days(series, day, length)).alias(value),
         F.date_sub(F.lead(day).over(in_order), 1).alias("_until"),
     )
-    every_date = F.explode(F.sequence(F.col(day), F.coalesce(F.col("_until"), last_day)))
-    return stretches.select(*series, every_date.alias(day), value)
+    dates_covered = F.explode(F.sequence(F.col(day), F.coalesce(F.col("_until"), last_day)))
+    return stretches.select(*series, dates_covered.alias(day), value)

@@ -45,9 +45,14 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= _setting(df.sparkSession, SMALL_INPUT_BYTES)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table's whole input is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table's whole input is within the session's limit for broadcasts."""
+    return input_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 @dataclass(frozen=True)

@@ -23,10 +23,10 @@ def usable_versions(staging: DataFrame) -> DataFrame:
     return staging.where(F.col("agent_num").isNotNull())
 
 
-def current_calls(staging: DataFrame) -> DataFrame:
-    """One row per call by the warehouse's rule: of equally new versions, the last one staged wins."""
-    winners = latest_version(usable_versions(staging), ["call_ref"], "load_ts", ["stg_call_raw_id"], ties="last")
-    return winners.withColumnRenamed("source_system", "winning_source").select(*CALL_COLUMNS, "stg_call_raw_id")
+def current_calls(staging: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per call, or per call and value of ``per``: of equally new versions, the last one staged wins."""
+    winners = latest_version(usable_versions(staging), ["call_ref", *per], "load_ts", ["stg_call_raw_id"], ties="last")
+    return winners.withColumnRenamed("source_system", "winning_source").select(*CALL_COLUMNS, "stg_call_raw_id", *per)
 
 
 def consolidated_calls(versions: DataFrame, reading_order: Sequence[str] = FEED_ORDER) -> DataFrame:

@@ -15,7 +15,7 @@ from calltally.operators.groups import highest_first, with_group_totals, with_ra
 from calltally.operators.ordered import group_size, position, scan_in_order
 from calltally.plans.dimensions import enrich_totals
 from calltally.plans.reports import ROLLING_DAYS, ranked_agent_days
-from calltally.storage.scratch import checkpoint
+from calltally.storage.scratch import reusable
 
 NEGLIGIBLE_SCORE = 1e-9
 REVIEWS_PER_THOUSAND = 15
@@ -23,7 +23,7 @@ REVIEWS_PER_THOUSAND = 15
 
 def standing_now(days: DataFrame, agents: DataFrame) -> DataFrame:
     """For everyone with calls in the latest week: volume and rank today and this week, and the handle time trend."""
-    days = checkpoint(days)
+    days = reusable(days)
     dated = with_constants(days, days.agg(F.max("call_date").alias("as_of_date")))
     age = F.datediff("as_of_date", "call_date")
     this_week = F.col("call_date") >= week_start(F.col("as_of_date"))
@@ -85,11 +85,8 @@ def outlier_scores(calls: DataFrame, agents: DataFrame) -> DataFrame:
     statistics = {"mean": F.avg, "deviation": F.stddev_samp, "least": F.min, "greatest": F.max}
     totals = enrich_totals(calls.groupBy("agent_num").agg(*count_totals()), agents)
     figures = totals.select("agent_num", "manager_id", *headline_metrics())
-    in_teams = with_group_totals(
-        figures,
-        ["manager_id"],
-        **{f"{name}_{metric}": statistic(metric) for metric in scored.values() for name, statistic in statistics.items()},
-    )
+    spreads = {f"{name}_{metric}": of(metric) for metric in scored.values() for name, of in statistics.items()}
+    in_teams = with_group_totals(figures, ["manager_id"], **spreads)
 
     def z_score(metric: str) -> Column:
         # Equal values are told by their range: their computed deviation can be a rounding error above zero.
@@ -121,7 +118,7 @@ def review_sample(calls: DataFrame, per_thousand: int = REVIEWS_PER_THOUSAND, se
         "agent_num", "call_ref", "call_date", "duration_sec", F.xxhash64(F.lit(seed), "call_ref").alias("ticket")
     )
     numbered = scan_in_order(
-        checkpoint(tickets), ["agent_num"], ["ticket", "call_ref"], draw_no=position(), agent_calls=group_size()
+        tickets, ["agent_num"], ["ticket", "call_ref"], draw_no=position(), agent_calls=group_size()
     )
     drawn = numbered.where((F.col("draw_no") - 1) * 1000 < F.col("agent_calls") * per_thousand)
     return drawn.select("agent_num", "draw_no", "agent_calls", "call_ref", "call_date", "duration_sec")

@@ -62,15 +62,16 @@ def source_overlap(staging: DataFrame) -> DataFrame:
     """
     fields = list(CONFLICT_COUNTS.values())
     per_feed = latest_version(usable_versions(staging), ["call_ref", "source_system"], "load_ts", ["stg_call_raw_id"])
-    # A list has one entry per feed. Wrapping a value in a struct lets null be found like any other.
-    entry = F.struct("source_system", *[F.struct(field).alias(field) for field in fields])
-    calls = per_feed.groupBy("call_ref").agg(F.sort_array(F.collect_list(entry)).alias("feeds"))
+    # A list has one entry per feed. The prefix gives a null reason a value that equals no other.
+    findable = per_feed.withColumn("reason", F.concat_ws(":", F.lit("reason"), "reason")).repartition("call_ref")
+    calls = findable.groupBy("call_ref").agg(F.collect_list(F.struct("source_system", *fields)).alias("feeds"))
 
     def agreement(feed: Column) -> Column:
         first_equal = [F.array_position(F.col("feeds")[field], feed[field]).alias(field) for field in fields]
         return F.struct(feed["source_system"].alias("source"), *first_equal)
 
-    patterns = calls.groupBy(F.transform("feeds", agreement).alias("pattern")).agg(F.count("*").alias("calls"))
+    pattern = F.sort_array(F.transform("feeds", agreement)).alias("pattern")
+    patterns = calls.groupBy(pattern).agg(F.count("*").alias("calls"))
     a, b = F.col("a"), F.col("b")
     return (
         patterns.withColumn("a", F.explode("pattern"))

@@ -28,13 +28,14 @@ def compare_dedup_rules(exports: DataFrame) -> DataFrame:
     stageable = usable_versions(accepted(screen_for_staging(exports)))
     from_staging = latest_version(stageable, ["call_ref"], "load_ts", FEED_ORDER, ties="last")
     file_only = F.col("status") == LEFT_ONLY
+    fields = differing_fields(F.col("left"), F.col("right"), WINNER_FIELDS)
     return (
-        compare_tables(from_files, from_staging, ["call_ref"])
+        compare_tables(from_files, from_staging, ["call_ref"], pair_null_keys=False)
         .where(F.col("status") != MATCHED)
         .select(
             "call_ref",
             F.when(file_only, "file_only").otherwise(F.col("status")).alias("status"),
-            F.when(~file_only, differing_fields(F.col("left"), F.col("right"), WINNER_FIELDS)).alias("differing_fields"),
+            F.when(~file_only, fields).alias("differing_fields"),
             F.col("left.source").alias("file_source"),
             F.col("left.duration_sec").alias("file_duration_sec"),
             F.col("right.source").alias("warehouse_source"),

@@ -33,7 +33,7 @@ def measures_on_request(
     filters: Filters | None = WEEKDAYS_ONLY,
 ) -> DataFrame:
     """Any measures at any grain under any filters; by default all fifteen per week, team and agent, on weekdays."""
-    return evaluate(Inputs(spark, data_dir).model().checkpointed(), measures, by, filters)
+    return evaluate(Inputs(spark, data_dir).model(), measures, by, filters)
 
 
 def measures_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def measure_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_rolling_7day_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-calendar-day handle time of each team and of everyone, shown for the latest month."""
-    model = Inputs(spark, data_dir).model().checkpointed("agent_num", "call_date", "duration_sec", "resolved_flag")
+    model = Inputs(spark, data_dir).model().reusable()
     latest_month = model.calls.agg(year_month(F.max("call_date"))).first()[0]
     levels = {"team": ["manager_id", "date_key"], "total": ["date_key"]}
     return evaluate_levels(model, ["rolling_7day_avg_handle_time"], levels, {"year_month": latest_month})
@@ -107,5 +107,5 @@ def measure_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_recon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's validation page by month: fact row count, distinct calls and the verdict on duplicates."""
-    model = Model(Inputs(spark, data_dir).calls()).checkpointed("call_ref", "call_date")
+    model = Model(Inputs(spark, data_dir).calls())
     return evaluate(model, ["fact_row_count", "distinct_call_refs", "dedup_integrity"], ["year_month"])

@@ -40,7 +40,8 @@ def rolling_7day_handle_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per team, ranked by volume across all teams."""
     inputs = Inputs(spark, data_dir)
-    return reports.presented(reports.manager_rollup(inputs.days(), inputs.agents(), inputs.managers()), "manager_rollup")
+    rollup = reports.manager_rollup(inputs.days(), inputs.agents(), inputs.managers())
+    return reports.presented(rollup, "manager_rollup")
 
 
 def unmapped_daily(spark: SparkSession, data_dir: str) -> DataFrame:

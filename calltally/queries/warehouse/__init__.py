@@ -11,7 +11,16 @@ from calltally.jobs.gate import LoadRefused
 from calltally.plans.dimensions import agent_dimension, date_dimension
 from calltally.plans.merging import KEPT
 from calltally.queries.inputs import Inputs
-from calltally.schemas import CALL_COLUMNS, CALL_SCHEMA, CORRECTION_FEED, DIM_AGENT, DIM_DATE, DIM_MANAGER, FACT, STAGING
+from calltally.schemas import (
+    CALL_COLUMNS,
+    CALL_SCHEMA,
+    CORRECTION_FEED,
+    DIM_AGENT,
+    DIM_DATE,
+    DIM_MANAGER,
+    FACT,
+    STAGING,
+)
 from calltally.storage.warehouse import Warehouse
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +32,13 @@ def register_table(
 ) -> None:
     """Create or replace a typed table over the given folders, one for each partition value.
 
-    It is completed under another name first, so clients never see a mix of old and new partitions.
+    A replacement is completed under another name first, so clients never see a mix of old and new partitions.
     """
-    table, draft = identifier(schema, name), identifier(schema, f"{name}__next")
+    table = identifier(schema, name)
+    replaces = _is_registered(spark, table)
+    draft = identifier(schema, f"{name}_{uuid4().hex[:12]}") if replaces else table
     location = folders.get("", f"{base}/no_rows")
     layout = f"PARTITIONED BY ({identifier(partition)})" if partition else ""
-    spark.sql(f"DROP TABLE IF EXISTS {draft}")
     spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
     if partition and folders:
         parts = " ".join(
@@ -44,5 +46,14 @@ def register_table(
             for value, folder in folders.items()
         )
         spark.sql(f"ALTER TABLE {draft} ADD {parts}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+    if replaces:
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+
+
+def _is_registered(spark: SparkSession, table: str) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} was not made by this library, and replacing it could delete its data.")
+    return True

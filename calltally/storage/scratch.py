@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 from uuid import uuid4
@@ -12,24 +13,24 @@ from calltally.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_session_folders: dict[str, str] = {}
+_session_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
 
 
 def _session_folder(spark: SparkSession) -> str:
     """This application's own folder in the shared checkpoint folder, made on first use."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    key = (context.applicationId, configured)
     with _lock:
-        if context.applicationId not in _session_folders:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if key not in _session_folders:
+            shared = configured or context.getCheckpointDir()
             if not shared and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
             parent = Location(spark, shared or f"file://{tempfile.gettempdir()}")
-            folder = parent.create_session_folder("calltally").path
+            _session_folders[key] = parent.create_session_folder("calltally").path
             if context.getCheckpointDir() is None:
-                context.setCheckpointDir(f"{folder}/checkpoints")
-            _session_folders[context.applicationId] = folder
-        return _session_folders[context.applicationId]
+                context.setCheckpointDir(f"{_session_folders[key]}/checkpoints")
+        return _session_folders[key]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -43,8 +44,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
+def reusable(df: DataFrame) -> DataFrame:
+    """A table that is cheap to read again: a checkpoint if computing it takes a shuffle, else the table itself."""
+    shuffles = re.search(r"\bExchange\b", df._jdf.queryExecution().executedPlan().toString())
+    return checkpoint(df) if shuffles else df
+
+
+def written(df: DataFrame, partition: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later joins are planned on the table's real size."""
     path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition)
     return df.sparkSession.read.schema(df.schema).parquet(path)

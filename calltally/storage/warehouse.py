@@ -109,11 +109,16 @@ class Transaction(Snapshot):
     def create_if_absent(self, *tables: Table) -> None:
         self.truncate(*[table for table in tables if not self.has(table)])
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole table, or the whole of the given partitions and of any others that they fall in."""
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None, clustered: bool = False
+    ) -> None:
+        """Make ``rows`` the whole table, or the whole of the given partitions and of any others that they fall in.
+
+        ``clustered`` says that each task's rows already fall in few partitions and need no rebalancing.
+        """
         if table.columns:
             rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.columns)])
-        if table.rebalance:
+        if table.rebalance and not clustered:
             rows = rows.hint("rebalance", table.partition)
         kept = {}
         if partitions is not None and self.has(table):
@@ -128,7 +133,7 @@ class Transaction(Snapshot):
         in_parallel(self.spark, *[partial(self.replace, table, rows, partitions) for table, rows in tables.items()])
 
     def add_batch(self, tables: Mapping[Table, DataFrame], batch: str) -> None:
-        """Append rows to each table as its partition ``batch``. Adding a batch again replaces it, so none is doubled."""
+        """Append rows to each table as its partition ``batch``. A batch that is added again is not doubled."""
         named = {table: rows.withColumn(table.partition, F.lit(batch)) for table, rows in tables.items()}
         self.replace_all(named, [batch])
 
@@ -192,14 +197,14 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit does not use. They may be purged while no job or older reader is running."""
-        unused = []
         tables = self.snapshot()._tables
-        for name in (child for child in self.root.children() if not child.startswith("_")):
-            used = set(tables[name].folders.values()) if name in tables else set()
-            for write in (child for child in (self.root / name).children() if child.startswith("_write=")):
-                partitions = [f"{write}/{child}" for child in (self.root / name / write).children() if "=" in child]
-                unused += [f"{self.root.path}/{name}/{folder}" for folder in partitions or [write] if folder not in used]
-        return unused
+        used = {f"{name}/{folder}" for name, stored in tables.items() for folder in stored.folders.values()}
+        present = []
+        for table in self.root.children():
+            for write in (child for child in (self.root / table).children() if child.startswith("_write=")):
+                partitions = [f"/{child}" for child in (self.root / table / write).children() if "=" in child]
+                present += [f"{table}/{write}{partition}" for partition in partitions or [""]]
+        return [f"{self.root.path}/{folder}" for folder in present if folder not in used]
 
     def _register(self, snapshot: Snapshot, names: Collection[str]) -> None:
         if self.schema is None:

@@ -34,7 +34,7 @@ def ingest_exports(warehouse: Warehouse, exports: DataFrame, interval: str | Non
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
     """What has been taken in so far, per feed and outcome: ``accepted`` or a reason for rejection."""
     stored = warehouse.snapshot()
-    accepted = stored.read(CALL_VERSIONS).select("source", F.lit("accepted").alias("outcome"), "duration_sec", "load_ts")
+    accepted = stored.read(CALL_VERSIONS).withColumn("outcome", F.lit("accepted"))
     rejected = stored.read(INGEST_QUARANTINE).select("source", F.col("reject_reason").alias("outcome"))
     return (
         accepted.unionByName(rejected, allowMissingColumns=True)

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from calltally.functions.dates import seconds_between
 from calltally.functions.text import is_missing
+from calltally.operators.lookup import lookup
+from calltally.operators.rolling import date_span
 from calltally.plans.calls import usable_versions
 from calltally.schemas import CORRECTION_FEED, ENTERPRISE_FEED, MAPPED, STATUS, UNMAPPED
 from calltally.storage.warehouse import Table, Transaction, Warehouse
@@ -29,7 +31,7 @@ FEED_HEALTH = Table(
 MATCHABLE_VERSIONS = Table(
     "matchable_versions",
     "stg_call_raw_id bigint, call_ref string, source_system string, load_ts timestamp_ntz, duration_sec int, "
-    "batch string",
+    "load_date date, batch string",
     partition="batch",
 )
 CORRECTION_MATCHES = Table(
@@ -84,15 +86,15 @@ def match_corrections(warehouse: Warehouse, versions: DataFrame, interval: str |
         earlier = change.read(MATCHABLE_VERSIONS)
         change.add_batch({MATCHABLE_VERSIONS: rows}, batch)
         new = change.read(MATCHABLE_VERSIONS, [batch])
-        reach = new.agg(
-            (F.min("load_ts") - CORRECTION_WINDOW).cast("string"), (F.max("load_ts") + CORRECTION_WINDOW).cast("string")
-        ).first()
-        earlier = earlier.where(F.col("load_ts").between(*[F.lit(end).cast("timestamp_ntz") for end in reach]))
+        first_day, last_day = date_span(new, "load_date")
+        in_reach = F.date_sub(first_day, CORRECTION_WINDOW.days), F.date_add(last_day, CORRECTION_WINDOW.days)
+        earlier = earlier.where(F.col("load_date").between(*in_reach))
         matches = _amendments(new, new.unionByName(earlier)).unionByName(_amendments(earlier, new))
         change.add_batch({CORRECTION_MATCHES: matches}, batch)
 
+    load_date = F.col("load_ts").cast("date").alias("load_date")
     matchable = versions.where(F.col("source_system").isin(CORRECTION_FEED, ENTERPRISE_FEED)).select(
-        "stg_call_raw_id", "call_ref", "source_system", "load_ts", "duration_sec"
+        "stg_call_raw_id", "call_ref", "source_system", "load_ts", "duration_sec", load_date
     )
     tables = [MATCHABLE_VERSIONS, CORRECTION_MATCHES]
     return start_stream(warehouse, matchable, "match_corrections", tables, write, interval)
@@ -109,7 +111,7 @@ def _amendments(with_corrections: DataFrame, with_originals: DataFrame) -> DataF
     originals = side(with_originals, ENTERPRISE_FEED, "old")
     in_time = (F.col("new.load_ts") - F.col("old.load_ts")).between(timedelta(0), CORRECTION_WINDOW)
     return (
-        corrections.join(originals, "call_ref")
+        lookup(originals, corrections, ["call_ref"], "inner")
         .where(in_time)
         .select(
             F.col("new.stg_call_raw_id").alias("correction_id"),

@@ -146,11 +146,14 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
 
 # A week across New Year, a long gap, and the night in which New York skips an hour.
 DATES = [date(2025, 12, 26) + timedelta(days=offset) for offset in (0, 1, 3, 5, 6, 7, 10, 66, 71, 72, 73, 75)]
-REASONS = ["Billing", "billing ", " Fault", "FAULT", "", None, " ", "\tRoaming", 'said "no", twice', "a\nb", "c:\\x", "📞"]
+REASONS = ["Billing", "billing ", " Fault", "FAULT", "", None, " ", "\tRoaming", '"no", twice', "a\nb", "c:\\x", "📞"]
 ODD_TEXT = {
     "call_ref": [None, "", " ", "c1", "C1 ", "C" * 20, "C" * 21, "📞" * 20],
     "agent_id": [None, "", "none", "R2-7", "-3", "A" + "0" * 25 + "4", "9" * 19, "9223372036854775807", "A２", "x" * 21],
-    "call_date": [None, "", "2026", "2026-1-5", "2026-02-30", "2024-02-29", "0000-01-01", "2026-01-05\n", " 2026-01-05"],
+    "call_date": [
+        *(None, "", "2026", "2026-1-5", "2026-01-05\n", " 2026-01-05"),
+        *("2026-02-30", "2024-02-29", "0000-01-01"),
+    ],
     "start_time": [None, "2026-01-05 24:00:00", "2026-01-05 23:59:60", "2026-01-05 09:00", "2026-03-08 02:30:00"],
     "duration_sec": [None, "", " +7\t", "12.0", "1e2", "2147483647", "2147483648", "1_0", "7\u00a0", "\x017", "+ 7"],
     "reason": ["\u3000x\u00a0", "\u2003", "y" * 101, " " + "y" * 100 + " ", "line\r\nbreak", '"', "\u200bz"],
@@ -202,7 +205,10 @@ def awkward_tables(seed: int = 1, faulty: bool = False) -> dict[str, list[dict]]
 
     def any_org_chart(listed: Sequence[int | None]) -> list[dict]:
         names, teams = ["Ann", "Ann", " Bo ", None, "", "é" * 101], ["M1", "M1", "M1", "M2", "M3", "m1", "", None]
-        seats = [{"agent_num": n, "agent_name": chance.choice(names), "manager_id": chance.choice(teams)} for n in listed]
+        seats = [
+            {"agent_num": agent, "agent_name": chance.choice(names), "manager_id": chance.choice(teams)}
+            for agent in listed
+        ]
         return shuffled_ids(seats, "line_no")
 
     def any_site_file(number: int) -> dict:
@@ -211,7 +217,8 @@ def awkward_tables(seed: int = 1, faulty: bool = False) -> dict[str, list[dict]]
         quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         rows = [any_export_row() for _ in range(chance.randrange(30))]
         text = csv_text(rows, dict(columns), lineterminator=end, quoting=quoting)
-        text = chance.choice(["", "\ufeff", end]) + text + chance.choice(["", end, "short,record", '""' + end, "," * 12])
+        text = chance.choice(["", "\ufeff", end]) + text
+        text += chance.choice(["", end, "short,record", '""' + end, "," * 12])
         return {"file_name": f"{chance.choice('aZé')}{number}.csv", "site_name": f"site{number % 3}", "csv_text": text}
 
     def shuffled_ids(rows: list[dict], column: str) -> list[dict]:

@@ -24,10 +24,14 @@ def files_table(spark, files):
     return literal_table(spark, files, INPUT_SCHEMAS["site_export_files"])
 
 
+def python_records(text: str) -> list[list[str]]:
+    return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+
+
 def read_with_python(files) -> list[tuple]:
     rows = []
     for name, site, text in set(files):
-        records = [record for record in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if record]
+        records = python_records((text or "").removeprefix("\ufeff"))
         if records and set(EXPORT_HEADERS.values()) <= set(records[0]):
             for number, record in enumerate(records[1:], 1):
                 fields = dict(zip(records[0], record))
@@ -82,7 +86,7 @@ def test_a_feed_of_mixed_layouts_fails_instead_of_mixing_columns(spark, tmp_path
 def test_written_text_is_read_back_exactly_by_python(spark, tmp_path):
     rows = [(str(number), value) for number, value in enumerate([*TRICKY, ""])]
     csv_files.write_csv(literal_table(spark, rows, "id string, value string"), str(tmp_path / "out"))
-    parts = [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))) for part in tmp_path.glob("out/*.csv")]
+    parts = [python_records(part.read_bytes().decode()) for part in tmp_path.glob("out/*.csv")]
     assert all(part[0] == ["id", "value"] for part in parts)
     assert_same_rows([record for part in parts for record in part[1:]], rows)
 

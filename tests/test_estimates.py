@@ -81,7 +81,8 @@ def test_the_review_sample_depends_on_the_seed_alone_and_is_unbiased(spark, medi
     calls = Inputs(spark, medium_dir).calls()
     sample = review_sample(calls, per_thousand=200)
     assert_same_rows(review_sample(calls.repartition(5).orderBy(F.desc("duration_sec")), per_thousand=200), sample)
-    assert sample.join(review_sample(calls, 200, seed=1), "call_ref").count() == pytest.approx(sample.count() / 5, rel=0.15)
+    drawn_again = sample.join(review_sample(calls, per_thousand=200, seed=1), "call_ref")
+    assert drawn_again.count() == pytest.approx(sample.count() / 5, rel=0.15)
     shares = F.avg((F.col("duration_sec") > 250).cast("int")), F.avg(F.dayofmonth("call_date") / 31)
     assert sample.agg(*shares).first() == pytest.approx(calls.agg(*shares).first(), abs=0.03)
 

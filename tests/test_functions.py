@@ -41,7 +41,8 @@ CASES = {
 
 
 def converted(spark, convert, values) -> dict:
-    return dict(literal_table(spark, [[value] for value in values], "x string").select("x", convert(F.col("x"))).collect())
+    texts = literal_table(spark, [[value] for value in values], "x string")
+    return dict(texts.select("x", convert(F.col("x"))).collect())
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

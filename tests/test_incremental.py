@@ -66,7 +66,8 @@ def test_a_refused_night_changes_nothing_and_can_be_sent_again(spark, loaded):
 
 
 def test_a_stored_fault_blocks_until_a_batch_mends_it(spark, warehouse):
-    loading.import_warehouse(warehouse, made_up.staging(spark, version("bad", duration_sec=0)), made_up.org_chart(spark))
+    staging = made_up.staging(spark, version("bad", duration_sec=0))
+    loading.import_warehouse(warehouse, staging, made_up.org_chart(spark))
     with pytest.raises(LoadRefused):
         incremental.nightly_refresh(warehouse, made_up.exports(spark, enterprise=[export_row("other")]), "first")
     assert incremental.nightly_refresh(warehouse, made_up.exports(spark, enterprise=[export_row("bad")]), "second")

@@ -106,7 +106,9 @@ def test_views_show_a_reload_without_being_published_again(spark, tmp_path):
 
 def test_a_rebuild_stopped_at_any_stage_ends_with_the_same_tables(spark, awkward_dir, tmp_path):
     delivery = Inputs(spark, awkward_dir).delivery()
-    straight, stopped = (Warehouse(spark, str(tmp_path / name), name, fixed_clock()) for name in ("straight", "stopped"))
+    straight, stopped = (
+        Warehouse(spark, str(tmp_path / name), schema=name, clock=fixed_clock()) for name in ("straight", "stopped")
+    )
     loading.rebuild(straight, delivery)
     for commit in (1, 2):
         with stopping_at_commit(commit):

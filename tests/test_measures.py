@@ -40,7 +40,8 @@ def test_a_filter_on_agents_changes_no_rank(floor, by):
 
 
 def test_a_filter_on_dates_does_change_ranks(floor):
-    assert_same_rows(evaluate(floor, ["rank_within_team_by_volume"], ["agent_num"], {"date_key": day(1)}), [(2, 1), (3, 1)])
+    ranks = evaluate(floor, ["rank_within_team_by_volume"], ["agent_num"], {"date_key": day(1)})
+    assert_same_rows(ranks, [(2, 1), (3, 1)])
 
 
 def test_a_filter_on_managers_changes_no_team_rank(floor):

@@ -45,7 +45,8 @@ def test_adjusted_pace_equals_ten_sweeps_over_single_calls(request, session, tab
         frame["pace"] = (frame.duration_sec - frame.effect).groupby(frame.agent_num).transform("mean")
         frame["effect"] = (frame.duration_sec - frame.pace).groupby(frame.topic).transform("mean")
     expected = frame.groupby("agent_num").agg({"call_ref": "size", "duration_sec": "mean", "pace": "first"})
-    assert_same_rows(insights.reason_adjusted_agent_pace(request.getfixturevalue(session), data_dir), expected.itertuples())
+    paces = insights.reason_adjusted_agent_pace(request.getfixturevalue(session), data_dir)
+    assert_same_rows(paces, expected.itertuples())
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "faulty_dir"])
@@ -116,7 +117,7 @@ def test_the_forecast_beats_each_teams_daily_mean(spark, medium_dir, calls):
         (suggest_topics, "reason", "tampered", lambda topic: topic not in (None, "", "tampered")),
     ],
 )
-def test_predictions_are_valid_on_odd_calls_and_blind_to_the_answer(spark, faulty_dir, predict, target, tampered, is_valid):
+def test_predictions_are_valid_and_blind_to_the_answer(spark, faulty_dir, predict, target, tampered, is_valid):
     inputs = Inputs(spark, faulty_dir)
     is_recent = F.col("call_date") > made_up.DATES[-1] - timedelta(days=14)
     altered = inputs.calls().withColumn(target, F.when(is_recent, tampered).otherwise(F.col(target)))

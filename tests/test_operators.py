@@ -69,7 +69,8 @@ def test_listing(any_spark, descending):
 @pytest.mark.parametrize("keys", [["team"], []])
 def test_ties_share_a_rank_and_leave_gaps(any_spark, keys):
     rows = [row for row in ROWS if row[2] is not None]
-    ranked = with_ranks(literal_table(any_spark, rows, SCHEMA), keys, up=lowest_first("value"), down=highest_first("value"))
+    table = literal_table(any_spark, rows, SCHEMA)
+    ranked = with_ranks(table, keys, up=lowest_first("value"), down=highest_first("value"))
     expected = []
     for team, number, value in rows:
         rivals = [other[2] for other in rows if other[0] == team or not keys]
@@ -107,7 +108,7 @@ def test_only_the_hot_key_is_found(lopsided):
     "operator",
     [
         lambda rows: ordered.scan_in_order(rows, ["key"], ["id"], result=ordered.position()),
-        lambda rows: lookup(rows, rows.sparkSession.range(1000).toDF("key").withColumn("result", F.col("key")), ["key"]),
+        lambda rows: lookup(rows, rows.sparkSession.range(1000).selectExpr("id AS key", "id AS result"), ["key"]),
     ],
     ids=["scan", "lookup"],
 )
@@ -141,11 +142,17 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 def test_comparison_statuses(spark):
     schema = "key string, mean double, name string"
-    ours = [(None, 1.0, None), ("close", 1e6, "x"), ("far", 1.0, "x"), ("blank", None, "x"), ("text", 1.0, ""), ("l", 0.0, "x")]
-    theirs = [(None, 1.0, None), ("close", 1e6 + 1e-4, "x"), ("far", 1.00001, "x"), ("blank", 0.0, "x"), ("text", 1.0, None)]
-    compared = compare_tables(
-        literal_table(spark, ours, schema), literal_table(spark, [*theirs, ("r", None, None)], schema), ["key"]
-    )
+    pairs = {
+        None: [(1.0, None), (1.0, None)],
+        "close": [(1e6, "x"), (1e6 + 1e-4, "x")],
+        "far": [(1.0, "x"), (1.00001, "x")],
+        "blank": [(None, "x"), (0.0, "x")],
+        "text": [(1.0, ""), (1.0, None)],
+        "l": [(0.0, "x"), None],
+        "r": [None, (None, None)],
+    }
+    ours, theirs = ([(key, *pair[side]) for key, pair in pairs.items() if pair[side]] for side in (0, 1))
+    compared = compare_tables(literal_table(spark, ours, schema), literal_table(spark, theirs, schema), ["key"])
     assert dict(compared.select("key", "status").collect()) == {
         **dict.fromkeys([None, "close"], "matched"),
         **dict.fromkeys(["far", "blank", "text"], "different"),
@@ -156,7 +163,8 @@ def test_comparison_statuses(spark):
 
 def test_nulls_break_only_not_null(spark):
     rows = [("a", 1, 1), ("a", 1, 1), ("a", 1, 0), ("📞📞", 2, 1), ("abc", 3, 1), (None, None, None), (None, None, 1)]
-    tables = {"child": literal_table(spark, rows, SCHEMA), "parent": literal_table(spark, [["a"], ["a"]], "team string")}
+    parent = literal_table(spark, [["a"], ["a"]], "team string")
+    tables = {"child": literal_table(spark, rows, SCHEMA), "parent": parent}
     rules = [
         PrimaryKey("id"),
         ForeignKey("team", "parent"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from calltally.queries import all_queries
 from calltally.queries.cross_check import has_sql, sql_for
+from calltally.session import in_parallel
 from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
@@ -30,26 +32,28 @@ SORT_KEYS = {
 }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
-    assert_matches_sql(result, small_dir, sql_for(name))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_the_plans_for_skew(strained_spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](strained_spark, awkward_dir), awkward_dir, sql_for(name))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_tables_with_invalid_durations(spark, faulty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, faulty_dir), faulty_dir, sql_for(name))
+@pytest.fixture(scope="module")
+def situations(spark, strained_spark, small_dir, awkward_dir, faulty_dir, empty_dir) -> dict:
+    return {
+        "sample tables": (spark, small_dir),
+        "awkward tables with the plans for skew": (strained_spark, awkward_dir),
+        "tables with invalid durations": (spark, faulty_dir),
+        "empty tables": (spark, empty_dir),
+    }
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_for(name))
+def test_query_matches_its_sql(spark, situations, name):
+    def check(situation: str) -> None:
+        session, data_dir = situations[situation]
+        try:
+            result = QUERIES[name](session, data_dir)
+            assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+            assert_matches_sql(result, data_dir, sql_for(name))
+        except Exception as failure:
+            raise AssertionError(f"{name} fails on {situation}") from failure
+
+    in_parallel(spark, *[partial(check, situation) for situation in situations])
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

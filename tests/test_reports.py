@@ -30,7 +30,8 @@ def staff(spark):
 
 def test_volume_ties_leave_a_gap_and_speed_is_ranked_unrounded(spark, staff):
     days = days_of(spark, (1, 0, 100), (1, 0, 101), (2, 0, 100), (2, 0, 100), (3, 0, 500))
-    ranks = reports.agent_scorecard(days, *staff).select("agent_num", "rank_within_team_by_volume", "rank_within_team_by_speed")
+    scorecard = reports.agent_scorecard(days, *staff)
+    ranks = scorecard.select("agent_num", "rank_within_team_by_volume", "rank_within_team_by_speed")
     assert_same_rows(ranks, [(1, 1, 2), (2, 1, 1), (3, 3, 3)])
     assert_same_rows(controls.truncation_losses(days), [(MONDAY, 1, 100, 100.5, 0.5)])
 
@@ -91,5 +92,5 @@ def test_the_reconciliation_catches_a_report_that_truncates(spark, warehouse, st
     assert {row.check_name for row in checks.collect() if row.rows_different} == {"manager_day", "rolling_7day"}
     finding = warehouse.read(reporting.RECONCILIATION_FINDINGS).where("check_name = 'manager_day'").first()
     assert json.loads(finding.row_key) == {"call_date": "2024-01-01", "manager_id": "M1"}
-    sides = [json.loads(values)["team_avg_handle_time_sec"] for values in (finding.report_values, finding.measure_values)]
-    assert sides == [100, 100.5]
+    assert json.loads(finding.report_values)["team_avg_handle_time_sec"] == 100
+    assert json.loads(finding.measure_values)["team_avg_handle_time_sec"] == 100.5

@@ -79,6 +79,14 @@ def test_the_catalog_follows_each_commit(spark, tmp_path):
         assert_same_rows(spark.sql("SELECT day, amount FROM storage_commits.dated"), rows)
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE SCHEMA storage_shared")
+    spark.range(3).write.saveAsTable("storage_shared.plain")
+    with pytest.raises(ValueError, match="not made by this library"):
+        Warehouse(spark, str(tmp_path), schema="storage_shared").store(PLAIN, spark.range(1))
+    assert spark.table("storage_shared.plain").count() == 3
+
+
 def stand_in_session(spark, master: str, settings: dict) -> SimpleNamespace:
     """The parts of a session that scratch space looks at, for a master that a test cannot start."""
     context = SimpleNamespace(applicationId=f"{master}{settings}", master=master, folder=None)
