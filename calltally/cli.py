@@ -84,9 +84,10 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Build the fact table and the dimensions from a Parquet staging table."""
-    inputs = Inputs(spark, args.data_dir)
-    loading.load_warehouse(_warehouse(spark, args), inputs.staging(), inputs.org_chart(), inputs.managers())
+    """Take over a Parquet staging table, and build the fact table and the dimensions from it."""
+    inputs, warehouse = Inputs(spark, args.data_dir), _warehouse(spark, args)
+    loading.import_staging(warehouse, inputs.staging())
+    loading.load_warehouse(warehouse, warehouse.read(STAGING), inputs.org_chart(), inputs.managers())
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:

@@ -13,7 +13,7 @@ from calltally.frames import literal_table
 from calltally.functions.dates import week_start
 from calltally.functions.metrics import sum_or_zero
 from calltally.jobs.gate import LoadRefused
-from calltally.jobs.loading import stage_batch
+from calltally.jobs.loading import last_staging_id, stage_batch
 from calltally.jobs.merge import apply_merge, merge_calls, prepare_merge, restated_totals
 from calltally.plans import merging, standardize
 from calltally.plans.calls import agent_days, current_calls
@@ -67,7 +67,7 @@ def nightly_refresh(warehouse: Warehouse, exports: DataFrame, batch: str) -> boo
 
     with warehouse.transaction() as change:
         change.create_if_absent(FACT, DIM_AGENT, DIM_DATE)
-        stage_batch(change, exports, batch)
+        stage_batch(change, exports, batch, last_staging_id(change))
         merge = merge_calls(change, current_calls(change.read(STAGING, [batch])), batch)
         merged = change.read(FACT)
         if invalid := merged.where(has_invalid_duration()).count():

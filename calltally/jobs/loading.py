@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from calltally.jobs.gate import validate
 from calltally.jobs.views import publish_views
-from calltally.operators.constraints import count_violations
 from calltally.plans import standardize
 from calltally.plans.calls import agent_days, current_calls
 from calltally.plans.dimensions import agent_dimension, date_dimension, listed_agents
 from calltally.plans.merging import INSERTED
+from calltally.plans.quality import table_violations
 from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, DIM_MANAGER, FACT, QUARANTINE, STAGING
 from calltally.session import in_parallel
 from calltally.sources.feeds import Delivery
@@ -27,11 +27,9 @@ CONSTRAINT_REPORT = Table("constraint_report")
 _LAST_STAGING_ID = "last_staging_id"
 
 
-def stage_batch(change: Transaction, exports: DataFrame, batch: str) -> None:
-    """Append export rows to staging after all that it holds, and quarantine those that cannot be staged."""
-    numbered, change.marks[_LAST_STAGING_ID] = standardize.with_staging_ids(
-        exports, change.marks.get(_LAST_STAGING_ID, 0)
-    )
+def stage_batch(change: Transaction, exports: DataFrame, batch: str, after_id: int) -> None:
+    """Append export rows to staging with ids above ``after_id``, and quarantine those that cannot be staged."""
+    numbered, change.marks[_LAST_STAGING_ID] = standardize.with_staging_ids(exports, after_id)
     screened = standardize.screen_for_staging(numbered)
     staged = standardize.staging_rows(screened).withColumn("ingested_at", change.now)
     change.add_batch({STAGING: staged, QUARANTINE: standardize.rejected(screened)}, batch)
@@ -41,8 +39,18 @@ def load_staging(warehouse: Warehouse, exports: DataFrame) -> None:
     """Replace staging and the quarantine with the rows of these exports."""
     with warehouse.transaction() as change:
         change.truncate(STAGING, QUARANTINE)
-        change.marks.pop(_LAST_STAGING_ID, None)
-        stage_batch(change, exports, FULL_LOAD)
+        stage_batch(change, exports, FULL_LOAD, after_id=0)
+
+
+def last_staging_id(stored: Snapshot) -> int:
+    """The greatest id in use. Backfills and streams bring ids into the fact table that staging never held."""
+    return max(stored.marks.get(_LAST_STAGING_ID, 0), _greatest_id(stored.read(FACT)))
+
+
+def import_staging(warehouse: Warehouse, staging: DataFrame) -> None:
+    """Replace staging with an earlier system's typed versions, keeping their ids and ingest times."""
+    with warehouse.transaction() as change:
+        _replace_staging(change, staging)
 
 
 def import_fact(warehouse: Warehouse, calls: DataFrame) -> None:
@@ -52,22 +60,17 @@ def import_fact(warehouse: Warehouse, calls: DataFrame) -> None:
 
 
 def import_warehouse(warehouse: Warehouse, staging: DataFrame, org_chart: DataFrame) -> None:
-    """Take over an earlier system's staging, with its ids and ingest times, and the calls and agents it implies.
-
-    Nothing is validated. Nightly refreshes can carry on from here.
-    """
-    versions = staging.withColumns({"line_no": F.lit(None), "batch": F.lit(FULL_LOAD)})
+    """Take over an earlier system's staging with the calls, agents and dates it implies, without validating them."""
     with warehouse.transaction() as change:
 
-        def import_versions() -> None:
-            change.replace(STAGING, versions)
-            change.marks[_LAST_STAGING_ID] = staging.agg(F.max("stg_call_raw_id")).first()[0] or 0
-
         def import_calls() -> None:
             _replace_fact(change, current_calls(staging))
-            change.replace(DIM_AGENT, agent_dimension(listed_agents(org_chart), change.read(FACT)))
+            calls = change.read(FACT)
+            change.replace_all(
+                {DIM_AGENT: agent_dimension(listed_agents(org_chart), calls), DIM_DATE: date_dimension(calls)}
+            )
 
-        in_parallel(warehouse.spark, import_versions, import_calls)
+        in_parallel(warehouse.spark, lambda: _replace_staging(change, staging), import_calls)
 
 
 def load_warehouse(warehouse: Warehouse, staging: DataFrame, org_chart: DataFrame, managers: DataFrame) -> None:
@@ -85,7 +88,8 @@ def load_warehouse(warehouse: Warehouse, staging: DataFrame, org_chart: DataFram
             lambda: change.replace(DIM_MANAGER, managers),
             lambda: change.replace(DIM_DATE, date_dimension(calls)),
         )
-        change.replace(CONSTRAINT_REPORT, check_constraints(change, FACT, DIM_AGENT, DIM_MANAGER, DIM_DATE))
+        loaded = {table: change.read(table) for table in (FACT, DIM_AGENT, DIM_MANAGER, DIM_DATE)}
+        change.replace(CONSTRAINT_REPORT, table_violations(loaded))
     for table, constraint, count in change.read(CONSTRAINT_REPORT).where(F.col("violation_count") > 0).collect():
         log.warning("%d rows of %s break its %s constraint", count, table, constraint)
 
@@ -100,10 +104,13 @@ def rebuild(warehouse: Warehouse, delivery: Delivery) -> None:
     publish_views(warehouse)
 
 
-def check_constraints(stored: Snapshot, *tables: Table) -> DataFrame:
-    """The number of violations of each constraint of these tables, which must include the ones they refer to."""
-    rows = {table.name: stored.read(table) for table in tables}
-    return count_violations(rows, {table.name: table.constraints for table in tables})
+def _greatest_id(rows: DataFrame) -> int:
+    return rows.agg(F.zeroifnull(F.max("stg_call_raw_id"))).first()[0]
+
+
+def _replace_staging(change: Transaction, staging: DataFrame) -> None:
+    change.replace(STAGING, staging.withColumns({"line_no": F.lit(None), "batch": F.lit(FULL_LOAD)}))
+    change.marks[_LAST_STAGING_ID] = _greatest_id(staging)
 
 
 def _replace_fact(change: Transaction, calls: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.operators.joins import join_null_safe
-from calltally.operators.skew import SLICE, SLICES, HotGroups, find_hot_groups, fits_broadcast
+from calltally.operators.skew import SLICE, SLICES, HotGroups, broadcast_limit, find_hot_groups, fits_broadcast
 from calltally.storage.scratch import reusable
 
 
@@ -37,6 +37,19 @@ def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]
     return joined
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop as many rows whose text key is not in ``wanted`` as can be dropped without a shuffle.
+
+    The wanted keys' range skips files by their statistics, and the keys themselves are broadcast if
+    they are few enough. Other rows may remain.
+    """
+    low, high, size = wanted.agg(F.min(key), F.max(key), F.sum(F.octet_length(key))).first()
+    in_range = rows.where(F.col(key).between(low, high))
+    if size is None or size > broadcast_limit(rows.sparkSession):
+        return in_range
+    return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, hot: HotGroups, how: str) -> DataFrame:
     """The salt is a hash of the row, so a task that is run again sends each row to the same place."""
     slices = F.coalesce(F.col(SLICES), F.lit(1))

@@ -24,6 +24,8 @@ SLOTS_PER_BLOCK = 1000
 
 def link_duplicates(calls: DataFrame, start_gap_sec: int = 5, duration_gap_sec: int = 2) -> DataFrame:
     """One row per call in a group of two or more, with the group's least ``call_ref`` and its size."""
+    if start_gap_sec < 1 or duration_gap_sec < 0:
+        raise ValueError("The start gap must be at least 1 second and the duration gap at least 0.")
     seconds = seconds_between(F.lit("0001-01-01").cast("timestamp_ntz"), F.col("start_ts"))
     binned = checkpoint(
         calls.select(

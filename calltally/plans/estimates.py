@@ -17,8 +17,11 @@ DISTINCT_PRECISION = 14
 PERCENTILE_ACCURACY = 2000
 PERCENTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
 
-# Tracking this many topics keeps each count within 0.1% of all calls.
+# Topics are counted in several sketches, so that no task merges one from every partition. Tracking and
+# reporting this many in each keeps every count within 0.2% of all calls.
+TOPIC_SKETCHES = 128
 TRACKED_TOPICS = 3000
+REPORTED_TOPICS = 1000
 
 
 def distinct_counts(staging: DataFrame) -> DataFrame:
@@ -60,11 +63,15 @@ def handle_time_percentiles(calls: DataFrame, agents: DataFrame) -> DataFrame:
 
 def frequent_topics(calls: DataFrame, least_share: float = 0.015) -> DataFrame:
     """The topics that hold about ``least_share`` or more of the calls with a topic; the long tail is never shuffled."""
-    most_possible = int(1 / least_share) + 1
     topics = calls.select(topic_of(F.col("reason")).alias("topic")).dropna()
-    summary = topics.agg(
-        F.count("*").alias("calls"),
-        F.call_function("approx_top_k", F.col("topic"), F.lit(most_possible), F.lit(TRACKED_TOPICS)).alias("top"),
+    parts = topics.groupBy(F.spark_partition_id() % TOPIC_SKETCHES).agg(
+        F.count("*").alias("calls"), F.expr(f"approx_top_k(topic, {REPORTED_TOPICS}, {TRACKED_TOPICS})").alias("top")
+    )
+    summary = parts.agg(F.sum("calls").alias("calls"), F.flatten(F.collect_list("top")).alias("top"))
+    return (
+        summary.select("calls", F.inline("top"))
+        .groupBy(F.col("item").alias("topic"), "calls")
+        .agg(F.sum("count").alias("approx_calls"))
+        .where(F.col("approx_calls") >= least_share * F.col("calls"))
+        .drop("calls")
     )
-    frequent = summary.select("calls", F.inline("top")).where(F.col("count") >= least_share * F.col("calls"))
-    return frequent.select(F.col("item").alias("topic"), F.col("count").alias("approx_calls"))

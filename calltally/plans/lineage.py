@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from calltally.functions.changes import differing_fields, differs
 from calltally.functions.dates import year_month
 from calltally.functions.metrics import calls_where, sum_or_zero
+from calltally.operators.lookup import prefilter
 from calltally.operators.ordered import max_before, min_before, next_row, position, previous_row, scan_in_order
 from calltally.operators.versions import latest_version
 from calltally.plans.calls import usable_versions
@@ -110,7 +111,7 @@ def correction_impact(staging: DataFrame, agents: DataFrame) -> DataFrame:
     fields = ("agent_num", "call_date", "duration_sec", "resolved_flag")
     is_correction = F.col("source_system") == CORRECTION_FEED
     calls = (
-        usable_versions(staging)
+        prefilter(usable_versions(staging), staging.where(is_correction), "call_ref")
         .groupBy("call_ref")
         .agg(_newest_where(is_correction, *fields).alias("new"), _newest_where(~is_correction, *fields).alias("old"))
     )

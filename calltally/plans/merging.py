@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from calltally.functions.changes import differs
 from calltally.functions.metrics import TOTALS, sum_or_zero
-from calltally.operators.lookup import lookup
+from calltally.operators.lookup import lookup, prefilter
 from calltally.operators.skew import is_small
 from calltally.operators.versions import latest_version
 from calltally.plans.standardize import accepted
 from calltally.schemas import CALL_COLUMNS
-from calltally.storage.scratch import written
+from calltally.storage.scratch import reusable
 
 INSERTED, REPLACED, KEPT = "inserted", "replaced", "kept"
 VERSION_COLUMNS = (*CALL_COLUMNS, "stg_call_raw_id")
@@ -26,8 +26,8 @@ def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     written: one that wins with the very values already stored does not.
     """
     if not is_small(stored):
-        batch = written(batch)
-        stored = _rows_for_batch(stored, batch)
+        batch = reusable(batch)
+        stored = prefilter(stored, batch, "call_ref")
     old = F.col("stored")
     staged_later = F.coalesce(F.col("stg_call_raw_id") > old["stg_call_raw_id"], F.lit(True))
     wins = (F.col("load_ts") > old["load_ts"]) | ((F.col("load_ts") == old["load_ts"]) & staged_later)
@@ -39,16 +39,6 @@ def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _rows_for_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow a large table before it is shuffled.
-
-    The batch's key range skips files by their statistics, and Spark broadcasts the keys of the
-    semi-join if the written batch is small enough.
-    """
-    low, high = batch.agg(F.min("call_ref"), F.max("call_ref")).first()
-    return stored.where(F.col("call_ref").between(low, high)).join(batch.select("call_ref"), "call_ref", "left_semi")
-
-
 def restated_agent_days(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """Daily totals before (``old_``) and after (``new_``) a planned merge, without reading any other call.
 
@@ -103,7 +93,7 @@ def correction_log(screened: DataFrame, changes: DataFrame, fact: DataFrame) ->
     ``fact`` is the table before the merge, where even a rejected line finds its call.
     """
     lines = screened.select("line_no", "call_ref", "reject_reason")
-    before = fact.join(lines.select("call_ref").distinct(), "call_ref", "left_semi").select(
+    before = prefilter(fact, lines, "call_ref").select(
         "call_ref", F.col("call_date").alias("old_call_date"), F.col("duration_sec").alias("old_duration_sec")
     )
     planned = changes.select(

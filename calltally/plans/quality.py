@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.metrics import calls_where, sum_or_zero
 from calltally.functions.text import is_missing, trim_white_space
 from calltally.operators.constraints import MaxLength, NotNull, count_violations
-from calltally.plans.dimensions import enrich_totals, is_unmapped
-from calltally.schemas import DIM_AGENT, DIM_MANAGER, EXPORT_FIELDS, FACT, MAPPED, STAGING, STATUS, WIDTHS
+from calltally.plans.dimensions import agent_dimension, date_dimension, enrich_totals, is_unmapped
+from calltally.schemas import DIM_AGENT, DIM_DATE, DIM_MANAGER, EXPORT_FIELDS, FACT, MAPPED, STAGING, STATUS, WIDTHS
 from calltally.sources.feeds import Delivery
+from calltally.storage.scratch import reusable
 from calltally.storage.warehouse import Table
 
 
@@ -58,6 +61,25 @@ def field_profile(exports: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_load_violations(staging: DataFrame, calls: DataFrame, agents: DataFrame, managers: DataFrame) -> DataFrame:
+    """What still breaks any constraint of the five core tables once calls are deduplicated and dimensions built."""
+    calls = reusable(calls)
+    tables = {
+        STAGING: staging,
+        FACT: calls,
+        DIM_AGENT: agent_dimension(agents, calls),
+        DIM_MANAGER: managers,
+        DIM_DATE: date_dimension(calls),
+    }
+    return table_violations(tables)
+
+
+def table_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The number of violations of each constraint of these tables, which must include the ones they refer to."""
+    rows = {table.name: rows for table, rows in tables.items()}
+    return count_violations(rows, {table.name: table.constraints for table in tables})
+
+
 def raw_load_violations(staging: DataFrame, delivery: Delivery) -> DataFrame:
     """What would break the warehouse's constraints if each input were loaded as it is, without any cleaning."""
 

@@ -10,6 +10,7 @@ from calltally.jobs import incremental, loading, views
 from calltally.jobs.gate import LoadRefused
 from calltally.plans.dimensions import agent_dimension, date_dimension
 from calltally.plans.merging import KEPT
+from calltally.plans.quality import cleaned_load_violations
 from calltally.queries.inputs import Inputs
 from calltally.schemas import (
     CALL_COLUMNS,
@@ -42,6 +43,12 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).calls().select(*CALL_COLUMNS)
 
 
+def cleaned_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would still break each constraint of the five core tables after deduplication, as a dry run of a load."""
+    inputs = Inputs(spark, data_dir)
+    return cleaned_load_violations(inputs.staging(), inputs.calls(), inputs.agents(), inputs.managers())
+
+
 def load_call_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table and its dimensions from staging and return the former; no rows if the load is refused."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark, in_catalog=True)

@@ -33,6 +33,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
 
+    def last_match(self, pattern: str) -> Location | None:
+        """The last by name of the paths in this folder that match a glob."""
+        matches = self._fs.globStatus((self / pattern)._hadoop_path)
+        return Location(self.spark, matches[-1].getPath().toString()) if matches else None
+
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:

@@ -63,8 +63,8 @@ class Snapshot:
     def __init__(self, root: Location):
         self.spark = root.spark
         self._root = root
-        commits = [name for name in (root / "_commits").children() if name.endswith(".json")]
-        state = json.loads((root / f"_commits/{commits[-1]}").read_text()) if commits else {}
+        newest = root.last_match("_commits/*.json")
+        state = json.loads(newest.read_text()) if newest else {}
         self._number: int = state.get("number", 0)
         self._tables = {name: _StoredTable(**stored) for name, stored in state.get("tables", {}).items()}
         self.marks: dict[str, Any] = state.get("marks", {})

@@ -28,12 +28,9 @@ FEED_HEALTH = Table(
     "source_system string, load_date date, row_count bigint, no_agent_rows bigint, missing_reason_rows bigint, "
     "late_rows bigint, last_ingested_at timestamp_ntz",
 )
-MATCHABLE_VERSIONS = Table(
-    "matchable_versions",
-    "stg_call_raw_id bigint, call_ref string, source_system string, load_ts timestamp_ntz, duration_sec int, "
-    "load_date date, batch string",
-    partition="batch",
-)
+_SEEN = "stg_call_raw_id bigint, call_ref string, load_ts timestamp_ntz, load_date date, duration_sec bigint"
+SEEN_CORRECTIONS = Table("seen_corrections", f"{_SEEN}, batch string", partition="batch")
+SEEN_ORIGINALS = Table("seen_originals", f"{_SEEN}, batch string", partition="batch")
 CORRECTION_MATCHES = Table(
     "correction_matches",
     "correction_id bigint, original_id bigint, call_ref string, delay_sec bigint, duration_change_sec bigint, "
@@ -79,40 +76,35 @@ def match_corrections(warehouse: Warehouse, versions: DataFrame, interval: str |
     """Log each correction against the enterprise rows it amends, as soon as both have arrived.
 
     Either side can come first and arbitrarily late, so a stream-stream join could never evict its state.
-    The rows seen so far are kept in a table instead, of which a batch reads only the export times in reach.
+    The rows seen so far are kept in tables instead, of which a batch reads only the export dates in reach.
     """
+    feeds = {SEEN_CORRECTIONS: CORRECTION_FEED, SEEN_ORIGINALS: ENTERPRISE_FEED}
 
     def write(change: Transaction, rows: DataFrame, batch: str) -> None:
-        earlier = change.read(MATCHABLE_VERSIONS)
-        change.add_batch({MATCHABLE_VERSIONS: rows}, batch)
-        new = change.read(MATCHABLE_VERSIONS, [batch])
-        first_day, last_day = date_span(new, "load_date")
-        in_reach = F.date_sub(first_day, CORRECTION_WINDOW.days), F.date_add(last_day, CORRECTION_WINDOW.days)
-        earlier = earlier.where(F.col("load_date").between(*in_reach))
-        matches = _amendments(new, new.unionByName(earlier)).unionByName(_amendments(earlier, new))
-        change.add_batch({CORRECTION_MATCHES: matches}, batch)
+        earlier_corrections = change.read(SEEN_CORRECTIONS)
+        change.add_batch({table: rows.where(F.col("source_system") == feed) for table, feed in feeds.items()}, batch)
+        corrections, originals = (change.read(table, [batch]) for table in feeds)
+        first_day, last_day = date_span(corrections.union(originals), "load_date")
+        reach = CORRECTION_WINDOW.days
+        in_reach = F.col("load_date").between(F.date_sub(first_day, reach), F.date_add(last_day, reach))
+        with_new_correction = _amendments(corrections, change.read(SEEN_ORIGINALS).where(in_reach))
+        with_only_new_original = _amendments(earlier_corrections.where(in_reach), originals)
+        change.add_batch({CORRECTION_MATCHES: with_new_correction.union(with_only_new_original)}, batch)
 
     load_date = F.col("load_ts").cast("date").alias("load_date")
-    matchable = versions.where(F.col("source_system").isin(CORRECTION_FEED, ENTERPRISE_FEED)).select(
+    matchable = versions.where(F.col("source_system").isin(*feeds.values())).select(
         "stg_call_raw_id", "call_ref", "source_system", "load_ts", "duration_sec", load_date
     )
-    tables = [MATCHABLE_VERSIONS, CORRECTION_MATCHES]
-    return start_stream(warehouse, matchable, "match_corrections", tables, write, interval)
-
-
-def _amendments(with_corrections: DataFrame, with_originals: DataFrame) -> DataFrame:
-    """The corrections in the first table, each with the enterprise rows in the second that it follows in time."""
+    return start_stream(warehouse, matchable, "match_corrections", [*feeds, CORRECTION_MATCHES], write, interval)
 
-    def side(versions: DataFrame, feed: str, name: str) -> DataFrame:
-        fields = F.struct("stg_call_raw_id", "load_ts", F.col("duration_sec").cast("bigint").alias("duration_sec"))
-        return versions.where(F.col("source_system") == feed).select("call_ref", fields.alias(name))
 
-    corrections = side(with_corrections, CORRECTION_FEED, "new")
-    originals = side(with_originals, ENTERPRISE_FEED, "old")
-    in_time = (F.col("new.load_ts") - F.col("old.load_ts")).between(timedelta(0), CORRECTION_WINDOW)
+def _amendments(corrections: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each correction with the originals of its call that it follows within the window."""
+    fields = F.struct("stg_call_raw_id", "load_ts", "duration_sec")
+    old, new = originals.select("call_ref", fields.alias("old")), corrections.select("call_ref", fields.alias("new"))
     return (
-        lookup(originals, corrections, ["call_ref"], "inner")
-        .where(in_time)
+        lookup(old, new, ["call_ref"], "inner")
+        .where((F.col("new.load_ts") - F.col("old.load_ts")).between(timedelta(0), CORRECTION_WINDOW))
         .select(
             F.col("new.stg_call_raw_id").alias("correction_id"),
             F.col("old.stg_call_raw_id").alias("original_id"),

@@ -57,6 +57,12 @@ def test_a_nightly_batch_counts_once_across_stops_and_repeats(spark, loaded):
     assert [f"call_date={day(2)}" in file for file in untouched] == [True]
 
 
+def test_a_nightly_batch_wins_ties_with_calls_that_were_staged_elsewhere(spark, warehouse):
+    loading.import_fact(warehouse, current_calls(made_up.staging(spark, version("C1", stg_call_raw_id=2**40))))
+    incremental.nightly_refresh(warehouse, made_up.exports(spark, enterprise=[export_row("C1", duration_sec="7")]), "n")
+    assert_same_rows(stored_calls(warehouse), [("C1", 1, day(0), 7)])
+
+
 def test_a_refused_night_changes_nothing_and_can_be_sent_again(spark, loaded):
     before = loaded.read(FACT)
     with pytest.raises(LoadRefused):
