@@ -10,32 +10,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltally.errors import ChecksFailed, JobError
 from calltally.jobs import consolidation, incremental, loading, reporting, views
-from calltally.jobs.gate import LoadRefused
 from calltally.measures import ATTRIBUTES, BASE_MEASURES, MEASURES, Model, evaluate
+from calltally.plans.reports import unmapped_agents
 from calltally.queries import all_queries
 from calltally.queries.inputs import Inputs
 from calltally.schemas import CORRECTION_FEED, DIM_AGENT, DIM_MANAGER, FACT, FEEDS, STAGING
 from calltally.session import build_session
 from calltally.sources import csv_files
 from calltally.sources.feeds import stack_feeds
-from calltally.storage.warehouse import MissingTable, Table, Warehouse
+from calltally.storage.warehouse import Table, Warehouse
 from calltally.streaming import ingest, live_tables, monitors
 
 log = logging.getLogger(__name__)
 
+# Each streaming job, with the stream that it reads and the static tables that it needs.
 STREAMS = {
-    "ingest": lambda store, inputs, every: ingest.ingest_exports(store, inputs.export_stream(), every),
-    "fact": lambda store, inputs, every: live_tables.maintain_fact(store, inputs.staging_stream(), every),
-    "totals": lambda store, inputs, every: live_tables.maintain_daily_totals(store, inputs.staging_stream(), every),
-    "rollup": lambda store, inputs, every: live_tables.maintain_manager_rollup(
-        store, inputs.staging_stream(), inputs.agents(), inputs.managers(), every
-    ),
-    "alerts": lambda store, inputs, every: monitors.alert_on_unmapped(
-        store, inputs.staging_stream(), inputs.agents(), every
-    ),
-    "feeds": lambda store, inputs, every: monitors.monitor_feeds(store, inputs.staging_stream(), every),
-    "corrections": lambda store, inputs, every: monitors.match_corrections(store, inputs.staging_stream(), every),
+    "ingest": (ingest.ingest_exports, Inputs.export_stream),
+    "fact": (live_tables.maintain_fact, Inputs.staging_stream),
+    "totals": (live_tables.maintain_daily_totals, Inputs.staging_stream),
+    "rollup": (live_tables.maintain_manager_rollup, Inputs.staging_stream, Inputs.agents, Inputs.managers),
+    "alerts": (monitors.alert_on_unmapped, Inputs.staging_stream, Inputs.agents),
+    "feeds": (monitors.monitor_feeds, Inputs.staging_stream),
+    "corrections": (monitors.match_corrections, Inputs.staging_stream),
 }
 
 ARGUMENTS = {
@@ -49,11 +47,12 @@ ARGUMENTS = {
     "table": {"help": "a table of the warehouse"},
     "job": {"choices": STREAMS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
-    "--batch": {"required": True, "help": "a name for this delivery; the same name is taken in only once"},
+    "--batch": {"required": True, "help": "a name for this delivery; repeating it is safe"},
     "--feeds": {"nargs": "+", "default": FEEDS, "help": "the call feeds in reading order"},
     "--single-line": {"action": "store_true", "help": "no field holds a line break, so large files can be split"},
     "--schema": {"default": "callcenter", "help": "the catalog schema for tables and views (default: %(default)s)"},
     "--max-batches": {"type": int, "help": "stop after this many; the next run carries on"},
+    "--files-per-batch": {"type": int, "help": "the most files of an input that one micro-batch takes"},
     "--interval": {"help": "keep running, with a micro-batch this often, such as '1 minute'"},
     "--measures": {"nargs": "+", "choices": MEASURES, "default": BASE_MEASURES, "metavar": "M", "help": "%(choices)s"},
     "--by": {"nargs": "+", "choices": ATTRIBUTES, "default": [], "metavar": "ATTRIBUTE", "help": "%(choices)s"},
@@ -62,10 +61,6 @@ ARGUMENTS = {
 }
 
 
-class ChecksFailed(ValueError):
-    """The reports and the measures disagree."""
-
-
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Turn CSV exports into one validated CSV extract with a row per call."""
     consolidation.consolidate_exports(spark, args.input_dir, args.output_dir, args.feeds, not args.single_line)
@@ -112,9 +107,17 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     incremental.backfill(_warehouse(spark, args), Inputs(spark, args.data_dir).staging(), args.max_batches)
 
 
+def keep_totals(spark: SparkSession, args: Namespace) -> None:
+    """Start storing daily totals per agent, which every later load and merge then restates."""
+    incremental.keep_daily_totals(_warehouse(spark, args))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on Parquet files as they arrive."""
-    STREAMS[args.job](_warehouse(spark, args), Inputs(spark, args.data_dir), args.interval).awaitTermination()
+    start, read_stream, *read_tables = STREAMS[args.job]
+    inputs = Inputs(spark, args.data_dir)
+    frames = [read_stream(inputs, args.files_per_batch), *(read(inputs) for read in read_tables)]
+    start(_warehouse(spark, args), *frames, interval=args.interval).awaitTermination()
 
 
 def morning_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,6 +126,13 @@ def morning_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reporting.morning_reports(warehouse, warehouse.read(STAGING), *_star(warehouse))
 
 
+def queue_unmapped(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Route the calls of agents missing from the org chart to the review queue, and list those agents."""
+    warehouse = _warehouse(spark, args)
+    calls, agents, _ = _star(warehouse)
+    return unmapped_agents(reporting.queue_unmapped_calls(warehouse, calls, agents)).orderBy("agent_num")
+
+
 def publish_views(spark: SparkSession, args: Namespace) -> None:
     """Create or replace the three reporting views in the catalog."""
     views.publish_views(_warehouse(spark, args))
@@ -148,7 +158,8 @@ def measure(spark: SparkSession, args: Namespace) -> DataFrame:
     filters = defaultdict(list)
     for attribute, _, value in (condition.partition("=") for condition in args.where):
         filters[attribute].append(value or None)
-    return evaluate(Model(*_star(_warehouse(spark, args))), args.measures, args.by, filters)
+    cells = evaluate(Model(*_star(_warehouse(spark, args))), args.measures, args.by, filters)
+    return cells.orderBy(*args.by) if args.by else cells
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -156,6 +167,12 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return _warehouse(spark, args).read(Table(args.table))
 
 
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the warehouse's folders that no table uses any more, one per line. Nothing is deleted."""
+    for folder in _warehouse(spark, args).unused_folders():
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet input tables."""
     return all_queries()[args.name](spark, args.data_dir)
@@ -170,13 +187,16 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     correct: "warehouse feed --batch --schema",
     update_agents: "warehouse org_chart --batch --schema",
     backfill: "warehouse data_dir --max-batches --schema",
-    stream: "job warehouse data_dir --interval --schema",
+    keep_totals: "warehouse --schema",
+    stream: "job warehouse data_dir --files-per-batch --interval --schema",
     morning_report: "warehouse --schema",
+    queue_unmapped: "warehouse --schema",
     publish_views: "warehouse --schema",
     refresh_model: "warehouse --schema",
     reconcile: "warehouse --schema",
     measure: "warehouse --measures --by --where --output",
     show: "warehouse table --output",
+    unused_folders: "warehouse",
     query: "name data_dir --output",
 }
 
@@ -197,7 +217,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("calltally").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (LoadRefused, ChecksFailed, MissingTable, csv_files.LayoutError, reporting.DuplicateKeys) as problem:
+    except JobError as problem:
         log.error("%s", problem)
         return 1
     if args.output:

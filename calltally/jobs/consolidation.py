@@ -104,14 +104,21 @@ def quarantine_rejects(warehouse: Warehouse, exports: DataFrame) -> dict[str, in
     return counts
 
 
+def report_unreadable_files(warehouse: Warehouse, files: DataFrame) -> int:
+    """Store the names of the site files that are empty or lack a column, and return their number."""
+    count = warehouse.store(UNREADABLE_FILES, site_files.unreadable_files(files)).count()
+    if count:
+        log.warning("%d site files give no rows; see %s in %s", count, UNREADABLE_FILES.name, warehouse.root.path)
+    return count
+
+
 def consolidate_sites(warehouse: Warehouse, files: DataFrame, org_chart: DataFrame) -> None:
     """Replace the clean table with the calls in any number of site files.
 
     Unreadable files and malformed records are stored for review and counted per site; they stop
     nothing. Raises ``LoadRefused``, and writes nothing, if a winning version has no positive duration.
     """
-    records = checkpoint(site_files.split_records(files))
-    screened = standardize.screen(site_files.export_rows(records))
+    screened = checkpoint(standardize.screen(site_files.export_rows(site_files.split_records(files))))
     versions = standardize.accepted(screened).withColumnRenamed("site_name", "source")
     valid = validate(consolidated_calls(versions, ["file_name", "record_no"]))
     clean = enrich_calls(valid.calls, listed_agents(org_chart)).select(*EXTRACT_COLUMNS)
@@ -121,7 +128,7 @@ def consolidate_sites(warehouse: Warehouse, files: DataFrame, org_chart: DataFra
             {
                 CLEAN_CALLS: clean,
                 REJECTED_ROWS: standardize.rejected(screened),
-                UNREADABLE_FILES: site_files.unreadable_files(records),
+                UNREADABLE_FILES: site_files.unreadable_files(files),
             }
         )
         change.replace(SITE_REJECT_COUNTS, _rejects_per_site(change.read(UNREADABLE_FILES), change.read(REJECTED_ROWS)))

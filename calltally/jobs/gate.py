@@ -7,19 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltally.errors import LoadRefused
 from calltally.plans.quality import has_invalid_duration
 from calltally.storage.scratch import checkpoint
 
 
-class LoadRefused(ValueError):
-    """Some calls would be stored with a duration of 0 or less, so nothing was stored."""
-
-    def __init__(self, invalid_rows: int, checked_rows: int):
-        super().__init__(f"Load refused: {invalid_rows} of {checked_rows} calls have no positive duration.")
-        self.invalid_rows = invalid_rows
-        self.checked_rows = checked_rows
-
-
 @dataclass(frozen=True)
 class Validated:
     """Calls that passed the gate. They are checkpointed, so what gets written is exactly what was checked."""
@@ -29,7 +21,7 @@ class Validated:
 
 
 def validate(calls: DataFrame) -> Validated:
-    """Let one row per call through, or raise :class:`LoadRefused`."""
+    """Let one row per call through, or raise ``LoadRefused``."""
     calls = checkpoint(calls)
     invalid, total = calls.agg(F.count_if(has_invalid_duration()), F.count("*")).first()
     if invalid:

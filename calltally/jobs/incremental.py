@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltally.errors import LoadRefused
 from calltally.frames import literal_table
 from calltally.functions.dates import week_start
 from calltally.functions.metrics import sum_or_zero
-from calltally.jobs.gate import LoadRefused
 from calltally.jobs.loading import last_staging_id, stage_batch
 from calltally.jobs.merge import apply_merge, merge_calls, prepare_merge, restated_totals
 from calltally.plans import merging, standardize
@@ -59,8 +59,7 @@ def nightly_refresh(warehouse: Warehouse, exports: DataFrame, batch: str) -> boo
     Returns False if a batch of this name was taken in before. Raises ``LoadRefused``, and changes
     nothing, if the merged table would hold a call without a positive duration.
     """
-    stored = warehouse.snapshot()
-    if batch in stored.partitions(STAGING):
+    if batch in warehouse.snapshot().partitions(STAGING):
         log.info("Batch %s was already taken in", batch)
         warehouse.register_tables()
         return False
@@ -81,16 +80,15 @@ def apply_corrections(warehouse: Warehouse, feed: DataFrame, batch: str) -> None
 
     ``correction_log`` gets the outcome of every line, and malformed ones are quarantined in
     ``rejected_corrections``. If daily totals are kept, ``restated_agent_days`` lists the figures that
-    moved. A batch name is applied only once.
+    moved. Applying a batch again changes neither the calls nor its first log.
     """
-    if batch in warehouse.snapshot().partitions(CORRECTION_LOG):
-        log.info("Corrections %s were already applied", batch)
-        warehouse.register_tables()
-        return
-
     screened = checkpoint(standardize.screen(feed))
     with warehouse.transaction() as change:
         merge = prepare_merge(change, merging.correction_batch(screened))
+        if not merge.dates and batch in change.partitions(CORRECTION_LOG):
+            log.info("Corrections %s were already applied", batch)
+            warehouse.register_tables()
+            return
         records = {
             CORRECTION_LOG: merging.correction_log(screened, merge.changes, change.read(FACT)),
             REJECTED_CORRECTIONS: standardize.rejected(screened),
@@ -104,14 +102,14 @@ def backfill(warehouse: Warehouse, staging: DataFrame, max_batches: int | None =
     """Merge a staging history into the fact table one week of arrivals at a time; return the weeks done.
 
     Each week is committed with its row in ``load_log``, which is all that a later run needs to carry on.
-    A week that is in the log is not merged again. ``max_batches`` ends this run early.
+    A logged week is merged again only if it has gained rows since. ``max_batches`` ends this run early.
     """
     with warehouse.transaction() as stored:
         stored.create_if_absent(FACT, LOAD_LOG)
     arrivals = staging.withColumn("week", week_start(F.col("ingested_at").cast("date")))
-    weeks = arrivals.groupBy("week").agg(F.count("*"), F.count_if(F.col("agent_num").isNull())).collect()
-    finished = stored.partitions(LOAD_LOG)
-    pending = sorted(counts for counts in weeks if counts.week.isoformat() not in finished)[:max_batches]
+    weeks = arrivals.groupBy("week").agg(F.count("*").alias("rows"), F.count_if(F.col("agent_num").isNull())).collect()
+    finished = dict(stored.read(LOAD_LOG).select("batch_week", "rows_read").collect())
+    pending = sorted(counts for counts in weeks if counts.rows > finished.get(counts.week, 0))[:max_batches]
     mondays = [counts.week for counts in pending]
     if not pending:
         return mondays

@@ -76,7 +76,8 @@ def _rewrite_dates(change: Transaction, merge: Merge, winners: DataFrame) -> Non
     few = merge.replaced_key_bytes <= broadcast_limit(change.spark)
     if few:
         replaced, winners = F.broadcast(replaced), winners.hint("rebalance", "call_date")
-    change.replace(FACT, stored.join(replaced, "call_ref", "left_anti").union(winners), merge.dates, clustered=few)
+    staying = stored.join(replaced, "call_ref", "left_anti")
+    change.replace(FACT, staying.unionByName(winners), merge.dates, clustered=few)
 
 
 def merge_calls(change: Transaction, calls: DataFrame, batch: str) -> Merge:

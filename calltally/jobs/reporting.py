@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltally.errors import DuplicateKeys
 from calltally.frames import literal_table, union_all
 from calltally.functions.metrics import sum_or_zero
 from calltally.measures import Model
@@ -41,10 +42,6 @@ REPORTING_MODEL = Table(
 )
 
 
-class DuplicateKeys(ValueError):
-    """A table that must have one row per key has more, so every figure built on it would be inflated."""
-
-
 def morning_reports(
     warehouse: Warehouse, staging: DataFrame, calls: DataFrame, agents: DataFrame, managers: DataFrame
 ) -> DataFrame:
@@ -94,7 +91,7 @@ def queue_unmapped_calls(warehouse: Warehouse, calls: DataFrame, agents: DataFra
 def refresh_model(warehouse: Warehouse, calls: DataFrame, agents: DataFrame, managers: DataFrame) -> Model:
     """Store each call with its agent, manager and calendar attributes, so that measures need no joins.
 
-    Raises :class:`DuplicateKeys` if a dimension would multiply calls. Calendar attributes are computed
+    Raises ``DuplicateKeys`` if a dimension would multiply calls. Calendar attributes are computed
     from the date, so they cannot.
     """
     keys = {DIM_AGENT.name: [PrimaryKey("agent_num")], DIM_MANAGER.name: [PrimaryKey("manager_id")]}
@@ -108,7 +105,7 @@ def refresh_model(warehouse: Warehouse, calls: DataFrame, agents: DataFrame, man
 def reconcile(warehouse: Warehouse, calls: DataFrame, agents: DataFrame, managers: DataFrame) -> DataFrame:
     """Compare the reports with the measures at every grain they share, and store the rows that do not match.
 
-    Returns one row of counts per check. Raises :class:`DuplicateKeys` first if any call occurs twice,
+    Returns one row of counts per check. Raises ``DuplicateKeys`` first if any call occurs twice,
     since both layers would then agree on wrong figures.
     """
     calls = reusable(calls.select("call_ref", "agent_num", "call_date", "duration_sec", "resolved_flag"))

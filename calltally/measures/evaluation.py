@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltally.errors import BadRequest
 from calltally.frames import union_all, with_constants
 from calltally.measures.aggregates import AGGREGATES, COUNTS, aggregate, aggregate_levels, looked_past
 from calltally.measures.context import ATTRIBUTES, MANAGER, Context, Filters, unique
@@ -101,5 +102,5 @@ def _checked_context(measures: Sequence[str], by: Sequence[str], filters: Filter
     context = Context(list(by), filters or {})
     for kind, given, known in (("measure", measures, MEASURES), ("attribute", context.attributes(), ATTRIBUTES)):
         if unknown := [name for name in given if name not in known]:
-            raise ValueError(f"Unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}.")
+            raise BadRequest(f"Unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}.")
     return context

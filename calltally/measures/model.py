@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltally.errors import BadRequest
 from calltally.functions.dates import calendar_columns
 from calltally.functions.metrics import count_totals
 from calltally.functions.text import null_if_empty
@@ -68,7 +69,7 @@ class Model:
             return None
         needs_managers = not missing.isdisjoint(MANAGER)
         if self.agents is None or (needs_managers and self.managers is None):
-            raise ValueError(f"The model has no dimension that gives {', '.join(sorted(missing))}.")
+            raise BadRequest(f"The model has no dimension that gives {', '.join(sorted(missing))}.")
         staff = self.agents.withColumnRenamed("manager_id", "team_id")
         if needs_managers:
             staff = staff.join(self.managers.withColumn("team_id", F.col("manager_id")), "team_id", "left")

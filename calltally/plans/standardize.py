@@ -98,11 +98,15 @@ def with_staging_ids(exports: DataFrame, last_id: int = 0) -> tuple[DataFrame, i
     retried task the same ids. Only line numbers too sparse for that to fit are sorted and renumbered.
     """
     feeds = exports.groupBy("feed_no").agg(F.min("line_no"), F.max("line_no"), F.count("*")).collect()
-    ranges = {feed_no: (low, high) for feed_no, low, high, _ in feeds}
-    numbered = exports.withColumn("_number", F.col("line_no"))
-    if max(last_id, 0) + sum(high - low + 1 for low, high in ranges.values()) > _GREATEST_ID:
-        ranges = {feed_no: (1, rows) for feed_no, _, _, rows in feeds}
+    free_ids = _GREATEST_ID - max(last_id, 0)
+    if sum(high - low + 1 for _, low, high, _ in feeds) <= free_ids:
+        ranges = {feed_no: (low, high) for feed_no, low, high, _ in feeds}
+        numbered = exports.withColumn("_number", F.col("line_no"))
+    elif sum(rows for *_, rows in feeds) <= free_ids:
+        ranges = {feed_no: (1, rows) for feed_no, *_, rows in feeds}
         numbered = scan_in_order(exports, ["feed_no"], ["line_no"], _number=position())
+    else:
+        raise OverflowError(f"There are too few staging ids left above {last_id}.")
 
     staging_id = F.lit(None).cast("bigint")
     for feed_no, (low, high) in sorted(ranges.items()):

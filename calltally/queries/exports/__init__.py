@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltally.errors import LoadRefused
 from calltally.frames import empty_table, literal_table
 from calltally.jobs import consolidation
 from calltally.jobs.consolidation import CLEAN_CALLS, REJECTED_ROWS
-from calltally.jobs.gate import LoadRefused
 from calltally.plans import calls, quality
 from calltally.plans.dimensions import enrich_calls
 from calltally.plans.standardize import agent_id_spellings, standardize
@@ -108,8 +108,10 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_site_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all site files as text, bound to columns by each file's own header."""
-    return site_files.export_rows(site_files.split_records(Inputs(spark, data_dir).read("site_export_files")))
+    """The records of all site files as text, bound by each file's own header. Files lacking a column are reported."""
+    files = Inputs(spark, data_dir).read("site_export_files")
+    consolidation.report_unreadable_files(Warehouse.temporary(spark), files)
+    return site_files.export_rows(site_files.split_records(files))
 
 
 def check_site_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltally.errors import LoadRefused
 from calltally.frames import empty_table
 from calltally.jobs import incremental, loading, views
-from calltally.jobs.gate import LoadRefused
 from calltally.plans.dimensions import agent_dimension, date_dimension
 from calltally.plans.merging import KEPT
 from calltally.plans.quality import cleaned_load_violations

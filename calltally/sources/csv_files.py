@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from calltally.errors import LayoutError
 from calltally.frames import literal_table
 from calltally.functions.text import null_if_empty, parse_integer
 from calltally.schemas import EXPORT_HEADERS, EXTRACT_COLUMNS, EXTRACT_SCHEMA, FEEDS, MANAGER_HEADERS, ORG_CHART_HEADERS
@@ -30,10 +31,6 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 _ROWS_PER_TASK = 2**33
 
 
-class LayoutError(ValueError):
-    """An input is absent or ambiguous, or lacks a column."""
-
-
 def read_csv(spark: SparkSession, path: str, headers: Mapping[str, str], multiline: bool = True) -> DataFrame:
     """Read a file or a folder of files as text, binding each column in ``headers`` to its header by name.
 

@@ -53,24 +53,14 @@ def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK)
     The header has ``record_no`` 0, and a file without one has a single row with a null number.
     ``positions`` holds each expected column's place in the header, from 1, or 0 if it is missing.
     """
-    text = F.col("csv_text")
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     chunk_pattern = F.lit(rf"(?:{_RECORD}[\r\n]*+){{1,{records_per_chunk}}}+")
     chunks = (
-        evaluate_once(files.withColumn("csv_text", unmarked), "header", F.regexp_extract(text, _RECORD, 0))
-        .select(
-            "file_name",
-            "site_name",
-            "header",
-            F.posexplode_outer(F.regexp_extract_all(text, chunk_pattern, 0)).alias("chunk_no", "chunk"),
-        )
+        _with_header(files)
+        .select("*", F.posexplode_outer(F.regexp_extract_all("csv_text", chunk_pattern, 0)).alias("chunk_no", "chunk"))
         .groupBy("file_name", "site_name", "header", "chunk_no")
         .agg(F.count("*").alias("deliveries"), F.first("chunk").alias("chunk"))
     )
-
-    names = F.coalesce(F.transform(_split_fields(null_if_empty(F.col("header"))), _unquote), F.array())
-    places = [F.array_position("names", header).cast("int").alias(column) for column, header in EXPORT_HEADERS.items()]
-    records = evaluate_once(chunks.withColumn("names", names), "positions", F.struct(*places)).select(
+    records = _with_positions(chunks).select(
         "*", F.posexplode_outer(F.regexp_extract_all("chunk", F.lit(_RECORD), 0)).alias("offset", "record")
     )
     return records.select(
@@ -78,7 +68,7 @@ def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK)
         "site_name",
         "deliveries",
         "positions",
-        F.size("names").alias("header_width"),
+        "header_width",
         (F.col("chunk_no").cast("bigint") * records_per_chunk + F.col("offset")).alias("record_no"),
         _split_fields(F.col("record")).alias("fields"),
     )
@@ -100,9 +90,7 @@ def file_layouts(records: DataFrame) -> DataFrame:
         F.count_if(is_data & (F.size("fields") < width)).alias("short_records"),
         F.count_if(is_data & (F.size("fields") > width)).alias("long_records"),
     )
-    missing = F.array_compact(
-        F.array(*[F.when(F.col("positions")[column] == 0, header) for column, header in EXPORT_HEADERS.items()])
-    )
+    missing = _missing_headers()
     status = (
         F.when(width == 0, "empty")
         .when(F.size(missing) > 0, "missing_columns")
@@ -122,10 +110,29 @@ def file_layouts(records: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_files(records: DataFrame) -> DataFrame:
-    """The layouts of the files that give no rows because they are empty or lack a column."""
-    incomplete = F.least(*[F.col("positions")[column] for column in EXPORT_HEADERS]) == 0
-    return file_layouts(records.where(incomplete))
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The distinct files that give no rows because they are empty or lack a column, told by their headers alone."""
+    missing = F.array_join(_missing_headers(), ",").alias("missing_columns")
+    headers = _with_positions(_with_header(files)).select("file_name", "site_name", missing)
+    return headers.where(F.col("missing_columns") != "").distinct()
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    text = F.col("csv_text")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return evaluate_once(files.withColumn("csv_text", unmarked), "header", F.regexp_extract(text, _RECORD, 0))
+
+
+def _with_positions(headed: DataFrame) -> DataFrame:
+    names = F.coalesce(F.transform(_split_fields(null_if_empty(F.col("header"))), _unquote), F.array())
+    places = [F.array_position("names", header).cast("int").alias(column) for column, header in EXPORT_HEADERS.items()]
+    named = headed.withColumn("names", names).withColumn("header_width", F.size("names"))
+    return evaluate_once(named, "positions", F.struct(*places))
+
+
+def _missing_headers() -> Column:
+    missing = [F.when(F.col("positions")[column] == 0, header) for column, header in EXPORT_HEADERS.items()]
+    return F.array_compact(F.array(*missing))
 
 
 def _split_fields(record: Column) -> Column:

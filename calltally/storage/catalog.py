@@ -27,17 +27,18 @@ def register_table(
     name: str,
     columns: str,
     partition: str | None,
-    base: str,
+    home: str,
     folders: Mapping[str, str],
 ) -> None:
     """Create or replace a typed table over the given folders, one for each partition value.
 
-    A replacement is completed under another name first, so clients never see a mix of old and new partitions.
+    ``home`` is an empty folder for a table that has no single one. A replacement is completed under
+    another name first, so clients never see a mix of old and new partitions.
     """
     table = identifier(schema, name)
     replaces = _is_registered(spark, table)
     draft = identifier(schema, f"{name}_{uuid4().hex[:12]}") if replaces else table
-    location = folders.get("", f"{base}/no_rows")
+    location = folders.get("", home)
     layout = f"PARTITIONED BY ({identifier(partition)})" if partition else ""
     spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
     if partition and folders:

@@ -56,9 +56,12 @@ class Location:
         if self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(self.path)
 
+    def create_folder(self) -> Location:
+        self._fs.mkdirs(self._hadoop_path)
+        return self
+
     def create_session_folder(self, prefix: str) -> Location:
         """Make a new, uniquely named folder in this one, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(folder._hadoop_path)
+        folder = (self / f"{prefix}-{uuid4().hex}").create_folder()
         self._fs.deleteOnExit(folder._hadoop_path)
         return folder

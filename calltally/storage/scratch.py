@@ -28,6 +28,8 @@ def _session_folder(spark: SparkSession) -> str:
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
             parent = Location(spark, shared or f"file://{tempfile.gettempdir()}")
             _session_folders[key] = parent.create_session_folder("calltally").path
+            # Lets Spark drop a checkpoint once no DataFrame reads it, as a long-running stream needs.
+            context._conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
             if context.getCheckpointDir() is None:
                 context.setCheckpointDir(f"{_session_folders[key]}/checkpoints")
         return _session_folders[key]

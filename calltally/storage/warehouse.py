@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from calltally.errors import MissingTable
 from calltally.frames import empty_table
 from calltally.operators.constraints import Constraint
 from calltally.session import in_parallel
@@ -44,10 +45,6 @@ class Table:
     constraints: Sequence[Constraint] = ()
 
 
-class MissingTable(LookupError):
-    """The warehouse has no such table yet."""
-
-
 @dataclass
 class _StoredTable:
     """A table's columns, and the folder of each partition value. An unpartitioned table has one, under ''."""
@@ -134,6 +131,8 @@ class Transaction(Snapshot):
 
     def add_batch(self, tables: Mapping[Table, DataFrame], batch: str) -> None:
         """Append rows to each table as its partition ``batch``. A batch that is added again is not doubled."""
+        if not batch:
+            raise ValueError("A batch needs a name.")
         named = {table: rows.withColumn(table.partition, F.lit(batch)) for table, rows in tables.items()}
         self.replace_all(named, [batch])
 
@@ -211,6 +210,6 @@ class Warehouse:
             return
         catalog.create_schema(self.spark, self.schema, f"{self.root.path}/_catalog")
         for name in sorted(names):
-            stored, base = snapshot._stored(name), f"{self.root.path}/{name}"
-            folders = {value: f"{base}/{folder}" for value, folder in stored.folders.items()}
-            catalog.register_table(self.spark, self.schema, name, stored.columns, stored.partition, base, folders)
+            stored, home = snapshot._stored(name), (self.root / f"_catalog/{name}").create_folder()
+            folders = {value: f"{self.root.path}/{name}/{folder}" for value, folder in stored.folders.items()}
+            catalog.register_table(self.spark, self.schema, name, stored.columns, stored.partition, home.path, folders)

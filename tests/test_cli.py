@@ -21,17 +21,21 @@ def test_from_csv_exports_to_measures(spark, tmp_path, capsys):
     commands = [
         ["rebuild", store, history],
         ["refresh", store, night, "--batch", "tuesday"],
+        ["queue-unmapped", store],
+        ["keep-totals", store],
         ["correct", store, str(tmp_path / "fix.csv"), "--batch", "review"],
         ["update-agents", store, str(tmp_path / "staff.csv"), "--batch", "spring"],
         ["morning-report", store],
         ["refresh-model", store],
         ["reconcile", store],
         ["publish-views", store],
+        ["unused-folders", store],
         ["show", store, "manager_rollup"],
         ["measure", store, "--by", "manager_id", "--where", "is_weekday=true", "--output", str(tmp_path / "out")],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
-    assert "team_rank_by_volume" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "team_rank_by_volume" in shown and "/dim_agent/_write=" in shown
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [("M2", 2, 200.0, 1.0, 1), ("M1", 1, 100.0, 1.0, 1)])
     assert spark.table("callcenter.vw_manager_daily_rollup").count() == 2
 
@@ -39,7 +43,7 @@ def test_from_csv_exports_to_measures(spark, tmp_path, capsys):
 def test_loads_backfills_and_streams_store_the_same_calls(spark, tmp_path):
     versions = made_up.numbered([made_up.version("C1"), made_up.version("C1", duration_sec=5)], "stg_call_raw_id")
     tables = made_up.write_tables(tmp_path, {"stg_call_raw": versions})
-    for command in (["load"], ["backfill"], ["stream", "fact"]):
+    for command in (["load"], ["backfill"], ["stream", "--files-per-batch", "1", "rollup"]):
         store = str(tmp_path / command[0])
         assert main([*command, store, tables]) == 0
         assert_same_rows(Warehouse(spark, store).read(FACT).select("call_ref", "duration_sec"), [("C1", 5)])

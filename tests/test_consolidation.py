@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from calltally.errors import LoadRefused
 from calltally.jobs import consolidation
-from calltally.jobs.gate import LoadRefused
 from calltally.queries import exports
 from calltally.queries.cross_check import sql_for
 from calltally.schemas import EXPORT_FIELDS

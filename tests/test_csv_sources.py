@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from calltally.errors import LayoutError
 from calltally.frames import literal_table
 from calltally.schemas import EXPORT_HEADERS
 from calltally.sources import csv_files, site_files
@@ -70,9 +71,9 @@ def test_line_numbers_follow_file_names_and_positions(spark, tmp_path, multiline
 
 def test_a_missing_column_or_input_is_a_layout_error(spark, tmp_path):
     (tmp_path / "old_enterprise_calls.csv").write_text("CallRef,AgentID\nC1,A1\n")
-    with pytest.raises(csv_files.LayoutError, match="CallDate"):
+    with pytest.raises(LayoutError, match="CallDate"):
         csv_files.read_feeds(spark, str(tmp_path), ["enterprise"])
-    with pytest.raises(csv_files.LayoutError, match="north_east"):
+    with pytest.raises(LayoutError, match="north_east"):
         csv_files.read_feeds(spark, str(tmp_path), ["north_east"])
 
 

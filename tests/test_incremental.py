@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from calltally.errors import LoadRefused
 from calltally.jobs import incremental, loading
-from calltally.jobs.gate import LoadRefused
 from calltally.plans.calls import agent_days, current_calls
 from calltally.queries.cross_check import sql_for
 from calltally.queries.inputs import Inputs
@@ -96,6 +96,20 @@ def test_corrections_restate_totals_and_a_second_delivery_changes_nothing(spark,
     assert_same_rows(loaded.read(AGENT_DAYS), agent_days(loaded.read(FACT)))
 
 
+def test_corrections_can_be_applied_again_after_a_full_load_dropped_them(spark, loaded):
+    feed = made_up.exports(spark, qa_corrections=[export_row("C0", duration_sec="9", load_timestamp=LATER)])
+    incremental.apply_corrections(loaded, feed, "review")
+    loading.import_fact(loaded, made_up.calls(spark, (1, 0, 100)))
+    incremental.apply_corrections(loaded, feed, "review")
+    assert_same_rows(stored_calls(loaded), [("C0", 1, day(0), 9)])
+
+
+def test_a_backfill_picks_up_rows_that_joined_a_logged_week(spark, warehouse):
+    assert incremental.backfill(warehouse, made_up.staging(spark, version("C1"))) == [day(0)]
+    assert incremental.backfill(warehouse, made_up.staging(spark, version("C1"), version("C2"))) == [day(0)]
+    assert warehouse.read(FACT).count() == warehouse.read(incremental.LOAD_LOG).first().fact_rows == 2
+
+
 def test_a_full_load_also_refreshes_kept_totals(spark, loaded):
     incremental.keep_daily_totals(loaded)
     loading.import_fact(loaded, made_up.calls(spark, (4, 9, 30)))

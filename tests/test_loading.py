@@ -7,8 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from calltally.errors import LoadRefused
 from calltally.jobs import loading, views
-from calltally.jobs.gate import LoadRefused
 from calltally.queries.cross_check import sql_for
 from calltally.queries.inputs import Inputs
 from calltally.queries.warehouse import load_staging_table

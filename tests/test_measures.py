@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from calltally.errors import BadRequest
 from calltally.jobs.reporting import refresh_model
 from calltally.measures import BASE_MEASURES, MEASURES, Model, evaluate, evaluate_levels
 from calltally.schemas import MAPPED, STATUS, UNMAPPED
@@ -100,9 +101,9 @@ def test_the_stored_model_gives_the_same_answers_without_dimensions(floor, wareh
 
 
 def test_mistakes_are_named(floor, fortnight):
-    with pytest.raises(ValueError, match="Unknown measure profit"):
+    with pytest.raises(BadRequest, match="Unknown measure profit"):
         evaluate(floor, ["profit"])
-    with pytest.raises(ValueError, match="Unknown attribute planet"):
+    with pytest.raises(BadRequest, match="Unknown attribute planet"):
         evaluate(floor, BASE_MEASURES, filters={"planet": 3})
-    with pytest.raises(ValueError, match="no dimension that gives manager_id"):
+    with pytest.raises(BadRequest, match="no dimension that gives manager_id"):
         evaluate(fortnight, BASE_MEASURES, ["manager_id"])

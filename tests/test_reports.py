@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from calltally.errors import DuplicateKeys
 from calltally.jobs import reporting
 from calltally.plans import controls, reports
 from calltally.plans.calls import agent_days, current_calls
@@ -80,9 +81,9 @@ def test_a_morning_run_replaces_all_reports_or_none(spark, warehouse, staff):
 
 def test_repeated_keys_stop_the_model_and_the_reconciliation(spark, warehouse, staff):
     calls, (agents, managers) = made_up.calls(spark, (1, 0, 10)), staff
-    with pytest.raises(reporting.DuplicateKeys, match="dim_manager"):
+    with pytest.raises(DuplicateKeys, match="dim_manager"):
         reporting.refresh_model(warehouse, calls, agents, managers.union(managers))
-    with pytest.raises(reporting.DuplicateKeys):
+    with pytest.raises(DuplicateKeys):
         reporting.reconcile(warehouse, calls.union(calls), agents, managers)
 
 

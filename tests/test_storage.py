@@ -6,12 +6,14 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkConf
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from calltally.errors import MissingTable
 from calltally.frames import literal_table
 from calltally.storage import scratch
-from calltally.storage.warehouse import MissingTable, Table, Warehouse
+from calltally.storage.warehouse import Table, Warehouse
 from tests.comparing import assert_same_rows
 
 FIRST, SECOND, THIRD = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
@@ -89,7 +91,7 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
 
 def stand_in_session(spark, master: str, settings: dict) -> SimpleNamespace:
     """The parts of a session that scratch space looks at, for a master that a test cannot start."""
-    context = SimpleNamespace(applicationId=f"{master}{settings}", master=master, folder=None)
+    context = SimpleNamespace(applicationId=f"{master}{settings}", master=master, folder=None, _conf=SparkConf())
     context.getCheckpointDir = lambda: context.folder
     context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
     return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
