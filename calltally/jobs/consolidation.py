@@ -19,7 +19,6 @@ from calltally.plans.reports import unmapped_agents
 from calltally.schemas import EXTRACT_COLUMNS, FEEDS
 from calltally.session import in_parallel
 from calltally.sources import csv_files, site_files
-from calltally.storage.scratch import checkpoint
 from calltally.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,8 +56,7 @@ def consolidate_exports(
     """
     delivery = csv_files.read_delivery(spark, input_dir, feeds, multiline)
     agents = listed_agents(delivery.org_chart)
-    screened = standardize.screen(delivery.exports())
-    screened = checkpoint(screened.select("source", "feed_no", "line_no", "typed", "reject_reason"))
+    screened = standardize.screened_once(standardize.screen(delivery.exports()))
     intake, valid = in_parallel(
         spark,
         screened.groupBy("source").agg(F.count("*").alias("read"), F.count("reject_reason").alias("rejected")).collect,
@@ -118,7 +116,7 @@ def consolidate_sites(warehouse: Warehouse, files: DataFrame, org_chart: DataFra
     Unreadable files and malformed records are stored for review and counted per site; they stop
     nothing. Raises ``LoadRefused``, and writes nothing, if a winning version has no positive duration.
     """
-    screened = checkpoint(standardize.screen(site_files.export_rows(site_files.split_records(files))))
+    screened = standardize.screened_once(standardize.screen(site_files.export_rows(site_files.split_records(files))))
     versions = standardize.accepted(screened).withColumnRenamed("site_name", "source")
     valid = validate(consolidated_calls(versions, ["file_name", "record_no"]))
     clean = enrich_calls(valid.calls, listed_agents(org_chart)).select(*EXTRACT_COLUMNS)

@@ -29,8 +29,8 @@ _LAST_STAGING_ID = "last_staging_id"
 
 def stage_batch(change: Transaction, exports: DataFrame, batch: str, after_id: int) -> None:
     """Append export rows to staging with ids above ``after_id``, and quarantine those that cannot be staged."""
-    numbered, change.marks[_LAST_STAGING_ID] = standardize.with_staging_ids(exports, after_id)
-    screened = standardize.screen_for_staging(numbered)
+    screened = standardize.screened_once(standardize.screen_for_staging(exports))
+    screened, change.marks[_LAST_STAGING_ID] = standardize.with_staging_ids(screened, after_id)
     staged = standardize.staging_rows(screened).withColumn("ingested_at", change.now)
     change.add_batch({STAGING: staged, QUARANTINE: standardize.rejected(screened)}, batch)
 

@@ -109,14 +109,19 @@ def reconcile(warehouse: Warehouse, calls: DataFrame, agents: DataFrame, manager
     since both layers would then agree on wrong figures.
     """
     calls = reusable(calls.select("call_ref", "agent_num", "call_date", "duration_sec", "resolved_flag"))
-    integrity = controls.dedup_integrity(calls).first()
-    if integrity.dedup_integrity != controls.INTEGRITY_PASS:
-        raise DuplicateKeys(f"{integrity.row_count} fact rows hold only {integrity.distinct_call_refs} calls")
-
-    inputs = ReportInputs(calls, checkpoint(agent_days(calls)), agents, managers)
+    integrity = checkpoint(controls.dedup_integrity(calls))
+    rows, distinct_calls, verdict = integrity.first()
+    if verdict != controls.INTEGRITY_PASS:
+        raise DuplicateKeys(f"{rows} fact rows hold only {distinct_calls} calls")
+
+    inputs, model = in_parallel(
+        warehouse.spark,
+        lambda: ReportInputs(calls, integrity, checkpoint(agent_days(calls)), agents, managers),
+        Model(calls, agents, managers).with_daily_totals,
+    )
 
     def run(name: str) -> DataFrame:
-        return checkpoint(compare_layers(inputs, name))
+        return checkpoint(compare_layers(inputs, model, name))
 
     findings = in_parallel(warehouse.spark, *[partial(run, name) for name in LAYER_CHECKS])
     stored = warehouse.store(RECONCILIATION_FINDINGS, union_all(findings))

@@ -1,10 +1,8 @@
-"""Counts, means and rates. The unmapped measures keep their values under any filter on mapping status."""
+"""Counts, means and rates."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,100 +14,80 @@ from calltally.measures.model import Model
 from calltally.operators.joins import side_by_side
 from calltally.plans.dimensions import is_unmapped
 from calltally.schemas import STATUS
-from calltally.storage.scratch import checkpoint
 
-
-@dataclass(frozen=True)
-class Sum:
-    """A sum over totals of one agent each. It treats the attributes in ``ignores`` as neither grouped nor filtered."""
-
-    name: str
-    term: Callable[[], Column]
-    ignores: tuple[str, ...] = ()
-    needs: tuple[str, ...] = ()
-
-
-CALLS = Sum("_calls", lambda: F.col("calls"))
-SECONDS = Sum("_seconds", lambda: F.col("duration_sec"))
-AGENTS = Sum("_agents", lambda: F.lit(1))
-RESOLVED = Sum("_resolved", lambda: F.col("resolved"), ignores=("resolved_flag",))
-CALLS_OF_ANY_STATUS = Sum("_calls_of_any_status", lambda: F.col("calls"), ignores=(STATUS,))
-UNMAPPED_CALLS = Sum("_unmapped_calls", lambda: F.when(is_unmapped(), F.col("calls")), (STATUS,), needs=(STATUS,))
-UNMAPPED_AGENTS = Sum("_unmapped_agents", lambda: F.when(is_unmapped(), 1), (STATUS,), needs=(STATUS,))
+# What is summed over a cell's totals, which have one row per agent.
+TERMS: dict[str, Callable[[], Column]] = {
+    "calls": lambda: F.col("calls"),
+    "seconds": lambda: F.col("duration_sec"),
+    "resolved": lambda: F.col("resolved"),
+    "agents": lambda: F.lit(1),
+    "unmapped_calls": lambda: F.when(is_unmapped(), F.col("calls")),
+    "unmapped_agents": lambda: F.when(is_unmapped(), 1),
+}
 
 # A measure is one sum, which is 0 over no calls, or the ratio of two, which is null then.
-AGGREGATES: dict[str, tuple[Sum, ...]] = {
-    "calls_handled": (CALLS,),
-    "avg_handle_time_sec": (SECONDS, CALLS),
-    "resolution_rate": (RESOLVED, CALLS),
-    "active_agents": (AGENTS,),
-    "unmapped_call_count": (UNMAPPED_CALLS,),
-    "unmapped_agent_count": (UNMAPPED_AGENTS,),
-    "unmapped_call_pct": (UNMAPPED_CALLS, CALLS_OF_ANY_STATUS),
+AGGREGATES = {
+    "calls_handled": ("calls",),
+    "avg_handle_time_sec": ("seconds", "calls"),
+    "resolution_rate": ("resolved", "calls"),
+    "active_agents": ("agents",),
+    "unmapped_call_count": ("unmapped_calls",),
+    "unmapped_agent_count": ("unmapped_agents",),
+    "unmapped_call_pct": ("unmapped_calls", "calls"),
 }
 BASE_MEASURES = ("calls_handled", "avg_handle_time_sec", "resolution_rate", "active_agents")
-COUNTS = tuple(name for name, sums in AGGREGATES.items() if len(sums) == 1)
-
-
-def looked_past(measures: Iterable[str], context: Context) -> set[str]:
-    """The context's attributes that some part of these measures ignores."""
-    return {name for part in _sums(measures) for name in part.ignores}.intersection(context.attributes())
+UNMAPPED_MEASURES = ("unmapped_call_count", "unmapped_agent_count", "unmapped_call_pct")
+COUNTS = tuple(name for name, terms in AGGREGATES.items() if len(terms) == 1)
 
 
 def aggregate(model: Model, measures: Sequence[str], context: Context) -> DataFrame:
-    """One row per cell that has calls. Sums that see the same calls share a pass, and wider ones are joined on."""
-    sums, ignored = _sums(["calls_handled", *measures]), looked_past(measures, context)
-    totals = model.totals_in(context.unfiltered_on(ignored).also_by(*_needs(sums)))
-    if not ignored:
-        return _summed(totals, sums, context.grain).select(*context.grain, *map(_value, measures))
-
-    totals, passes = checkpoint(totals), defaultdict(list)
-    for part in sums:
-        passes[frozenset(ignored.intersection(part.ignores))].append(part)
-    cells = None
-    for attributes, parts in passes.items():
-        seen = context.without(attributes)
-        per_agent = seen.only(ignored).apply_filters(totals).groupBy(*seen.also_by("agent_num", *_needs(parts)).grain)
-        block = _summed(per_agent.agg(*sum_totals()), parts, seen.grain)
-        cells = block if cells is None else side_by_side(cells, block, seen.grain, "left")
+    """One row per cell that has calls. Resolved calls are counted past any grouping or filter on the outcome."""
+    terms = _terms(["calls_handled", *measures])
+    past_outcome = "resolved" in terms and "resolved_flag" in context.attributes()
+    source = model.with_daily_totals(context.attributes()) if past_outcome else model
+
+    def summed(names: Iterable[str], seen: Context) -> DataFrame:
+        totals = source.totals_in(seen.also_by(*_agent_keys(measures)))
+        return totals.groupBy(*seen.grain).agg(*[F.sum(TERMS[name]()).alias(name) for name in names])
+
+    cells = summed(terms, context)
+    if past_outcome:
+        any_outcome = context.without(["resolved_flag"])
+        cells = side_by_side(cells.drop("resolved"), summed(["resolved"], any_outcome), any_outcome.grain, "left")
     return cells.select(*context.grain, *map(_value, measures))
 
 
 def aggregate_levels(
     model: Model, measures: Sequence[str], levels: Mapping[str, Sequence[str]], finest: Context
 ) -> DataFrame:
-    """Roll the totals at the ``finest`` grain up to all levels in one pass. No measure may look past an attribute."""
-    sums, keys = _sums(measures), ["grain", *finest.grain]
+    """Roll the totals at the ``finest`` grain up to all levels in one pass, obeying every grouping and filter."""
+    terms, agent_keys, keys = _terms(measures), _agent_keys(measures), ["grain", *finest.grain]
 
     def cell(level: str) -> Column:
         attributes = [F.when(F.lit(name in levels[level]), F.col(name)).alias(name) for name in finest.grain]
         return F.struct(F.lit(level).alias("grain"), *attributes)
 
     per_agent = (
-        model.totals_in(finest.also_by(*_needs(sums)))
+        model.totals_in(finest.also_by(*agent_keys))
         .withColumn("cell", F.explode(F.array(*map(cell, levels))))
-        .groupBy("cell", "agent_num", *_needs(sums))
+        .groupBy("cell", *agent_keys)
         .agg(*sum_totals())
+        .select("cell.*", *[TERMS[term]().alias(term) for term in terms])
     )
-    terms = per_agent.select("cell.*", *[part.term().alias(part.name) for part in sums])
     # A grand total has its row even when there are no calls.
-    grand_totals = literal_table(terms.sparkSession, [[name] for name in levels if not levels[name]], "grain string")
-    cells = union_all([terms, grand_totals], fill_missing=True).groupBy(*keys)
-    return cells.agg(*[F.sum(part.name).alias(part.name) for part in sums]).select(*keys, *map(_value, measures))
-
-
-def _sums(measures: Iterable[str]) -> list[Sum]:
-    return list(dict.fromkeys(part for measure in measures for part in AGGREGATES[measure]))
+    totals = literal_table(per_agent.sparkSession, [[name] for name in levels if not levels[name]], "grain string")
+    cells = union_all([per_agent, totals], fill_missing=True).groupBy(*keys)
+    return cells.agg(*[F.sum(term).alias(term) for term in terms]).select(*keys, *map(_value, measures))
 
 
-def _needs(sums: Iterable[Sum]) -> list[str]:
-    return unique(attribute for part in sums for attribute in part.needs)
+def _terms(measures: Iterable[str]) -> list[str]:
+    return unique(term for measure in measures for term in AGGREGATES[measure])
 
 
-def _summed(totals: DataFrame, sums: Iterable[Sum], grain: Sequence[str]) -> DataFrame:
-    return totals.groupBy(*grain).agg(*[F.sum(part.term()).alias(part.name) for part in sums])
+def _agent_keys(measures: Collection[str]) -> list[str]:
+    return ["agent_num"] if set(measures).isdisjoint(UNMAPPED_MEASURES) else ["agent_num", STATUS]
 
 
 def _value(measure: str) -> Column:
-    parts = [F.zeroifnull(part.name) for part in AGGREGATES[measure]]
-    return (parts[0] if measure in COUNTS else F.try_divide(*parts)).alias(measure)
+    sums = [F.zeroifnull(term) for term in AGGREGATES[measure]]
+    return (sums[0] if measure in COUNTS else F.try_divide(*sums)).alias(measure)

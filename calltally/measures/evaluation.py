@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from calltally.errors import BadRequest
 from calltally.frames import union_all, with_constants
-from calltally.measures.aggregates import AGGREGATES, COUNTS, aggregate, aggregate_levels, looked_past
+from calltally.measures.aggregates import AGGREGATES, COUNTS, UNMAPPED_MEASURES, aggregate, aggregate_levels
 from calltally.measures.context import ATTRIBUTES, MANAGER, Context, Filters, unique
 from calltally.measures.model import Model
 from calltally.measures.ranks import AGENT_RANKS, TEAM_RANK, rank_agents, rank_teams
@@ -18,6 +18,7 @@ from calltally.measures.rolling import OVER_WORKING_DAYS, ROLLING_MEANS, rolling
 from calltally.measures.validation import DISTINCT_CALLS, WHOLE_FACT, distinct_calls, whole_fact
 from calltally.operators.joins import side_by_side
 from calltally.operators.lookup import lookup
+from calltally.schemas import STATUS
 
 MEASURES = (*AGGREGATES, *AGENT_RANKS, TEAM_RANK, *ROLLING_MEANS, DISTINCT_CALLS, *WHOLE_FACT)
 
@@ -33,7 +34,8 @@ def evaluate(
 
     Agent ranks and the working-day mean need one agent per row, and the team rank one manager, whether
     by grouping or by a filter on a single value; otherwise they are null. Calls without a known manager
-    take no place in the team ranking unless ``rank_blank_manager`` is set.
+    take no place in the team ranking unless ``rank_blank_manager`` is set. The unmapped measures keep
+    their values whatever mapping status a row shows.
     """
     context = _checked_context(measures, by, filters)
     context = context.also_by(*filter(context.pins, ["agent_num", "manager_id"]))
@@ -53,41 +55,57 @@ def evaluate_levels(
     one pass for all levels, and other measures one for each.
     """
     finest = _checked_context(measures, unique(name for level in levels.values() for name in level), filters)
-    if set(measures) <= AGGREGATES.keys() and not looked_past(measures, finest):
+    if set(measures) <= AGGREGATES.keys() and not finest.only([STATUS, "resolved_flag"]).attributes():
         return aggregate_levels(model, measures, levels, finest)
-    model = _for_several_passes(model, measures, finest)
+    counts_calls = not {DISTINCT_CALLS, *WHOLE_FACT}.isdisjoint(measures)
+    model = _prepared(model, finest, len(levels), len(levels) * counts_calls)
     tables = [evaluate(model, measures, by, filters).withColumn("grain", F.lit(name)) for name, by in levels.items()]
     return union_all(tables, fill_missing=True).select("grain", *finest.grain, *measures)
 
 
 def _cells(model: Model, measures: Sequence[str], context: Context, rank_blank_manager: bool) -> DataFrame:
-    # Rows of single agents show the rank of their whole team, which takes a coarser aggregate of its own.
-    teams = Context(context.without(["agent_num", "agent_name", "team_id"]).grain, context.filters)
-    teams_apart = TEAM_RANK in measures and teams.grain != context.grain
-    together = set(measures) - {TEAM_RANK} if teams_apart else set(measures)
-    rolling = [name for name in ROLLING_MEANS if name in together]
-    if teams_apart or not (together <= {*AGGREGATES, *AGENT_RANKS, TEAM_RANK} or together == set(rolling)):
-        model = _for_several_passes(model, measures, context)
+    wider = _wider_views(measures, context)
+    own = [name for name in measures if not any(name in names for names, _ in wider)]
+    from_totals = [name for name in own if name in (*AGGREGATES, *AGENT_RANKS, TEAM_RANK)]
+    rolling = [name for name in own if name in ROLLING_MEANS]
+    counts_distinct, checks_fact = DISTINCT_CALLS in own, not set(own).isdisjoint(WHOLE_FACT)
+    model = _prepared(model, context, bool(from_totals) + bool(rolling) + len(wider), counts_distinct + checks_fact)
 
     blocks = rolling_means(model, rolling, context) if rolling else []
-    if DISTINCT_CALLS in together:
+    if counts_distinct:
         blocks.append(distinct_calls(model, context))
-    if together & AGENT_RANKS.keys():
-        blocks.append(rank_agents(model, measures, context))
-    elif TEAM_RANK in together:
-        blocks.append(rank_teams(model, measures, context, rank_blank_manager))
-    elif together & AGGREGATES.keys() or not blocks:
-        blocks.append(aggregate(model, [name for name in measures if name in AGGREGATES], context))
-
+    if from_totals or not blocks:
+        blocks.append(_aggregates_and_ranks(model, from_totals, context, rank_blank_manager))
     cells = reduce(lambda left, right: side_by_side(left, right, context.grain, "full"), blocks)
-    if teams_apart:
-        cells = lookup(cells, rank_teams(model, [], teams, rank_blank_manager), teams.grain)
-    return with_constants(cells, whole_fact(model)) if together.intersection(WHOLE_FACT) else cells
 
+    for names, view in wider:
+        block = _aggregates_and_ranks(model, names, view, rank_blank_manager)
+        cells = lookup(cells, block, view.grain) if view.grain else with_constants(cells, block)
+    return with_constants(cells, whole_fact(model)) if checks_fact else cells
 
-def _for_several_passes(model: Model, measures: Sequence[str], context: Context) -> Model:
-    counts_calls = not {DISTINCT_CALLS, *WHOLE_FACT}.isdisjoint(measures)
-    return model.reusable(*context.attributes(), *(["call_ref"] if counts_calls else []))
+
+def _wider_views(measures: Sequence[str], context: Context) -> list[tuple[list[str], Context]]:
+    """The measures that see more calls than their cell holds, each group with the context that it sees."""
+    # Rows of single agents show the rank of their whole team.
+    whole_teams = Context(context.without(["agent_num", "agent_name", "team_id"]).grain, context.filters)
+    views = [([TEAM_RANK], whole_teams), (UNMAPPED_MEASURES, context.without([STATUS]))]
+    asked = [([name for name in names if name in measures], view) for names, view in views]
+    return [(names, view) for names, view in asked if names and view != context]
+
+
+def _aggregates_and_ranks(model: Model, measures: Sequence[str], context: Context, rank_blank: bool) -> DataFrame:
+    if not AGENT_RANKS.keys().isdisjoint(measures):
+        return rank_agents(model, measures, context)
+    if TEAM_RANK in measures:
+        return rank_teams(model, measures, context, rank_blank)
+    return aggregate(model, measures, context)
+
+
+def _prepared(model: Model, context: Context, over_totals: int, over_calls: int) -> Model:
+    """The model with whatever this many passes over totals and over single calls would repeat computed once."""
+    if over_calls and over_calls + over_totals > 1:
+        model = model.with_reusable_calls(context.attributes())
+    return model.with_daily_totals(context.attributes()) if over_totals > 1 else model
 
 
 def _undefined_measures(context: Context) -> dict[str, str]:

@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 
 from calltally.errors import BadRequest
 from calltally.functions.dates import calendar_columns
-from calltally.functions.metrics import count_totals
+from calltally.functions.metrics import count_totals, sum_totals
 from calltally.functions.text import null_if_empty
-from calltally.measures.context import CALENDAR, MANAGER, Context
+from calltally.measures.context import CALENDAR, MANAGER, Context, unique
 from calltally.plans.dimensions import enrich_calls, enrich_totals
 from calltally.schemas import STATUS
-from calltally.storage.scratch import reusable
-
-# What measures read whatever the request is, as far as the calls have it.
-MEASURED_COLUMNS = ("agent_num", "call_date", "duration_sec", "resolved_flag", "team_id", STATUS)
+from calltally.storage.scratch import checkpoint, reusable
 
 
 @dataclass(frozen=True)
@@ -28,15 +25,26 @@ class Model:
     calls: DataFrame
     agents: DataFrame | None = None
     managers: DataFrame | None = None
+    daily_totals: DataFrame | None = None
+
+    def with_reusable_calls(self, attributes: Collection[str] = ()) -> Model:
+        """The model with calls that are cheap to read again. Of their own attributes they keep those named."""
+        columns = unique([*self._keys(attributes), "call_ref", "duration_sec", "resolved_flag"])
+        return replace(self, calls=reusable(self.calls.select(*columns)))
+
+    def with_daily_totals(self, attributes: Collection[str] = ()) -> Model:
+        """The model with its calls totalled once per agent, date and these attributes, for later requests to share."""
+        if self._has_totals_by(attributes):
+            return self
+        return replace(self, daily_totals=checkpoint(self.calls.groupBy(*self._keys(attributes)).agg(*count_totals())))
 
-    def reusable(self, *also: str) -> Model:
-        """The model made cheap to read again, keeping the measured columns of its calls and those named."""
-        wanted = {*MEASURED_COLUMNS, *also}
-        return replace(self, calls=reusable(self.calls.select([name for name in self.calls.columns if name in wanted])))
+    def call_dates(self) -> DataFrame:
+        """A ``call_date`` column that holds every date with calls."""
+        return (self.calls if self.daily_totals is None else self.daily_totals).select("call_date")
 
     def rows(self, attributes: Collection[str]) -> DataFrame:
         """Every call, with these attributes added."""
-        calls, staff = self._with_calendar(attributes), self._staff(attributes)
+        calls, staff = _with_calendar(self.calls, attributes), self._staff(attributes)
         return calls if staff is None else enrich_calls(calls, staff)
 
     def rows_in(self, context: Context) -> DataFrame:
@@ -48,19 +56,25 @@ class Model:
 
         Calls are aggregated before any dimension is joined, and filters on calls and dates reach the scan.
         """
-        calls = _without_empty_reasons(self._with_calendar(context.attributes()))
-        on_calls = context.only(calls.columns).also_by("agent_num")
-        totals = on_calls.apply_filters(calls).groupBy(*on_calls.grain).agg(*count_totals())
+        shared = self._has_totals_by(context.attributes())
+        facts, sums = (self.daily_totals, sum_totals()) if shared else (self.calls, count_totals())
+        facts = _without_empty_reasons(_with_calendar(facts, context.attributes()))
+        on_facts = context.only(facts.columns).also_by("agent_num")
+        totals = on_facts.apply_filters(facts).groupBy(*on_facts.grain).agg(*sums)
         staff = self._staff(context.attributes())
         if staff is None:
             return totals
         # Free-text reasons can leave a busy agent with any number of rows.
         enrich = enrich_calls if "reason" in context.grain else enrich_totals
-        return context.without(calls.columns).apply_filters(enrich(totals, staff))
+        return context.without(facts.columns).apply_filters(enrich(totals, staff))
 
-    def _with_calendar(self, attributes: Collection[str]) -> DataFrame:
-        wanted = [name for name in CALENDAR if name in attributes and name not in self.calls.columns]
-        return self.calls.withColumns(calendar_columns("call_date", *wanted))
+    def _keys(self, attributes: Collection[str]) -> list[str]:
+        """The calls' columns among the attributes, and among those that a measure may need without being asked."""
+        wanted = {"agent_num", "call_date", "team_id", STATUS, *attributes}
+        return [name for name in self.calls.columns if name in wanted]
+
+    def _has_totals_by(self, attributes: Collection[str]) -> bool:
+        return self.daily_totals is not None and set(self._keys(attributes)) <= set(self.daily_totals.columns)
 
     def _staff(self, attributes: Collection[str]) -> DataFrame | None:
         """One row per agent with the attributes that the calls lack, or None if they lack none."""
@@ -76,6 +90,11 @@ class Model:
         return staff
 
 
-def _without_empty_reasons(calls: DataFrame) -> DataFrame:
+def _with_calendar(facts: DataFrame, attributes: Collection[str]) -> DataFrame:
+    wanted = [name for name in CALENDAR if name in attributes and name not in facts.columns]
+    return facts.withColumns(calendar_columns("call_date", *wanted))
+
+
+def _without_empty_reasons(facts: DataFrame) -> DataFrame:
     """Calls with an empty reason group and filter together with those that have none."""
-    return calls.withColumn("reason", null_if_empty(F.col("reason"))) if "reason" in calls.columns else calls
+    return facts.withColumn("reason", null_if_empty(F.col("reason"))) if "reason" in facts.columns else facts

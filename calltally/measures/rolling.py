@@ -27,7 +27,8 @@ def rolling_means(model: Model, measures: Sequence[str], context: Context) -> li
     mean = F.sum("duration_sec") / F.sum("calls")
     daily = checkpoint(model.totals_in(by_day).groupBy(*by_day.grain).agg(mean.alias("mean")))
 
-    first_day, last_day = date_span(model.calls, "call_date") if series.filters else date_span(daily, "date_key")
+    with_calls = model.call_dates().toDF("date_key") if series.filters else daily
+    first_day, last_day = date_span(with_calls, "date_key")
     dates = every_date(daily.sparkSession, first_day, last_day, "date_key")
     in_view = period.apply_filters(dates.withColumns(calendar_columns("date_key", *period.attributes())))
     # There is at most one row per day of the calendar.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.metrics import count_totals
@@ -16,6 +16,7 @@ from calltally.operators.versions import latest_version
 from calltally.schemas import CALL_COLUMNS
 
 FEED_ORDER = ("feed_no", "line_no")
+VERSION_ORDER = ("load_ts", "stg_call_raw_id")
 
 
 def usable_versions(staging: DataFrame) -> DataFrame:
@@ -29,6 +30,11 @@ def current_calls(staging: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return winners.withColumnRenamed("source_system", "winning_source").select(*CALL_COLUMNS, "stg_call_raw_id", *per)
 
 
+def newest_where(condition: Column, *fields: str) -> Column:
+    """An aggregate over a call's staged versions: these fields of the best that meets the condition, or null."""
+    return F.max(F.when(condition, F.struct(*VERSION_ORDER, *fields)))
+
+
 def consolidated_calls(versions: DataFrame, reading_order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """One row per call by the rule for files: of equally new versions, the first one read wins."""
     return latest_version(versions, ["call_ref"], "load_ts", reading_order, ties="first").drop(*reading_order)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.functions.changes import differing_fields, differs
@@ -10,27 +10,12 @@ from calltally.functions.dates import year_month
 from calltally.functions.metrics import calls_where, sum_or_zero
 from calltally.operators.lookup import prefilter
 from calltally.operators.ordered import max_before, min_before, next_row, position, previous_row, scan_in_order
-from calltally.operators.versions import latest_version
-from calltally.plans.calls import usable_versions
+from calltally.plans.calls import VERSION_ORDER, newest_where, usable_versions
 from calltally.plans.dimensions import enrich_totals, refreshed_agents
 from calltally.schemas import CORRECTION_FEED, ENTERPRISE_FEED, REGIONAL_FEEDS
 
-VERSION_ORDER = ("load_ts", "stg_call_raw_id")
 TRACKED_FIELDS = ("agent_num", "call_date", "start_ts", "duration_sec", "reason", "resolved_flag")
 
-CONFLICT_COUNTS = {
-    "agent_conflicts": "agent_num",
-    "date_conflicts": "call_date",
-    "duration_conflicts": "duration_sec",
-    "reason_conflicts": "reason",
-    "resolved_conflicts": "resolved_flag",
-}
-
-
-def _newest_where(condition: Column, *fields: str) -> Column:
-    """An aggregate: these fields of the newest version that meets the condition, or null if none does."""
-    return F.max(F.when(condition, F.struct(*VERSION_ORDER, *fields)))
-
 
 def version_history(staging: DataFrame) -> DataFrame:
     """An audit trail: when each usable version of a call held, and which fields it changed."""
@@ -55,40 +40,10 @@ def version_history(staging: DataFrame) -> DataFrame:
     )
 
 
-def source_overlap(staging: DataFrame) -> DataFrame:
-    """For each pair of feeds, the calls that both have and the fields on which their newest versions disagree.
-
-    No call is expanded into pairs. Each is reduced to a pattern: which feeds have it and, per field, which
-    of them agree. Calls are counted per pattern, and only the few distinct patterns are expanded.
-    """
-    fields = list(CONFLICT_COUNTS.values())
-    per_feed = latest_version(usable_versions(staging), ["call_ref", "source_system"], "load_ts", ["stg_call_raw_id"])
-    # A list has one entry per feed. The prefix gives a null reason a value that equals no other.
-    findable = per_feed.withColumn("reason", F.concat_ws(":", F.lit("reason"), "reason")).repartition("call_ref")
-    calls = findable.groupBy("call_ref").agg(F.collect_list(F.struct("source_system", *fields)).alias("feeds"))
-
-    def agreement(feed: Column) -> Column:
-        first_equal = [F.array_position(F.col("feeds")[field], feed[field]).alias(field) for field in fields]
-        return F.struct(feed["source_system"].alias("source"), *first_equal)
-
-    pattern = F.sort_array(F.transform("feeds", agreement)).alias("pattern")
-    patterns = calls.groupBy(pattern).agg(F.count("*").alias("calls"))
-    a, b = F.col("a"), F.col("b")
-    return (
-        patterns.withColumn("a", F.explode("pattern"))
-        .withColumn("b", F.explode(F.filter("pattern", lambda feed: feed["source"] > a["source"])))
-        .groupBy(a["source"].alias("source_a"), b["source"].alias("source_b"))
-        .agg(
-            F.sum("calls").alias("shared_calls"),
-            *[calls_where(a[field] != b[field]).alias(name) for name, field in CONFLICT_COUNTS.items()],
-        )
-    )
-
-
 def coverage_gaps(staging: DataFrame) -> DataFrame:
     """Each day's calls, classed by whether the enterprise feed, a regional feed, both or neither ever sent them."""
     calls = staging.groupBy("call_ref").agg(
-        _newest_where(F.col("agent_num").isNotNull(), "call_date")["call_date"].alias("call_date"),
+        newest_where(F.col("agent_num").isNotNull(), "call_date")["call_date"].alias("call_date"),
         F.bool_or(F.col("source_system") == ENTERPRISE_FEED).alias("enterprise"),
         F.bool_or(F.col("source_system").isin(*REGIONAL_FEEDS)).alias("regional"),
     )
@@ -113,7 +68,7 @@ def correction_impact(staging: DataFrame, agents: DataFrame) -> DataFrame:
     calls = (
         prefilter(usable_versions(staging), staging.where(is_correction), "call_ref")
         .groupBy("call_ref")
-        .agg(_newest_where(is_correction, *fields).alias("new"), _newest_where(~is_correction, *fields).alias("old"))
+        .agg(newest_where(is_correction, *fields).alias("new"), newest_where(~is_correction, *fields).alias("old"))
     )
     new, old = F.col("new"), F.col("old")
     change = new["duration_sec"].cast("bigint") - old["duration_sec"]

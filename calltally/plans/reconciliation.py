@@ -46,9 +46,10 @@ def compare_dedup_rules(exports: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """What the reports are built from. The measures use only the calls and dimensions, never ``days``."""
+    """What the reports are built from. The measures get none of it but the calls and dimensions."""
 
     calls: DataFrame
+    integrity: DataFrame
     days: DataFrame
     agents: DataFrame
     managers: DataFrame
@@ -67,7 +68,7 @@ class LayerCheck:
 
 LAYER_CHECKS = {
     "dedup_integrity": LayerCheck(
-        lambda inputs: controls.dedup_integrity(inputs.calls),
+        lambda inputs: inputs.integrity,
         ["fact_row_count", "distinct_call_refs", "dedup_integrity"],
         report_names={"fact_row_count": "row_count"},
     ),
@@ -101,13 +102,13 @@ LAYER_CHECKS = {
 }
 
 
-def compare_layers(inputs: ReportInputs, name: str) -> DataFrame:
+def compare_layers(inputs: ReportInputs, model: Model, name: str) -> DataFrame:
     """The findings of one check: a row for each differing or unpaired row, with its key and both sides as JSON.
 
     Matching rows are folded into a single finding; ``row_count`` says how many rows a finding stands for.
     """
     check = LAYER_CHECKS[name]
-    measured = evaluate(Model(inputs.calls, inputs.agents, inputs.managers), check.measures, check.by)
+    measured = evaluate(model, check.measures, check.by)
     measured = measured.withColumnsRenamed({"date_key": "call_date", **check.report_names})
     pairs = compare_tables(check.report(inputs), measured, check.keys)
     details = {"row_key": F.struct(*check.keys), "report_values": F.col("left"), "measure_values": F.col("right")}

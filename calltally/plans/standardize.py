@@ -15,6 +15,7 @@ from calltally.frames import evaluate_once
 from calltally.functions import text
 from calltally.operators.ordered import position, scan_in_order
 from calltally.schemas import EXPORT_FIELDS, WIDTHS
+from calltally.storage.scratch import checkpoint
 
 # Each reason for rejection, in the order of testing, with the text field and the typed field it concerns.
 FAULTS = {
@@ -66,7 +67,17 @@ def screen_for_staging(exports: DataFrame) -> DataFrame:
         "agent_id_too_long": (F.length("agent_id") > WIDTHS["agent_id_raw"], "agent_id"),
         "reason_too_long": (F.length("typed.reason") > WIDTHS["reason"], "reason"),
     }
-    return _with_first_fault(_with_typed_fields(exports), faults)
+    with_raw_id = exports.withColumn("agent_id_raw", F.coalesce("agent_id", F.lit("")))
+    return _with_first_fault(_with_typed_fields(with_raw_id), faults)
+
+
+def screened_once(screened: DataFrame) -> DataFrame:
+    """Checkpoint screened rows that feed several outputs, so that the input is read and converted only once.
+
+    Only rejected rows keep their text.
+    """
+    is_rejected = F.col("reject_reason").isNotNull()
+    return checkpoint(screened.withColumns({field: F.when(is_rejected, F.col(field)) for field in EXPORT_FIELDS}))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -87,8 +98,7 @@ def standardize(exports: DataFrame) -> DataFrame:
 
 def staging_rows(screened: DataFrame) -> DataFrame:
     """The rows that passed :func:`screen_for_staging`, under staging's column names."""
-    with_raw_id = screened.withColumn("agent_id_raw", F.coalesce("agent_id", F.lit("")))
-    return accepted(with_raw_id).withColumnsRenamed({"resolved": "resolved_flag", "source": "source_system"})
+    return accepted(screened).withColumnsRenamed({"resolved": "resolved_flag", "source": "source_system"})
 
 
 def with_staging_ids(exports: DataFrame, last_id: int = 0) -> tuple[DataFrame, int]:

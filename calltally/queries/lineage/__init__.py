@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calltally.plans import lineage
 from calltally.plans.duplicates import link_duplicates
+from calltally.plans.overlap import source_overlap
 from calltally.queries.inputs import Inputs
 
 
@@ -16,7 +17,7 @@ def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each pair of feeds overlaps, and on which fields they disagree."""
-    return lineage.source_overlap(Inputs(spark, data_dir).staging())
+    return source_overlap(Inputs(spark, data_dir).staging())
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,8 @@ def measure_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_rolling_7day_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-calendar-day handle time of each team and of everyone, shown for the latest month."""
-    model = Inputs(spark, data_dir).model().reusable()
-    latest_month = model.calls.agg(year_month(F.max("call_date"))).first()[0]
+    model = Inputs(spark, data_dir).model().with_daily_totals()
+    latest_month = model.call_dates().agg(year_month(F.max("call_date"))).first()[0]
     levels = {"team": ["manager_id", "date_key"], "total": ["date_key"]}
     return evaluate_levels(model, ["rolling_7day_avg_handle_time"], levels, {"year_month": latest_month})
 

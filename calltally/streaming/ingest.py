@@ -24,7 +24,7 @@ def ingest_exports(warehouse: Warehouse, exports: DataFrame, interval: str | Non
     """Append a stream's well-formed rows, typed, to ``call_versions``, and all others to its quarantine."""
 
     def write(change: Transaction, rows: DataFrame, batch: str) -> None:
-        screened = standardize.screen(rows)
+        screened = standardize.screened_once(standardize.screen(rows))
         outputs = {CALL_VERSIONS: standardize.accepted(screened), INGEST_QUARANTINE: standardize.rejected(screened)}
         change.add_batch(outputs, batch)
 

@@ -10,6 +10,7 @@ import pytest
 from calltally.queries import all_queries
 from calltally.queries.cross_check import has_sql, sql_for
 from calltally.session import in_parallel
+from tests import made_up
 from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
@@ -56,6 +57,14 @@ def test_query_matches_its_sql(spark, situations, name):
     in_parallel(spark, *[partial(check, situation) for situation in situations])
 
 
+@pytest.mark.parametrize("feeds", [1, 2, 25])
+def test_overlap_of_any_number_of_feeds(spark, tmp_path, feeds):
+    versions = made_up.awkward_tables()["stg_call_raw"]
+    spread = [row | {"source_system": f"site {number % feeds}"} for number, row in enumerate(versions)]
+    data_dir = made_up.write_tables(tmp_path, {"stg_call_raw": spread})
+    assert_matches_sql(QUERIES["source_overlap_matrix"](spark, data_dir), data_dir, sql_for("source_overlap_matrix"))
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_nothing_comes_of_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
