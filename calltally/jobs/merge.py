@@ -37,13 +37,16 @@ def prepare_merge(stored: Snapshot, calls: DataFrame) -> Merge:
     changes = checkpoint(merging.plan_merge(stored.read(FACT), calls))
     action, alters = F.col("merge_action"), F.col("alters_fact")
     added_seconds = F.col("duration_sec").cast("bigint") - F.zeroifnull("stored.duration_sec")
-    *counts, new_dates, old_dates = changes.agg(
-        *[F.count_if(action == name) for name in (merging.INSERTED, merging.REPLACED, merging.KEPT)],
-        sum_or_zero(F.when(alters, added_seconds)),
-        sum_or_zero(F.when(action == merging.REPLACED, F.octet_length("call_ref"))),
-        *[F.collect_set(F.when(alters, F.col(day))).cast("array<string>") for day in ("call_date", "stored.call_date")],
-    ).first()
-    return Merge(changes, *counts, dates=sorted({*new_dates, *old_dates}))
+    gaining, losing = (F.collect_set(F.when(alters, F.col(day))) for day in ("call_date", "stored.call_date"))
+    summary = changes.agg(
+        F.count_if(action == merging.INSERTED).alias("inserted"),
+        F.count_if(action == merging.REPLACED).alias("replaced"),
+        F.count_if(action == merging.KEPT).alias("kept"),
+        sum_or_zero(F.when(alters, added_seconds)).alias("added_seconds"),
+        sum_or_zero(F.when(action == merging.REPLACED, F.octet_length("call_ref"))).alias("replaced_key_bytes"),
+        F.sort_array(F.array_union(gaining, losing)).cast("array<string>").alias("dates"),
+    )
+    return Merge(changes, **summary.first().asDict())
 
 
 def apply_merge(change: Transaction, merge: Merge, batch: str) -> None:

@@ -130,8 +130,9 @@ def scan_in_order(
         .agg(*[scan.summary(F.col(PLACE)).alias(carried[name]) for name, scan in scans.items()])
         .withColumns({carried[name]: scan.carry(F.col(carried[name]), slices) for name, scan in scans.items()})
     )
+    within_slices = scanned(hot.spread(sliced.drop(PLACE)), slice_keys)
     # There is one summary per hot group plus one per cut between slices, and both numbers are bounded.
-    stitched = join_null_safe(scanned(sliced.drop(PLACE), slice_keys), F.broadcast(carries), slice_keys).withColumns(
+    stitched = join_null_safe(within_slices, F.broadcast(carries), slice_keys).withColumns(
         {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
     )
     return scanned(hot.cold_rows(df), keys).unionByName(stitched.drop(SLICE, *carried.values()))
@@ -158,7 +159,7 @@ def list_in_order(
     hot = find_hot_groups(df, keys)
     if hot is None:
         return listed(df, keys)
-    pieces = listed(hot.ordered_slices(df, _ordering(order, descending)), [*keys, SLICE])
+    pieces = listed(hot.spread(hot.ordered_slices(df, _ordering(order, descending))), [*keys, SLICE])
     whole = pieces.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), joined("listing", [SLICE], True))
     return listed(hot.cold_rows(df), keys).unionByName(whole)
 

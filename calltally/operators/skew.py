@@ -25,6 +25,10 @@ DEFAULTS = {HOT_GROUP_ROWS: 50_000, SMALL_INPUT_BYTES: 128 * 2**20}
 MAX_HOT_GROUPS = 100_000
 SAMPLED_ROWS_PER_HOT_GROUP = 50
 
+# Slices are dealt out by hash, so a task's share is made of several to even out collisions.
+SLICES_PER_TASK = 4
+
+# Working columns.
 PLACE = "_place"
 SLICE = "_slice"
 SLICES = "_slices"
@@ -82,14 +86,18 @@ class HotGroups:
         marks = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
         return checkpoint(ranges.sortWithinPartitions(*self.keys, *order).withColumns(marks))
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Deal slices out to a fixed number of tasks, so that adaptive execution does not pack a group into one."""
+        return sliced.repartition(self.total_slices, *self.keys, SLICE)
+
 
 def find_hot_groups(df: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """Find the groups of over ``spark.calltally.hotGroupRows`` rows from a thin sample of the key columns."""
     spark = df.sparkSession
     limit = _setting(spark, HOT_GROUP_ROWS)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / limit)
-    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sampled_rows_per_slice = math.ceil(limit * fraction / 4)
+    most_slices = SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sampled_rows_per_slice = math.ceil(limit * fraction / SLICES_PER_TASK)
     hottest = (
         df.select(*keys)
         .sample(fraction, seed=0)

@@ -15,7 +15,7 @@ from calltally.schemas import CALL_COLUMNS
 from calltally.storage.scratch import reusable
 
 INSERTED, REPLACED, KEPT = "inserted", "replaced", "kept"
-VERSION_COLUMNS = (*CALL_COLUMNS, "stg_call_raw_id")
+VERSION_FIELDS = (*(column for column in CALL_COLUMNS if column != "call_ref"), "stg_call_raw_id")
 
 
 def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -31,12 +31,12 @@ def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     old = F.col("stored")
     staged_later = F.coalesce(F.col("stg_call_raw_id") > old["stg_call_raw_id"], F.lit(True))
     wins = (F.col("load_ts") > old["load_ts"]) | ((F.col("load_ts") == old["load_ts"]) & staged_later)
-    packed = stored.select("call_ref", F.struct(*VERSION_COLUMNS[1:]).alias("stored"))
+    packed = stored.select("call_ref", F.struct(*VERSION_FIELDS).alias("stored"))
     action = F.when(old.isNull(), INSERTED).when(wins, REPLACED).otherwise(KEPT)
-    alters_fact = (action != KEPT) & differs(old, F.struct(*VERSION_COLUMNS[1:]))
-    return batch.join(packed.hint("merge"), "call_ref", "left").withColumns(
-        {"merge_action": action, "alters_fact": alters_fact}
-    )
+    alters_fact = (action != KEPT) & differs(old, F.struct(*VERSION_FIELDS))
+    # Deduplication has left the batch partitioned and sorted by call, and the fact table is never to be broadcast.
+    paired = batch.join(packed.hint("merge"), "call_ref", "left")
+    return paired.withColumns({"merge_action": action, "alters_fact": alters_fact})
 
 
 def restated_agent_days(totals: DataFrame, changes: DataFrame) -> DataFrame:
