@@ -69,7 +69,7 @@ def consolidate(spark: SparkSession, args: Namespace) -> None:
 def consolidate_sites(spark: SparkSession, args: Namespace) -> None:
     """Turn the CSV files of any number of sites into the table clean_calls."""
     org_chart = csv_files.read_org_chart(spark, args.org_chart)
-    consolidation.consolidate_site_folder(_warehouse(spark, args), args.site_dir, org_chart)
+    consolidation.consolidate_site_folder(_warehouse(spark, args), args.site_dir, org_chart, not args.single_line)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -180,7 +180,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     consolidate: "input_dir output_dir --feeds --single-line",
-    consolidate_sites: "warehouse site_dir org_chart --schema",
+    consolidate_sites: "warehouse site_dir org_chart --single-line --schema",
     rebuild: "warehouse input_dir --feeds --single-line --schema",
     load: "warehouse data_dir --schema",
     refresh: "warehouse input_dir --batch --feeds --single-line --schema",

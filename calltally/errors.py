@@ -20,6 +20,14 @@ class LayoutError(JobError):
     """An input is absent or ambiguous, or lacks a column."""
 
 
+class MissingColumns(LayoutError):
+    """A CSV input lacks some of the expected headers."""
+
+    def __init__(self, path: str, headers: list[str]):
+        super().__init__(f"{path} lacks the columns {', '.join(headers)}")
+        self.headers = headers
+
+
 class MissingTable(JobError):
     """The warehouse has no such table yet."""
 

@@ -18,7 +18,9 @@ from calltally.plans.quality import call_profile
 from calltally.plans.reports import unmapped_agents
 from calltally.schemas import EXTRACT_COLUMNS, FEEDS
 from calltally.session import in_parallel
-from calltally.sources import csv_files, site_files
+from calltally.sources import csv_files
+from calltally.sources.site_files import SiteDelivery
+from calltally.sources.site_folder import read_site_folder
 from calltally.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -102,21 +104,21 @@ def quarantine_rejects(warehouse: Warehouse, exports: DataFrame) -> dict[str, in
     return counts
 
 
-def report_unreadable_files(warehouse: Warehouse, files: DataFrame) -> int:
+def report_unreadable_files(warehouse: Warehouse, delivery: SiteDelivery) -> int:
     """Store the names of the site files that are empty or lack a column, and return their number."""
-    count = warehouse.store(UNREADABLE_FILES, site_files.unreadable_files(files)).count()
+    count = warehouse.store(UNREADABLE_FILES, delivery.unreadable_files).count()
     if count:
         log.warning("%d site files give no rows; see %s in %s", count, UNREADABLE_FILES.name, warehouse.root.path)
     return count
 
 
-def consolidate_sites(warehouse: Warehouse, files: DataFrame, org_chart: DataFrame) -> None:
+def consolidate_sites(warehouse: Warehouse, delivery: SiteDelivery, org_chart: DataFrame) -> None:
     """Replace the clean table with the calls in any number of site files.
 
     Unreadable files and malformed records are stored for review and counted per site; they stop
     nothing. Raises ``LoadRefused``, and writes nothing, if a winning version has no positive duration.
     """
-    screened = standardize.screened_once(standardize.screen(site_files.export_rows(site_files.split_records(files))))
+    screened = standardize.screened_once(standardize.screen(delivery.rows))
     versions = standardize.accepted(screened).withColumnRenamed("site_name", "source")
     valid = validate(consolidated_calls(versions, ["file_name", "record_no"]))
     clean = enrich_calls(valid.calls, listed_agents(org_chart)).select(*EXTRACT_COLUMNS)
@@ -126,16 +128,16 @@ def consolidate_sites(warehouse: Warehouse, files: DataFrame, org_chart: DataFra
             {
                 CLEAN_CALLS: clean,
                 REJECTED_ROWS: standardize.rejected(screened),
-                UNREADABLE_FILES: site_files.unreadable_files(files),
+                UNREADABLE_FILES: delivery.unreadable_files,
             }
         )
         change.replace(SITE_REJECT_COUNTS, _rejects_per_site(change.read(UNREADABLE_FILES), change.read(REJECTED_ROWS)))
     log.info("Consolidated site files into %d calls", valid.row_count)
 
 
-def consolidate_site_folder(warehouse: Warehouse, folder: str, org_chart: DataFrame) -> None:
+def consolidate_site_folder(warehouse: Warehouse, folder: str, org_chart: DataFrame, multiline: bool = True) -> None:
     """Run :func:`consolidate_sites` on all files in a folder."""
-    consolidate_sites(warehouse, site_files.read_site_folder(warehouse.spark, folder), org_chart)
+    consolidate_sites(warehouse, read_site_folder(warehouse.spark, folder, multiline), org_chart)
 
 
 def _rejects_per_site(files: DataFrame, records: DataFrame) -> DataFrame:

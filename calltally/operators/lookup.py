@@ -11,6 +11,9 @@ from calltally.operators.joins import join_null_safe
 from calltally.operators.skew import SLICE, SLICES, HotGroups, broadcast_limit, find_hot_groups, fits_broadcast
 from calltally.storage.scratch import reusable
 
+# Keys that differ only in this many final characters form a block.
+BLOCK_DIGITS = (0, 2, 4, 6)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table, usually of one row per key, as a left or inner join in which null keys match each other.
@@ -38,16 +41,22 @@ def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop as many rows whose text key is not in ``wanted`` as can be dropped without a shuffle.
+    """Ahead of an exact join on a text key, drop rows that cannot match, without shuffling them. Others may remain.
 
-    The wanted keys' range skips files by their statistics, and the keys themselves are broadcast if
-    they are few enough. Other rows may remain.
+    The wanted keys' range skips files by their statistics, and the keys are broadcast if they are few
+    enough. If not, the blocks of consecutive numbers that they fall in are, as finely as will fit. One
+    very old key then brings along its own block instead of all the history since.
     """
-    low, high, size = wanted.agg(F.min(key), F.max(key), F.sum(F.octet_length(key))).first()
+    blocks = [F.left(key, F.length(key) - digits) for digits in BLOCK_DIGITS]
+    low, high, width, *block_counts = wanted.agg(
+        F.min(key), F.max(key), F.zeroifnull(F.max(F.octet_length(key))), *map(F.approx_count_distinct, blocks)
+    ).first()
     in_range = rows.where(F.col(key).between(low, high))
-    if size is None or size > broadcast_limit(rows.sparkSession):
-        return in_range
-    return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    for block, count in zip(blocks, block_counts):
+        if count * width <= broadcast_limit(rows.sparkSession):
+            wanted_blocks = F.broadcast(wanted.select(block.alias("_block")).distinct())
+            return in_range.join(wanted_blocks, block == F.col("_block"), "left_semi")
+    return in_range
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, hot: HotGroups, how: str) -> DataFrame:

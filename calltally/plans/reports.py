@@ -13,7 +13,9 @@ from calltally.functions.metrics import calls_where, handle_time, headline_metri
 from calltally.operators.groups import highest_first, lowest_first, with_ranks
 from calltally.operators.ordered import list_in_order
 from calltally.operators.rolling import last_calendar_days
+from calltally.operators.skew import is_small
 from calltally.plans.dimensions import enrich_totals, is_unmapped
+from calltally.storage.scratch import reusable
 
 ROLLING_DAYS = 7
 
@@ -29,7 +31,9 @@ ORDER = {
 
 def presented(report: DataFrame, name: str) -> DataFrame:
     """Sort a report for reading. Every order ends in a unique key, so that ties cannot pile up in one task."""
-    return report.orderBy(*[F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in ORDER[name]])
+    # A sort reads its input twice, first to sample the ranges.
+    rows = report if is_small(report) else reusable(report)
+    return rows.orderBy(*[F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in ORDER[name]])
 
 
 def version_audit(staging: DataFrame) -> DataFrame:

@@ -109,21 +109,21 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_site_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all site files as text, bound by each file's own header. Files lacking a column are reported."""
-    files = Inputs(spark, data_dir).read("site_export_files")
-    consolidation.report_unreadable_files(Warehouse.temporary(spark), files)
-    return site_files.export_rows(site_files.split_records(files))
+    delivery = site_files.parse_files(Inputs(spark, data_dir).site_files())
+    consolidation.report_unreadable_files(Warehouse.temporary(spark), delivery)
+    return delivery.rows
 
 
 def check_site_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each delivered site file departs from the expected structure."""
-    return site_files.file_layouts(site_files.split_records(Inputs(spark, data_dir).read("site_export_files")))
+    return site_files.file_layouts(site_files.split_records(Inputs(spark, data_dir).site_files()))
 
 
 def consolidate_site_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the site files into one clean, enriched table and return it; no rows if the load is refused."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     try:
-        consolidation.consolidate_sites(warehouse, inputs.read("site_export_files"), inputs.org_chart())
+        consolidation.consolidate_sites(warehouse, site_files.parse_files(inputs.site_files()), inputs.org_chart())
     except LoadRefused:
         return empty_table(spark, EXTRACT_SCHEMA)
     return warehouse.read(CLEAN_CALLS)

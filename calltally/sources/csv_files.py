@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from calltally.errors import LayoutError
+from calltally.errors import LayoutError, MissingColumns
 from calltally.frames import literal_table
 from calltally.functions.text import null_if_empty, parse_integer
 from calltally.schemas import EXPORT_HEADERS, EXTRACT_COLUMNS, EXTRACT_SCHEMA, FEEDS, MANAGER_HEADERS, ORG_CHART_HEADERS
@@ -41,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, headers: Mapping[str, str], multili
     header_line = first_line.value if first_line else ""
     names = next(csv.reader([header_line]))
     if missing := [header for header in headers.values() if header not in names]:
-        raise LayoutError(f"{path} lacks the columns {', '.join(missing)}")
+        raise MissingColumns(path, missing)
 
     rows = _scan(spark, path, header_line, names, multiline)
     files = sorted(rows.inputFiles(), key=unquote)

@@ -8,15 +8,14 @@ also drops repeated deliveries.
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.frames import evaluate_once, literal_table
+from calltally.frames import evaluate_once
 from calltally.functions.text import null_if_empty
 from calltally.schemas import EXPORT_HEADERS
-from calltally.storage.files import Location
 
 RECORDS_PER_CHUNK = 1000
 
@@ -25,26 +24,18 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\ufeff"
 
-# A site is named by its subfolder, or else by the file name without its date and extension.
-SITE_PATTERN = r"^(.*?)(?:/.*|(?:_\d{4}-\d{2}-\d{2})?(?:\.[^./]*)?)$"
 
+@dataclass(frozen=True)
+class SiteDelivery:
+    """The export rows of the files that could be read, and the list of those that could not."""
 
-def read_site_folder(spark: SparkSession, folder: str, site_pattern: str = SITE_PATTERN) -> DataFrame:
-    """One row per file at any depth of a folder, named by its relative path. A file must be under 2 GB.
+    rows: DataFrame
+    unreadable_files: DataFrame
 
-    The first group of ``site_pattern`` finds the site in that path.
-    """
-    root = Location(spark, folder).path
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    contents = files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_name"), F.col("content").cast("string").alias("csv_text")
-    )
-    # Spark lists files of no bytes but gives them no row.
-    prefix = len(urlsplit(root).path) + 1
-    listed = [[unquote(urlsplit(file).path)[prefix:], ""] for file in files.inputFiles()]
-    empty = literal_table(spark, listed, contents.schema).join(contents, "file_name", "left_anti")
-    site_name = F.regexp_extract("file_name", site_pattern, 1).alias("site_name")
-    return contents.unionByName(empty).select("file_name", site_name, "csv_text")
+
+def parse_files(files: DataFrame) -> SiteDelivery:
+    """Split a table of whole files into rows."""
+    return SiteDelivery(export_rows(split_records(files)), unreadable_files(files))
 
 
 def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:

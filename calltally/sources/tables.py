@@ -40,6 +40,10 @@ class InputTables:
     def managers(self) -> DataFrame:
         return self.read("manager_reference")
 
+    def site_files(self) -> DataFrame:
+        """One row per delivery of a site's file, with its whole text."""
+        return self.read("site_export_files")
+
     def exports(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """The text rows of these feeds, stacked in reading order."""
         return stack_feeds(self._feeds(feeds))

@@ -14,6 +14,7 @@ from calltally.errors import LayoutError
 from calltally.frames import literal_table
 from calltally.schemas import EXPORT_HEADERS
 from calltally.sources import csv_files, site_files
+from calltally.sources.site_folder import read_site_folder
 from calltally.sources.tables import INPUT_SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.made_up import csv_text, export_row
@@ -148,10 +149,19 @@ def test_layouts(spark):
     )
 
 
-def test_sites_are_named_by_subfolder_or_file_name(spark, tmp_path):
-    sites = {"harbour_7_2026-01-12.csv": "harbour_7", "mill.csv": "mill", "old town/2026/01.csv": "old town"}
-    for name in sites:
+@pytest.mark.parametrize("largest_whole_file", [10, 10_000])
+def test_a_site_folder_reads_the_same_whether_files_are_held_whole_or_scanned(spark, tmp_path, largest_whole_file):
+    rows = [export_row(text) for text in TRICKY]
+    files = [
+        ("harbour_7_2026-01-12.csv", "harbour_7", csv_text(rows)),
+        ("old town/2026/01.csv", "old town", csv_text(rows, dict(reversed(EXPORT_HEADERS.items())))),
+        ("mill.csv", "mill", csv_text(rows).replace("Reason", "Why")),
+        ("quay.csv", "quay", ""),
+    ]
+    for name, _, text in files:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes("é\r\n".encode())
-    found = site_files.read_site_folder(spark, str(tmp_path))
-    assert_same_rows(found, [(name, site, "é\r\n") for name, site in sites.items()])
+        (tmp_path / name).write_bytes(text.encode())
+    delivery = read_site_folder(spark, str(tmp_path), largest_whole_file=largest_whole_file)
+    assert_same_rows(delivery.rows, read_with_python(files))
+    unreadable = [("mill.csv", "mill", "Reason"), ("quay.csv", "quay", ",".join(EXPORT_HEADERS.values()))]
+    assert_same_rows(delivery.unreadable_files, unreadable)

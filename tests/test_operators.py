@@ -13,7 +13,7 @@ from calltally.operators.compare import compare_tables
 from calltally.operators.components import connected_components
 from calltally.operators.constraints import Check, ForeignKey, MaxLength, NotNull, PrimaryKey, count_violations
 from calltally.operators.groups import highest_first, lowest_first, with_group_totals, with_ranks
-from calltally.operators.lookup import lookup
+from calltally.operators.lookup import lookup, prefilter
 from calltally.operators.skew import find_hot_groups, fits_broadcast, is_small
 from calltally.operators.versions import latest_version
 from tests.comparing import assert_same_rows
@@ -90,6 +90,19 @@ def test_lookup_keeps_every_row_once_and_matches_null_keys(any_spark):
     assert_same_rows(found, [(*row, names.get(row[0])) for row in ROWS])
 
 
+@pytest.mark.parametrize(("limit", "rows_left"), [(100_000, 5_001), (1_000, 5_093), (100, 19_993), (-1, 99_993)])
+def test_a_prefilter_keeps_every_match_and_is_as_tight_as_the_broadcast_limit_allows(spark, limit, rows_left):
+    """Exact keys, blocks of 100, blocks of 10,000, or nothing; the range always removes the seven lowest rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    history = session.range(100_000).withColumn("ref", F.format_string("CL%07d", "id"))
+    odd_keys = literal_table(session, [[None], ["z"]], "ref string")
+    wanted = history.where("id = 7 OR id >= 95000").select("ref").union(odd_keys)
+    left = prefilter(history, wanted, "ref")
+    assert left.count() == rows_left
+    assert left.join(wanted, "ref").count() == 5_001
+
+
 @pytest.fixture
 def lopsided(spark):
     """600,000 rows, half of them with key 0, in a session that neither broadcasts nor merges small partitions."""
