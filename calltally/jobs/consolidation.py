@@ -59,9 +59,9 @@ def consolidate_exports(
     delivery = csv_files.read_delivery(spark, input_dir, feeds, multiline)
     agents = listed_agents(delivery.org_chart)
     screened = standardize.screened_once(standardize.screen(delivery.exports()))
-    intake, valid = in_parallel(
+    (rows_read, rows_rejected), valid = in_parallel(
         spark,
-        screened.groupBy("source").agg(F.count("*").alias("read"), F.count("reject_reason").alias("rejected")).collect,
+        lambda: _count_intake(screened, feeds),
         lambda: validate(consolidated_calls(standardize.accepted(screened))),
     )
 
@@ -76,12 +76,11 @@ def consolidate_exports(
         lambda: csv_files.write_managers(delivery.managers, f"{output_dir}/{MANAGER_FOLDER}"),
         lambda: csv_files.write_csv(gaps.orderBy("agent_num"), f"{output_dir}/{UNMAPPED_FOLDER}"),
     )
-    nothing = dict.fromkeys(feeds, 0)
     summary = ConsolidationSummary(
-        rows_read=nothing | {row.source: row.read for row in intake},
-        rows_rejected=nothing | {row.source: row.rejected for row in intake},
-        calls_won=nothing | dict(wins),
-        duplicates_resolved=sum(row.read - row.rejected for row in intake) - valid.row_count,
+        rows_read,
+        rows_rejected,
+        calls_won=dict.fromkeys(feeds, 0) | dict(wins),
+        duplicates_resolved=sum(rows_read.values()) - sum(rows_rejected.values()) - valid.row_count,
         unmapped_agents=gap_count,
         profile=profile.asDict(),
     )
@@ -89,6 +88,15 @@ def consolidate_exports(
     return summary
 
 
+def _count_intake(screened: DataFrame, feeds: Sequence[str]) -> tuple[dict[str, int], dict[str, int]]:
+    """The rows read and rejected per feed. They are logged at once, so that a refused load shows them too."""
+    read, rejected = dict.fromkeys(feeds, 0), dict.fromkeys(feeds, 0)
+    for feed, rows, malformed in screened.groupBy("source").agg(F.count("*"), F.count("reject_reason")).collect():
+        read[feed], rejected[feed] = rows, malformed
+        log.info("Read %d rows of %s, of which %d are malformed", rows, feed, malformed)
+    return read, rejected
+
+
 def store_clean_calls(warehouse: Warehouse, calls: DataFrame) -> int:
     """Replace the clean table with calls that pass the gate, and return their number; else raise ``LoadRefused``."""
     valid = validate(calls)

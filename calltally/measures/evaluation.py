@@ -76,7 +76,7 @@ def _cells(model: Model, measures: Sequence[str], context: Context, rank_blank_m
         blocks.append(distinct_calls(model, context))
     if from_totals or not blocks:
         blocks.append(_aggregates_and_ranks(model, from_totals, context, rank_blank_manager))
-    cells = reduce(lambda left, right: side_by_side(left, right, context.grain, "full"), blocks)
+    cells = reduce(lambda left, right: side_by_side(left, right, context.grain, "full"), reversed(blocks))
 
     for names, view in wider:
         block = _aggregates_and_ranks(model, names, view, rank_blank_manager)

@@ -41,9 +41,9 @@ def link_duplicates(calls: DataFrame, start_gap_sec: int = 5, duration_gap_sec:
     labelled = checkpoint(cells.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
 
     groups = labelled.groupBy("component").agg(F.min("node").alias("group_ref"), F.sum("calls").alias("group_size"))
-    grouped = labelled.join(groups.where(F.col("group_size") > 1), "component")
-    members = lookup(binned, written(grouped.select(*CELL, "group_ref", "group_size")), CELL)
-    return members.where(F.col("group_ref").isNotNull()).select("call_ref", "agent_num", "group_ref", "group_size")
+    grouped = lookup(labelled, groups.where(F.col("group_size") > 1), ["component"], "inner")
+    members = lookup(binned, written(grouped.select(*CELL, "group_ref", "group_size")), CELL, "inner")
+    return members.select("call_ref", "agent_num", "group_ref", "group_size")
 
 
 def _cells_with_company(binned: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from calltally.errors import JobError
 from calltally.storage.warehouse import Table, Transaction, Warehouse
 
 BatchWriter = Callable[[Transaction, DataFrame, str], object]
@@ -27,9 +28,11 @@ def start_stream(
     is recognised and changes nothing. With an ``interval`` such as ``"1 minute"`` the query keeps
     running; without, it takes in what has arrived and ends.
     """
-    with warehouse.transaction() as change:
-        change.create_if_absent(*tables)
-    mark = f"stream:{name}"
+    mark, progress = f"stream:{name}", warehouse.root / f"_streams/{name}"
+    with warehouse.transaction() as setup:
+        if mark in setup.marks and not progress.exists():
+            raise JobError(f"{progress.path} is missing, so new rows could not be told from those already stored.")
+        setup.create_if_absent(*tables)
 
     def commit(rows: DataFrame, number: int) -> None:
         if number <= warehouse.snapshot().marks.get(mark, -1):
@@ -44,7 +47,7 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root.path}/_streams/{name}")
+        .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .foreachBatch(commit)
         .start()

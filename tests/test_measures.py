@@ -34,6 +34,11 @@ def test_there_are_fifteen_measures_and_all_work_on_the_grand_total(floor):
     assert_same_rows(evaluate(floor, MEASURES), [total])
 
 
+def test_the_grand_total_of_no_calls_has_zero_counts_and_no_ratios(floor):
+    nothing = [0, None, None, 0, 0, 0, None, None, None, None, None, None, 0, 10, "PASS"]
+    assert_same_rows(evaluate(floor, MEASURES, filters={"reason": "never given"}), [nothing])
+
+
 @pytest.mark.parametrize("by", [["agent_num"], []])
 def test_a_filter_on_agents_changes_no_rank(floor, by):
     ranks = ["rank_within_team_by_volume", "rank_within_team_by_speed"]

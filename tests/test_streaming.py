@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from calltally.errors import JobError
 from calltally.functions.metrics import headline_metrics
 from calltally.queries.cross_check import sql_for
 from calltally.queries.inputs import Inputs
@@ -96,6 +97,13 @@ def test_totals_are_current_after_every_batch_of_a_running_stream(spark, warehou
         query.stop()
 
 
+def test_a_stream_refuses_to_start_on_stored_batches_without_its_checkpoint(spark, warehouse, awkward_dir):
+    with warehouse.transaction() as change:
+        change.marks["stream:current_calls"] = 4
+    with pytest.raises(JobError, match="is missing"):
+        live_tables.maintain_fact(warehouse, Inputs(spark, awkward_dir).staging_stream())
+
+
 def test_an_alert_names_the_batch_that_first_showed_it(spark, warehouse, tmp_path):
     for number, agents in enumerate([(1, 8), (8, 9)]):
         rows = made_up.numbered((version("C1", agent_num=agent) for agent in agents), "stg_call_raw_id", 10 * number)
