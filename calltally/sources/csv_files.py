@@ -25,7 +25,15 @@ from calltally.session import in_parallel
 from calltally.sources.feeds import Delivery
 from calltally.storage.files import Location
 
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+MULTILINE_RECORDS = {"multiLine": True, "lineSep": "\n"}
 
 # monotonically_increasing_id() counts a task's rows in its low 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -71,7 +79,7 @@ def _scan(spark: SparkSession, path: str, header_line: str, names: Sequence[str]
     if keeps_cr and not header_line.endswith('"\r'):
         names = [*names[:-1], names[-1] + "\r"]
     schema = StructType([StructField(name, StringType()) for name in names])
-    records = {"multiLine": True, "lineSep": "\n"} if multiline else {}
+    records = MULTILINE_RECORDS if multiline else {}
     fields = [f"field_{index}" for index in range(len(names))]
     rows = spark.read.csv(path, schema, enforceSchema=False, **records, **DIALECT)
     rows = rows.select("*", "_metadata").toDF(*fields, "origin")
@@ -146,7 +154,7 @@ def write_extract(calls: DataFrame, path: str) -> None:
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read a clean extract back with its types."""
     as_text = ", ".join(f"{column} string" for column in EXTRACT_COLUMNS)
-    text = spark.read.csv(path, schema=as_text, multiLine=True, **DIALECT)
+    text = spark.read.csv(path, schema=as_text, **MULTILINE_RECORDS, **DIALECT)
     return text.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(EXTRACT_SCHEMA)])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -93,6 +94,14 @@ def test_written_text_is_read_back_exactly_by_python(spark, tmp_path):
     assert_same_rows([record for part in parts for record in part[1:]], rows)
 
 
+def test_every_short_text_of_awkward_characters_survives_a_round_trip(spark, tmp_path):
+    texts = ["".join(parts) for length in (1, 2, 3) for parts in product('a",\n\r \\#\0\ufeff', repeat=length)]
+    rows = [(text, text) for text in texts]
+    csv_files.write_csv(literal_table(spark, rows, "First string, Last string"), str(tmp_path / "out"))
+    read = csv_files.read_csv(spark, str(tmp_path / "out"), {"first": "First", "last": "Last"})
+    assert_same_rows(read.drop("line_no"), rows)
+
+
 @pytest.mark.parametrize("records_per_chunk", [1, 7, 1000])
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_site_files_are_read_like_python_reads_them(spark, request, tables, records_per_chunk):
