@@ -65,6 +65,11 @@ class LayerCheck:
     keys: Sequence[str] = ()
     report_names: Mapping[str, str] = field(default_factory=dict)
 
+    def measured(self, model: Model) -> DataFrame:
+        """The measures at the report's grain, under the report's names."""
+        cells = evaluate(model, self.measures, self.by)
+        return cells.withColumnsRenamed({"date_key": "call_date", **self.report_names})
+
 
 LAYER_CHECKS = {
     "dedup_integrity": LayerCheck(
@@ -108,9 +113,7 @@ def compare_layers(inputs: ReportInputs, model: Model, name: str) -> DataFrame:
     Matching rows are folded into a single finding; ``row_count`` says how many rows a finding stands for.
     """
     check = LAYER_CHECKS[name]
-    measured = evaluate(model, check.measures, check.by)
-    measured = measured.withColumnsRenamed({"date_key": "call_date", **check.report_names})
-    pairs = compare_tables(check.report(inputs), measured, check.keys)
+    pairs = compare_tables(check.report(inputs), check.measured(model), check.keys)
     details = {"row_key": F.struct(*check.keys), "report_values": F.col("left"), "measure_values": F.col("right")}
     as_json = [
         F.when(F.col("status") != MATCHED, F.to_json(value, {"ignoreNullFields": "false"})).alias(column)

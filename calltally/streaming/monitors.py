@@ -21,7 +21,9 @@ LATE_AFTER = timedelta(hours=24)
 CORRECTION_WINDOW = timedelta(days=30)
 
 UNMAPPED_ALERTS = Table(
-    "unmapped_alerts", f"agent_num bigint, call_date date, {STATUS} string, batch string", partition="batch"
+    "unmapped_alerts",
+    f"agent_num bigint, call_date date, {STATUS} string, raised_by string, batch string",
+    partition="batch",
 )
 FEED_HEALTH = Table(
     "feed_health",
@@ -50,7 +52,8 @@ def alert_on_unmapped(
         seen = usable_versions(rows).select("agent_num", "call_date").distinct()
         gaps = seen.join(mapped, "agent_num", "left_anti")
         new = gaps.join(change.read(UNMAPPED_ALERTS), ["agent_num", "call_date"], "left_anti")
-        change.add_batch({UNMAPPED_ALERTS: new.withColumn(STATUS, F.lit(UNMAPPED))}, batch)
+        alerts = new.withColumns({STATUS: F.lit(UNMAPPED), "raised_by": F.lit(batch)})
+        change.add_batch({UNMAPPED_ALERTS: alerts}, batch)
 
     sightings = versions.select("agent_num", "call_date")
     return start_stream(warehouse, sightings, "unmapped_alerts", [UNMAPPED_ALERTS], write, interval)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from calltally.errors import JobError
@@ -12,6 +13,8 @@ from calltally.storage.warehouse import Table, Transaction, Warehouse
 
 BatchWriter = Callable[[Transaction, DataFrame, str], object]
 
+BATCHES_PER_BUNDLE = 200
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -42,6 +45,8 @@ def start_stream(
             return
         with warehouse.transaction() as change:
             write(change, rows, f"{name}-{number:08d}")
+            for table in tables:
+                _bundle_batches(change, table)
             change.marks[mark] = number
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -52,3 +57,11 @@ def start_stream(
         .foreachBatch(commit)
         .start()
     )
+
+
+def _bundle_batches(change: Transaction, table: Table) -> None:
+    """Rewrite a run of appended batches as the one partition ``FIRST..LAST``, so that small files do not pile up."""
+    single = [batch for batch in change.partitions(table) if ".." not in batch]
+    if table.partition == "batch" and len(single) >= BATCHES_PER_BUNDLE:
+        bundle = change.read(table, single).withColumn("batch", F.lit(f"{single[0]}..{single[-1]}"))
+        change.replace(table, bundle, single)

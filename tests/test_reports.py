@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from calltally.errors import DuplicateKeys
 from calltally.jobs import reporting
+from calltally.measures import Model
 from calltally.plans import controls, reports
 from calltally.plans.calls import agent_days, current_calls
+from calltally.plans.reconciliation import LAYER_CHECKS, ReportInputs
 from calltally.storage.warehouse import Table
 from tests import made_up
 from tests.comparing import assert_same_rows
@@ -87,6 +89,16 @@ def test_repeated_keys_stop_the_model_and_the_reconciliation(spark, warehouse, s
         reporting.reconcile(warehouse, calls.union(calls), agents, managers)
 
 
+def test_the_reconciliation_leaves_out_only_what_no_measure_defines(spark, staff):
+    calls = made_up.calls(spark, (1, 0, 10))
+    inputs = ReportInputs(calls, controls.dedup_integrity(calls), agent_days(calls), *staff)
+    model = Model(calls, *staff)
+    unchecked = set()
+    for check in LAYER_CHECKS.values():
+        unchecked |= set(check.report(inputs).columns) - set(check.measured(model).columns)
+    assert unchecked == {"daily_avg_handle_time", "days_with_calls_in_window"}
+
+
 def test_the_reconciliation_catches_a_report_that_truncates(spark, warehouse, staff, monkeypatch):
     monkeypatch.setattr(reports, "handle_time", lambda: F.floor(F.col("duration_sec") / F.col("calls")).cast("double"))
     checks = reporting.reconcile(warehouse, made_up.calls(spark, (1, 0, 100), (1, 0, 101)), *staff)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from calltally.functions.metrics import headline_metrics
 from calltally.queries.cross_check import sql_for
 from calltally.queries.inputs import Inputs
 from calltally.schemas import AGENT_DAYS, CALL_COLUMNS, FACT, FEEDS
-from calltally.streaming import ingest, live_tables, monitors
+from calltally.streaming import ingest, live_tables, monitors, sink
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import day, night, version
@@ -40,7 +41,7 @@ JOBS = {
     ),
     "alerts": (
         lambda store, arriving, static: monitors.alert_on_unmapped(store, arriving.staging_stream(1), static.agents()),
-        {"stream_unmapped_alerts": lambda store: store.read(monitors.UNMAPPED_ALERTS).drop("batch")},
+        {"stream_unmapped_alerts": lambda store: store.read(monitors.UNMAPPED_ALERTS).drop("raised_by", "batch")},
     ),
     "feed health": (
         lambda store, arriving, _: monitors.monitor_feeds(store, arriving.staging_stream(1)),
@@ -53,31 +54,47 @@ JOBS = {
 }
 
 
+def deliver(landing: Path, *pieces: int) -> None:
+    """Land these pieces of each streamed table, whose rows are dealt out in shuffled order."""
+    tables = made_up.awkward_tables()
+    for name in STREAMED_TABLES:
+        rows = random.Random(3).sample(tables[name], len(tables[name]))
+        for piece in pieces:
+            made_up.write_rows(landing / f"{name}.parquet/{piece}.parquet", name, rows[piece::PIECES])
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_any_batching_order_and_restart_give_the_same_result(spark, warehouse, awkward_dir, tmp_path, job):
     start, answers = JOBS[job]
-    tables = {name: random.Random(3).sample(rows, len(rows)) for name, rows in made_up.awkward_tables().items()}
-
-    def deliver(piece: int) -> None:
-        for name in STREAMED_TABLES:
-            made_up.write_rows(tmp_path / f"landing/{name}.parquet/{piece}.parquet", name, tables[name][piece::PIECES])
 
     def run() -> None:
-        start(warehouse, Inputs(spark, str(tmp_path / "landing")), Inputs(spark, awkward_dir)).awaitTermination()
+        start(warehouse, Inputs(spark, str(tmp_path)), Inputs(spark, awkward_dir)).awaitTermination()
 
-    for piece in range(PIECES - 1):
-        deliver(piece)
+    deliver(tmp_path, *range(PIECES - 1))
     with stopping_at_commit(3):
         run()
     with stopping_at_commit(2, after=True):
         run()
     run()
-    deliver(PIECES - 1)
+    deliver(tmp_path, PIECES - 1)
     run()
     for query, answer in answers.items():
         assert_matches_sql(answer(warehouse), awkward_dir, sql_for(query))
 
 
+@pytest.mark.parametrize("job", ["ingest", "alerts", "corrections"])
+def test_bundling_small_batches_loses_and_doubles_nothing(spark, warehouse, awkward_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(sink, "BATCHES_PER_BUNDLE", 3)
+    start, answers = JOBS[job]
+    deliver(tmp_path, *range(PIECES))
+    start(warehouse, Inputs(spark, str(tmp_path)), Inputs(spark, awkward_dir)).awaitTermination()
+    stored = warehouse.snapshot()
+    appended = ingest.CALL_VERSIONS, monitors.UNMAPPED_ALERTS, monitors.SEEN_ORIGINALS
+    assert any(".." in batch for table in appended for batch in stored.partitions(table))
+    for query, answer in answers.items():
+        assert_matches_sql(answer(warehouse), awkward_dir, sql_for(query))
+
+
 def test_totals_are_current_after_every_batch_of_a_running_stream(spark, warehouse, tmp_path):
     landing = tmp_path / "stg_call_raw.parquet"
     landing.mkdir()
@@ -110,5 +127,5 @@ def test_an_alert_names_the_batch_that_first_showed_it(spark, warehouse, tmp_pat
         made_up.write_rows(tmp_path / f"stg_call_raw.parquet/{number}.parquet", "stg_call_raw", rows)
         arriving = Inputs(spark, str(tmp_path)).staging_stream()
         monitors.alert_on_unmapped(warehouse, arriving, made_up.agents(spark, (1, None))).awaitTermination()
-    alerts = warehouse.read(monitors.UNMAPPED_ALERTS).select("agent_num", "batch")
+    alerts = warehouse.read(monitors.UNMAPPED_ALERTS).select("agent_num", "raised_by")
     assert_same_rows(alerts, [(8, "unmapped_alerts-00000000"), (9, "unmapped_alerts-00000001")])
