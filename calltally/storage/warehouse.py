@@ -163,6 +163,7 @@ class Warehouse:
         self.root = Location(spark, root)
         self.schema = schema
         self._clock = F.localtimestamp() if clock is None else clock
+        self._registered: dict[str, _StoredTable] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
@@ -206,10 +207,12 @@ class Warehouse:
         return [f"{self.root.path}/{folder}" for folder in present if folder not in used]
 
     def _register(self, snapshot: Snapshot, names: Collection[str]) -> None:
-        if self.schema is None:
+        outdated = [name for name in sorted(names) if self._registered.get(name) != snapshot._stored(name)]
+        if self.schema is None or not outdated:
             return
         catalog.create_schema(self.spark, self.schema, f"{self.root.path}/_catalog")
-        for name in sorted(names):
+        for name in outdated:
             stored, home = snapshot._stored(name), (self.root / f"_catalog/{name}").create_folder()
             folders = {value: f"{self.root.path}/{name}/{folder}" for value, folder in stored.folders.items()}
             catalog.register_table(self.spark, self.schema, name, stored.columns, stored.partition, home.path, folders)
+            self._registered[name] = stored

@@ -57,6 +57,19 @@ def test_query_matches_its_sql(spark, situations, name):
     in_parallel(spark, *[partial(check, situation) for situation in situations])
 
 
+@pytest.mark.parametrize(
+    "name", ["agent_scorecard", "call_version_history", "link_duplicate_calls", "qa_review_sample"]
+)
+def test_results_survive_the_loss_of_an_executors_shuffle_files_and_cache(strained_spark, awkward_dir, name):
+    result = QUERIES[name](strained_spark, awkward_dir)
+    before = result.collect()
+    environment = strained_spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in strained_spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, before)
+
+
 @pytest.mark.parametrize("feeds", [1, 2, 25])
 def test_overlap_of_any_number_of_feeds(spark, tmp_path, feeds):
     versions = made_up.awkward_tables()["stg_call_raw"]
