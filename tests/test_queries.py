@@ -11,7 +11,7 @@ from calltally.queries import all_queries
 from calltally.queries.cross_check import has_sql, sql_for
 from calltally.session import in_parallel
 from tests import made_up
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
