@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltally.frames import literal_table
 from calltally.llm.decontamination import find_contamination
 from calltally.llm.expressions import WHITE_SPACE
 from calltally.llm.jaccard_join import similarity_classes
+from calltally.llm.mixing import mix_sources
+from calltally.llm.pii import replace_pii
+from calltally.llm.quality import classify_quality
+from calltally.llm.secret_examples import starter_forest
+from calltally.llm.secret_scan import redact_secrets
 from calltally.llm.substring_dedup import remove_repeated_spans
+from calltally.llm.top_k import top_k_inner_product
+from calltally.llm.url_filter import judge_urls
+
+# The session setting that holds the key for surrogates. The default is public, so it protects no one.
+SURROGATE_KEY_SETTING, EXAMPLE_KEY = "spark.calltally.surrogateSecret", "example key"
+FIXED_POINT_SCALE = 1024
+QUERY_ID_STEP = 100
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +59,51 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others of highest inner product. Fixed point makes the ranks exact."""
+
+    def fixed_point(component: Column) -> Column:
+        scaled = component.cast("double") * FIXED_POINT_SCALE
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("embedding"))
+    return top_k_inner_product(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors)
+
+
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draws of a training mix that is as large as the corpus, but in which no source dominates."""
+    return mix_sources(read_table(spark, data_dir, "documents")).draws
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, and the list of those."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, EXAMPLE_KEY).encode()
+    replaced = replace_pii(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return replaced.withColumn("n_entities", F.size("entities"))
+
+
+def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its credentials masked, and where they were. The source stands for the path."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    redacted = redact_secrets(docs, starter_forest(docs), path=F.col("source"))
+    return redacted.withColumn("n_secrets", F.size("secrets"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL, taken as written, is allowed, and by which rule."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, rules, bare_hosts=False).drop("url")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chances of being well written and civil, and whether to keep it."""
+    return score_by_source(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def score_by_source(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents have no URL, so the source is their host and the language the section of it that they are in."""
+    return classify_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
