@@ -50,10 +50,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per draw of a document, with its ``epoch`` and its ``position`` in the training order.
 
-    Large sources are thinned and small ones repeated. Texts without words are not drawn.
+    Large sources are thinned and small ones repeated. Repeated rows count once, and texts without words are not drawn.
     """
     draws = stored(mix_sources(docs).draws.select("doc_id", "epoch", "position"))
-    return join_by_id(docs.select(*DOCUMENT_COLUMNS), draws)
+    return join_by_id(docs.select(*DOCUMENT_COLUMNS).repartition("doc_id").dropDuplicates(["doc_id"]), draws)
 
 
 STAGES = [
