@@ -9,10 +9,17 @@ from calltally.operators.skew import fits_broadcast
 from calltally.storage.scratch import written
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def identified_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id`` and the UTF-8 bytes of ``text`` for the rows that have an id. A null text is empty."""
+    """``doc_id`` and the UTF-8 bytes of ``text`` for the rows that have an id. A null text is empty.
+
+    These are bound for Python workers, and both sides hold on to the buffers of the largest batch they have passed.
+    So a session that has set no limit on a batch's bytes is given a small one.
+    """
+    conf = docs.sparkSession.conf
+    conf.set(BATCH_BYTES, conf.get(BATCH_BYTES, "2m"))
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
