@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from calltally.frames import literal_table
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "two words", "Ünï çödé wörds \x00 here", "x" * 5000, "x" * 5001]
+# The shapes of the made-up credentials in the sample tables.
+SAMPLE_SECRET = r'(?i)(?<=password=)[^\s,]+|(?<=")[0-9a-f]{40}(?=")|AKIA[A-Z0-9]{16}'
 
 
 def prose(rng: random.Random, length: int, vocabulary: int = 400) -> list[str]:
