@@ -13,16 +13,16 @@ from calltally.storage.scratch import checkpoint
 CHECK_DAYS = 7
 HORIZON_DAYS = 7
 
-# A weekday's usual volume is its median over this many days, which a holiday does not move.
-PROFILE_DAYS = 56
 # A team's share follows transfers and new hires: a call's weight halves in this many days.
 SHARE_HALF_LIFE_DAYS = 10
 
 
-def forecast_team_volume(days: DataFrame, agents: DataFrame) -> DataFrame:
+def forecast_team_volume(days: DataFrame, agents: DataFrame, profile_days: int | None = None) -> DataFrame:
     """Each team's forecast for the last known week, beside what happened, and for the week after.
 
     Only calls before the last known week are learned from, so that week shows how good the forecast is.
+    A weekday's usual volume is its median, which a holiday does not move, over all those days. A floor that
+    grows or shrinks fast does better with only the last ``profile_days``.
     """
     team_days = enrich_totals(days, agents).groupBy("manager_id", "call_date")
     volumes = checkpoint(team_days.agg(F.sum("calls").alias("calls")))
@@ -38,6 +38,8 @@ def forecast_team_volume(days: DataFrame, agents: DataFrame) -> DataFrame:
         .select("manager_id", "weight", F.posexplode("actuals").alias("offset", "actual_calls"))
         .withColumn("forecast_date", F.date_add(check_start, F.col("offset")))
     )
+    if profile_days is not None:
+        first_day = F.greatest(first_day, F.date_sub(check_start, profile_days))
     usual = F.broadcast(_usual_volume(volumes, first_day, check_start))
     profiled = grid.join(usual, F.weekday("forecast_date") == F.col("weekday"), "left")
     share = F.try_divide("weight", volumes.agg(weight).scalar())
@@ -47,10 +49,10 @@ def forecast_team_volume(days: DataFrame, agents: DataFrame) -> DataFrame:
 
 def _usual_volume(volumes: DataFrame, first_day: Column, before: Column) -> DataFrame:
     """At most seven rows: the whole floor's median calls on each weekday, with closed days counting as 0."""
-    dates = every_date(volumes.sparkSession, F.date_sub(before, PROFILE_DAYS), F.date_sub(before, 1), "call_date")
+    dates = every_date(volumes.sparkSession, F.least(first_day, before), before, "call_date")
     floor = volumes.groupBy("call_date").agg(F.sum("calls").alias("calls"))
     return (
-        dates.where(F.col("call_date") >= first_day)
+        dates.where(F.col("call_date") < before)
         .join(floor, "call_date", "left")
         .groupBy(F.weekday("call_date").alias("weekday"))
         .agg(F.median(F.zeroifnull("calls")).alias("usual_calls"))

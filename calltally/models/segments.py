@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from calltally.errors import JobError
 from calltally.functions.metrics import handle_time, resolution_rate, sum_totals
 from calltally.storage.scratch import checkpoint
 
@@ -17,6 +18,7 @@ def segment_agents(days: DataFrame, segments: int = 4, seed: int = 0) -> DataFra
     """One row per agent in the daily totals, with a ``segment`` from 0 that groups agents with similar figures.
 
     Workload counts on a log scale, so that a shared login does not squeeze everyone else together.
+    Raises ``JobError`` rather than return an empty segment.
     """
     totals = days.groupBy("agent_num").agg(*sum_totals(), F.count("*").alias("active_days"))
     agents = checkpoint(
@@ -37,8 +39,8 @@ def segment_agents(days: DataFrame, segments: int = 4, seed: int = 0) -> DataFra
         k_means = KMeans(k=segments, initSteps=segments, maxIter=100, tol=0.01, seed=seed + attempt)
         model = k_means.setPredictionCol("segment").fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise JobError(f"{ATTEMPTS} seeds from {seed} on all left a segment empty; ask for fewer, or try another seed.")
 
 
 def _standardized(agents: DataFrame, features: list[Column]) -> list[Column]:

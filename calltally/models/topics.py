@@ -1,85 +1,101 @@
-"""Suggesting a topic for a call from who took it, how long it lasted and how it ended, by naive Bayes."""
+"""Suggesting a topic for a call from who took it, how long it lasted and how it ended, by naive Bayes.
+
+Every topic that was ever logged is a candidate, and they stay in tables. Calls are not paired with them: calls are
+reduced to their situation, an outcome and a band of duration, of which there are under 200. And for a topic that an
+agent never used, the team's order of preference holds, so only the team's favourite has to be tried for them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.functions.metrics import calls_where
 from calltally.models.holdout import Holdout
 from calltally.operators.lookup import lookup, lookup_all
-from calltally.storage.scratch import checkpoint, written
-
-# A rarer topic is a free note and no useful suggestion. This also means there are at most 200 to choose from.
-LEAST_TOPIC_SHARE = 0.005
+from calltally.session import in_parallel
+from calltally.storage.scratch import written
 
 # An agent's mix of topics leans on the team's, and the team's on everyone's, with the weight of this many calls.
 PRIOR_CALLS = 50
-LEAST_VARIANCE = 0.01
+# The variance of a topic's log durations leans on this one with the weight of one call, which tames rare notes.
+PRIOR_VARIANCE = 1.0
+BAND_WIDTH = 0.25
 
-_PROFILE = ("topic", "mean", "deviation", "resolution_rate")
+# From wide to narrow, who shares a mix of topics. Everyone is on the one floor.
+LEVELS = (["floor"], ["floor", "manager_id"], ["floor", "manager_id", "agent_num"])
 
 
 def suggest_topics(holdout: Holdout) -> DataFrame:
     """A ``predicted_topic`` for every call without a topic, and for all recent calls as a check on accuracy."""
+    situation = F.struct("resolved_flag", F.round(F.col("log_duration") / BAND_WIDTH).cast("int").alias("band"))
     targets = holdout.recent.unionByName(holdout.earlier.where(F.col("topic").isNull()))
-    cells = checkpoint(
-        holdout.earlier.where(F.col("topic").isNotNull())
-        .groupBy("agent_num", "manager_id", "topic")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if("resolved_flag").alias("resolved"),
-            F.sum("log_duration").alias("total"),
-            F.sum(F.col("log_duration") ** 2).alias("squares"),
-        )
+    targets = targets.withColumns({"floor": F.lit(0), "situation": situation})
+    learned = holdout.earlier.where(F.col("topic").isNotNull()).withColumn("floor", F.lit(0))
+    totals = learned.groupBy(*LEVELS[-1], "topic").agg(
+        F.count("*").alias("calls"),
+        F.count_if("resolved_flag").alias("resolved"),
+        F.sum("log_duration").alias("total"),
+        F.sum(F.col("log_duration") ** 2).alias("squares"),
+    )
+    cells, situations = in_parallel(
+        targets.sparkSession,
+        lambda: written(totals),
+        lambda: written(targets.select(*LEVELS[-1], "situation").distinct()),
     )
-    topics = _common_topics(cells)
-    if not topics:
-        return targets.select("call_ref", "topic", F.lit(None).cast("string").alias("predicted_topic"))
-
-    overall_mix = F.lit([topic.share for topic in topics])
-    teams = _topic_counts(cells, ["manager_id"], topics)
-    teams = written(teams.select("manager_id", _mix_leaning_on(overall_mix).alias("team_mix")))
-    agents = lookup(_topic_counts(cells, ["agent_num", "manager_id"], topics), teams, ["manager_id"])
-    agents = written(agents.select("agent_num", _mix_leaning_on(F.col("team_mix")).alias("agent_mix")))
 
-    described = lookup_all(targets, [(agents, ["agent_num"]), (teams, ["manager_id"])])
-    profiles = F.array(*[F.struct(*[F.lit(topic[field]).alias(field) for field in _PROFILE]) for topic in topics])
-    scores = F.zip_with(F.coalesce("agent_mix", "team_mix", overall_mix), profiles, _scored)
-    return described.select("call_ref", "topic", F.array_max(scores)["topic"].alias("predicted_topic"))
+    mix = written(_floor_mix(cells))
+    favourites = written(_best(_offers(mix, situations, LEVELS[0]), LEVELS[0]))
+    for keys in LEVELS[1:]:
+        mix, favourites = _narrowed(mix, favourites, cells, situations, keys)
+    chosen = lookup(targets, favourites, [*LEVELS[-1], "situation"])
+    return chosen.select("call_ref", "topic", F.col("offer.topic").alias("predicted_topic"))
 
 
-def _common_topics(cells: DataFrame) -> list[Row]:
-    """The share, duration distribution and resolution rate of each topic worth suggesting; at least the commonest."""
+def _floor_mix(cells: DataFrame) -> DataFrame:
+    """Each topic's ``share`` of all calls, and its ``profile``: the distribution of its durations and outcomes."""
     calls, mean = F.sum("calls"), F.sum("total") / F.sum("calls")
-    profiles = cells.groupBy("topic").agg(
-        calls.alias("calls"),
+    profile = F.struct(
         mean.alias("mean"),
-        F.sqrt(F.greatest(F.sum("squares") / calls - mean**2, F.lit(LEAST_VARIANCE))).alias("deviation"),
+        F.sqrt((F.sum("squares") - calls * mean**2 + PRIOR_VARIANCE) / calls + BAND_WIDTH**2 / 12).alias("deviation"),
         ((F.sum("resolved") + 1) / (calls + 2)).alias("resolution_rate"),
     )
-    shares = profiles.withColumn("share", F.col("calls") / cells.agg(F.sum("calls")).scalar())
-    commonest = shares.orderBy(F.desc("calls"), "topic").limit(round(1 / LEAST_TOPIC_SHARE)).collect()
-    return [topic for topic in commonest if topic.share >= LEAST_TOPIC_SHARE] or commonest[:1]
+    topics = cells.groupBy("floor", "topic").agg(calls.alias("calls"), profile.alias("profile"))
+    return topics.withColumn("share", F.col("calls") / cells.agg(F.sum("calls")).scalar()).drop("calls")
+
+
+def _narrowed(
+    wider_mix: DataFrame, wider_favourites: DataFrame, cells: DataFrame, situations: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The next level's shares of the topics it has used, and its best topic for each of its situations."""
+    sizes = cells.groupBy(*keys).agg(F.sum("calls").alias("all_calls"))
+    weight = F.zeroifnull("all_calls") + PRIOR_CALLS
+    used = cells.groupBy(*keys, "topic").agg(F.sum("calls").alias("calls"))
+    used = lookup_all(used, [(wider_mix, [*keys[:-1], "topic"]), (sizes, keys)])
+    share = (F.col("calls") + PRIOR_CALLS * F.col("share")) / weight
+    mix = written(used.select(*keys, "topic", "profile", share.alias("share")))
 
+    asked = situations.select(*keys, "situation").distinct()
+    asked = lookup_all(asked, [(wider_favourites, [*keys[:-1], "situation"]), (sizes, keys)])
+    as_unused = F.col("offer").withField("score", F.col("offer.score") + F.log(PRIOR_CALLS / weight))
+    inherited = asked.select(*keys, "situation", as_unused.alias("offer"))
+    return mix, written(_best(_offers(mix, situations, keys).unionByName(inherited), keys))
 
-def _topic_counts(cells: DataFrame, keys: Sequence[str], topics: Sequence[Row]) -> DataFrame:
-    by_topic = F.array(*[calls_where(F.col("topic") == topic.topic) for topic in topics])
-    return cells.groupBy(*keys).agg(by_topic.alias("by_topic"), F.sum("calls").alias("calls"))
 
+def _offers(mix: DataFrame, situations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    asked = situations.groupBy(*keys).agg(F.collect_set("situation").alias("situations"))
+    paired = lookup(mix, asked, keys, "inner").withColumn("situation", F.explode("situations"))
+    return paired.select(*keys, "situation", F.struct(_log_posterior().alias("score"), "topic").alias("offer"))
 
-def _mix_leaning_on(wider_mix: Column) -> Column:
-    def smoothed(calls_on_topic: Column, wider_share: Column) -> Column:
-        return (calls_on_topic + PRIOR_CALLS * wider_share) / (F.col("calls") + PRIOR_CALLS)
 
-    return F.zip_with("by_topic", wider_mix, smoothed)
+def _best(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return offers.groupBy(*keys, "situation").agg(F.max("offer").alias("offer"))
 
 
-def _scored(share: Column, profile: Column) -> Column:
-    """A topic with its log posterior for the row's call, taking log durations as normal within a topic."""
-    outcome = F.when(F.col("resolved_flag"), profile["resolution_rate"]).otherwise(1 - profile["resolution_rate"])
-    distance = (F.col("log_duration") - profile["mean"]) / profile["deviation"]
-    score = F.log(share * outcome / profile["deviation"]) - distance**2 / 2
-    return F.struct(score.alias("score"), profile["topic"].alias("topic"))
+def _log_posterior() -> Column:
+    """Up to a constant, taking log durations as normal within a topic."""
+    profile, rate = F.col("profile"), F.col("profile.resolution_rate")
+    outcome = F.when(F.col("situation.resolved_flag"), rate).otherwise(1 - rate)
+    distance = (F.col("situation.band") * BAND_WIDTH - profile["mean"]) / profile["deviation"]
+    return F.log(F.col("share") * outcome / profile["deviation"]) - distance**2 / 2

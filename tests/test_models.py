@@ -86,6 +86,24 @@ def test_handle_time_beats_the_overall_median(spark, medium_dir, calls):
     assert (predicted.duration_sec - predicted.expected_duration_sec).abs().mean() <= 0.85 * naive_error
 
 
+def test_rare_topics_are_suggested_and_a_shared_login_with_countless_notes_does_no_harm(spark):
+    number = F.col("id")
+    is_shared = number >= 250 * 20
+    calls = spark.range(250 * 20 + 200_000).select(
+        number.cast("string").alias("call_ref"),
+        F.when(is_shared, 2000).otherwise(number % 250).alias("agent_num"),
+        F.date_add(F.lit(made_up.MONDAY), (F.floor(number / 250) % 20).cast("int")).alias("call_date"),
+        (F.pmod(F.hash(number), F.lit(300)) + 100).alias("duration_sec"),
+        (F.hash(number, number) > 0).alias("resolved_flag"),
+        F.when(is_shared, number).otherwise(number % 250).cast("string").alias("reason"),
+    )
+    agents = made_up.agents(spark, *[(agent, f"M{agent % 10}") for agent in range(250)])
+    suggested = suggest_topics(split_by_date(calls, agents))
+    right = F.when(F.col("topic").cast("int") < 250, (F.col("topic") == F.col("predicted_topic")).cast("int"))
+    accuracy, suggestions = suggested.agg(F.avg(right), F.count("predicted_topic")).first()
+    assert accuracy > 0.9 and suggestions == calls.count() * 14 // 20
+
+
 def test_topics_beat_the_commonest(spark, medium_dir, calls):
     predicted = insights.fill_missing_reasons(spark, medium_dir).toPandas()
     assert sorted(predicted.call_ref) == sorted(calls[(calls.age < 14) | (calls.topic == "")].call_ref)
