@@ -86,8 +86,8 @@ def _cells(model: Model, measures: Sequence[str], context: Context, rank_blank_m
 
 def _wider_views(measures: Sequence[str], context: Context) -> list[tuple[list[str], Context]]:
     """The measures that see more calls than their cell holds, each group with the context that it sees."""
-    # Rows of single agents show the rank of their whole team.
-    whole_teams = Context(context.without(["agent_num", "agent_name", "team_id"]).grain, context.filters)
+    # However agents are grouped or filtered, their rows show the rank of their whole team.
+    whole_teams = context.without(["agent_num", "agent_name", "team_id"])
     views = [([TEAM_RANK], whole_teams), (UNMAPPED_MEASURES, context.without([STATUS]))]
     asked = [([name for name in names if name in measures], view) for names, view in views]
     return [(names, view) for names, view in asked if names and view != context]

@@ -1,20 +1,24 @@
-"""The reporting model: calls related to their agent, that agent's manager and the calendar."""
+"""The reporting model: calls related to their agent, that agent's manager and the calendar.
+
+Calls are totalled and related to their agents here without the code that does so for the reports, so that the
+reconciliation compares two implementations.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.errors import BadRequest
 from calltally.functions.dates import calendar_columns
-from calltally.functions.metrics import count_totals, sum_totals
+from calltally.functions.metrics import sum_totals
 from calltally.functions.text import null_if_empty
 from calltally.measures.context import CALENDAR, MANAGER, Context, unique
-from calltally.plans.dimensions import enrich_calls, enrich_totals
-from calltally.schemas import STATUS
+from calltally.operators.lookup import lookup
+from calltally.schemas import STATUS, UNMAPPED
 from calltally.storage.scratch import checkpoint, reusable
 
 
@@ -36,7 +40,7 @@ class Model:
         """The model with its calls totalled once per agent, date and these attributes, for later requests to share."""
         if self._has_totals_by(attributes):
             return self
-        return replace(self, daily_totals=checkpoint(self.calls.groupBy(*self._keys(attributes)).agg(*count_totals())))
+        return replace(self, daily_totals=checkpoint(self.calls.groupBy(*self._keys(attributes)).agg(*_call_sums())))
 
     def call_dates(self) -> DataFrame:
         """A ``call_date`` column that holds every date with calls."""
@@ -45,7 +49,7 @@ class Model:
     def rows(self, attributes: Collection[str]) -> DataFrame:
         """Every call, with these attributes added."""
         calls, staff = _with_calendar(self.calls, attributes), self._staff(attributes)
-        return calls if staff is None else enrich_calls(calls, staff)
+        return calls if staff is None else _with_status(lookup(calls, staff, ["agent_num"]))
 
     def rows_in(self, context: Context) -> DataFrame:
         """The calls that pass the context's filters, with its attributes."""
@@ -57,7 +61,7 @@ class Model:
         Calls are aggregated before any dimension is joined, and filters on calls and dates reach the scan.
         """
         shared = self._has_totals_by(context.attributes())
-        facts, sums = (self.daily_totals, sum_totals()) if shared else (self.calls, count_totals())
+        facts, sums = (self.daily_totals, sum_totals()) if shared else (self.calls, _call_sums())
         facts = _without_empty_reasons(_with_calendar(facts, context.attributes()))
         on_facts = context.only(facts.columns).also_by("agent_num")
         totals = on_facts.apply_filters(facts).groupBy(*on_facts.grain).agg(*sums)
@@ -65,8 +69,9 @@ class Model:
         if staff is None:
             return totals
         # Free-text reasons can leave a busy agent with any number of rows.
-        enrich = enrich_calls if "reason" in context.grain else enrich_totals
-        return context.without(facts.columns).apply_filters(enrich(totals, staff))
+        crowded = "reason" in context.grain
+        related = lookup(totals, staff, ["agent_num"]) if crowded else totals.join(staff, "agent_num", "left")
+        return context.without(facts.columns).apply_filters(_with_status(related))
 
     def _keys(self, attributes: Collection[str]) -> list[str]:
         """The calls' columns among the attributes, and among those that a measure may need without being asked."""
@@ -90,6 +95,15 @@ class Model:
         return staff
 
 
+def _call_sums() -> list[Column]:
+    terms = {"calls": F.lit(1), "duration_sec": F.col("duration_sec"), "resolved": F.col("resolved_flag")}
+    return [F.sum(term.cast("bigint")).alias(name) for name, term in terms.items()]
+
+
+def _with_status(related: DataFrame) -> DataFrame:
+    return related.fillna({STATUS: UNMAPPED})
+
+
 def _with_calendar(facts: DataFrame, attributes: Collection[str]) -> DataFrame:
     wanted = [name for name in CALENDAR if name in attributes and name not in facts.columns]
     return facts.withColumns(calendar_columns("call_date", *wanted))

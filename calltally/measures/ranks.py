@@ -1,16 +1,22 @@
-"""Ranks over any period. Filters on those who are ranked hide rows but change no rank, and the idle take no place."""
+"""Ranks over any period. Filters on those who are ranked hide rows but change no rank, and the idle take no place.
+
+A rank is one more than the number of rivals ahead. It is counted as such here, not taken from the ranking that the
+reports use, so that the reconciliation would notice a fault in either.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.measures.aggregates import AGGREGATES, aggregate
 from calltally.measures.context import AGENT, MANAGER, Context, unique
 from calltally.measures.model import Model
-from calltally.operators.groups import highest_first, lowest_first, with_ranks
+from calltally.operators.groups import Ranking, highest_first, lowest_first, ranks_by_histogram
+from calltally.operators.skew import is_small
+from calltally.storage.scratch import reusable
 
 AGENT_RANKS = {
     "rank_within_team_by_volume": highest_first("calls_handled"),
@@ -25,7 +31,7 @@ def rank_agents(model: Model, measures: Sequence[str], context: Context) -> Data
     shown = [name for name in measures if name in AGGREGATES]
     everyone = context.unfiltered_on(AGENT).also_by("team_id")
     cells = aggregate(model, unique([*shown, *(ranking.column for ranking in rankings.values())]), everyone)
-    ranked = with_ranks(cells, [*context.without([*AGENT, *MANAGER]).grain, "team_id"], **rankings)
+    ranked = _with_places(cells, [*context.without([*AGENT, *MANAGER]).grain, "team_id"], **rankings)
     return context.only(AGENT).apply_filters(ranked).select(*context.grain, *shown, *rankings)
 
 
@@ -40,6 +46,20 @@ def rank_teams(model: Model, measures: Sequence[str], context: Context, rank_bla
     competes = F.lit(rank_blank_manager) | F.col(grouped_by[0]).isNotNull()
     # Nulls sort last, so a group without a score takes no place from the others.
     scored = cells.withColumn("score", F.when(competes, F.col("calls_handled")))
-    ranked = with_ranks(scored, context.without(MANAGER).grain, place=highest_first("score"))
+    ranked = _with_places(scored, context.without(MANAGER).grain, place=highest_first("score"))
     rank = F.when(competes, F.col("place")).alias(TEAM_RANK)
     return context.only(per_cell).apply_filters(ranked).select(*context.grain, *shown, rank)
+
+
+def _with_places(cells: DataFrame, keys: Sequence[str], **rankings: Ranking) -> DataFrame:
+    """Count the rivals ahead within a window if the cells are few, and else from a histogram of their values."""
+    cells, keys = cells.withColumn("_field", F.lit(0)), ["_field", *keys]
+    if not is_small(cells):
+        return ranks_by_histogram(reusable(cells), keys, rankings).drop("_field")
+
+    def place(ranking: Ranking) -> Column:
+        rivals = Window.partitionBy(*keys).orderBy((F.desc if ranking.descending else F.asc)(ranking.column))
+        not_behind, tied = F.count("*").over(rivals), F.count("*").over(rivals.rangeBetween(0, 0))
+        return (not_behind - tied + 1).cast("int")
+
+    return cells.withColumns({name: place(ranking) for name, ranking in rankings.items()}).drop("_field")

@@ -44,11 +44,14 @@ def with_ranks(df: DataFrame, keys: Sequence[str], **rankings: Ranking) -> DataF
     if hot is None:
         return _rank_by_window(df, keys, rankings)
 
-    crowded = hot.hot_rows(df)
-    ranked = lookup_all(
-        crowded, [(_rank_of_each_value(crowded, keys, name, by), [*keys, by.column]) for name, by in rankings.items()]
-    )
-    return _rank_by_window(hot.cold_rows(df), keys, rankings).unionByName(ranked)
+    crowded = ranks_by_histogram(hot.hot_rows(df), keys, rankings)
+    return _rank_by_window(hot.cold_rows(df), keys, rankings).unionByName(crowded)
+
+
+def ranks_by_histogram(df: DataFrame, keys: Sequence[str], rankings: dict[str, Ranking]) -> DataFrame:
+    """Like :func:`with_ranks` without ever holding a group in one task. The table must be cheap to read again."""
+    ranks = [(_rank_of_each_value(df, keys, name, by), [*keys, by.column]) for name, by in rankings.items()]
+    return lookup_all(df, ranks)
 
 
 def _rank_by_window(df: DataFrame, keys: Sequence[str], rankings: dict[str, Ranking]) -> DataFrame:

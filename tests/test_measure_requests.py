@@ -75,7 +75,8 @@ def ranks(calls: list[dict], cell: dict, filters: dict) -> list:
         places[0] = 1 + sum(len(theirs) > len(mine) for theirs in agents.values())
         places[1] = 1 + sum(fmean(theirs) < fmean(mine) for theirs in agents.values())
     if "manager_id" in cell:
-        in_view = matching(matching(calls, filters, MANAGER), cell, [*MANAGER, "agent_num", "agent_name", "team_id"])
+        looked_past = [*MANAGER, "agent_num", "agent_name", "team_id"]
+        in_view = matching(matching(calls, filters, looked_past), cell, looked_past)
         volumes = Counter(call["manager_id"] for call in in_view if call["manager_id"] is not None)
         if mine := volumes[cell["manager_id"][0]]:
             places[2] = 1 + sum(theirs > mine for theirs in volumes.values())

@@ -50,6 +50,12 @@ def test_a_filter_on_dates_does_change_ranks(floor):
     assert_same_rows(ranks, [(2, 1), (3, 1)])
 
 
+@pytest.mark.parametrize("agents", [[3], [2, 3]])
+def test_a_filter_on_agents_changes_no_team_rank(floor, agents):
+    ranks = evaluate(floor, ["team_rank_by_volume"], ["manager_id", "agent_num"], {"agent_num": agents})
+    assert_same_rows(ranks, [row for row in [("M1", 2, 1), ("M2", 3, 2)] if row[1] in agents])
+
+
 def test_a_filter_on_managers_changes_no_team_rank(floor):
     request = floor, ["team_rank_by_volume"], ["manager_id"], {"manager_name": ["Boss M2", None]}
     assert_same_rows(evaluate(*request), [("M2", 2), (None, None)])
