@@ -11,6 +11,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The ASCII file, group, record and unit separators, which old databases leave around text.
+SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 
 # Spark's casts also accept "2026" as a date and control characters around numbers, so the layout is checked first.
 _INTEGER = r"\s*+[+-]?[0-9]++\s*+"
@@ -59,7 +61,7 @@ def trim_white_space(text: Column) -> Column:
 
 def clean_note(text: Column) -> Column:
     """Trimmed free text. Empty text becomes null, while text of blanks alone becomes empty."""
-    return trim_white_space(null_if_empty(text))
+    return F.btrim(null_if_empty(text), F.lit(WHITE_SPACE + SEPARATOR_CONTROLS))
 
 
 def is_missing(text: Column) -> Column:

@@ -11,7 +11,7 @@ FROM (
                 THEN try_cast(e.start_time AS TIMESTAMP) END AS start_ts,
            CASE WHEN regexp_full_match(e.duration_sec, '[[:space:]]*[-+]?[0-9]+[[:space:]]*')
                 THEN try_cast(regexp_extract(e.duration_sec, '-?[0-9]+') AS INTEGER) END AS seconds,
-           regexp_replace(nullif(e.reason, ''), '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g') AS note,
+           regexp_replace(nullif(e.reason, ''), '^[\pZ\t-\r\x1C-\x1F\x{85}]+|[\pZ\t-\r\x1C-\x1F\x{85}]+$', '', 'g') AS note,
            CASE WHEN regexp_full_match(e.resolved, '[[:space:]]*[-+]?[0-9]+[[:space:]]*')
                 THEN try_cast(regexp_extract(e.resolved, '-?[0-9]+') AS INTEGER) <> 0 END AS flag,
            CASE WHEN strftime(try_cast(e.load_timestamp AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = e.load_timestamp

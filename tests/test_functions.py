@@ -35,7 +35,10 @@ CASES = {
         **dict.fromkeys(["2026-01-05", "2026-01-05T09:00:00", "2026-01-05 24:00:00", "2026-01-05 23:59:60"]),
         **dict.fromkeys(["2026-01-05 09:00", "2026-01-05 09:00:00Z", "2026-01-05 09:00:00.5", "2026-02-30 09:00:00"]),
     },
-    text.clean_note: {"": None, None: None, "  ": "", "\tBilling\u3000": "Billing", "a  b": "a  b", "\u200b": "\u200b"},
+    text.clean_note: {
+        **{"": None, None: None, "  ": "", "\tBilling\u3000": "Billing", "a  b": "a  b", "\u200b": "\u200b"},
+        **{"\x1c a\x1db\x1f": "a\x1db", "\x1e": "", "\x1b": "\x1b"},
+    },
     text.topic_of: {" Billing ": "billing", "\tX": "\tx", "  ": None, None: None},
 }
 
