@@ -1,14 +1,15 @@
 """The views that SQL clients and dashboards connect to.
 
 They name the stored tables in the catalog, never staging or any files, so they show each new load
-without being published again. Calls are totalled per date and agent before any join.
+without being published again. Calls are totalled per date and agent before any join, and an agent
+who is not in the dimension counts as unmapped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from calltally.schemas import DIM_AGENT, DIM_MANAGER, FACT, UNMAPPED
+from calltally.schemas import DIM_AGENT, DIM_MANAGER, FACT, MAPPED
 from calltally.storage.catalog import identifier
 from calltally.storage.warehouse import Warehouse
 
@@ -34,21 +35,15 @@ _AGENT_DAYS = """
     )
 """
 
-# A view cannot check sizes first, so it always ranks the few distinct volumes of a team instead of its agents.
 VIEWS = {
     SCORECARD_VIEW: """
-        SELECT d.call_date, d.manager_id, ranks.manager_name, d.agent_num, d.agent_name,
-               d.calls AS calls_handled,
-               d.seconds / d.calls AS avg_handle_time_sec,
-               d.resolved / d.calls AS resolution_rate,
-               CAST(ranks.agents_down_to_here - ranks.tied + 1 AS INT) AS rank_within_team_by_volume
-        FROM agent_days d
-        JOIN (
-            SELECT call_date, manager_id, manager_name, calls, tied,
-                   sum(tied) OVER (PARTITION BY call_date, manager_id ORDER BY calls DESC) AS agents_down_to_here
-            FROM (SELECT call_date, manager_id, calls, count(*) AS tied FROM agent_days GROUP BY ALL)
-            LEFT JOIN {managers} USING (manager_id)
-        ) ranks ON ranks.call_date = d.call_date AND ranks.manager_id <=> d.manager_id AND ranks.calls = d.calls
+        SELECT call_date, manager_id, manager_name, agent_num, agent_name,
+               calls AS calls_handled,
+               seconds / calls AS avg_handle_time_sec,
+               resolved / calls AS resolution_rate,
+               rank() OVER (PARTITION BY call_date, manager_id ORDER BY calls DESC) AS rank_within_team_by_volume
+        FROM agent_days
+        LEFT JOIN {managers} USING (manager_id)
     """,
     ROLLUP_VIEW: """
         SELECT call_date, manager_id, manager_name,
@@ -67,7 +62,7 @@ VIEWS = {
     UNMAPPED_VIEW: f"""
         SELECT call_date, sum(calls) AS unmapped_call_count, count(*) AS unmapped_agent_count
         FROM agent_days
-        WHERE manager_assignment_status = '{UNMAPPED}'
+        WHERE manager_assignment_status IS DISTINCT FROM '{MAPPED}'
         GROUP BY call_date
     """,
 }

@@ -1,11 +1,17 @@
-"""Showing stored tables to SQL clients as external tables. Dropping one never touches its files."""
+"""Showing stored tables to SQL clients.
+
+Each version of a table is an external table of its own, and the table's name is a view of the newest. Sessions
+cache the files of a table but never the text of a view, so all of them see a switch at once, and there is no moment
+without a table or with half of one. Dropping an external table never touches its files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from uuid import uuid4
+import time
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 def identifier(*parts: str) -> str:
@@ -26,35 +32,41 @@ def register_table(
     schema: str,
     name: str,
     columns: str,
-    partition: str | None,
+    keys: Sequence[str],
     home: str,
-    folders: Mapping[str, str],
+    folders: Mapping[str, Mapping[str, str]],
 ) -> None:
-    """Create or replace a typed table over the given folders, one for each partition value.
+    """Create or replace a typed table over some folders, each given with its values of the partition ``keys``.
 
-    ``home`` is an empty folder for a table that has no single one. A replacement is completed under
-    another name first, so clients never see a mix of old and new partitions.
+    Keys that are not among the ``columns`` are text and stay hidden. ``home`` is an empty folder.
     """
-    table = identifier(schema, name)
-    replaces = _is_registered(spark, table)
-    draft = identifier(schema, f"{name}_{uuid4().hex[:12]}") if replaces else table
-    location = folders.get("", home)
-    layout = f"PARTITIONED BY ({identifier(partition)})" if partition else ""
-    spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
-    if partition and folders:
-        parts = " ".join(
-            f"PARTITION ({identifier(partition)} = {_literal(value)}) LOCATION {_literal(folder)}"
-            for value, folder in folders.items()
-        )
-        spark.sql(f"ALTER TABLE {draft} ADD {parts}")
-    if replaces:
-        spark.sql(f"DROP TABLE {table}")
-        spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
-
-
-def _is_registered(spark: SparkSession, table: str) -> bool:
-    if not spark.catalog.tableExists(table):
-        return False
+    table, names = identifier(schema, name), StructType.fromDDL(columns).names
+    listed = spark.sql(f"SHOW TABLES IN {identifier(schema)} LIKE {_literal(f'{name}|{name}__v*')}").collect()
+    present = sorted(row.tableName for row in listed if not row.isTemporary)
+    if present == [name]:
+        _make_way(spark, table)
+
+    version = identifier(schema, f"{name}__v{time.time_ns()}")
+    hidden = "".join(f", {identifier(key)} string" for key in keys if key not in names)
+    layout = f"USING parquet PARTITIONED BY ({', '.join(map(identifier, keys))}) LOCATION {_literal(home)}"
+    spark.sql(f"CREATE TABLE {version} ({columns}{hidden}) {layout}")
+    if folders:
+        parts = " ".join(f"PARTITION ({_spec(values)}) LOCATION {_literal(path)}" for path, values in folders.items())
+        spark.sql(f"ALTER TABLE {version} ADD {parts}")
+    switch = "ALTER" if name in present[:-1] else "CREATE"
+    spark.sql(f"{switch} VIEW {table} AS SELECT {', '.join(map(identifier, names))} FROM {version}")
+    # The version before stays, for queries that were planned on it.
+    for outdated in present[:-1]:
+        if outdated != name:
+            spark.sql(f"DROP TABLE {identifier(schema, outdated)}")
+
+
+def _spec(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{identifier(key)} = {_literal(value)}" for key, value in values.items())
+
+
+def _make_way(spark: SparkSession, table: str) -> None:
+    """Take over the name of an external table, whose files stay. Anything else of that name is not ours to drop."""
     if spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} was not made by this library, and replacing it could delete its data.")
-    return True
+    spark.sql(f"DROP TABLE {table}")

@@ -2,7 +2,7 @@
 
 Parquet has no ``MERGE`` and no transactions. So Spark writes every change to a new folder, and one small
 commit file then names the folders that make up each table. Readers follow the newest commit: a job
-that stops early has changed nothing, and a merge rewrites only the partitions it touches.
+that stops early has changed nothing, and a merge rewrites only the folders that lose a row.
 One job writes to a warehouse at a time.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import chain
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -29,6 +30,9 @@ from calltally.storage import catalog
 from calltally.storage.files import Location
 from calltally.storage.scratch import scratch_folder
 
+# The folder level, and so the partition column, that tells a table's writes apart.
+WRITE = "_write"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -47,22 +51,26 @@ class Table:
 
 @dataclass
 class _StoredTable:
-    """A table's columns, and the folder of each partition value. An unpartitioned table has one, under ''."""
+    """A table's columns, and the folders of each partition value. Those of an unpartitioned table are under ''."""
 
     columns: str
     partition: str | None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    figures: dict[str, int] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        # Commits from before tables could be appended to name a single folder.
+        self.folders = {value: [own] if isinstance(own, str) else own for value, own in self.folders.items() if own}
 
 
 class Snapshot:
-    """The tables and progress marks of the newest commit. Later commits do not change what it shows."""
+    """The tables and progress marks of one commit. Later commits do not change what it shows."""
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, number: int):
         self.spark = root.spark
         self._root = root
-        newest = root.last_match("_commits/*.json")
-        state = json.loads(newest.read_text()) if newest else {}
-        self._number: int = state.get("number", 0)
+        self._number = number
+        state = json.loads(_commit_file(root, number).read_text()) if number else {}
         self._tables = {name: _StoredTable(**stored) for name, stored in state.get("tables", {}).items()}
         self.marks: dict[str, Any] = state.get("marks", {})
 
@@ -73,14 +81,31 @@ class Snapshot:
         """The partition values that hold rows, as sorted text."""
         return sorted(self._tables[table.name].folders) if self.has(table) else []
 
+    def figures(self, table: Table) -> dict[str, int]:
+        """What the job that last wrote a table has recorded about its rows, so that nobody has to scan them for it."""
+        return self._stored(table.name).figures
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some of its partitions."""
-        stored, base = self._stored(table.name), f"{self._root.path}/{table.name}"
-        wanted = stored.folders.keys() if partitions is None else stored.folders.keys() & set(partitions)
-        schema = StructType.fromDDL(stored.columns)
-        if not wanted:
+        return self.read_with_origin(table, partitions).drop(WRITE)
+
+    def read_with_origin(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with a column ``WRITE`` that names the write in which each row was stored."""
+        folders = self._stored(table.name).folders
+        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
+        return self.read_folders(table, [folder for value in sorted(wanted) for folder in folders[value]])
+
+    def folders(self, table: Table, origins: Collection[tuple[str, str]]) -> list[str]:
+        """The folders that hold the rows of these pairs of partition value and write."""
+        folders = self._stored(table.name).folders
+        return [own for value, write in origins for own in folders[value] if own.startswith(f"{WRITE}={write}/")]
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        base = f"{self._root.path}/{table.name}"
+        schema = StructType.fromDDL(f"{self._stored(table.name).columns}, {WRITE} string")
+        if not folders:
             return empty_table(self.spark, schema)
-        paths = [f"{base}/{stored.folders[value]}" for value in sorted(wanted)]
+        paths = [f"{base}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
 
     def _stored(self, name: str) -> _StoredTable:
@@ -92,8 +117,8 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that become visible together. It reads its own writes; different tables may be written in parallel."""
 
-    def __init__(self, root: Location, now: Column):
-        super().__init__(root)
+    def __init__(self, root: Location, number: int, now: Column):
+        super().__init__(root, number)
         self.now = now
         self.changed: set[str] = set()
 
@@ -106,24 +131,36 @@ class Transaction(Snapshot):
     def create_if_absent(self, *tables: Table) -> None:
         self.truncate(*[table for table in tables if not self.has(table)])
 
-    def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None, clustered: bool = False
-    ) -> None:
-        """Make ``rows`` the whole table, or the whole of the given partitions and of any others that they fall in.
-
-        ``clustered`` says that each task's rows already fall in few partitions and need no rebalancing.
-        """
-        if table.columns:
-            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.columns)])
-        if table.rebalance and not clustered:
-            rows = rows.hint("rebalance", table.partition)
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the whole table, or the whole of the given partitions and of any others that they fall in."""
         kept = {}
         if partitions is not None and self.has(table):
             folders = self._tables[table.name].folders
             kept = {value: folders[value] for value in folders.keys() - set(partitions)}
-        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        self._tables[table.name] = _StoredTable(columns, table.partition, kept | self._write(table, rows))
-        self.changed.add(table.name)
+        stored = self._write(table, rows)
+        stored.folders = kept | stored.folders
+
+    def append(self, table: Table, rows: DataFrame, in_place_of: Collection[str] = (), clustered: bool = False) -> None:
+        """Add rows without touching a stored file, and let go of the folders ``in_place_of``.
+
+        ``clustered`` says that each task's rows already fall in few partitions and need no rebalancing.
+        """
+        before, dropped = self._tables[table.name].folders if self.has(table) else {}, set(in_place_of)
+        stored = self._write(table, rows, clustered)
+        for value, folders in before.items():
+            if kept := [folder for folder in folders if folder not in dropped]:
+                stored.folders[value] = kept + stored.folders.get(value, [])
+
+    def compact(self, table: Table, most_folders: int) -> None:
+        """Rewrite, as one folder each, the partitions that appends have left with more than so many."""
+        stored = self._stored(table.name)
+        if scattered := [value for value, folders in stored.folders.items() if len(folders) > most_folders]:
+            self.replace(table, self.read(table, scattered), scattered)
+            self.record(table, stored.figures)
+
+    def record(self, table: Table, figures: Mapping[str, int]) -> None:
+        """Keep figures about a table's rows until it is next written."""
+        self._stored(table.name).figures = dict(figures)
 
     def replace_all(self, tables: Mapping[Table, DataFrame], partitions: Collection[str] | None = None) -> None:
         """Like :meth:`replace` for several tables, which are written side by side."""
@@ -136,20 +173,29 @@ class Transaction(Snapshot):
         named = {table: rows.withColumn(table.partition, F.lit(batch)) for table, rows in tables.items()}
         self.replace_all(named, [batch])
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        name = f"_write={self._number + 1}-{uuid4().hex[:12]}"
+    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> _StoredTable:
+        """Write rows to new folders, which for now make up the whole table."""
+        if table.columns:
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.columns)])
+        if table.rebalance and not clustered:
+            rows = rows.hint("rebalance", table.partition)
+        name = f"{WRITE}={self._number + 1}-{uuid4().hex[:12]}"
         folder = self._root / f"{table.name}/{name}"
         rows.write.parquet(folder.path, partitionBy=table.partition)
-        if table.partition is None:
-            return {"": name}
-        prefix = f"{table.partition}="
-        found = [child for child in folder.children() if child.startswith(prefix)]
-        return {unquote(child.removeprefix(prefix)): f"{name}/{child}" for child in found}
+        folders = {"": [name]}
+        if table.partition:
+            prefix = f"{table.partition}="
+            found = [child for child in folder.children() if child.startswith(prefix)]
+            folders = {unquote(child.removeprefix(prefix)): [f"{name}/{child}"] for child in found}
+        columns = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
+        self._tables[table.name] = _StoredTable(columns, table.partition, folders)
+        self.changed.add(table.name)
+        return self._tables[table.name]
 
     def _commit(self) -> None:
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
         state = {"number": self._number + 1, "tables": tables, "marks": self.marks}
-        (self._root / f"_commits/{state['number']:012d}.json").create_text(json.dumps(state))
+        _commit_file(self._root, state["number"]).create_text(json.dumps(state))
 
 
 class Warehouse:
@@ -164,6 +210,7 @@ class Warehouse:
         self.schema = schema
         self._clock = F.localtimestamp() if clock is None else clock
         self._registered: dict[str, _StoredTable] = {}
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
@@ -171,7 +218,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"calls_{uuid4().hex[:12]}" if in_catalog else None)
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.root)
+        return Snapshot(self.root, self._newest_commit())
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -185,7 +232,7 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes if it ends normally. Raises ``FileExistsError`` if another job committed first."""
-        transaction = Transaction(self.root, self._clock)
+        transaction = Transaction(self.root, self._newest_commit(), self._clock)
         yield transaction
         transaction._commit()
         self._register(transaction, transaction.changed)
@@ -198,14 +245,24 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit does not use. They may be purged while no job or older reader is running."""
         tables = self.snapshot()._tables
-        used = {f"{name}/{folder}" for name, stored in tables.items() for folder in stored.folders.values()}
+        used = {f"{name}/{folder}" for name, stored in tables.items() for folder in chain(*stored.folders.values())}
         present = []
         for table in self.root.children():
-            for write in (child for child in (self.root / table).children() if child.startswith("_write=")):
+            for write in (child for child in (self.root / table).children() if child.startswith(f"{WRITE}=")):
                 partitions = [f"/{child}" for child in (self.root / table / write).children() if "=" in child]
                 present += [f"{table}/{write}{partition}" for partition in partitions or [""]]
         return [f"{self.root.path}/{folder}" for folder in present if folder not in used]
 
+    def _newest_commit(self) -> int:
+        """The commits are listed once; after that only the numbers that follow are looked for."""
+        if not self._last_seen and (newest := self.root.last_match("_commits/*.json")):
+            self._last_seen = int(newest.path.rpartition("/")[2].removesuffix(".json"))
+        number = self._last_seen
+        while _commit_file(self.root, number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return number
+
     def _register(self, snapshot: Snapshot, names: Collection[str]) -> None:
         outdated = [name for name in sorted(names) if self._registered.get(name) != snapshot._stored(name)]
         if self.schema is None or not outdated:
@@ -213,6 +270,14 @@ class Warehouse:
         catalog.create_schema(self.spark, self.schema, f"{self.root.path}/_catalog")
         for name in outdated:
             stored, home = snapshot._stored(name), (self.root / f"_catalog/{name}").create_folder()
-            folders = {value: f"{self.root.path}/{name}/{folder}" for value, folder in stored.folders.items()}
-            catalog.register_table(self.spark, self.schema, name, stored.columns, stored.partition, home.path, folders)
+            keys = [key for key in (stored.partition, WRITE) if key]
+            folders = {
+                f"{self.root.path}/{name}/{folder}": dict(unquote(level).split("=", 1) for level in folder.split("/"))
+                for folder in chain(*stored.folders.values())
+            }
+            catalog.register_table(self.spark, self.schema, name, stored.columns, keys, home.path, folders)
             self._registered[name] = stored
+
+
+def _commit_file(root: Location, number: int) -> Location:
+    return root / f"_commits/{number:012d}.json"
