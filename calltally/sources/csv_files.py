@@ -1,114 +1,67 @@
-"""Headed CSV exports, read and written with Spark's CSV source.
-
-Fields may be quoted and then hold commas, line breaks and doubled quotes. Text is never trimmed, and an
-empty field is null. All files of one input share a layout; for mixed layouts see ``site_files``.
-"""
+"""Headed CSV exports: reading the inputs of a delivery by header, and writing results with Spark's CSV sink."""
 
 from __future__ import annotations
 
-import csv
 import re
 from collections.abc import Mapping, Sequence
-from functools import partial
-from itertools import accumulate
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from calltally.errors import LayoutError, MissingColumns
-from calltally.frames import literal_table
-from calltally.functions.text import null_if_empty, parse_integer
+from calltally.functions.text import parse_integer
 from calltally.schemas import EXPORT_HEADERS, EXTRACT_COLUMNS, EXTRACT_SCHEMA, FEEDS, MANAGER_HEADERS, ORG_CHART_HEADERS
-from calltally.session import in_parallel
+from calltally.sources.csv_records import cut_records, scan_lines
 from calltally.sources.feeds import Delivery
 from calltally.storage.files import Location
 
+# The options under which Spark's CSV source and sink follow the dialect of ``csv_syntax``.
 DIALECT = {
     "header": True,
+    "lineSep": "\n",
     "escape": '"',
     # Left unset, this is the NUL character, which the reader would then drop from quoted text.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-MULTILINE_RECORDS = {"multiLine": True, "lineSep": "\n"}
-
-# monotonically_increasing_id() counts a task's rows in its low 33 bits.
-_ROWS_PER_TASK = 2**33
 
 
-def read_csv(spark: SparkSession, path: str, headers: Mapping[str, str], multiline: bool = True) -> DataFrame:
-    """Read a file or a folder of files as text, binding each column in ``headers`` to its header by name.
+def read_inputs(spark: SparkSession, layouts: Mapping[str, Mapping[str, str]]) -> list[DataFrame]:
+    """Read each path, a file or a folder of files, as text, binding each column of its layout to a header by name.
 
-    ``line_no`` rises in reading order, by file name and then by position, and has gaps. A file that
-    may hold quoted line breaks is read by one task; ``multiline=False`` lets Spark split large files.
-    """
-    first_line = spark.read.text(path, lineSep="\n").where(F.btrim("value", F.lit("\r")) != "").first()
-    header_line = first_line.value if first_line else ""
-    names = next(csv.reader([header_line]))
-    if missing := [header for header in headers.values() if header not in names]:
-        raise MissingColumns(path, missing)
-
-    rows = _scan(spark, path, header_line, names, multiline)
-    files = sorted(rows.inputFiles(), key=unquote)
-    # Splits of a file start at least this far apart, so each starts in a block of its own.
-    block_bytes = max(1, min(spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes()))
-    blocks = [1 if multiline else Location(spark, unquote(file)).size() // block_bytes + 1 for file in files]
-    first_blocks = zip((file.rpartition("/")[2] for file in files), accumulate(blocks, initial=0))
-    located = rows.select(
-        F.col("origin.file_name").alias("file_name"),
-        F.floor(F.col("origin.file_block_start") / block_bytes).alias("block"),
-        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row"),
-        *[F.col(f"field_{names.index(header)}").alias(column) for column, header in headers.items()],
-    )
-    # The list of files is one that Spark already holds in a single process to plan the scan.
-    starts = F.broadcast(literal_table(spark, first_blocks, "file_name string, first_block bigint"))
-    line_no = (F.col("first_block") + F.col("block")) * _ROWS_PER_TASK + F.col("row") + 1
-    return located.join(starts, "file_name", "left").select(line_no.alias("line_no"), *headers)
-
-
-def _scan(spark: SparkSession, path: str, header_line: str, names: Sequence[str], multiline: bool) -> DataFrame:
-    """The files' records as ``field_0``, ``field_1`` and so on, with their ``origin``. Every header is checked.
-
-    Left to detect CRLF as the end of multi-line records, Spark also rewrites it inside quoted text. So
-    such records are ended at LF instead, and the CR left on the last field of each is taken off here.
+    Files may differ in column order, quoting and line ends. ``line_no`` rises in reading order, by file name and then
+    by position. Raises ``MissingColumns`` if a file's header lacks a column, or if no file of an input has a header.
     """
-    keeps_cr = multiline and header_line.endswith("\r")
-    if keeps_cr and not header_line.endswith('"\r'):
-        names = [*names[:-1], names[-1] + "\r"]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    records = MULTILINE_RECORDS if multiline else {}
-    fields = [f"field_{index}" for index in range(len(names))]
-    rows = spark.read.csv(path, schema, enforceSchema=False, **records, **DIALECT)
-    rows = rows.select("*", "_metadata").toDF(*fields, "origin")
-    if not keeps_cr:
-        return rows
-
-    def without_cr(field: str, later: Sequence[str]) -> Column:
-        ends_record = F.col(field).endswith("\r") & F.coalesce(*later, F.lit(None)).isNull()
-        return F.when(ends_record, null_if_empty(F.left(field, F.length(field) - 1))).otherwise(F.col(field))
-
-    is_empty_line = F.col(fields[0]).eqNullSafe("\r") & F.coalesce(*fields[1:], F.lit(None)).isNull()
-    return rows.where(~is_empty_line).withColumns(
-        {field: without_cr(field, fields[index + 1 :]) for index, field in enumerate(fields)}
-    )
-
-
-def read_feed(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    records = cut_records({path: scan_lines(spark, path) for path in layouts})
+    wanted = F.coalesce(*[F.when(F.col("input") == path, F.lit(list(own.values()))) for path, own in layouts.items()])
+    lacking = F.array_except(wanted, "names")
+    first_fault = F.min(F.when(F.size(lacking) > 0, F.struct("path", lacking)))
+    faults = dict(records.headers().groupBy("input").agg(first_fault).collect())
+    for path, headers in layouts.items():
+        if fault := faults.get(path, (path, list(headers.values()))):
+            raise MissingColumns(*fault)
+    return [records.rows(path, headers).drop("path", "record_no") for path, headers in layouts.items()]
+
+
+def read_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
+    """Like :func:`read_inputs` for one input."""
+    return read_inputs(spark, {path: headers})[0]
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """One call feed, with every field as text."""
-    return read_csv(spark, path, EXPORT_HEADERS, multiline)
+    return read_csv(spark, path, EXPORT_HEADERS)
 
 
 def read_org_chart(spark: SparkSession, path: str) -> DataFrame:
     """A staff export. A seat without a readable agent number has a null one."""
-    rows = read_csv(spark, path, ORG_CHART_HEADERS)
-    return rows.withColumn("agent_num", parse_integer(F.col("agent_num"), "bigint"))
+    return _with_agent_numbers(read_csv(spark, path, ORG_CHART_HEADERS))
 
 
-def read_managers(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, MANAGER_HEADERS).drop("line_no")
+def _with_agent_numbers(org_chart: DataFrame) -> DataFrame:
+    return org_chart.withColumn("agent_num", parse_integer(F.col("agent_num"), "bigint"))
 
 
 def find_input(spark: SparkSession, folder: str, name: str) -> str:
@@ -120,24 +73,24 @@ def find_input(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{found[0]}"
 
 
-def read_feeds(
-    spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS, multiline: bool = True
-) -> dict[str, DataFrame]:
+def read_feeds(spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS) -> dict[str, DataFrame]:
     """The named call feeds in a folder, in the order given."""
-    readers = [partial(read_feed, spark, find_input(spark, folder, feed), multiline) for feed in feeds]
-    return dict(zip(feeds, in_parallel(spark, *readers)))
+    return _read_named(spark, folder, dict.fromkeys(feeds, EXPORT_HEADERS))
 
 
-def read_delivery(spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS, multiline: bool = True) -> Delivery:
+def read_delivery(spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS) -> Delivery:
     """The call feeds, ``org_chart`` and ``manager_reference`` in a folder."""
-    return Delivery(
-        *in_parallel(
-            spark,
-            lambda: read_feeds(spark, folder, feeds, multiline),
-            lambda: read_org_chart(spark, find_input(spark, folder, "org_chart")),
-            lambda: read_managers(spark, find_input(spark, folder, "manager_reference")),
-        )
-    )
+    staff = {"org_chart": ORG_CHART_HEADERS, "manager_reference": MANAGER_HEADERS}
+    inputs = _read_named(spark, folder, dict.fromkeys(feeds, EXPORT_HEADERS) | staff)
+    org_chart, managers = (inputs.pop(name) for name in staff)
+    return Delivery(inputs, _with_agent_numbers(org_chart), managers)
+
+
+def _read_named(spark: SparkSession, folder: str, layouts: Mapping[str, Mapping[str, str]]) -> dict[str, DataFrame]:
+    by_path = {find_input(spark, folder, name): headers for name, headers in layouts.items()}
+    if len(by_path) < len(layouts):
+        raise LayoutError(f"Some of {', '.join(layouts)} name the same input in {folder}")
+    return dict(zip(layouts, read_inputs(spark, by_path)))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -152,9 +105,9 @@ def write_extract(calls: DataFrame, path: str) -> None:
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean extract back with its types."""
+    """Read a clean extract back with its types. Its files are alike and task-sized, so Spark's source will do."""
     as_text = ", ".join(f"{column} string" for column in EXTRACT_COLUMNS)
-    text = spark.read.csv(path, schema=as_text, **MULTILINE_RECORDS, **DIALECT)
+    text = spark.read.csv(path, schema=as_text, multiLine=True, **DIALECT)
     return text.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(EXTRACT_SCHEMA)])
 
 

@@ -14,28 +14,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.frames import evaluate_once
-from calltally.functions.text import null_if_empty
 from calltally.schemas import EXPORT_HEADERS
+from calltally.sources import csv_syntax
 
 RECORDS_PER_CHUNK = 1000
 
-# Possessive quantifiers keep matching linear and free of recursion on text of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
 class SiteDelivery:
-    """The export rows of the files that could be read, and the list of those that could not."""
+    """The export rows of the files that could be read, and each distinct file with the ``names`` in its header."""
 
     rows: DataFrame
-    unreadable_files: DataFrame
+    files: DataFrame
+
+    @property
+    def unreadable_files(self) -> DataFrame:
+        """The files that give no rows because they are empty or lack a column."""
+        missing = F.array_except(F.lit(list(EXPORT_HEADERS.values())), "names")
+        listed = F.array_join(missing, ",").alias("missing_columns")
+        return self.files.where(F.size(missing) > 0).select("file_name", "site_name", listed)
 
 
 def parse_files(files: DataFrame) -> SiteDelivery:
     """Split a table of whole files into rows."""
-    return SiteDelivery(export_rows(split_records(files)), unreadable_files(files))
+    headers = _with_header(files).select("file_name", "site_name", "header").distinct()
+    named = headers.withColumn("names", csv_syntax.names_in(F.col("header"))).drop("header")
+    return SiteDelivery(export_rows(split_records(files)), named)
 
 
 def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
@@ -44,7 +50,7 @@ def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK)
     The header has ``record_no`` 0, and a file without one has a single row with a null number.
     ``positions`` holds each expected column's place in the header, from 1, or 0 if it is missing.
     """
-    chunk_pattern = F.lit(rf"(?:{_RECORD}[\r\n]*+){{1,{records_per_chunk}}}+")
+    chunk_pattern = F.lit(rf"(?:{csv_syntax.RECORD}[\r\n]*+){{1,{records_per_chunk}}}+")
     chunks = (
         _with_header(files)
         .select("*", F.posexplode_outer(F.regexp_extract_all("csv_text", chunk_pattern, 0)).alias("chunk_no", "chunk"))
@@ -52,7 +58,7 @@ def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK)
         .agg(F.count("*").alias("deliveries"), F.first("chunk").alias("chunk"))
     )
     records = _with_positions(chunks).select(
-        "*", F.posexplode_outer(F.regexp_extract_all("chunk", F.lit(_RECORD), 0)).alias("offset", "record")
+        "*", F.posexplode_outer(csv_syntax.records_of(F.col("chunk"))).alias("offset", "record")
     )
     return records.select(
         "file_name",
@@ -61,15 +67,14 @@ def split_records(files: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK)
         "positions",
         "header_width",
         (F.col("chunk_no").cast("bigint") * records_per_chunk + F.col("offset")).alias("record_no"),
-        _split_fields(F.col("record")).alias("fields"),
+        csv_syntax.fields_of(F.col("record")).alias("fields"),
     )
 
 
 def export_rows(records: DataFrame) -> DataFrame:
     """The records of all files that have every expected column, as untrimmed text; empty or absent fields are null."""
-    positions = {column: F.col("positions")[column] for column in EXPORT_HEADERS}
-    readable = records.where((F.col("record_no") > 0) & (F.least(*positions.values()) > 0))
-    values = [null_if_empty(_unquote(F.get("fields", place - 1))).alias(name) for name, place in positions.items()]
+    readable = records.where((F.col("record_no") > 0) & (F.size(_missing_headers()) == 0))
+    values = csv_syntax.values_at(F.col("fields"), F.col("positions"), EXPORT_HEADERS)
     return readable.select("file_name", "site_name", "record_no", *values)
 
 
@@ -101,36 +106,16 @@ def file_layouts(records: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The distinct files that give no rows because they are empty or lack a column, told by their headers alone."""
-    missing = F.array_join(_missing_headers(), ",").alias("missing_columns")
-    headers = _with_positions(_with_header(files)).select("file_name", "site_name", missing)
-    return headers.where(F.col("missing_columns") != "").distinct()
-
-
 def _with_header(files: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return evaluate_once(files.withColumn("csv_text", unmarked), "header", F.regexp_extract(text, _RECORD, 0))
+    return evaluate_once(files.withColumn("csv_text", unmarked), "header", F.regexp_extract(text, csv_syntax.RECORD, 0))
 
 
 def _with_positions(headed: DataFrame) -> DataFrame:
-    names = F.coalesce(F.transform(_split_fields(null_if_empty(F.col("header"))), _unquote), F.array())
-    places = [F.array_position("names", header).cast("int").alias(column) for column, header in EXPORT_HEADERS.items()]
-    named = headed.withColumn("names", names).withColumn("header_width", F.size("names"))
-    return evaluate_once(named, "positions", F.struct(*places))
+    named = headed.withColumn("names", csv_syntax.names_in(F.col("header"))).withColumn("header_width", F.size("names"))
+    return evaluate_once(named, "positions", csv_syntax.positions_of(F.col("names"), EXPORT_HEADERS))
 
 
 def _missing_headers() -> Column:
-    missing = [F.when(F.col("positions")[column] == 0, header) for column, header in EXPORT_HEADERS.items()]
-    return F.array_compact(F.array(*missing))
-
-
-def _split_fields(record: Column) -> Column:
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    return csv_syntax.missing_headers(F.col("positions"), EXPORT_HEADERS)

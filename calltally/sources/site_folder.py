@@ -2,58 +2,38 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltally.errors import MissingColumns
-from calltally.frames import literal_table, union_all
-from calltally.sources.csv_files import read_feed
-from calltally.sources.site_files import SiteDelivery, parse_files
+from calltally.schemas import EXPORT_HEADERS
+from calltally.sources.csv_records import URI_PREFIX, cut_records, plain_path, scan_lines
+from calltally.sources.site_files import SiteDelivery
 from calltally.storage.files import Location
 
 # A site is named by its subfolder, or else by the file name without its date and extension.
 SITE_PATTERN = r"^(.*?)(?:/.*|(?:_\d{4}-\d{2}-\d{2})?(?:\.[^./]*)?)$"
 
-LARGEST_WHOLE_FILE_BYTES = 256 * 2**20
 
-
-def read_site_folder(
-    spark: SparkSession, folder: str, multiline: bool = True, largest_whole_file: int = LARGEST_WHOLE_FILE_BYTES
-) -> SiteDelivery:
-    """Read all files in one scan, each as a single value, except for the few too large to be held that way.
-
-    Each of those gets a CSV scan of its own, which ``multiline=False`` lets Spark split over tasks.
-    Its record numbers rise in reading order but may have gaps.
-    """
+def read_site_folder(spark: SparkSession, folder: str) -> SiteDelivery:
+    """Read all files in one scan, which packs small ones together and splits large ones."""
     root = Location(spark, folder).path
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    files = scan.withColumn("file_name", F.substr("path", F.lit(len(root) + 2)))
-    is_large = F.col("length") > largest_whole_file
-
-    texts = files.where(~is_large).select("file_name", F.col("content").cast("string").alias("csv_text"))
-    # Spark lists files of no bytes but gives them no row.
-    listed = [[unquote(urlsplit(file).path)[len(urlsplit(root).path) + 1 :], ""] for file in scan.inputFiles()]
-    empty = literal_table(spark, listed, texts.schema).join(files, "file_name", "left_anti")
-    whole = parse_files(texts.unionByName(empty).withColumn("site_name", _site_name()))
-
-    rows, unreadable = [whole.rows], []
-    for (name,) in files.where(is_large).select("file_name").collect():
-        try:
-            rows.append(_read_large_file(spark, root, name, multiline))
-        except MissingColumns as fault:
-            unreadable.append([name, ",".join(fault.headers)])
-    also_unreadable = literal_table(spark, unreadable, "file_name string, missing_columns string")
+    scan = scan_lines(spark, root)
+    records = cut_records({root: scan})
+
+    file_name = F.substr("path", F.lit(len(re.sub(URI_PREFIX, "", root)) + 2))
+    origin = [file_name.alias("file_name"), F.regexp_extract(file_name, SITE_PATTERN, 1).alias("site_name")]
+    files = _listed_files(scan).join(records.headers(), "path", "left")
     return SiteDelivery(
-        union_all(rows), whole.unreadable_files.unionByName(also_unreadable.withColumn("site_name", _site_name()))
+        records.rows(root, EXPORT_HEADERS).select(*origin, "record_no", *EXPORT_HEADERS),
+        files.select(*origin, F.coalesce("names", F.array()).alias("names")),
     )
 
 
-def _read_large_file(spark: SparkSession, root: str, name: str, multiline: bool) -> DataFrame:
-    rows = read_feed(spark, f"{root}/{name}", multiline).withColumnRenamed("line_no", "record_no")
-    return rows.withColumn("file_name", F.lit(name)).withColumn("site_name", _site_name())
-
-
-def _site_name() -> Column:
-    return F.regexp_extract("file_name", SITE_PATTERN, 1)
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file of a scan, even of those without a line, from the list that Spark planned it with."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listed, spark).select(plain_path(F.col("value")).alias("path"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from itertools import product
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from calltally.errors import LayoutError
 from calltally.frames import literal_table
 from calltally.schemas import EXPORT_HEADERS
-from calltally.sources import csv_files, site_files
+from calltally.sources import csv_files, csv_records, site_files
 from calltally.sources.site_folder import read_site_folder
 from calltally.sources.tables import INPUT_SCHEMAS
 from tests.comparing import assert_same_rows
@@ -42,6 +43,25 @@ def read_with_python(files) -> list[tuple]:
     return rows
 
 
+def with_splits_of(spark, split_bytes: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    return session
+
+
+def untidy_text(chance: random.Random, records: int) -> str:
+    """A file with its own column order, in which line ends and quoting change from record to record."""
+    headers = chance.sample(list(EXPORT_HEADERS.values()), len(EXPORT_HEADERS))
+    values = [*TRICKY, "", "plain", "\n\n", '",\n"', "long\n" * 40]
+    text = io.StringIO(newline="")
+    text.write(chance.choice(["", "\ufeff"]) + chance.choice(["", "\r\n", "\n" * 300]))
+    for record in [headers, *(chance.choices(values, k=chance.randint(2, 9)) for _ in range(records))]:
+        quoting, line = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), io.StringIO(newline="")
+        csv.writer(line, quoting=quoting).writerow(record)
+        text.write(line.getvalue()[:-2] + chance.choice(["\n", "\r\n", "\r\n\r\n", ',a 5" disk\n']))
+    return text.getvalue().removesuffix(chance.choice(["", "\n"]))
+
+
 def refs_in_reading_order(rows) -> list[str]:
     lines = rows.select("line_no", "call_ref").collect()
     assert len({line.line_no for line in lines}) == len(lines)
@@ -60,14 +80,12 @@ def test_a_feed_is_bound_by_header_and_its_text_is_unchanged(spark, tmp_path, li
     assert [row.asDict() for row in feed.orderBy("line_no").drop("line_no").collect()] == rows
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_line_numbers_follow_file_names_and_positions(spark, tmp_path, multiline):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+def test_line_numbers_follow_file_names_and_positions(spark, tmp_path):
+    session = with_splits_of(spark, 4000)
     refs = {"a.csv": range(5), "b 1.csv": range(5, 400), "c%.csv": range(400, 420)}
     for name, numbers in refs.items():
         (tmp_path / name).write_text(csv_text([export_row(str(number)) for number in numbers]), newline="")
-    feed = csv_files.read_feed(session, str(tmp_path), multiline)
+    feed = csv_files.read_feed(session, str(tmp_path))
     assert refs_in_reading_order(feed) == [str(number) for number in range(420)]
 
 
@@ -79,11 +97,31 @@ def test_a_missing_column_or_input_is_a_layout_error(spark, tmp_path):
         csv_files.read_feeds(spark, str(tmp_path), ["north_east"])
 
 
-def test_a_feed_of_mixed_layouts_fails_instead_of_mixing_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(csv_text([export_row("C1")]))
-    (tmp_path / "b.csv").write_text(csv_text([export_row("C2")], dict(reversed(EXPORT_HEADERS.items()))))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        csv_files.read_feed(spark, str(tmp_path)).collect()
+def test_each_file_of_a_feed_is_bound_by_its_own_header_and_line_ends(spark, tmp_path):
+    rows = [export_row(f"C{number}") for number in range(4)]
+    (tmp_path / "a.csv").write_bytes(csv_text(rows[:2]).replace("\r\n", "\n", 1).encode())
+    (tmp_path / "b.csv").write_text(csv_text(rows[2:], dict(reversed(EXPORT_HEADERS.items())), lineterminator="\n"))
+    feed = csv_files.read_feed(spark, str(tmp_path))
+    assert [row.asDict() for row in feed.orderBy("line_no").drop("line_no").collect()] == rows
+    (tmp_path / "c.csv").write_text(csv_text(rows).replace("Reason", "Why"))
+    with pytest.raises(LayoutError, match="c.csv lacks the columns Reason"):
+        csv_files.read_feed(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("split_bytes", "lines_per_chunk"), [(150, 1000), (3000, 2.6)])
+def test_untidy_files_are_split_over_tasks_and_read_as_by_python(
+    spark, tmp_path, monkeypatch, split_bytes, lines_per_chunk
+):
+    monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", lines_per_chunk)
+    chance, session = random.Random(split_bytes), with_splits_of(spark, split_bytes)
+    files = [(f"{site}.csv", str(site), untidy_text(chance, records)) for site, records in enumerate([60, 5, 0, 9])]
+    for name, _, text in files:
+        (tmp_path / name).write_bytes(text.encode())
+    assert csv_records.scan_lines(session, str(tmp_path / "0.csv")).rdd.getNumPartitions() > 2
+    expected = sorted(read_with_python(files), key=lambda row: row[:3])
+    assert_same_rows(read_site_folder(session, str(tmp_path)).rows, expected)
+    as_feed = csv_files.read_feed(session, str(tmp_path)).orderBy("line_no").drop("line_no")
+    assert as_feed.collect() == [row[3:] for row in expected]
 
 
 def test_written_text_is_read_back_exactly_by_python(spark, tmp_path):
@@ -158,19 +196,20 @@ def test_layouts(spark):
     )
 
 
-@pytest.mark.parametrize("largest_whole_file", [10, 10_000])
-def test_a_site_folder_reads_the_same_whether_files_are_held_whole_or_scanned(spark, tmp_path, largest_whole_file):
+@pytest.mark.parametrize("split_bytes", [50, 2**27])
+def test_a_site_folder_reads_the_same_whether_files_are_held_whole_or_split(spark, tmp_path, split_bytes):
     rows = [export_row(text) for text in TRICKY]
     files = [
         ("harbour_7_2026-01-12.csv", "harbour_7", csv_text(rows)),
         ("old town/2026/01.csv", "old town", csv_text(rows, dict(reversed(EXPORT_HEADERS.items())))),
+        ("50%+.csv", "50%+", csv_text(rows[:1])),
         ("mill.csv", "mill", csv_text(rows).replace("Reason", "Why")),
         ("quay.csv", "quay", ""),
     ]
     for name, _, text in files:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
-    delivery = read_site_folder(spark, str(tmp_path), largest_whole_file=largest_whole_file)
+    delivery = read_site_folder(with_splits_of(spark, split_bytes), str(tmp_path))
     assert_same_rows(delivery.rows, read_with_python(files))
     unreadable = [("mill.csv", "mill", "Reason"), ("quay.csv", "quay", ",".join(EXPORT_HEADERS.values()))]
     assert_same_rows(delivery.unreadable_files, unreadable)
