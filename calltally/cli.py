@@ -6,13 +6,17 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltally.errors import ChecksFailed, JobError
-from calltally.jobs import consolidation, incremental, loading, reporting, views
+from calltally.jobs import auditing, consolidation, incremental, loading, reporting, views, withdrawal
 from calltally.measures import ATTRIBUTES, BASE_MEASURES, MEASURES, Model, evaluate
+from calltally.plans.calls import current_calls
+from calltally.plans.controls import INTEGRITY_FAIL
+from calltally.plans.dimensions import agent_dimension
 from calltally.plans.reports import unmapped_agents
 from calltally.queries import all_queries
 from calltally.queries.inputs import Inputs
@@ -49,7 +53,10 @@ ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "--batch": {"required": True, "help": "a name for this delivery; repeating it is safe"},
     "--feeds": {"nargs": "+", "default": FEEDS, "help": "the call feeds in reading order"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break, so large files can be split"},
+    "--strict": {"action": "store_true", "help": "refuse on any broken key, reference, required column or width"},
+    "--date": {"required": True, "type": date.fromisoformat, "help": "a call date, as 2026-01-31"},
+    "--feed": {"required": True, "help": "the feed that sent the export"},
+    "--exported-at": {"required": True, "type": datetime.fromisoformat, "help": "its time, as '2026-01-31 22:00:00'"},
     "--schema": {"default": "callcenter", "help": "the catalog schema for tables and views (default: %(default)s)"},
     "--max-batches": {"type": int, "help": "stop after this many; the next run carries on"},
     "--files-per-batch": {"type": int, "help": "the most files of an input that one micro-batch takes"},
@@ -63,18 +70,18 @@ ARGUMENTS = {
 
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Turn CSV exports into one validated CSV extract with a row per call."""
-    consolidation.consolidate_exports(spark, args.input_dir, args.output_dir, args.feeds, not args.single_line)
+    consolidation.consolidate_exports(spark, args.input_dir, args.output_dir, args.feeds)
 
 
 def consolidate_sites(spark: SparkSession, args: Namespace) -> None:
     """Turn the CSV files of any number of sites into the table clean_calls."""
     org_chart = csv_files.read_org_chart(spark, args.org_chart)
-    consolidation.consolidate_site_folder(_warehouse(spark, args), args.site_dir, org_chart, not args.single_line)
+    consolidation.consolidate_site_folder(_warehouse(spark, args), args.site_dir, org_chart)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Build staging, the fact table, the dimensions and the views from CSV exports."""
-    delivery = csv_files.read_delivery(spark, args.input_dir, args.feeds, not args.single_line)
+    delivery = csv_files.read_delivery(spark, args.input_dir, args.feeds)
     loading.rebuild(_warehouse(spark, args), delivery)
 
 
@@ -82,12 +89,16 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Take over a Parquet staging table, and build the fact table and the dimensions from it."""
     inputs, warehouse = Inputs(spark, args.data_dir), _warehouse(spark, args)
     loading.import_staging(warehouse, inputs.staging())
-    loading.load_warehouse(warehouse, warehouse.read(STAGING), inputs.org_chart(), inputs.managers())
+    if args.strict:
+        calls = current_calls(warehouse.read(STAGING))
+        loading.load_strictly(warehouse, calls, agent_dimension(inputs.agents(), calls), inputs.managers())
+    else:
+        loading.load_warehouse(warehouse, warehouse.read(STAGING), inputs.org_chart(), inputs.managers())
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Stage a night's CSV exports and merge them into the fact table."""
-    exports = stack_feeds(csv_files.read_feeds(spark, args.input_dir, args.feeds, not args.single_line))
+    exports = stack_feeds(csv_files.read_feeds(spark, args.input_dir, args.feeds))
     incremental.nightly_refresh(_warehouse(spark, args), exports, args.batch)
 
 
@@ -97,6 +108,11 @@ def correct(spark: SparkSession, args: Namespace) -> None:
     incremental.apply_corrections(_warehouse(spark, args), feed, args.batch)
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take one faulty export back out of the warehouse, and list the calls that it had won."""
+    return withdrawal.withdraw_export(_warehouse(spark, args), args.feed, args.exported_at)
+
+
 def update_agents(spark: SparkSession, args: Namespace) -> None:
     """Merge a newer CSV staff export into the agent dimension."""
     incremental.upsert_agents(_warehouse(spark, args), csv_files.read_org_chart(spark, args.org_chart), args.batch)
@@ -126,6 +142,22 @@ def morning_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reporting.morning_reports(warehouse, warehouse.read(STAGING), *_star(warehouse))
 
 
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store and show the reports and controls for one date, from the stored calls of that date and the six before."""
+    rows = reporting.dated_reports(_warehouse(spark, args), args.date)
+    if not rows.where(F.col("dedup_integrity") == INTEGRITY_FAIL).isEmpty():
+        raise ChecksFailed(f"A call is stored twice in the week to {args.date}; run audit to find it.")
+    return rows
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Check every stored call against staging, and store the findings."""
+    warehouse = _warehouse(spark, args)
+    stored = warehouse.snapshot()
+    if findings := auditing.audit(warehouse, stored.read(FACT), stored.read(STAGING)).findings.count():
+        raise ChecksFailed(f"See {auditing.AUDIT_FINDINGS.name} for {findings} calls that depart from staging.")
+
+
 def queue_unmapped(spark: SparkSession, args: Namespace) -> DataFrame:
     """Route the calls of agents missing from the org chart to the review queue, and list those agents."""
     warehouse = _warehouse(spark, args)
@@ -179,17 +211,20 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
-    consolidate: "input_dir output_dir --feeds --single-line",
-    consolidate_sites: "warehouse site_dir org_chart --single-line --schema",
-    rebuild: "warehouse input_dir --feeds --single-line --schema",
-    load: "warehouse data_dir --schema",
-    refresh: "warehouse input_dir --batch --feeds --single-line --schema",
+    consolidate: "input_dir output_dir --feeds",
+    consolidate_sites: "warehouse site_dir org_chart --schema",
+    rebuild: "warehouse input_dir --feeds --schema",
+    load: "warehouse data_dir --strict --schema",
+    refresh: "warehouse input_dir --batch --feeds --schema",
     correct: "warehouse feed --batch --schema",
+    withdraw: "warehouse --feed --exported-at --schema --output",
     update_agents: "warehouse org_chart --batch --schema",
     backfill: "warehouse data_dir --max-batches --schema",
     keep_totals: "warehouse --schema",
     stream: "job warehouse data_dir --files-per-batch --interval --schema",
     morning_report: "warehouse --schema",
+    report: "warehouse --date --schema --output",
+    audit: "warehouse --schema",
     queue_unmapped: "warehouse --schema",
     publish_views: "warehouse --schema",
     refresh_model: "warehouse --schema",

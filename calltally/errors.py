@@ -16,6 +16,15 @@ class LoadRefused(JobError):
         self.checked_rows = checked_rows
 
 
+class ConstraintsBroken(JobError):
+    """A strict load found offending rows, so nothing was stored. ``violations`` counts them by table and constraint."""
+
+    def __init__(self, violations: dict[tuple[str, str], int]):
+        named = ", ".join(f"{table}.{constraint} ({rows})" for (table, constraint), rows in sorted(violations.items()))
+        super().__init__(f"Load refused: rows break {named}.")
+        self.violations = violations
+
+
 class LayoutError(JobError):
     """An input is absent or ambiguous, or lacks a column."""
 
@@ -37,7 +46,7 @@ class DuplicateKeys(JobError):
 
 
 class ChecksFailed(JobError):
-    """The reports and the measures disagree."""
+    """A control on the stored tables has failed, such as that the reports and the measures agree."""
 
 
 class BadRequest(JobError):

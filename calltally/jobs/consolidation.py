@@ -6,21 +6,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from calltally.frames import union_all
-from calltally.jobs.gate import validate
+from calltally.jobs.gate import refuse_if_invalid, validate
 from calltally.plans import standardize
-from calltally.plans.calls import consolidated_calls, wins_per_source
+from calltally.plans.calls import consolidated_calls
 from calltally.plans.dimensions import enrich_calls, listed_agents
-from calltally.plans.quality import call_profile
+from calltally.plans.quality import profile_counts, profile_of, site_reject_counts
 from calltally.plans.reports import unmapped_agents
-from calltally.schemas import EXTRACT_COLUMNS, FEEDS
+from calltally.schemas import EXTRACT_COLUMNS, FEEDS, STATUS
 from calltally.session import in_parallel
 from calltally.sources import csv_files
 from calltally.sources.site_files import SiteDelivery
 from calltally.sources.site_folder import read_site_folder
+from calltally.storage.scratch import checkpoint
 from calltally.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,39 +49,41 @@ class ConsolidationSummary:
 
 
 def consolidate_exports(
-    spark: SparkSession, input_dir: str, output_dir: str, feeds: Sequence[str] = FEEDS, multiline: bool = True
+    spark: SparkSession, input_dir: str, output_dir: str, feeds: Sequence[str] = FEEDS
 ) -> ConsolidationSummary:
     """Turn the CSV feeds, org chart and manager list in a folder into a clean CSV extract.
 
     Also writes the manager list and the agents missing from the org chart. Raises ``LoadRefused``,
     and writes nothing, if a winning version has no positive duration.
     """
-    delivery = csv_files.read_delivery(spark, input_dir, feeds, multiline)
+    delivery = csv_files.read_delivery(spark, input_dir, feeds)
     agents = listed_agents(delivery.org_chart)
     screened = standardize.screened_once(standardize.screen(delivery.exports()))
-    (rows_read, rows_rejected), valid = in_parallel(
+    (rows_read, rows_rejected), calls = in_parallel(
         spark,
         lambda: _count_intake(screened, feeds),
-        lambda: validate(consolidated_calls(standardize.accepted(screened))),
+        lambda: checkpoint(enrich_calls(consolidated_calls(standardize.accepted(screened)), agents)),
     )
-
-    extract = enrich_calls(valid.calls, agents)
-    gaps = unmapped_agents(extract)
-    wins, gap_count, profile, *_ = in_parallel(
+    # The gate and every figure of the summary come from this one pass over the calls.
+    days = checkpoint(calls.groupBy("agent_num", "call_date", "source", STATUS).agg(*profile_counts()))
+    profile = profile_of(days).first()
+    refuse_if_invalid(profile.invalid_duration_rows, profile.total_calls)
+
+    gaps, seen = unmapped_agents(days, F.col("calls")), Observation()
+    counted_gaps = gaps.orderBy("agent_num").observe(seen, F.count("*").alias("agents"))
+    wins, *_ = in_parallel(
         spark,
-        wins_per_source(valid.calls).collect,
-        gaps.count,
-        call_profile(valid.calls, agents).first,
-        lambda: csv_files.write_extract(extract, f"{output_dir}/{EXTRACT_FOLDER}"),
+        days.groupBy("source").agg(F.sum("calls")).collect,
+        lambda: csv_files.write_extract(calls, f"{output_dir}/{EXTRACT_FOLDER}"),
         lambda: csv_files.write_managers(delivery.managers, f"{output_dir}/{MANAGER_FOLDER}"),
-        lambda: csv_files.write_csv(gaps.orderBy("agent_num"), f"{output_dir}/{UNMAPPED_FOLDER}"),
+        lambda: csv_files.write_csv(counted_gaps, f"{output_dir}/{UNMAPPED_FOLDER}"),
     )
     summary = ConsolidationSummary(
         rows_read,
         rows_rejected,
         calls_won=dict.fromkeys(feeds, 0) | dict(wins),
-        duplicates_resolved=sum(rows_read.values()) - sum(rows_rejected.values()) - valid.row_count,
-        unmapped_agents=gap_count,
+        duplicates_resolved=sum(rows_read.values()) - sum(rows_rejected.values()) - profile.total_calls,
+        unmapped_agents=seen.get["agents"],
         profile=profile.asDict(),
     )
     log.info("Consolidated %s into %s: %s", input_dir, output_dir, summary)
@@ -123,32 +125,24 @@ def report_unreadable_files(warehouse: Warehouse, delivery: SiteDelivery) -> int
 def consolidate_sites(warehouse: Warehouse, delivery: SiteDelivery, org_chart: DataFrame) -> None:
     """Replace the clean table with the calls in any number of site files.
 
-    Unreadable files and malformed records are stored for review and counted per site; they stop
-    nothing. Raises ``LoadRefused``, and writes nothing, if a winning version has no positive duration.
+    Unreadable files and malformed records are first stored for review and counted per site; they stop nothing.
+    Raises ``LoadRefused``, and leaves the clean table, if a winning version has no positive duration.
     """
     screened = standardize.screened_once(standardize.screen(delivery.rows))
-    versions = standardize.accepted(screened).withColumnRenamed("site_name", "source")
-    valid = validate(consolidated_calls(versions, ["file_name", "record_no"]))
-    clean = enrich_calls(valid.calls, listed_agents(org_chart)).select(*EXTRACT_COLUMNS)
-
     with warehouse.transaction() as change:
         change.replace_all(
             {
-                CLEAN_CALLS: clean,
                 REJECTED_ROWS: standardize.rejected(screened),
                 UNREADABLE_FILES: delivery.unreadable_files,
+                SITE_REJECT_COUNTS: site_reject_counts(delivery, screened),
             }
         )
-        change.replace(SITE_REJECT_COUNTS, _rejects_per_site(change.read(UNREADABLE_FILES), change.read(REJECTED_ROWS)))
+    versions = standardize.accepted(screened).withColumnRenamed("site_name", "source")
+    valid = validate(consolidated_calls(versions, ["file_name", "record_no"]))
+    warehouse.store(CLEAN_CALLS, enrich_calls(valid.calls, listed_agents(org_chart)).select(*EXTRACT_COLUMNS))
     log.info("Consolidated site files into %d calls", valid.row_count)
 
 
-def consolidate_site_folder(warehouse: Warehouse, folder: str, org_chart: DataFrame, multiline: bool = True) -> None:
+def consolidate_site_folder(warehouse: Warehouse, folder: str, org_chart: DataFrame) -> None:
     """Run :func:`consolidate_sites` on all files in a folder."""
-    consolidate_sites(warehouse, read_site_folder(warehouse.spark, folder, multiline), org_chart)
-
-
-def _rejects_per_site(files: DataFrame, records: DataFrame) -> DataFrame:
-    kinds = {"unreadable_files": files, "malformed_records": records}
-    faults = union_all(rows.select("site_name", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
-    return faults.groupBy("site_name").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+    consolidate_sites(warehouse, read_site_folder(warehouse.spark, folder), org_chart)

@@ -24,6 +24,11 @@ def validate(calls: DataFrame) -> Validated:
     """Let one row per call through, or raise ``LoadRefused``."""
     calls = checkpoint(calls)
     invalid, total = calls.agg(F.count_if(has_invalid_duration()), F.count("*")).first()
-    if invalid:
-        raise LoadRefused(invalid, total)
+    refuse_if_invalid(invalid, total)
     return Validated(calls, total)
+
+
+def refuse_if_invalid(invalid_rows: int, checked_rows: int) -> None:
+    """The gate itself, for a job that has counted the calls without a positive duration along with other things."""
+    if invalid_rows:
+        raise LoadRefused(invalid_rows, checked_rows)

@@ -9,16 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.errors import LoadRefused
 from calltally.frames import literal_table
 from calltally.functions.dates import week_start
 from calltally.functions.metrics import sum_or_zero
+from calltally.jobs.gate import refuse_if_invalid
 from calltally.jobs.loading import last_staging_id, stage_batch
-from calltally.jobs.merge import apply_merge, merge_calls, prepare_merge, restated_totals
+from calltally.jobs.merge import apply_merge, fact_figures, merge_calls, prepare_merge, restated_totals
 from calltally.plans import merging, standardize
 from calltally.plans.calls import agent_days, current_calls
 from calltally.plans.dimensions import refreshed_agents
-from calltally.plans.quality import has_invalid_duration
 from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, FACT, STAGING
 from calltally.session import in_parallel
 from calltally.storage.scratch import checkpoint, written
@@ -68,9 +67,8 @@ def nightly_refresh(warehouse: Warehouse, exports: DataFrame, batch: str) -> boo
         change.create_if_absent(FACT, DIM_AGENT, DIM_DATE)
         stage_batch(change, exports, batch, last_staging_id(change))
         merge = merge_calls(change, current_calls(change.read(STAGING, [batch])), batch)
-        merged = change.read(FACT)
-        if invalid := merged.where(has_invalid_duration()).count():
-            raise LoadRefused(invalid, merged.count())
+        merged = fact_figures(change)
+        refuse_if_invalid(merged.invalid_rows, merged.rows)
     log.info("Batch %s: %d calls inserted, %d replaced, %d kept", batch, merge.inserted, merge.replaced, merge.kept)
     return True
 

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.jobs.gate import validate
+from calltally.errors import ConstraintsBroken
+from calltally.functions.metrics import sum_or_zero
+from calltally.jobs.gate import refuse_if_invalid
+from calltally.jobs.merge import FactFigures, fact_figures
 from calltally.jobs.views import publish_views
+from calltally.jobs.withdrawal import is_withdrawn
 from calltally.plans import standardize
 from calltally.plans.calls import agent_days, current_calls
 from calltally.plans.dimensions import agent_dimension, date_dimension, listed_agents
 from calltally.plans.merging import INSERTED
-from calltally.plans.quality import table_violations
+from calltally.plans.quality import fact_findings, fact_violations, table_violations, with_key_repeats
 from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, DIM_MANAGER, FACT, QUARANTINE, STAGING
 from calltally.session import in_parallel
 from calltally.sources.feeds import Delivery
+from calltally.storage.scratch import checkpoint
 from calltally.storage.warehouse import Snapshot, Table, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +36,9 @@ _LAST_STAGING_ID = "last_staging_id"
 
 def stage_batch(change: Transaction, exports: DataFrame, batch: str, after_id: int) -> None:
     """Append export rows to staging with ids above ``after_id``, and quarantine those that cannot be staged."""
-    screened = standardize.screened_once(standardize.screen_for_staging(exports))
+    withdrawn = F.when(is_withdrawn(change, "source", "typed.load_ts"), "withdrawn_export")
+    screened = standardize.screen_for_staging(exports)
+    screened = standardize.screened_once(screened.withColumn("reject_reason", F.coalesce("reject_reason", withdrawn)))
     screened, change.marks[_LAST_STAGING_ID] = standardize.with_staging_ids(screened, after_id)
     staged = standardize.staging_rows(screened).withColumn("ingested_at", change.now)
     change.add_batch({STAGING: staged, QUARANTINE: standardize.rejected(screened)}, batch)
@@ -44,7 +53,7 @@ def load_staging(warehouse: Warehouse, exports: DataFrame) -> None:
 
 def last_staging_id(stored: Snapshot) -> int:
     """The greatest id in use. Backfills and streams bring ids into the fact table that staging never held."""
-    return max(stored.marks.get(_LAST_STAGING_ID, 0), _greatest_id(stored.read(FACT)))
+    return max(stored.marks.get(_LAST_STAGING_ID, 0), fact_figures(stored).greatest_id)
 
 
 def import_staging(warehouse: Warehouse, staging: DataFrame) -> None:
@@ -79,19 +88,44 @@ def load_warehouse(warehouse: Warehouse, staging: DataFrame, org_chart: DataFram
     Raises ``LoadRefused``, leaving all tables as they were, if a winning version has no positive
     duration. Other violations are stored in ``constraint_report`` and logged, but do not block.
     """
-    calls = validate(current_calls(staging)).calls
+    calls = checkpoint(with_key_repeats(current_calls(staging)))
+    # The gate, the checks and both derived dimensions all come from this one pass over the calls.
+    findings = checkpoint(fact_findings(calls))
+    totals = findings.agg(sum_or_zero("calls"), sum_or_zero("positive_duration"), F.zeroifnull(F.max("greatest_id")))
+    figures = FactFigures(*totals.first())
+    refuse_if_invalid(figures.invalid_rows, figures.rows)
+
+    with warehouse.transaction() as change:
+
+        def load_dimensions() -> None:
+            agents = agent_dimension(listed_agents(org_chart), findings)
+            dimensions = {DIM_AGENT: agents, DIM_MANAGER: managers, DIM_DATE: date_dimension(findings)}
+            change.replace_all(dimensions)
+            loaded = {table: change.read(table) for table in dimensions}
+            violations = fact_violations(findings, loaded[DIM_AGENT]).unionByName(table_violations(loaded))
+            change.replace(CONSTRAINT_REPORT, violations)
+
+        in_parallel(warehouse.spark, lambda: _replace_fact(change, calls, figures), load_dimensions)
+    for table, constraint, count in change.read(CONSTRAINT_REPORT).where(F.col("violation_count") > 0).collect():
+        log.warning("%d rows of %s break its %s constraint", count, table, constraint)
+
+
+def load_strictly(warehouse: Warehouse, calls: DataFrame, agents: DataFrame, managers: DataFrame) -> None:
+    """Replace the fact table and its dimensions with exactly these rows, and the calendar to match, or change nothing.
+
+    Raises ``ConstraintsBroken`` if any row breaks a key, reference, required column, check or width.
+    """
+    pinned = in_parallel(warehouse.spark, *[partial(checkpoint, rows) for rows in (calls, agents, managers)])
+    offered = dict(zip((FACT, DIM_AGENT, DIM_MANAGER), pinned))
+    if broken := table_violations(offered).where(F.col("violation_count") > 0).collect():
+        raise ConstraintsBroken({(table, constraint): count for table, constraint, count in broken})
+    calls = offered.pop(FACT)
     with warehouse.transaction() as change:
         in_parallel(
             warehouse.spark,
             lambda: _replace_fact(change, calls),
-            lambda: change.replace(DIM_AGENT, agent_dimension(listed_agents(org_chart), calls)),
-            lambda: change.replace(DIM_MANAGER, managers),
-            lambda: change.replace(DIM_DATE, date_dimension(calls)),
+            lambda: change.replace_all(offered | {DIM_DATE: date_dimension(calls)}),
         )
-        loaded = {table: change.read(table) for table in (FACT, DIM_AGENT, DIM_MANAGER, DIM_DATE)}
-        change.replace(CONSTRAINT_REPORT, table_violations(loaded))
-    for table, constraint, count in change.read(CONSTRAINT_REPORT).where(F.col("violation_count") > 0).collect():
-        log.warning("%d rows of %s break its %s constraint", count, table, constraint)
 
 
 def rebuild(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -104,17 +138,15 @@ def rebuild(warehouse: Warehouse, delivery: Delivery) -> None:
     publish_views(warehouse)
 
 
-def _greatest_id(rows: DataFrame) -> int:
-    return rows.agg(F.zeroifnull(F.max("stg_call_raw_id"))).first()[0]
-
-
 def _replace_staging(change: Transaction, staging: DataFrame) -> None:
-    change.replace(STAGING, staging.withColumns({"line_no": F.lit(None), "batch": F.lit(FULL_LOAD)}))
-    change.marks[_LAST_STAGING_ID] = _greatest_id(staging)
+    standing = staging.where(~is_withdrawn(change, "source_system", "load_ts"))
+    change.replace(STAGING, standing.withColumns({"line_no": F.lit(None), "batch": F.lit(FULL_LOAD)}))
+    change.marks[_LAST_STAGING_ID] = staging.agg(F.zeroifnull(F.max("stg_call_raw_id"))).first()[0]
 
 
-def _replace_fact(change: Transaction, calls: DataFrame) -> None:
+def _replace_fact(change: Transaction, calls: DataFrame, figures: FactFigures | None = None) -> None:
     audit = {"loaded_at": change.now, "batch": F.lit(FULL_LOAD), "merge_action": F.lit(INSERTED)}
     change.replace(FACT, calls.withColumns(audit))
+    change.record(FACT, asdict(figures or fact_figures(change)))
     if change.has(AGENT_DAYS):
         change.replace(AGENT_DAYS, agent_days(change.read(FACT)))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.frames import literal_table
@@ -13,52 +13,91 @@ from calltally.functions.metrics import sum_or_zero
 from calltally.operators.skew import broadcast_limit
 from calltally.plans import merging
 from calltally.plans.dimensions import agent_dimension, date_dimension
+from calltally.plans.quality import has_invalid_duration
 from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, FACT
 from calltally.session import in_parallel
 from calltally.storage.scratch import checkpoint
-from calltally.storage.warehouse import Snapshot, Transaction
+from calltally.storage.warehouse import WRITE, Snapshot, Transaction
+
+
+@dataclass(frozen=True)
+class FactFigures:
+    """Figures about the whole fact table, which each load and merge keeps up so that none has to scan it for them."""
+
+    rows: int
+    invalid_rows: int
+    greatest_id: int
+
+
+def fact_figures(stored: Snapshot) -> FactFigures:
+    """The recorded figures. They are counted only if the table was last written by something that records none."""
+    if recorded := stored.figures(FACT):
+        return FactFigures(**recorded)
+    if not stored.partitions(FACT):
+        return FactFigures(0, 0, 0)
+    counts = F.count("*"), F.count_if(has_invalid_duration()), F.zeroifnull(F.max("stg_call_raw_id"))
+    return FactFigures(*stored.read(FACT).agg(*counts).first())
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a batch does to the fact table. ``dates`` are the days that gain or lose a row."""
+    """What a batch does to the fact table.
+
+    ``dates`` are the days that gain or lose a row, and ``losing`` the pairs of date and write that lose one.
+    """
 
     changes: DataFrame
     inserted: int
     replaced: int
     kept: int
+    removed: int
     added_seconds: int
-    replaced_key_bytes: int
+    added_invalid_rows: int
+    greatest_id: int
+    leaving_key_bytes: int
     dates: list[str]
+    losing: list[tuple[str, str]]
 
 
 def prepare_merge(stored: Snapshot, calls: DataFrame) -> Merge:
     """Set one row per call against the stored calls, without changing anything yet."""
-    changes = checkpoint(merging.plan_merge(stored.read(FACT), calls))
+    return summarize(merging.plan_merge(stored.read_with_origin(FACT), calls))
+
+
+def summarize(planned: DataFrame) -> Merge:
+    """Fix a plan of changes, and measure it in one pass."""
+    changes = checkpoint(planned)
     action, alters = F.col("merge_action"), F.col("alters_fact")
-    added_seconds = F.col("duration_sec").cast("bigint") - F.zeroifnull("stored.duration_sec")
-    gaining, losing = (F.collect_set(F.when(alters, F.col(day))) for day in ("call_date", "stored.call_date"))
+    leaves = alters & F.col("stored").isNotNull()
+    seconds, old_seconds = F.col("duration_sec").cast("bigint"), F.col("stored.duration_sec")
+
+    def added(new: Column, old: Column) -> Column:
+        return sum_or_zero(F.when(alters, F.zeroifnull(new) - F.zeroifnull(old)))
+
+    actions = (merging.INSERTED, merging.REPLACED, merging.KEPT, merging.REMOVED)
+    new_dates, old_dates = (F.collect_set(F.when(alters, F.col(day))) for day in ("call_date", "stored.call_date"))
     summary = changes.agg(
-        F.count_if(action == merging.INSERTED).alias("inserted"),
-        F.count_if(action == merging.REPLACED).alias("replaced"),
-        F.count_if(action == merging.KEPT).alias("kept"),
-        sum_or_zero(F.when(alters, added_seconds)).alias("added_seconds"),
-        sum_or_zero(F.when(action == merging.REPLACED, F.octet_length("call_ref"))).alias("replaced_key_bytes"),
-        F.sort_array(F.array_union(gaining, losing)).cast("array<string>").alias("dates"),
+        *[F.count_if(action == name).alias(name) for name in actions],
+        added(seconds, old_seconds).alias("added_seconds"),
+        added(*[has_invalid_duration(own).cast("int") for own in (seconds, old_seconds)]).alias("added_invalid_rows"),
+        F.zeroifnull(F.max("stg_call_raw_id")).alias("greatest_id"),
+        sum_or_zero(F.when(leaves, F.octet_length("call_ref"))).alias("leaving_key_bytes"),
+        F.sort_array(F.array_union(new_dates, old_dates)).cast("array<string>").alias("dates"),
+        F.collect_set(F.when(leaves, F.struct(F.col("stored.call_date").cast("string"), WRITE))).alias("losing"),
     )
     return Merge(changes, **summary.first().asDict())
 
 
 def apply_merge(change: Transaction, merge: Merge, batch: str) -> None:
-    """Rewrite the dates that the merge touches, and no others.
+    """Append the merge's winners, and rewrite only the folders that lose a row: none, if it only inserts.
 
     Where the warehouse has them, daily totals are restated, new agents are added as unmapped and the
     calendar is extended, all in the same transaction.
     """
     if not merge.dates:
         return
-    winners = merge.changes.where("alters_fact").withColumns({"loaded_at": change.now, "batch": F.lit(batch)})
-    writes = [partial(_rewrite_dates, change, merge, winners)]
+    winners = merging.arriving(merge.changes).withColumns({"loaded_at": change.now, "batch": F.lit(batch)})
+    writes = [partial(_write_calls, change, merge, winners)]
     if change.has(AGENT_DAYS):
         totals = merging.remaining_agent_days(restated_totals(change, merge))
         writes.append(partial(change.replace, AGENT_DAYS, totals, merge.dates))
@@ -71,16 +110,21 @@ def apply_merge(change: Transaction, merge: Merge, batch: str) -> None:
     in_parallel(change.spark, *writes)
 
 
-def _rewrite_dates(change: Transaction, merge: Merge, winners: DataFrame) -> None:
-    """If the replaced keys are few enough to broadcast, the rows that stay go from scan to write without a shuffle."""
-    stored = change.read(FACT, merge.dates)
-    winners = winners.select(*stored.columns)
-    replaced = winners.where(F.col("merge_action") == merging.REPLACED).select("call_ref")
-    few = merge.replaced_key_bytes <= broadcast_limit(change.spark)
+def _write_calls(change: Transaction, merge: Merge, winners: DataFrame) -> None:
+    """If the leaving keys are few enough to broadcast, the rows that stay go from scan to write without a shuffle."""
+    before, folders = fact_figures(change), change.folders(FACT, merge.losing)
+    stored = change.read_folders(FACT, folders).drop(WRITE)
+    winners, leaving = winners.select(*stored.columns), merging.leaving(merge.changes).select("call_ref")
+    few = merge.leaving_key_bytes <= broadcast_limit(change.spark)
     if few:
-        replaced, winners = F.broadcast(replaced), winners.hint("rebalance", "call_date")
-    staying = stored.join(replaced, "call_ref", "left_anti")
-    change.replace(FACT, staying.unionByName(winners), merge.dates, clustered=few)
+        leaving, winners = F.broadcast(leaving), winners.hint("rebalance", "call_date")
+    change.append(FACT, stored.join(leaving, "call_ref", "left_anti").unionByName(winners), folders, clustered=few)
+    after = FactFigures(
+        before.rows + merge.inserted - merge.removed,
+        before.invalid_rows + merge.added_invalid_rows,
+        max(before.greatest_id, merge.greatest_id),
+    )
+    change.record(FACT, asdict(after))
 
 
 def merge_calls(change: Transaction, calls: DataFrame, batch: str) -> Merge:

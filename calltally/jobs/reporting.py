@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from calltally.operators.compare import DIFFERENT, MATCHED
 from calltally.operators.constraints import PrimaryKey, count_violations
 from calltally.plans import controls, reports
 from calltally.plans.calls import agent_days
+from calltally.plans.dated import dated_report
 from calltally.plans.dimensions import enrich_calls, is_unmapped
 from calltally.plans.reconciliation import LAYER_CHECKS, ReportInputs, compare_layers
-from calltally.schemas import DIM_AGENT, DIM_MANAGER, STATUS, column_names
+from calltally.schemas import DIM_AGENT, DIM_MANAGER, FACT, STATUS, column_names
 from calltally.session import in_parallel
 from calltally.storage.scratch import checkpoint, reusable
 from calltally.storage.warehouse import Table, Warehouse
@@ -31,6 +33,14 @@ CONTROL_COLUMNS = {
     "unmapped_daily": "unmapped_call_count",
 }
 
+DATED_REPORTS = Table(
+    "dated_reports",
+    "section string, call_date date, manager_id string, manager_name string, agent_num bigint, agent_name string, "
+    "calls_handled bigint, active_agents bigint, avg_handle_time_sec double, resolution_rate double, volume_rank int, "
+    "speed_rank int, rolling_7day_avg_handle_time double, days_with_calls_in_window bigint, unmapped_call_pct double, "
+    "dedup_integrity string",
+    partition="call_date",
+)
 REVIEW_QUEUE = Table("unmapped_review_queue")
 RECONCILIATION_FINDINGS = Table("reconciliation_findings")
 REPORTING_MODEL = Table(
@@ -83,6 +93,19 @@ def _control_figures(name: str, report: DataFrame) -> DataFrame:
     )
 
 
+def dated_reports(warehouse: Warehouse, day: date) -> DataFrame:
+    """Store and return one date's reports and controls, in place of that date's earlier ones only.
+
+    Of the stored calls, only the folders of that date and the six before are listed or read.
+    """
+    with warehouse.transaction() as change:
+        ages = {value: (day - date.fromisoformat(value)).days for value in change.partitions(FACT)}
+        week = change.read(FACT, [value for value, age in ages.items() if 0 <= age < reports.ROLLING_DAYS])
+        sections = dated_report(week, change.read(DIM_AGENT), change.read(DIM_MANAGER), day)
+        change.replace(DATED_REPORTS, sections, [day.isoformat()])
+    return change.read(DATED_REPORTS, [day.isoformat()])
+
+
 def queue_unmapped_calls(warehouse: Warehouse, calls: DataFrame, agents: DataFrame) -> DataFrame:
     """Replace the review queue with the flagged calls of agents missing from the org chart, and return it."""
     return warehouse.store(REVIEW_QUEUE, enrich_calls(calls, agents).where(is_unmapped()))

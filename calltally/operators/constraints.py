@@ -84,15 +84,16 @@ def count_violations(tables: Mapping[str, DataFrame], constraints: Mapping[str,
         df = tables[table_name]
         by_row = {rule.name: F.count_if(rule.broken()) for rule in rules if isinstance(rule, RowConstraint)}
         if by_row:
-            counts.append(_as_report(df, table_name, by_row))
+            counts.append(as_report(df, table_name, by_row))
         for rule in rules:
             if isinstance(rule, KeyConstraint):
                 key_counts = df.where(F.col(rule.column).isNotNull()).groupBy(rule.column).count()
                 total = F.coalesce(F.sum("count"), F.lit(0))
-                counts.append(_as_report(rule.offenders(key_counts, tables), table_name, {rule.name: total}))
+                counts.append(as_report(rule.offenders(key_counts, tables), table_name, {rule.name: total}))
     return union_all(counts)
 
 
-def _as_report(df: DataFrame, table_name: str, counts: Mapping[str, Column]) -> DataFrame:
+def as_report(df: DataFrame, table_name: str, counts: Mapping[str, Column]) -> DataFrame:
+    """One row for each named aggregate, in the layout of :func:`count_violations`."""
     wide = df.agg(F.lit(table_name).alias("table_name"), *[count.alias(name) for name, count in counts.items()])
     return wide.unpivot("table_name", list(counts), "constraint_name", "violation_count")

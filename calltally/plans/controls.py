@@ -15,6 +15,7 @@ from calltally.functions.metrics import (
     count_totals,
     handle_time,
     headline_metrics,
+    sum_or_zero,
     sum_totals,
     truncated_handle_time,
 )
@@ -23,6 +24,7 @@ from calltally.operators.rolling import last_active_days, last_calendar_days
 from calltally.plans.calls import agent_days
 from calltally.plans.dimensions import enrich_totals, is_unmapped
 from calltally.plans.reports import ROLLING_DAYS
+from calltally.schemas import FACT, STAGING
 from calltally.storage.scratch import checkpoint
 
 # The verdicts on the one-row-per-call guarantee.
@@ -34,11 +36,24 @@ NEGLIGIBLE_GAP_SEC = 1e-6
 
 def dedup_integrity(rows: DataFrame) -> DataFrame:
     """One row saying whether a table has as many distinct calls as rows."""
-    row_count, distinct = F.count("*"), F.count_distinct("call_ref")
+    return rows.agg(*_integrity(F.count("*"), F.count_distinct("call_ref")))
+
+
+def integrity_of_staging_and_calls(staging: DataFrame) -> DataFrame:
+    """The :func:`dedup_integrity` of staging and of the calls that it yields, in one scan; the latter always passes.
+
+    To check what was really stored, see ``jobs.auditing``.
+    """
+    per_call = staging.groupBy("call_ref").agg(F.count("*").alias("versions"), F.count("agent_num").alias("usable"))
+    calls = F.count_if(F.col("usable") > 0)
+    checks = {FACT.name: _integrity(calls, calls), STAGING.name: _integrity(sum_or_zero("versions"), F.count("*"))}
+    rows = [F.struct(F.lit(name).alias("table_name"), *check) for name, check in checks.items()]
+    return per_call.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def _integrity(row_count: Column, distinct: Column) -> list[Column]:
     verdict = F.when(row_count == distinct, INTEGRITY_PASS).otherwise(INTEGRITY_FAIL)
-    return rows.agg(
-        row_count.alias("row_count"), distinct.alias("distinct_call_refs"), verdict.alias("dedup_integrity")
-    )
+    return [row_count.alias("row_count"), distinct.alias("distinct_call_refs"), verdict.alias("dedup_integrity")]
 
 
 def grand_totals(calls: DataFrame) -> DataFrame:

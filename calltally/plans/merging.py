@@ -10,16 +10,18 @@ from calltally.functions.metrics import TOTALS, sum_or_zero
 from calltally.operators.lookup import lookup, prefilter
 from calltally.operators.skew import is_small
 from calltally.operators.versions import latest_version
+from calltally.plans.calls import current_calls
 from calltally.plans.standardize import accepted
 from calltally.schemas import CALL_COLUMNS
 from calltally.storage.scratch import reusable
+from calltally.storage.warehouse import WRITE
 
-INSERTED, REPLACED, KEPT = "inserted", "replaced", "kept"
+INSERTED, REPLACED, KEPT, REMOVED = "inserted", "replaced", "kept", "removed"
 VERSION_FIELDS = (*(column for column in CALL_COLUMNS if column != "call_ref"), "stg_call_raw_id")
 
 
 def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add to a batch of one row per call the ``stored`` row, as a struct, and the ``merge_action``.
+    """Add to a batch of one row per call the ``stored`` row, as a struct, its ``WRITE`` and the ``merge_action``.
 
     The newer export wins, however late it comes. Of two equally new ones the later staged wins, and
     the batch wins if either never passed through staging. ``alters_fact`` says whether the row has to be
@@ -31,14 +33,36 @@ def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     old = F.col("stored")
     staged_later = F.coalesce(F.col("stg_call_raw_id") > old["stg_call_raw_id"], F.lit(True))
     wins = (F.col("load_ts") > old["load_ts"]) | ((F.col("load_ts") == old["load_ts"]) & staged_later)
-    packed = stored.select("call_ref", F.struct(*VERSION_FIELDS).alias("stored"))
     action = F.when(old.isNull(), INSERTED).when(wins, REPLACED).otherwise(KEPT)
     alters_fact = (action != KEPT) & differs(old, F.struct(*VERSION_FIELDS))
     # Deduplication has left the batch partitioned and sorted by call, and the fact table is never to be broadcast.
-    paired = batch.join(packed.hint("merge"), "call_ref", "left")
+    paired = batch.join(_packed(stored).hint("merge"), "call_ref", "left")
     return paired.withColumns({"merge_action": action, "alters_fact": alters_fact})
 
 
+def plan_withdrawal(won: DataFrame, staging: DataFrame) -> DataFrame:
+    """Like :func:`plan_merge` for stored calls that lose their version: the best left in staging, if any, steps in."""
+    won = reusable(won)
+    runners_up = current_calls(staging if is_small(staging) else prefilter(staging, won, "call_ref"))
+    action = F.when(F.col("load_ts").isNull(), REMOVED).otherwise(REPLACED)
+    paired = _packed(won).join(runners_up, "call_ref", "left")
+    return paired.withColumns({"merge_action": action, "alters_fact": F.lit(True)})
+
+
+def arriving(changes: DataFrame) -> DataFrame:
+    """The planned changes that put a row into the fact table."""
+    return changes.where(F.col("alters_fact") & (F.col("merge_action") != REMOVED))
+
+
+def leaving(changes: DataFrame) -> DataFrame:
+    """The planned changes that take their ``stored`` row out of the fact table."""
+    return changes.where(F.col("alters_fact") & (F.col("merge_action") != INSERTED))
+
+
+def _packed(stored: DataFrame) -> DataFrame:
+    return stored.select("call_ref", F.struct(*VERSION_FIELDS).alias("stored"), WRITE)
+
+
 def restated_agent_days(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """Daily totals before (``old_``) and after (``new_``) a planned merge, without reading any other call.
 
@@ -55,11 +79,10 @@ def restated_agent_days(totals: DataFrame, changes: DataFrame) -> DataFrame:
             F.lit(False).alias("was_stored"),
         )
 
-    winners = changes.where("alters_fact")
     ledger = (
         totals.withColumn("was_stored", F.lit(True))
-        .unionByName(entries(winners, 1))
-        .unionByName(entries(winners.where(F.col("merge_action") == REPLACED).select("stored.*"), -1))
+        .unionByName(entries(arriving(changes), 1))
+        .unionByName(entries(leaving(changes).select("stored.*"), -1))
     )
     sums = []
     for name in TOTALS:

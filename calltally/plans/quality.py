@@ -4,33 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from calltally.frames import union_all
 from calltally.functions.metrics import calls_where, sum_or_zero
 from calltally.functions.text import is_missing, trim_white_space
-from calltally.operators.constraints import MaxLength, NotNull, count_violations
+from calltally.operators.constraints import MaxLength, NotNull, RowConstraint, as_report, count_violations
 from calltally.plans.dimensions import agent_dimension, date_dimension, enrich_totals, is_unmapped
 from calltally.schemas import DIM_AGENT, DIM_DATE, DIM_MANAGER, EXPORT_FIELDS, FACT, MAPPED, STAGING, STATUS, WIDTHS
 from calltally.sources.feeds import Delivery
+from calltally.sources.site_files import SiteDelivery
 from calltally.storage.scratch import reusable
 from calltally.storage.warehouse import Table
 
 
-def has_invalid_duration() -> Column:
+def has_invalid_duration(seconds: Column | None = None) -> Column:
     """The one finding that blocks a load, when it is on a winning version."""
-    return F.col("duration_sec") <= 0
+    return (F.col("duration_sec") if seconds is None else seconds) <= 0
 
 
 def call_profile(calls: DataFrame, agents: DataFrame) -> DataFrame:
     """One row on a set of calls: their coverage, missing reasons, unmapped calls and invalid durations."""
-    days = calls.groupBy("agent_num", "call_date").agg(
+    return profile_of(enrich_totals(calls.groupBy("agent_num", "call_date").agg(*profile_counts()), agents))
+
+
+def profile_counts() -> list[Column]:
+    """Aggregates over calls, from which :func:`profile_of` can tell their profile."""
+    return [
         F.count("*").alias("calls"),
         F.count_if(is_missing(F.col("reason"))).alias("without_reason"),
         F.count_if(has_invalid_duration()).alias("invalid"),
-    )
+    ]
+
+
+def profile_of(days: DataFrame) -> DataFrame:
+    """The :func:`call_profile` from counts per date and agent, or finer, that have the agent's mapping status."""
     total, without_reason, unmapped = sum_or_zero("calls"), sum_or_zero("without_reason"), calls_where(is_unmapped())
-    return enrich_totals(days, agents).agg(
+    return days.agg(
         total.alias("total_calls"),
         F.count_distinct("agent_num").alias("distinct_agents"),
         F.count_distinct("call_date").alias("distinct_dates"),
@@ -42,6 +53,19 @@ def call_profile(calls: DataFrame, agents: DataFrame) -> DataFrame:
     )
 
 
+def site_reject_counts(delivery: SiteDelivery, screened: DataFrame) -> DataFrame:
+    """For every site, also one without faults: its files and its ``screened`` records, and how many are unusable."""
+    malformed = F.col("reject_reason").isNotNull()
+    records = {"records_read": F.lit(True), "valid_records": ~malformed, "malformed_records": malformed}
+    marked = [
+        delivery.files.select("site_name", F.lit(True).alias("file_count")),
+        delivery.unreadable_files.select("site_name", F.lit(True).alias("unreadable_files")),
+        screened.withColumns(records).select("site_name", *records),
+    ]
+    marks = union_all(marked, fill_missing=True)
+    return marks.groupBy("site_name").agg(*[F.count_if(name).alias(name) for name in marks.columns[1:]])
+
+
 def field_profile(exports: DataFrame) -> DataFrame:
     """For each feed and text field: its gaps, padding, exact number of distinct values and greatest length."""
     values = exports.unpivot("source", list(EXPORT_FIELDS), "field_name", "value")
@@ -80,6 +104,30 @@ def table_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return count_violations(rows, {table.name: table.constraints for table in tables})
 
 
+def with_key_repeats(calls: DataFrame) -> DataFrame:
+    """Mark each row beyond a call's first. Deduplication leaves calls sorted by key, so there this moves no row."""
+    return calls.withColumn("repeats_key", F.row_number().over(Window.partitionBy("call_ref").orderBy("call_ref")) > 1)
+
+
+def fact_findings(calls: DataFrame) -> DataFrame:
+    """All that a load must know of calls marked by :func:`with_key_repeats`, as counts per agent and date."""
+    broken = {rule.name: rule.broken() for rule in FACT.constraints if isinstance(rule, RowConstraint)}
+    return calls.groupBy("agent_num", "call_date").agg(
+        F.count("*").alias("calls"),
+        F.max("stg_call_raw_id").alias("greatest_id"),
+        F.count_if("repeats_key").alias("primary_key"),
+        *[F.count_if(condition).alias(name) for name, condition in broken.items()],
+    )
+
+
+def fact_violations(findings: DataFrame, dim_agent: DataFrame) -> DataFrame:
+    """The fact table's rows of :func:`table_violations`, from its :func:`fact_findings`."""
+    members = dim_agent.select("agent_num", F.lit(True).alias("is_member"))
+    orphans = F.when(F.col("is_member").isNull(), F.col("calls"))
+    counts = findings.join(members, "agent_num", "left").withColumn("foreign_key", orphans)
+    return as_report(counts, FACT.name, {rule.name: sum_or_zero(rule.name) for rule in FACT.constraints})
+
+
 def raw_load_violations(staging: DataFrame, delivery: Delivery) -> DataFrame:
     """What would break the warehouse's constraints if each input were loaded as it is, without any cleaning."""
 

@@ -8,13 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.functions.changes import differing_fields
+from calltally.functions.changes import differing_fields, differs
 from calltally.measures import BASE_MEASURES, Model, evaluate
-from calltally.operators.compare import LEFT_ONLY, MATCHED, RIGHT_ONLY, compare_tables
-from calltally.operators.versions import latest_version
+from calltally.operators.compare import DIFFERENT, LEFT_ONLY, MATCHED, RIGHT_ONLY, compare_tables
 from calltally.plans import controls, reports
-from calltally.plans.calls import FEED_ORDER, consolidated_calls, usable_versions
-from calltally.plans.standardize import accepted, screen_for_staging, standardize
+from calltally.plans.calls import FEED_ORDER, current_calls
+from calltally.plans.standardize import accepted, screen, too_wide_for_staging
+from calltally.schemas import CALL_COLUMNS
 
 WINNER_FIELDS = ("agent_num", "call_date", "start_ts", "duration_sec", "reason", "resolved", "load_ts", "source")
 
@@ -24,17 +24,20 @@ def compare_dedup_rules(exports: DataFrame) -> DataFrame:
 
     They break ties in opposite directions, and only the warehouse sets aside text that is too wide.
     """
-    from_files = consolidated_calls(standardize(exports))
-    stageable = usable_versions(accepted(screen_for_staging(exports)))
-    from_staging = latest_version(stageable, ["call_ref"], "load_ts", FEED_ORDER, ties="last")
-    file_only = F.col("status") == LEFT_ONLY
+    versions = accepted(screen(exports).withColumn("fits", ~too_wide_for_staging()))
+    winner, reading_order = F.struct(*WINNER_FIELDS), [F.col(name) for name in FEED_ORDER]
+    file_only = F.col("right").isNull()
     fields = differing_fields(F.col("left"), F.col("right"), WINNER_FIELDS)
     return (
-        compare_tables(from_files, from_staging, ["call_ref"], pair_null_keys=False)
-        .where(F.col("status") != MATCHED)
+        versions.groupBy("call_ref")
+        .agg(
+            F.max_by(winner, F.struct("load_ts", *map(F.bitwise_not, reading_order))).alias("left"),
+            F.max_by(winner, F.when(F.col("fits"), F.struct("load_ts", *reading_order))).alias("right"),
+        )
+        .where(differs(F.col("left"), F.col("right")))
         .select(
             "call_ref",
-            F.when(file_only, "file_only").otherwise(F.col("status")).alias("status"),
+            F.when(file_only, "file_only").otherwise(DIFFERENT).alias("status"),
             F.when(~file_only, fields).alias("differing_fields"),
             F.col("left.source").alias("file_source"),
             F.col("left.duration_sec").alias("file_duration_sec"),
@@ -44,6 +47,31 @@ def compare_dedup_rules(exports: DataFrame) -> DataFrame:
     )
 
 
+def audit_fact(fact: DataFrame, staging: DataFrame) -> DataFrame:
+    """The calls that a stored fact table has twice, lacks, should not have, or has at another than the best version."""
+    fields = [name for name in CALL_COLUMNS if name != "call_ref"]
+    stored = fact.groupBy("call_ref").agg(F.count("*").alias("stored_rows"), F.max(F.struct(*fields)).alias("stored"))
+    expected = current_calls(staging).select("call_ref", F.struct(*fields).alias("expected"))
+    found, wanted = F.col("stored"), F.col("expected")
+    finding = (
+        F.when(F.col("stored_rows") > 1, "duplicated")
+        .when(found.isNull(), "missing")
+        .when(wanted.isNull(), "unexpected")
+        .when(differs(found, wanted), DIFFERENT)
+    )
+    return (
+        stored.join(expected, "call_ref", "full")
+        .where(finding.isNotNull())
+        .select(
+            "call_ref",
+            finding.alias("finding"),
+            F.when(finding == DIFFERENT, differing_fields(found, wanted, fields)).alias("differing_fields"),
+            F.zeroifnull("stored_rows").alias("stored_rows"),
+            wanted["call_date"].alias("expected_call_date"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class ReportInputs:
     """What the reports are built from. The measures get none of it but the calls and dimensions."""

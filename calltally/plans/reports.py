@@ -6,7 +6,7 @@ anyone it lacks counts as unmapped. Results are unordered; ``ORDER`` says how ea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.functions.metrics import calls_where, handle_time, headline_metrics, resolution_rate, sum_totals
@@ -43,6 +43,15 @@ def version_audit(staging: DataFrame) -> DataFrame:
     return repeated.withColumnsRenamed({"row_count": "version_count", "listing": "sources_seen"})
 
 
+def version_audit_by_feed(staging: DataFrame) -> DataFrame:
+    """For each call staged more than once, how many of its versions each feed sent, and the newest export time."""
+    per_feed = staging.groupBy("call_ref", "source_system").agg(
+        F.count("*").alias("feed_version_count"), F.max("load_ts").alias("latest_load_ts")
+    )
+    counted = per_feed.withColumn("version_count", F.sum("feed_version_count").over(Window.partitionBy("call_ref")))
+    return counted.where(F.col("version_count") > 1)
+
+
 def ranked_agent_days(days: DataFrame, agents: DataFrame) -> DataFrame:
     """Add the agent's attributes, headline metrics and ranks in the team. Agents without a manager form one team."""
     return with_ranks(
@@ -121,13 +130,13 @@ def unmapped_daily(days: DataFrame, agents: DataFrame) -> DataFrame:
     return unmapped_share(days, agents).drop("unmapped_call_pct")
 
 
-def unmapped_agents(flagged_calls: DataFrame) -> DataFrame:
+def unmapped_agents(flagged_calls: DataFrame, calls_per_row: Column | int = 1) -> DataFrame:
     """The agents behind the flagged ones among enriched calls, with their volume and the dates they were seen."""
     return (
         flagged_calls.where(is_unmapped())
         .groupBy("agent_num")
         .agg(
-            F.count("*").alias("unmapped_call_count"),
+            F.sum(F.lit(calls_per_row)).alias("unmapped_call_count"),
             F.min("call_date").alias("first_call_date"),
             F.max("call_date").alias("last_call_date"),
         )

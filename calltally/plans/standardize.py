@@ -49,6 +49,19 @@ def _unreadable_fields() -> dict[str, tuple[Column, str]]:
     return {reason: (F.col("typed")[typed].isNull(), raw) for reason, (raw, typed) in FAULTS.items()}
 
 
+def _wide_fields() -> dict[str, tuple[Column, str]]:
+    return {
+        "call_ref_too_long": (F.length("call_ref") > WIDTHS["call_ref"], "call_ref"),
+        "agent_id_too_long": (F.length("agent_id") > WIDTHS["agent_id_raw"], "agent_id"),
+        "reason_too_long": (F.length("typed.reason") > WIDTHS["reason"], "reason"),
+    }
+
+
+def too_wide_for_staging() -> Column:
+    """Whether a screened row has text that staging would set aside."""
+    return F.coalesce(F.greatest(*[found for found, _ in _wide_fields().values()]), F.lit(False))
+
+
 def _with_first_fault(rows: DataFrame, faults: Mapping[str, tuple[Column, str]]) -> DataFrame:
     reason = F.coalesce(*[F.when(found, name) for name, (found, _) in faults.items()])
     value = F.coalesce(*[F.when(F.col("reject_reason") == name, F.col(raw)) for name, (_, raw) in faults.items()])
@@ -62,11 +75,7 @@ def screen(exports: DataFrame) -> DataFrame:
 
 def screen_for_staging(exports: DataFrame) -> DataFrame:
     """Like :func:`screen`, by staging's rules: an unreadable agent is kept, and text too wide is never cut short."""
-    faults = {name: fault for name, fault in _unreadable_fields().items() if name != "bad_agent_id"} | {
-        "call_ref_too_long": (F.length("call_ref") > WIDTHS["call_ref"], "call_ref"),
-        "agent_id_too_long": (F.length("agent_id") > WIDTHS["agent_id_raw"], "agent_id"),
-        "reason_too_long": (F.length("typed.reason") > WIDTHS["reason"], "reason"),
-    }
+    faults = {name: fault for name, fault in _unreadable_fields().items() if name != "bad_agent_id"} | _wide_fields()
     with_raw_id = exports.withColumn("agent_id_raw", F.coalesce("agent_id", F.lit("")))
     return _with_first_fault(_with_typed_fields(with_raw_id), faults)
 

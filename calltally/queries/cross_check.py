@@ -9,7 +9,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _USES = "-- uses:"
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+_FILES = {path.stem: path for path in Path(__file__).parents[1].rglob("*.sql")}
 
 
 def has_sql(name: str) -> bool:

@@ -13,7 +13,7 @@ from calltally.jobs import consolidation
 from calltally.jobs.consolidation import CLEAN_CALLS, REJECTED_ROWS
 from calltally.plans import calls, quality
 from calltally.plans.dimensions import enrich_calls
-from calltally.plans.standardize import agent_id_spellings, standardize
+from calltally.plans.standardize import agent_id_spellings, screen, standardize
 from calltally.queries.inputs import Inputs
 from calltally.schemas import CORRECTION_FEED, EXTRACT_COLUMNS, EXTRACT_SCHEMA, FEEDS
 from calltally.session import in_parallel
@@ -119,6 +119,12 @@ def check_site_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_files.file_layouts(site_files.split_records(Inputs(spark, data_dir).site_files()))
 
 
+def site_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's unreadable files and malformed records, to show which site databases need mending."""
+    delivery = site_files.parse_files(Inputs(spark, data_dir).site_files())
+    return quality.site_reject_counts(delivery, screen(delivery.rows))
+
+
 def consolidate_site_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the site files into one clean, enriched table and return it; no rows if the load is refused."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)

@@ -5,14 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from calltally.frames import union_all
 from calltally.jobs.reporting import reconcile
 from calltally.plans import controls, reports
 from calltally.plans.reconciliation import compare_dedup_rules
 from calltally.queries.inputs import Inputs
-from calltally.schemas import FACT, STAGING
 from calltally.storage.warehouse import Warehouse
 
 
@@ -29,11 +26,7 @@ def reconcile_dedup_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_dedup_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row-per-call check on the calls, beside the same check on staging, which should fail it."""
-    inputs = Inputs(spark, data_dir)
-    tables = {FACT.name: inputs.calls(), STAGING.name: inputs.staging()}
-    return union_all(
-        controls.dedup_integrity(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
-    )
+    return controls.integrity_of_staging_and_calls(Inputs(spark, data_dir).staging())
 
 
 def recon_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltally.frames import union_all
+from calltally.frames import empty_table, union_all
 from calltally.jobs import loading, reporting, views
 from calltally.plans import coaching, reports
 from calltally.plans.dimensions import agent_dimension
@@ -25,6 +27,15 @@ _STACKED_NAMES = {
 }
 
 
+def _with_stored_star(inputs: Inputs, in_catalog: bool = False) -> Warehouse:
+    warehouse = Warehouse.temporary(inputs.spark, in_catalog)
+    loading.import_fact(warehouse, inputs.calls())
+    with warehouse.transaction() as change:
+        agents = agent_dimension(inputs.agents(), change.read(FACT))
+        change.replace_all({DIM_AGENT: agents, DIM_MANAGER: inputs.managers()})
+    return warehouse
+
+
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's daily volume, handle time and resolution rate, ranked in the team by volume and by speed."""
     inputs = Inputs(spark, data_dir)
@@ -62,6 +73,20 @@ def version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.presented(reports.version_audit(Inputs(spark, data_dir).staging()), "version_audit")
 
 
+def version_audit_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each call staged more than once, how many versions each feed sent."""
+    return reports.version_audit_by_feed(Inputs(spark, data_dir).staging())
+
+
+def dated_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the calls and dimensions, then report from those on the day before the last; no rows without calls."""
+    warehouse = _with_stored_star(Inputs(spark, data_dir))
+    dates = warehouse.snapshot().partitions(FACT)
+    if not dates:
+        return empty_table(spark, reporting.DATED_REPORTS.columns)
+    return reporting.dated_reports(warehouse, date.fromisoformat(dates[-1]) - timedelta(days=1))
+
+
 def morning_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate staging, store the version audit and the four manager reports, and return their control figures."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
@@ -70,11 +95,7 @@ def morning_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the calls and dimensions, publish the three views over them, and return the views' rows stacked."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark, in_catalog=True)
-    loading.import_fact(warehouse, inputs.calls())
-    with warehouse.transaction() as change:
-        agents = agent_dimension(inputs.agents(), change.read(FACT))
-        change.replace_all({DIM_AGENT: agents, DIM_MANAGER: inputs.managers()})
+    warehouse = _with_stored_star(Inputs(spark, data_dir), in_catalog=True)
     views.publish_views(warehouse)
     published = [
         views.read_view(warehouse, name).withColumnsRenamed(_STACKED_NAMES).withColumn("view_name", F.lit(name))

@@ -44,7 +44,7 @@ def stream_unmapped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per day for each agent whose rows arrive without an org-chart entry."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     monitors.alert_on_unmapped(warehouse, inputs.staging_stream(), inputs.agents()).awaitTermination()
-    return warehouse.read(monitors.UNMAPPED_ALERTS).drop("raised_by", "batch")
+    return warehouse.read(monitors.UNMAPPED_ALERTS).drop("raised_by")
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

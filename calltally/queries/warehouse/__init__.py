@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from calltally.errors import LoadRefused
 from calltally.frames import empty_table
-from calltally.jobs import incremental, loading, views
+from calltally.jobs import incremental, loading, views, withdrawal
 from calltally.plans.dimensions import agent_dimension, date_dimension
 from calltally.plans.merging import KEPT
 from calltally.plans.quality import cleaned_load_violations
@@ -124,6 +124,18 @@ def restate_agent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(incremental.RESTATEMENTS).drop("batch")
 
 
+def withdraw_faulty_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw from a stored warehouse the export that won most calls, and return what became of each of those."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _with_stored_calls(inputs)
+    loading.import_staging(warehouse, inputs.staging())
+    wins = warehouse.read(FACT).groupBy("winning_source", "load_ts").count()
+    largest = wins.orderBy(F.desc("count"), F.desc("load_ts"), "winning_source").first()
+    if largest is None:
+        return empty_table(spark, withdrawal.WITHDRAWAL_LOG.columns).drop("export")
+    return withdrawal.withdraw_export(warehouse, largest.winning_source, largest.load_ts)
+
+
 def resume_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the fact table week by week in two runs, the second knowing only what is stored; return the load log."""
     staging, first_run = Inputs(spark, data_dir).staging(), Warehouse.temporary(spark)

@@ -9,18 +9,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from calltally.sources.tables import INPUT_SCHEMAS
-
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.execute(sql)
         columns = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
         return columns, result.fetchall()

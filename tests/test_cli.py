@@ -23,6 +23,9 @@ def test_from_csv_exports_to_measures(spark, tmp_path, capsys):
         ["refresh", store, night, "--batch", "tuesday"],
         ["queue-unmapped", store],
         ["keep-totals", store],
+        ["audit", store],
+        ["withdraw", store, "--feed", "enterprise", "--exported-at", LATER],
+        ["report", store, "--date", "2024-01-01"],
         ["correct", store, str(tmp_path / "fix.csv"), "--batch", "review"],
         ["update-agents", store, str(tmp_path / "staff.csv"), "--batch", "spring"],
         ["morning-report", store],
@@ -43,8 +46,8 @@ def test_from_csv_exports_to_measures(spark, tmp_path, capsys):
 def test_loads_backfills_and_streams_store_the_same_calls(spark, tmp_path):
     versions = made_up.numbered([made_up.version("C1"), made_up.version("C1", duration_sec=5)], "stg_call_raw_id")
     tables = made_up.write_tables(tmp_path, {"stg_call_raw": versions})
-    for command in (["load"], ["backfill"], ["stream", "--files-per-batch", "1", "rollup"]):
-        store = str(tmp_path / command[0])
+    for command in (["load"], ["load", "--strict"], ["backfill"], ["stream", "--files-per-batch", "1", "rollup"]):
+        store = str(tmp_path / command[-1])
         assert main([*command, store, tables]) == 0
         assert_same_rows(Warehouse(spark, store).read(FACT).select("call_ref", "duration_sec"), [("C1", 5)])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from calltally.errors import LoadRefused
@@ -52,6 +54,11 @@ def test_exports_become_one_clean_extract(spark, tmp_path):
     assert (summary.duplicates_resolved, summary.unmapped_agents, summary.profile["missing_reason_rows"]) == (3, 1, 1)
 
 
+def test_feeds_without_records_give_an_empty_extract(spark, tmp_path):
+    summary = consolidation.consolidate_exports(spark, made_up.write_delivery(tmp_path / "in", {}), str(tmp_path / "o"))
+    assert (summary.unmapped_agents, summary.profile["total_calls"]) == (0, 0)
+
+
 def test_a_refused_consolidation_writes_nothing(spark, tmp_path):
     source = made_up.write_delivery(tmp_path / "in", FEEDS | {"qa_corrections": []})
     with pytest.raises(LoadRefused, match="1 of 3 calls"):
@@ -81,12 +88,15 @@ def test_a_site_folder_is_consolidated_and_its_faults_are_counted(spark, warehou
     consolidation.consolidate_site_folder(warehouse, str(tmp_path / "sites"), org_chart)
     clean = warehouse.read(consolidation.CLEAN_CALLS).select("call_ref", "duration_sec", "reason", "source").collect()
     assert_same_rows(clean, [("tie", 1, "Billing", "a"), ("blank", 100, "", "a")])
-    assert_same_rows(warehouse.read(consolidation.SITE_REJECT_COUNTS), [("a", 1, 0), ("b", 0, 1), ("c", 1, 0)])
+    counts = [("a", 2, 1, 2, 2, 0), ("b", 1, 0, 2, 1, 1), ("c", 1, 1, 0, 0, 0)]
+    assert_same_rows(warehouse.read(consolidation.SITE_REJECT_COUNTS), counts)
 
-    (tmp_path / "sites/d.csv").write_text(csv_text([export_row("zero", duration_sec="0")]))
+    (tmp_path / "sites/d.csv").write_text(csv_text([export_row("zero", duration_sec="0"), export_row(None)]))
     with pytest.raises(LoadRefused):
         consolidation.consolidate_site_folder(warehouse, str(tmp_path / "sites"), org_chart)
     assert warehouse.read(consolidation.CLEAN_CALLS).count() == 2
+    assert_same_rows(warehouse.read(consolidation.SITE_REJECT_COUNTS), [*counts, ("d", 1, 0, 2, 1, 1)])
+    assert_same_rows(warehouse.read(consolidation.REJECTED_ROWS).select("site_name"), [("b",), ("d",)])
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -103,5 +113,18 @@ def test_site_files_consolidate_like_one_feed_of_their_records(any_spark, reques
     assert_same_rows(exports.consolidate_site_files(any_spark, data_dir).drop("source"), [row[:-1] for row in expected])
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "faulty_dir"])
+def test_site_counts_agree_with_the_layouts_and_with_screening_one_feed(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    _, records = run_sql(data_dir, sql_for("read_site_csv_files"))
+    as_feed = made_up.numbered((dict(zip(EXPORT_FIELDS, row[3:])) for row in records), "line_no", first=0)
+    _, valid = run_sql(made_up.write_tables(tmp_path, {"export_enterprise": as_feed}), sql_for("standardize_exports"))
+    _, layouts = run_sql(data_dir, sql_for("check_site_file_layouts"))
+    files, read = (Counter(row[1] for row in rows) for rows in (layouts, records))
+    unreadable, good = Counter(row[1] for row in layouts if row[4]), Counter(records[row[1]][1] for row in valid)
+    expected = [(site, files[site], unreadable[site], read[site], good[site], (read - good)[site]) for site in files]
+    assert_same_rows(exports.site_reject_counts(spark, data_dir), expected)
+
+
 def test_site_files_with_invalid_durations_give_no_rows(spark, faulty_dir):
     assert exports.consolidate_site_files(spark, faulty_dir).collect() == []

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from calltally.errors import LoadRefused
-from calltally.jobs import incremental, loading
+from calltally.jobs import incremental, loading, withdrawal
+from calltally.jobs.merge import fact_figures
 from calltally.plans.calls import agent_days, current_calls
 from calltally.queries.cross_check import sql_for
 from calltally.queries.inputs import Inputs
 from calltally.schemas import AGENT_DAYS, CALL_COLUMNS, DIM_AGENT, DIM_DATE, FACT, QUARANTINE, STAGING, UNMAPPED
-from calltally.storage.warehouse import Warehouse
+from calltally.storage.warehouse import Snapshot, Warehouse
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import day, export_row, night, version
@@ -57,6 +59,56 @@ def test_a_nightly_batch_counts_once_across_stops_and_repeats(spark, loaded):
     assert [f"call_date={day(2)}" in file for file in untouched] == [True]
 
 
+def test_inserts_rewrite_no_file_and_a_replacement_only_those_beside_its_row(spark, loaded):
+    imported = set(loaded.read(FACT).inputFiles())
+    incremental.nightly_refresh(loaded, made_up.exports(spark, enterprise=[export_row("A"), export_row("B")]), "first")
+    appended = set(loaded.read(FACT).inputFiles())
+    assert imported < appended
+    incremental.nightly_refresh(loaded, made_up.exports(spark, enterprise=[export_row("A", duration_sec="9")]), "next")
+    assert set(loaded.read(FACT).inputFiles()) & appended == imported
+    same_date = [("moved", 1, day(0), 100), ("A", 1, day(0), 9), ("B", 1, day(0), 100)]
+    assert_same_rows(stored_calls(loaded).where(F.col("call_date") == day(0)), same_date)
+
+
+def test_the_gate_and_the_next_id_need_no_scan_of_the_fact_table(spark, loaded, monkeypatch):
+    read, whole_reads = Snapshot.read, []
+
+    def watched(stored, table, partitions=None):
+        whole_reads.append(table if partitions is None else None)
+        return read(stored, table, partitions)
+
+    monkeypatch.setattr(Snapshot, "read", watched)
+    incremental.nightly_refresh(loaded, made_up.exports(spark, enterprise=BATCH), "night")
+    recorded = fact_figures(loaded.snapshot())
+    assert FACT not in whole_reads
+    loaded.store(FACT, loaded.read(FACT))
+    assert not loaded.snapshot().figures(FACT) and fact_figures(loaded.snapshot()) == recorded
+
+
+def test_a_withdrawal_equals_a_rebuild_without_the_export_across_stops_and_repeats(any_spark, tmp_path):
+    faulty = {"source_system": "enterprise", "load_ts": night(3)}
+    kept = [version("restored", agent_num=5), version("newer", load_ts=night(4)), version("removed", agent_num=None)]
+    taken = [version(call_ref, call_date=day(1), **faulty) for call_ref in ("restored", "removed", "removed", "newer")]
+    warehouse, staging = Warehouse(any_spark, str(tmp_path)), made_up.staging(any_spark, *kept, *taken)
+    loading.import_warehouse(warehouse, staging, made_up.org_chart(any_spark, (1, "M1")))
+    incremental.keep_daily_totals(warehouse)
+    for after in (False, True):
+        with stopping_at_commit(1, after):
+            withdrawal.withdraw_export(warehouse, *faulty.values())
+    outcomes = withdrawal.withdraw_export(warehouse, *faulty.values()).select("call_ref", "outcome", "new_agent_num")
+    assert_same_rows(outcomes, [("restored", "restored", 5), ("removed", "removed", None)])
+    rebuilt = current_calls(made_up.staging(any_spark, *kept)).select(*CALL_COLUMNS)
+    assert_same_rows(warehouse.read(FACT).select(*CALL_COLUMNS), rebuilt)
+    assert_same_rows(warehouse.read(AGENT_DAYS), agent_days(rebuilt))
+    assert warehouse.read(withdrawal.WITHDRAWN_ROWS).count() == 4 and fact_figures(warehouse.snapshot()).rows == 2
+
+    loading.import_staging(warehouse, staging)
+    late = made_up.exports(any_spark, enterprise=[export_row("late", load_timestamp=str(night(3)))])
+    incremental.nightly_refresh(warehouse, late, "night")
+    assert warehouse.read(STAGING).count() == 3
+    assert warehouse.read(QUARANTINE).first().reject_reason == "withdrawn_export"
+
+
 def test_a_nightly_batch_wins_ties_with_calls_that_were_staged_elsewhere(spark, warehouse):
     loading.import_fact(warehouse, current_calls(made_up.staging(spark, version("C1", stg_call_raw_id=2**40))))
     incremental.nightly_refresh(warehouse, made_up.exports(spark, enterprise=[export_row("C1", duration_sec="7")]), "n")

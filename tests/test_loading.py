@@ -7,8 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from calltally.errors import LoadRefused
+from calltally.errors import ConstraintsBroken, LoadRefused
 from calltally.jobs import loading, views
+from calltally.plans import quality
 from calltally.queries.cross_check import sql_for
 from calltally.queries.inputs import Inputs
 from calltally.queries.warehouse import load_staging_table
@@ -104,6 +105,49 @@ def test_views_show_a_reload_without_being_published_again(spark, tmp_path):
     assert_same_rows(spark.table("reloaded.vw_data_quality_unmapped"), [(made_up.MONDAY, 1, 1)])
 
 
+def test_another_session_sees_a_reload_in_all_views_without_a_refresh(spark, tmp_path):
+    warehouse, client = Warehouse(spark, str(tmp_path), schema="served"), spark.newSession()
+
+    def reload(*seats, agents):
+        staging = made_up.staging(spark, *[version(f"C{agent}", agent_num=agent) for agent in agents])
+        managers = made_up.managers(spark, "M1", "M2")
+        loading.load_warehouse(warehouse, staging, made_up.org_chart(spark, *seats), managers)
+
+    def seen():
+        columns = (["agent_num", "manager_name"], ["manager_id", "team_calls_handled"], ["unmapped_call_count"])
+        return [sorted(client.table(f"served.{view}").select(own).collect()) for view, own in zip(views.VIEWS, columns)]
+
+    reload((1, "M1"), agents=[1])
+    views.publish_views(warehouse)
+    assert seen() == [[(1, "Boss M1")], [("M1", 1)], []]
+    reload((1, "M2"), agents=[1, 9])
+    assert seen() == [[(1, "Boss M2"), (9, None)], [("M2", 1)], [(1,)]]
+    loading.import_fact(warehouse, made_up.calls(spark, (77, 0, 100), (78, 0, 100)))
+    assert seen() == [[(77, None), (78, None)], [], [(2,)]]
+
+
+def test_a_strict_load_names_what_is_broken_and_leaves_the_stored_tables(spark, warehouse):
+    calls, managers = made_up.calls(spark, (1, 0, 100)), made_up.managers(spark, "M1")
+    loading.load_strictly(warehouse, calls, made_up.agents(spark, (1, "M1"), (2, None)), managers)
+    with pytest.raises(ConstraintsBroken, match="dim_agent.foreign_key") as refusal:
+        loading.load_strictly(warehouse, calls.union(calls), made_up.agents(spark, (2, "nobody")), managers)
+    assert refusal.value.violations == {
+        (FACT.name, "primary_key"): 1,
+        (FACT.name, "foreign_key"): 2,
+        (DIM_AGENT.name, "foreign_key"): 1,
+    }
+    assert_same_rows(warehouse.read(FACT).select(*calls.columns), calls)
+    assert warehouse.read(DIM_AGENT).count() == 2 and warehouse.unused_folders() == []
+
+
+def test_the_one_pass_of_a_load_counts_what_the_separate_checks_do(spark, faulty_dir):
+    inputs = Inputs(spark, faulty_dir)
+    rows = inputs.staging().where("agent_num IS NOT NULL").withColumnRenamed("source_system", "winning_source")
+    separate = quality.table_violations({FACT: rows, DIM_AGENT: inputs.agents(), DIM_MANAGER: inputs.managers()})
+    in_one_pass = quality.fact_violations(quality.fact_findings(quality.with_key_repeats(rows)), inputs.agents())
+    assert_same_rows(in_one_pass, separate.where(F.col("table_name") == FACT.name))
+
+
 def test_a_rebuild_stopped_at_any_stage_ends_with_the_same_tables(spark, awkward_dir, tmp_path):
     delivery = Inputs(spark, awkward_dir).delivery()
     straight, stopped = (

@@ -8,6 +8,7 @@ import pytest
 
 from calltally.jobs import loading, views
 from calltally.measures import BASE_MEASURES, Model, evaluate
+from calltally.plans.quality import with_key_repeats
 from calltally.queries import all_queries
 from calltally.queries.inputs import Inputs
 from calltally.schemas import FACT
@@ -36,6 +37,18 @@ def test_a_report_scans_staging_once(spark, small_dir, name):
     assert physical_plan(QUERIES[name](spark, small_dir)).count("FileScan parquet [stg_call_raw_id") == 1
 
 
+def test_a_load_checks_its_key_without_another_shuffle_or_sort(spark, small_dir):
+    calls = Inputs(spark, small_dir).calls()
+    for step in ("Exchange", "Sort "):
+        assert physical_plan(with_key_repeats(calls)).count(step) == physical_plan(calls).count(step)
+
+
+@pytest.mark.parametrize(("name", "tables"), [("reconcile_dedup_rules", 4), ("recon_dedup_integrity", 1)])
+def test_a_comparison_scans_each_table_once_and_shuffles_by_call_once(spark, small_dir, name, tables):
+    plan = physical_plan(QUERIES[name](spark, small_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (tables, 1)
+
+
 def test_the_rolling_average_needs_no_join(spark, small_dir):
     assert "Join" not in physical_plan(QUERIES["rolling_7day_handle_time"](spark, small_dir))
 
@@ -58,4 +71,4 @@ def test_date_filters_prune_the_stored_fact_table(spark, awkward_dir, tmp_path):
     through_measures = evaluate(Model(warehouse.read(FACT)), BASE_MEASURES, filters={"date_key": day})
     for result in (through_view, through_measures):
         scans = [line for line in physical_plan(result).splitlines() if "FileScan" in line and "duration_sec" in line]
-        assert scans and all(re.search(rf"PartitionFilters: \[[^]]*{day}", scan) for scan in scans)
+        assert len(scans) == 1 and re.search(rf"PartitionFilters: \[[^]]*{day}", scans[0])

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from calltally.errors import DuplicateKeys
-from calltally.jobs import reporting
+from calltally.jobs import auditing, loading, reporting
 from calltally.measures import Model
 from calltally.plans import controls, reports
 from calltally.plans.calls import agent_days, current_calls
 from calltally.plans.reconciliation import LAYER_CHECKS, ReportInputs
+from calltally.schemas import DIM_AGENT, DIM_MANAGER, FACT
 from calltally.storage.warehouse import Table
 from tests import made_up
 from tests.comparing import assert_same_rows
@@ -107,3 +108,59 @@ def test_the_reconciliation_catches_a_report_that_truncates(spark, warehouse, st
     assert json.loads(finding.row_key) == {"call_date": "2024-01-01", "manager_id": "M1"}
     assert json.loads(finding.report_values)["team_avg_handle_time_sec"] == 100
     assert json.loads(finding.measure_values)["team_avg_handle_time_sec"] == 100.5
+
+
+def test_the_reconciliation_catches_ranks_without_gaps(spark, warehouse, staff, monkeypatch):
+    monkeypatch.setattr(F, "rank", F.dense_rank)
+    calls = made_up.calls(spark, *[(1, 0, 100), (2, 0, 100)] * 2, (3, 0, 200))
+    checks = reporting.reconcile(warehouse, calls, *staff)
+    assert {row.check_name for row in checks.collect() if row.rows_different} == {"agent_day"}
+
+
+@pytest.mark.parametrize("totals", ["calltally.plans.calls.count_totals", "calltally.measures.model._call_sums"])
+def test_the_reconciliation_catches_wrong_totals_in_either_layer(spark, warehouse, staff, monkeypatch, totals):
+    monkeypatch.setattr(totals, lambda: [F.count("*").alias(name) for name in ("calls", "duration_sec", "resolved")])
+    checks = reporting.reconcile(warehouse, made_up.calls(spark, (1, 0, 100)), *staff)
+    assert {row.check_name for row in checks.collect() if row.rows_different} >= {"agent_day", "manager_day"}
+
+
+def test_a_dated_report_reads_one_week_and_replaces_one_date(spark, warehouse, staff, monkeypatch):
+    calls = made_up.calls(spark, *[(1, offset, 100 * (offset + 1)) for offset in range(9)])
+    stored_twice = calls.where("call_ref = 'C0'").withColumn("call_date", F.lit(day(2)))
+    loading.import_fact(warehouse, calls.union(stored_twice))
+    for table, rows in zip((DIM_AGENT, DIM_MANAGER), staff):
+        warehouse.store(table, rows)
+    build, dates_read = reporting.dated_report, []
+
+    def watched(week, *others):
+        dates_read.append({file.split("call_date=")[1][:10] for file in week.inputFiles()})
+        return build(week, *others)
+
+    monkeypatch.setattr(reporting, "dated_report", watched)
+    for offset in (6, 7, 20, 7):
+        report = reporting.dated_reports(warehouse, day(offset))
+    assert dates_read[2:] == [set(), {str(day(offset)) for offset in range(1, 8)}]
+    rolling = report.where("section = 'agent'").select("rolling_7day_avg_handle_time", "days_with_calls_in_window")
+    assert_same_rows(rolling, [(3400 / 7, 7)])
+    totals = warehouse.read(reporting.DATED_REPORTS).where("section = 'total'")
+    expected = [(day(6), 1, controls.INTEGRITY_FAIL), (day(7), 1, "PASS"), (day(20), 0, "PASS")]
+    assert_same_rows(totals.select("call_date", "calls_handled", "dedup_integrity"), expected)
+
+
+def test_an_audit_names_each_faulty_call_of_a_stored_fact_table(spark, warehouse):
+    staging = made_up.staging(spark, *map(version, ["right", "twice", "lost", "stale"]))
+    stale = version("stale", reason=None, load_ts=night(-1))
+    stored = made_up.staging(spark, *map(version, ["right", "twice", "twice", "stray"]), stale)
+    loading.import_fact(warehouse, stored.withColumnRenamed("source_system", "winning_source"))
+    audit = auditing.audit(warehouse, warehouse.read(FACT), staging)
+    assert audit.integrity == (5, 4, controls.INTEGRITY_FAIL)
+    assert_same_rows(
+        audit.findings,
+        [
+            ("twice", "duplicated", None, 2, MONDAY),
+            ("lost", "missing", None, 0, MONDAY),
+            ("stray", "unexpected", None, 1, None),
+            ("stale", "different", "reason,load_ts", 1, MONDAY),
+        ],
+    )
+    assert auditing.audit(warehouse, current_calls(staging), staging).findings.isEmpty()
