@@ -14,6 +14,7 @@ from calltally.operators.lookup import lookup
 from calltally.operators.rolling import date_span
 from calltally.plans.calls import usable_versions
 from calltally.schemas import CORRECTION_FEED, ENTERPRISE_FEED, MAPPED, STATUS, UNMAPPED
+from calltally.storage.scratch import checkpoint, written
 from calltally.storage.warehouse import Table, Transaction, Warehouse
 from calltally.streaming.sink import start_stream
 
@@ -22,8 +23,9 @@ CORRECTION_WINDOW = timedelta(days=30)
 
 UNMAPPED_ALERTS = Table(
     "unmapped_alerts",
-    f"agent_num bigint, call_date date, {STATUS} string, raised_by string, batch string",
-    partition="batch",
+    f"agent_num bigint, call_date date, {STATUS} string, raised_by string",
+    partition="call_date",
+    rebalance=True,
 )
 FEED_HEALTH = Table(
     "feed_health",
@@ -50,10 +52,10 @@ def alert_on_unmapped(
     def write(change: Transaction, rows: DataFrame, batch: str) -> None:
         # Reducing to agent-days first keeps a busy login from crowding the joins.
         seen = usable_versions(rows).select("agent_num", "call_date").distinct()
-        gaps = seen.join(mapped, "agent_num", "left_anti")
-        new = gaps.join(change.read(UNMAPPED_ALERTS), ["agent_num", "call_date"], "left_anti")
-        alerts = new.withColumns({STATUS: F.lit(UNMAPPED), "raised_by": F.lit(batch)})
-        change.add_batch({UNMAPPED_ALERTS: alerts}, batch)
+        gaps = checkpoint(seen.join(mapped, "agent_num", "left_anti"))
+        dates = gaps.agg(F.collect_set("call_date").cast("array<string>")).first()[0]
+        new = gaps.join(change.read(UNMAPPED_ALERTS, dates), ["agent_num", "call_date"], "left_anti")
+        change.append(UNMAPPED_ALERTS, new.withColumns({STATUS: F.lit(UNMAPPED), "raised_by": F.lit(batch)}))
 
     sightings = versions.select("agent_num", "call_date")
     return start_stream(warehouse, sightings, "unmapped_alerts", [UNMAPPED_ALERTS], write, interval)
@@ -102,11 +104,30 @@ def match_corrections(warehouse: Warehouse, versions: DataFrame, interval: str |
 
 
 def _amendments(corrections: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each correction with the originals of its call that it follows within the window."""
-    fields = F.struct("stg_call_raw_id", "load_ts", "duration_sec")
-    old, new = originals.select("call_ref", fields.alias("old")), corrections.select("call_ref", fields.alias("new"))
+    """Each correction with the originals of its call that it follows within the window.
+
+    A call's export days are paired first, by their earliest and latest times. Rows meet only on days that hold a
+    match, so the work follows the result even for a call with countless versions.
+    """
+
+    def export_days(rows: DataFrame, side: str) -> DataFrame:
+        span = F.struct(F.min("load_ts").alias("first"), F.max("load_ts").alias("last"))
+        return rows.groupBy("call_ref", F.col("load_date").alias(f"{side}_date")).agg(span.alias(f"{side}_span"))
+
+    def versions(rows: DataFrame, side: str) -> DataFrame:
+        fields = F.struct("stg_call_raw_id", "load_ts", "duration_sec")
+        return rows.select("call_ref", F.col("load_date").alias(f"{side}_date"), fields.alias(side))
+
+    day_pairs = written(
+        export_days(originals, "old")
+        .join(export_days(corrections, "new"), "call_ref")
+        .where(F.col("new_span.last") >= F.col("old_span.first"))
+        .where(F.col("new_span.first") - F.col("old_span.last") <= CORRECTION_WINDOW)
+        .select("call_ref", "old_date", "new_date")
+    )
+    reaching = versions(corrections, "new").join(day_pairs, ["call_ref", "new_date"])
     return (
-        lookup(old, new, ["call_ref"], "inner")
+        lookup(versions(originals, "old"), reaching, ["call_ref", "old_date"], "inner")
         .where((F.col("new.load_ts") - F.col("old.load_ts")).between(timedelta(0), CORRECTION_WINDOW))
         .select(
             F.col("new.stg_call_raw_id").alias("correction_id"),

@@ -14,6 +14,7 @@ from calltally.storage.warehouse import Table, Transaction, Warehouse
 BatchWriter = Callable[[Transaction, DataFrame, str], object]
 
 BATCHES_PER_BUNDLE = 200
+FOLDERS_PER_PARTITION = 64
 
 
 def start_stream(
@@ -47,6 +48,7 @@ def start_stream(
             write(change, rows, f"{name}-{number:08d}")
             for table in tables:
                 _bundle_batches(change, table)
+                change.compact(table, FOLDERS_PER_PARTITION)
             change.marks[mark] = number
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

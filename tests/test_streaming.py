@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -41,7 +42,7 @@ JOBS = {
     ),
     "alerts": (
         lambda store, arriving, static: monitors.alert_on_unmapped(store, arriving.staging_stream(1), static.agents()),
-        {"stream_unmapped_alerts": lambda store: store.read(monitors.UNMAPPED_ALERTS).drop("raised_by", "batch")},
+        {"stream_unmapped_alerts": lambda store: store.read(monitors.UNMAPPED_ALERTS).drop("raised_by")},
     ),
     "feed health": (
         lambda store, arriving, _: monitors.monitor_feeds(store, arriving.staging_stream(1)),
@@ -82,19 +83,51 @@ def test_any_batching_order_and_restart_give_the_same_result(spark, warehouse, a
         assert_matches_sql(answer(warehouse), awkward_dir, sql_for(query))
 
 
-@pytest.mark.parametrize("job", ["ingest", "alerts", "corrections"])
+@pytest.mark.parametrize("job", ["ingest", "corrections"])
 def test_bundling_small_batches_loses_and_doubles_nothing(spark, warehouse, awkward_dir, tmp_path, monkeypatch, job):
     monkeypatch.setattr(sink, "BATCHES_PER_BUNDLE", 3)
     start, answers = JOBS[job]
     deliver(tmp_path, *range(PIECES))
     start(warehouse, Inputs(spark, str(tmp_path)), Inputs(spark, awkward_dir)).awaitTermination()
     stored = warehouse.snapshot()
-    appended = ingest.CALL_VERSIONS, monitors.UNMAPPED_ALERTS, monitors.SEEN_ORIGINALS
+    appended = ingest.CALL_VERSIONS, monitors.SEEN_ORIGINALS
     assert any(".." in batch for table in appended for batch in stored.partitions(table))
     for query, answer in answers.items():
         assert_matches_sql(answer(warehouse), awkward_dir, sql_for(query))
 
 
+@pytest.mark.parametrize(("job", "table"), [("alerts", monitors.UNMAPPED_ALERTS), ("live tables", FACT)])
+def test_compacting_dates_loses_and_doubles_nothing(spark, warehouse, awkward_dir, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr(sink, "FOLDERS_PER_PARTITION", 1)
+    start, answers = JOBS[job]
+    deliver(tmp_path, *range(PIECES))
+    start(warehouse, Inputs(spark, str(tmp_path)), Inputs(spark, awkward_dir)).awaitTermination()
+    folders = {file.rpartition("/")[0] for file in warehouse.read(table).inputFiles()}
+    assert len(folders) == len(warehouse.snapshot().partitions(table))
+    for query, answer in answers.items():
+        assert_matches_sql(answer(warehouse), awkward_dir, sql_for(query))
+
+
+def test_a_call_with_countless_versions_is_not_paired_with_itself(spark, warehouse, tmp_path):
+    exported, second = night(0), timedelta(seconds=1)
+    times = {
+        "enterprise": [exported] * 100_000,
+        "qa_corrections": [exported - second, exported + timedelta(days=30) + second] * 50_000,
+    }
+    rows = [version("hot", source_system=feed, load_ts=time) for feed, own in times.items() for time in own]
+    rows.append(version("edges", source_system="enterprise", load_ts=exported))
+    for delay in (-second, 0 * second, timedelta(days=30), timedelta(days=30) + second):
+        rows.append(version("edges", source_system="qa_corrections", load_ts=exported + delay))
+    made_up.write_rows(tmp_path / "stg_call_raw.parquet", "stg_call_raw", made_up.numbered(rows, "stg_call_raw_id"))
+    query = monitors.match_corrections(warehouse, Inputs(spark, str(tmp_path)).staging_stream())
+    try:
+        assert query.awaitTermination(90), "ten billion pairs are being compared"
+    finally:
+        query.stop()
+    matches = warehouse.read(monitors.CORRECTION_MATCHES).select("call_ref", "delay_sec")
+    assert_same_rows(matches, [("edges", 0), ("edges", 30 * 86_400)])
+
+
 def test_totals_are_current_after_every_batch_of_a_running_stream(spark, warehouse, tmp_path):
     landing = tmp_path / "stg_call_raw.parquet"
     landing.mkdir()
