@@ -105,8 +105,9 @@ def table_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def with_key_repeats(calls: DataFrame) -> DataFrame:
-    """Mark each row beyond a call's first. Deduplication leaves calls sorted by key, so there this moves no row."""
-    return calls.withColumn("repeats_key", F.row_number().over(Window.partitionBy("call_ref").orderBy("call_ref")) > 1)
+    """Mark each row beyond a call's newest. Deduplication leaves calls in that order, so there this moves no row."""
+    newest_first = Window.partitionBy("call_ref").orderBy(F.desc("load_ts"))
+    return calls.withColumn("repeats_key", F.row_number().over(newest_first) > 1)
 
 
 def fact_findings(calls: DataFrame) -> DataFrame:

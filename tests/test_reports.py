@@ -17,7 +17,7 @@ from calltally.schemas import DIM_AGENT, DIM_MANAGER, FACT
 from calltally.storage.warehouse import Table
 from tests import made_up
 from tests.comparing import assert_same_rows
-from tests.made_up import MONDAY, day, version
+from tests.made_up import MONDAY, day, night, version
 from tests.stopping import stopping_at_commit
 
 
