@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 WHITE_SPACE = r"\x20\x09-\x0D"
+_BLOCK = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,21 +30,14 @@ def span(start: Column, end: Column) -> Column:
 def merged_spans(spans: Column) -> Column:
     """The maximal spans that an array of overlapping or touching spans covers, in order."""
 
-    def state(closed: Column, current: Column) -> Column:
-        return F.struct(closed.alias("closed"), current.alias("current"))
+    def merge(edges: Column) -> Column:
+        # With starts and ends sorted apart, there is a gap exactly where a start lies beyond the end before it.
+        starts, ends = edges["start"], edges["end"]
+        opening = F.filter(starts, lambda start, number: (number == 0) | (start > F.get(ends, number - 1)))
+        closing = F.filter(ends, lambda end, number: (number == F.size(ends) - 1) | (end < F.get(starts, number + 1)))
+        return F.zip_with(opening, closing, span)
 
-    def take(so_far: Column, following: Column) -> Column:
-        closed, current = so_far["closed"], so_far["current"]
-        widened = span(current["start"], F.greatest(current["end"], following["end"]))
-        return F.when(following["start"] <= current["end"], state(closed, widened)).otherwise(
-            state(F.array_append(closed, current), following)
-        )
-
-    def close(so_far: Column) -> Column:
-        return F.array_compact(F.array_append(so_far["closed"], so_far["current"]))
-
-    none = F.array().cast(SPANS_TYPE)
-    return let(F.sort_array(spans), lambda ordered: F.aggregate(ordered, state(none, F.get(ordered, 0)), take, close))
+    return let(F.struct(*(F.sort_array(spans[edge]).alias(edge) for edge in ("start", "end"))), merge)
 
 
 def covered(spans: Column) -> Column:
@@ -51,6 +45,24 @@ def covered(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, each: total + each["end"] - each["start"])
 
 
+def running_totals(values: Column) -> Column:
+    """The sum of an array of integers up to each element. Going by blocks avoids quadratic time on a long one."""
+
+    def naive(some: Column, before: Column) -> Column:
+        return F.aggregate(some, F.array(before), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one))
+
+    def by_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, each: total + each))
+        sums = F.zip_with(blocks, F.slice(naive(totals, F.lit(0)), 1, F.size(blocks)), naive)
+        return F.flatten(F.transform(sums, lambda own: F.slice(own, 2, _BLOCK)))
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(whole), F.lit(_BLOCK))
+        return F.transform(starts, lambda start: F.slice(whole, start + 1, _BLOCK))
+
+    return let(let(values, cut), by_blocks)
+
+
 def woven(gaps: Column, fillings: Column) -> Column:
     """Put a text together again from ``split(text, pattern)`` and one string for each match of the pattern."""
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")

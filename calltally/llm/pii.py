@@ -64,7 +64,7 @@ def replace_pii(docs: DataFrame, key: bytes, *, given_names: GivenNames = GIVEN_
     if any(len(set(names)) < 2 for names in given_names.values()):
         raise ValueError("Each group of given names needs at least two.")
     pattern, text = mention_pattern(given_names), F.col("text")
-    rows, has_mention = set_aside(docs, text=text), F.coalesce(text.rlike(pattern), F.lit(False))
+    rows, has_mention = set_aside(docs, "text"), F.coalesce(text.rlike(pattern), F.lit(False))
 
     # Only texts with a mention are stored and shuffled; all others pass straight from a second scan.
     own_pattern = F.col("own_pattern")
@@ -86,7 +86,8 @@ def replace_pii(docs: DataFrame, key: bytes, *, given_names: GivenNames = GIVEN_
     entities = F.transform(F.filter("new", lambda each: each["kind"].isNotNull()), lambda each: each.dropFields("pos"))
     new_text = woven(F.col("gaps"), F.col("new.surrogate"))
     rewritten = restored(affected.join(replacements, "row_id"), docs, text=new_text, entities=entities)
-    return rewritten.union(restored(rows.where(~has_mention), docs, entities=F.array().cast(ENTITIES_TYPE)))
+    untouched = restored(rows.where(~has_mention), docs, text=text, entities=F.array().cast(ENTITIES_TYPE))
+    return rewritten.union(untouched)
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes, given_names: GivenNames) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.frames import evaluate_once
-from calltally.llm.expressions import woven
+from calltally.llm.expressions import let, running_totals, woven
 from calltally.llm.steps import restored, set_aside, stored
 
 CONTEXT_CHARACTERS = 48
@@ -39,6 +39,7 @@ _ISSUER_PREFIX = "^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr
 _SECRET_WORD = "pass(word|wd)|pwd|secret|token|key|credential|bearer|authorization"
 _HARMLESS_WORD = "commit|checksum|digest|hash|sha-?[0-9]|md5|uuid|etag|revision|base64|(?<![a-z])id(?![a-z])"
 _RUNS = "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"
+_TRIGRAM = "(?=([a-z0-9]{3}))"
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 4096) -> list[str]:
@@ -53,9 +54,8 @@ def features(candidate: Column, before: Column, after: Column, path: Column, dic
     """A struct of numbers that describes a candidate, the text on either side of it and the path of its document."""
     length, lower = F.length(candidate), F.lower(candidate)
     before, after, path = (F.lower(F.coalesce(text, F.lit(""))) for text in (before, after, path))
-    trigrams = {word[start : start + 3] for word in dictionary for start in range(len(word) - 2)}
-    own_trigrams = F.regexp_extract_all(lower, F.lit("(?=([a-z0-9]{3}))"), 1)
-    known = F.filter(own_trigrams, lambda trigram: F.contains(F.lit(" ".join(sorted(trigrams))), trigram))
+    own_trigrams = F.regexp_extract_all(lower, F.lit(_TRIGRAM), 1)
+    known = F.filter(own_trigrams, lambda trigram: _occurs_in(dictionary, trigram))
 
     def share(pattern: str) -> Column:
         return F.regexp_count(candidate, F.lit(pattern)) / F.greatest(length, F.lit(1))
@@ -86,6 +86,16 @@ def features(candidate: Column, before: Column, after: Column, path: Column, dic
     return F.struct(*(value.cast("double").alias(name) for name, value in described.items()))
 
 
+def _occurs_in(dictionary: Sequence[str], trigram: Column) -> Column:
+    """Whether some word holds the trigram. Read in base 36, its first two characters pick a mask and its last a bit."""
+    masks = [0] * 36**2
+    for known in set(re.findall(_TRIGRAM, " ".join(dictionary).lower())):
+        masks[int(known[:2], 36)] |= 1 << int(known[2], 36)
+    table = F.split(F.lit(" ".join(map(str, masks))), " ").cast("array<long>")
+    number = F.conv(trigram, 36, 10).cast("int")
+    return let(number, lambda code: F.bit_get(table[(code / 36).cast("int")], code % 36) == 1)
+
+
 @dataclass(frozen=True)
 class SecretForest:
     """A dictionary, and for each tree a SQL expression that votes 1 or 0 on the features ``f`` of a candidate."""
@@ -156,9 +166,6 @@ def redact_secrets(
         before, after = F.right(gaps[number], context), F.left(gaps[number + 1], context)
         return features(candidate, before, after, F.col("path"), forest.dictionary)
 
-    def with_end(ends: Column, width: Column) -> Column:
-        return F.array_append(ends, F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)) + width)
-
     def finding(score: Column, number: Column) -> Column:
         length = F.length(candidates[number])
         return F.struct((F.col("ends")[number] - length).alias("start"), length.alias("length"), score.alias("score"))
@@ -169,9 +176,9 @@ def redact_secrets(
         "gaps": F.when(F.size(candidates) > 0, F.split(text, CANDIDATE)),
         "described": F.transform(candidates, describe),
         "scores": forest.scores("described"),
-        "ends": F.aggregate(widths, F.array().cast("array<int>"), with_end),
+        "ends": running_totals(widths),
     }
-    rows = set_aside(docs, text=text, path=path.cast("string"))
+    rows = set_aside(docs, "text", path=path.cast("string"))
     for name, value in steps.items():
         rows = evaluate_once(rows, name, value)
     kept = F.zip_with(candidates, "scores", lambda found, score: F.when(score < threshold, found).otherwise(mask))

@@ -47,17 +47,17 @@ def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFra
     return docs.join(notes.hint("broadcast" if fits_broadcast(notes) else "shuffle_hash"), "doc_id", how)
 
 
-def set_aside(df: DataFrame, **working: Column) -> DataFrame:
-    """Add working columns, and give the input's own columns numbered names so that none can clash with those."""
-    return df.select("*", *working.values()).toDF(*_numbered(df), *working)
+def set_aside(df: DataFrame, *rewritten: str, **working: Column) -> DataFrame:
+    """Add working columns, and number the input's own so that none can clash with those.
+
+    The ``rewritten`` columns keep their names, and each needs a result in :func:`restored`.
+    """
+    names = [name if name.lower() in rewritten else f"input_{number}" for number, name in enumerate(df.columns)]
+    return df.select("*", *working.values()).toDF(*names, *working)
 
 
 def restored(df: DataFrame, original: DataFrame, **results: Column) -> DataFrame:
     """The columns that were set aside from ``original``, and the results. A result replaces a column of its name."""
-    inputs = zip(original.columns, _numbered(original))
-    columns = [results.pop(name.lower(), F.col(numbered)).alias(name) for name, numbered in inputs]
+    inputs = enumerate(original.columns)
+    columns = [results.pop(name.lower(), F.col(f"input_{number}")).alias(name) for number, name in inputs]
     return df.select(*columns, *(value.alias(name) for name, value in results.items()))
-
-
-def _numbered(df: DataFrame) -> list[str]:
-    return [f"input_{number}" for number in range(len(df.columns))]

@@ -86,6 +86,16 @@ def test_odd_rows_long_texts_and_clashing_columns_in_one_pass(spark, forest):
     assert_same_rows(scanned.select("doc_id", "text", "secrets.start", "secrets.length", "gaps"), expected)
 
 
+def test_a_dump_of_many_secrets_and_a_huge_blob(spark, forest):
+    rng = random.Random(4)
+    dump = "".join(f"token={noise(rng, HEX, 32)}\n" for _ in range(3000))
+    blob = f"data:image/png;base64,i{noise(rng, BASE62 + '+/', 500_000)}"
+    files = as_files(spark, [(1, dump, "web"), (2, blob, "web")])
+    masked, spared = sorted(redact_secrets(files, forest, path=F.col("path")).collect())
+    assert [secret.start for secret in masked.secrets] == list(range(6, len(dump), 39))
+    assert masked.text == "token=<SECRET>\n" * 3000 and spared.text == blob
+
+
 def test_empty_table(spark):
     files = as_files(spark, [])
     assert redact_secrets(files, starter_forest(files), path=F.col("path")).collect() == []
