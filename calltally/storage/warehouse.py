@@ -59,7 +59,7 @@ class _StoredTable:
     figures: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        # Commits from before tables could be appended to name a single folder.
+        # A partition without folders is gone. Commits from before tables could be appended to name a single folder.
         self.folders = {value: [own] if isinstance(own, str) else own for value, own in self.folders.items() if own}
 
 
@@ -125,8 +125,7 @@ class Transaction(Snapshot):
     def truncate(self, *tables: Table) -> None:
         """Make these typed tables exist without rows."""
         for table in tables:
-            self._tables[table.name] = _StoredTable(table.columns, table.partition)
-            self.changed.add(table.name)
+            self._define(table, table.columns, {})
 
     def create_if_absent(self, *tables: Table) -> None:
         self.truncate(*[table for table in tables if not self.has(table)])
@@ -137,8 +136,8 @@ class Transaction(Snapshot):
         if partitions is not None and self.has(table):
             folders = self._tables[table.name].folders
             kept = {value: folders[value] for value in folders.keys() - set(partitions)}
-        stored = self._write(table, rows)
-        stored.folders = kept | stored.folders
+        columns, written = self._write(table, rows)
+        self._define(table, columns, kept | written)
 
     def append(self, table: Table, rows: DataFrame, in_place_of: Collection[str] = (), clustered: bool = False) -> None:
         """Add rows without touching a stored file, and let go of the folders ``in_place_of``.
@@ -146,10 +145,10 @@ class Transaction(Snapshot):
         ``clustered`` says that each task's rows already fall in few partitions and need no rebalancing.
         """
         before, dropped = self._tables[table.name].folders if self.has(table) else {}, set(in_place_of)
-        stored = self._write(table, rows, clustered)
-        for value, folders in before.items():
-            if kept := [folder for folder in folders if folder not in dropped]:
-                stored.folders[value] = kept + stored.folders.get(value, [])
+        columns, folders = self._write(table, rows, clustered)
+        for value, earlier in before.items():
+            folders[value] = [folder for folder in earlier if folder not in dropped] + folders.get(value, [])
+        self._define(table, columns, folders)
 
     def compact(self, table: Table, most_folders: int) -> None:
         """Rewrite, as one folder each, the partitions that appends have left with more than so many."""
@@ -173,8 +172,12 @@ class Transaction(Snapshot):
         named = {table: rows.withColumn(table.partition, F.lit(batch)) for table, rows in tables.items()}
         self.replace_all(named, [batch])
 
-    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> _StoredTable:
-        """Write rows to new folders, which for now make up the whole table."""
+    def _define(self, table: Table, columns: str, folders: dict[str, list[str]]) -> None:
+        self._tables[table.name] = _StoredTable(columns, table.partition, folders)
+        self.changed.add(table.name)
+
+    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> tuple[str, dict[str, list[str]]]:
+        """Write rows to new folders, and return their columns and those folders."""
         if table.columns:
             rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.columns)])
         if table.rebalance and not clustered:
@@ -187,10 +190,7 @@ class Transaction(Snapshot):
             prefix = f"{table.partition}="
             found = [child for child in folder.children() if child.startswith(prefix)]
             folders = {unquote(child.removeprefix(prefix)): [f"{name}/{child}"] for child in found}
-        columns = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
-        self._tables[table.name] = _StoredTable(columns, table.partition, folders)
-        self.changed.add(table.name)
-        return self._tables[table.name]
+        return ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes), folders
 
     def _commit(self) -> None:
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
