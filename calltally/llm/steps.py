@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.operators.skew import fits_broadcast
 from calltally.storage.scratch import written
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,9 +41,9 @@ def stored(df: DataFrame) -> DataFrame:
 def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
     """Join a narrow table to documents by hashing the narrow side, so that texts are never sorted or spilled.
 
-    The hint gives way to a broadcast where the narrow table is within the session's limit for one.
+    It grows with the corpus and its size as Parquet says little of that in memory, so it is never broadcast.
     """
-    return docs.join(notes.hint("broadcast" if fits_broadcast(notes) else "shuffle_hash"), "doc_id", how)
+    return docs.join(notes.hint("shuffle_hash"), "doc_id", how)
 
 
 def set_aside(df: DataFrame, *rewritten: str, **working: Column) -> DataFrame:
