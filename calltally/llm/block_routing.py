@@ -34,7 +34,7 @@ def earlier_blocks(texts: DataFrame, window: int) -> DataFrame:
     buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
     return (
         texts.mapInArrow(partial(_fingerprints, window=window, buckets=buckets), _PACKED_SCHEMA)
-        .repartition("bucket")
+        .repartitionById(partitions, F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(_link_buckets, "doc_id long, block int, ref_id long, ref_block int")
         .distinct()
