@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltally.operators.skew import fits_broadcast
 from calltally.storage.scratch import written
 
 
@@ -14,12 +15,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into its neighbour of least hash, or stays if its own is less. The
     graph shrinks by a constant factor per pass, so a chain of any length takes logarithmically many.
     """
-    edges = written(edges.select("a", "b"))
+    edges = _kept(edges.select("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
-        merge = written(_merge_targets(edges, seed=len(merges)))
+        merge = _kept(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges = written(_edges_between_components(edges, merge))
+        edges = _kept(_edges_between_components(edges, merge))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -30,6 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """Write a pass's result. Once the graph has shrunk to the size of a broadcast, its last passes need no shuffle."""
+    rows = written(rows)
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
     offers = edges.select(
