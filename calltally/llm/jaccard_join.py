@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from calltally.llm.jaccard_tiles import LINKS_SCHEMA, join_tile, prefix_length
 from calltally.llm.rarity import RarityOrder, rarity_order
-from calltally.llm.steps import identified_texts, join_by_id, stored
+from calltally.llm.steps import identified_texts, join_by_id, stored, stored_narrow
 from calltally.llm.words import LOWER_CASED, Words, chunks
 from calltally.operators.components import connected_components
 
@@ -62,7 +62,7 @@ def similarity_classes(
     texts = identified_texts(docs)
     sets = _ShingleSets(n, Fraction(str(threshold)), rarity_order(texts, LOWER_CASED, n))
     signatures = stored(texts.mapInArrow(sets.signatures, sets.SIGNATURE_SCHEMA))
-    members = stored(_equal_sets(signatures))
+    members = stored_narrow(_equal_sets(signatures))
     copies = members.where(F.col("doc_id") != F.col("representative")).select("doc_id")
     groups = _candidate_groups(join_by_id(signatures, copies, "left_anti"), sets.threshold)
     tiling = _Tiling(texts, members.select("doc_id", "copies"), sets, orders, slice_size)
@@ -72,7 +72,7 @@ def similarity_classes(
     columns = ["doc_id", "n_shingles", F.coalesce("component_id", "representative").alias("component_id")]
     if not count_links:
         return classes.select(*columns)
-    degrees = stored(links.groupBy(F.col("doc_id").alias("representative")).agg(F.sum("n_links").alias("n_links")))
+    degrees = stored_narrow(links.groupBy("doc_id").sum("n_links").toDF("representative", "n_links"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     return classes.join(degrees, "representative", "left").select(*columns, n_links.alias("n_links"))
 
@@ -112,7 +112,7 @@ class _ShingleSets:
 def _equal_sets(signatures: DataFrame) -> DataFrame:
     """Each document with the first one that has the same non-empty set, and the number of those that have it."""
     documents = signatures.select("doc_id", "n_shingles", "digest")
-    twins = stored(
+    twins = stored_narrow(
         documents.where(F.col("n_shingles") > 0)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("representative"), F.count_distinct("doc_id").alias("copies"))
@@ -162,7 +162,7 @@ def _candidate_groups(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     # A group adds no pair if it has one member, or if all its members meet in the same earlier group.
     met_before = (F.min("first_group") == F.max("first_group")) & (F.min("first_group") < F.col("group"))
     useful = groups.groupBy("group").agg(((F.count("*") > 1) & ~met_before).alias("useful")).where("useful")
-    return stored(groups.join(stored(useful), "group", "left_semi").drop("first_group"))
+    return stored_narrow(groups.join(stored_narrow(useful), "group", "left_semi").drop("first_group"))
 
 
 @dataclass(frozen=True)
@@ -178,7 +178,7 @@ class _Tiling:
     def links(self, groups: DataFrame) -> DataFrame:
         """Compare each ``open`` member of a group with all its other members."""
         seats = self._seats(groups).groupBy("doc_id").agg(F.collect_list("seat").alias("seats"))
-        seated = join_by_id(self.texts, stored(seats.join(self.copies, "doc_id")))
+        seated = join_by_id(self.texts, stored_narrow(seats.join(self.copies, "doc_id")))
         with_tokens = f"{seated.drop('text').schema.toDDL()}, tokens array<long>"
         tiled = (
             seated.mapInArrow(self.sets.tokens_for_text, with_tokens)
@@ -197,15 +197,16 @@ class _Tiling:
         First every member meets one slice of its group, which settles small groups and connects the bulk of a
         large one. Then the members outside a large group's main component meet all the others.
         """
-        sized = groups.join(stored(groups.groupBy("group").agg(self._slices(F.lit(True)).alias("slices"))), "group")
+        slices = stored_narrow(groups.groupBy("group").agg(self._slices(F.lit(True)).alias("slices")))
+        sized = groups.join(slices, "group")
         links = self.links(sized.withColumn("open", F.pmod(F.hash("doc_id"), "slices") == 0).drop("slices"))
-        large = stored(sized.where(F.col("slices") > 1).drop("slices"))
+        large = stored_narrow(sized.where(F.col("slices") > 1).drop("slices"))
         if large.isEmpty():
             return links
         placed = large.join(_components(links), "doc_id", "left")
-        placed = stored(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+        placed = stored_narrow(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")))
         shares = placed.groupBy("group", "component_id").count()
-        main = stored(shares.groupBy("group").agg(F.max_by("component_id", "count").alias("main")))
+        main = stored_narrow(shares.groupBy("group").agg(F.max_by("component_id", "count").alias("main")))
         outsiders = placed.join(main, "group").withColumn("open", F.col("component_id") != F.col("main"))
         return links.unionByName(self.links(outsiders))
 
@@ -225,12 +226,12 @@ class _Tiling:
             F.when(is_open, F.pmod(lot, n_open)).otherwise(n_open + F.pmod(lot, n_closed)).alias("slice"),
             F.when(is_open, n_open + n_closed).otherwise(n_open).alias("partners"),
         )
-        return groups.join(stored(counts.where(n_open > 0)), "group").select("doc_id", seat.alias("seat"))
+        return groups.join(stored_narrow(counts.where(n_open > 0)), "group").select("doc_id", seat.alias("seat"))
 
 
 def _components(links: DataFrame) -> DataFrame:
     """The least id that each linked document reaches."""
     edges = links.where(F.col("doc_id") != F.col("root")).select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
-    labels = stored(connected_components(edges))
-    least = stored(labels.groupBy("component").agg(F.min("node").alias("component_id")))
+    labels = stored_narrow(connected_components(edges))
+    least = stored_narrow(labels.groupBy("component").agg(F.min("node").alias("component_id")))
     return labels.join(least, "component").select(F.col("node").alias("doc_id"), "component_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.llm.expressions import word_count
-from calltally.llm.steps import stored
+from calltally.llm.steps import stored_narrow
 
 BISECTIONS = 40
 
@@ -52,8 +52,10 @@ def mix_sources(
     n_tokens = word_count(F.col("text")) if tokens is None else tokens.cast("long")
     # Wrapped in a struct, a null source joins like any other.
     counted = docs.select("doc_id", F.struct("source").alias("key"), n_tokens.alias("n_tokens"))
-    sized = stored(counted.where(F.col("doc_id").isNotNull()).distinct()).where(F.col("n_tokens") > 0)
-    sources = stored(sized.groupBy("key").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("source_tokens")))
+    sized = stored_narrow(counted.where(F.col("doc_id").isNotNull()).distinct()).where(F.col("n_tokens") > 0)
+    sources = stored_narrow(
+        sized.groupBy("key").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("source_tokens"))
+    )
 
     # However many sources there are, N tokens make fewer than the square root of 2 N distinct sizes.
     sizes = _SourceSizes(dict(sources.groupBy("source_tokens").count().collect()))
@@ -116,7 +118,7 @@ def _draws(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
         return F.sum(tokens).over(shuffled.rowsBetween(Window.unboundedPreceding, 0)) - F.col(tokens)
 
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.sqrt("n_docs")))
-    placed = stored(
+    placed = stored_narrow(
         sized.join(plan, "key")
         .select("key", block.alias("block"), "doc_id", "n_tokens")
         .withColumn("offset", tokens_before("n_tokens", ["key", "block"], "doc_id"))

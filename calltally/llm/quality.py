@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.llm.quality_evidence import train_classifier
-from calltally.llm.steps import identified_texts, stored
+from calltally.llm.steps import identified_texts, stored_narrow
 
 WELL_WRITTEN_AND_CIVIL = MappingProxyType({"quality": 1, "toxic": 0})
 
@@ -52,7 +52,7 @@ def classify_quality(
     host_key = F.struct(host.alias("host"))
     texts = identified_texts(docs, F.struct(host_key.alias("host_key"), path.alias("path")).alias("site"))
     classifier = train_classifier(texts.drop("site"), labels, wanted, max_examples)
-    scored = stored(classifier.log_odds(texts).dropDuplicates(["doc_id"]))
+    scored = stored_narrow(classifier.log_odds(texts).dropDuplicates(["doc_id"]))
 
     has_words = F.col("n_words") > 0
     alone = [_sigmoid(F.col("log_odds")[number]) for number in range(len(wanted))]
@@ -75,10 +75,10 @@ def with_site_priors(ballots: DataFrame, n_criteria: int) -> DataFrame:
     ``votes`` holds the document's probabilities, and ``voters`` is 1, or 0 for a document that does not count.
     """
     criteria = range(n_criteria)
-    paths = stored(_totals(ballots, F.col("site"), criteria).toDF("site", "path_voters", "path_votes"))
-    per_path = paths.toDF("site", "voters", "votes")
-    hosts = stored(_totals(per_path, F.col("site.host_key"), criteria).toDF("host_key", "host_voters", "host_votes"))
-    sites = stored(paths.join(hosts, F.col("site.host_key") == F.col("host_key")).drop("host_key"))
+    paths = stored_narrow(_totals(ballots, F.col("site"), criteria).toDF("site", "path_voters", "path_votes"))
+    hosts = _totals(paths.toDF("site", "voters", "votes"), F.col("site.host_key"), criteria)
+    hosts = stored_narrow(hosts.toDF("host_key", "host_voters", "host_votes"))
+    sites = stored_narrow(paths.join(hosts, F.col("site.host_key") == F.col("host_key")).drop("host_key"))
 
     voters, *votes = hosts.agg(F.sum("host_voters"), *(F.sum(F.col("host_votes")[each]) for each in criteria)).first()
     rates = [own / voters if voters else 0.5 for own in votes]

@@ -38,6 +38,14 @@ def stored(df: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def stored_narrow(df: DataFrame) -> DataFrame:
+    """Like :func:`stored` for a few values per document or group, in at most one file for each core of the cluster.
+
+    Shuffle partitions are sized for texts, so a file for each would cost far more than the rows in it.
+    """
+    return stored(df.coalesce(df.sparkSession.sparkContext.defaultParallelism))
+
+
 def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
     """Join a narrow table to documents by hashing the narrow side, so that texts are never sorted or spilled.
 
