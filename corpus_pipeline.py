@@ -18,7 +18,7 @@ from calltally.llm.mixing import mix_sources
 from calltally.llm.queries import read_table, score_by_source
 from calltally.llm.secret_examples import starter_forest
 from calltally.llm.secret_scan import redact_secrets
-from calltally.llm.steps import join_by_id, stored
+from calltally.llm.steps import join_by_id, stored, stored_narrow
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -52,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Large sources are thinned and small ones repeated. Repeated rows count once, and texts without words are not drawn.
     """
-    draws = stored(mix_sources(docs).draws.select("doc_id", "epoch", "position"))
+    draws = stored_narrow(mix_sources(docs).draws.select("doc_id", "epoch", "position"))
     return join_by_id(docs.select(*DOCUMENT_COLUMNS).repartition("doc_id").dropDuplicates(["doc_id"]), draws)
 
 
@@ -74,4 +74,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return join_by_id(docs.select(*DOCUMENT_COLUMNS), stored(chosen.select("doc_id")), "left_semi")
+    return join_by_id(docs.select(*DOCUMENT_COLUMNS), stored_narrow(chosen.select("doc_id")), "left_semi")
