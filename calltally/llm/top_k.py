@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-SCORES_PER_PRODUCT = 2**21
+# Few enough for the passes of the selection to stay in the cache and to reuse their memory.
+SCORES_PER_PRODUCT = 2**18
 _LARGEST_LONG = 2**63 - 1
 
 
