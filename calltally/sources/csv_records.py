@@ -22,6 +22,8 @@ LINES_PER_CHUNK = 16384.618
 URI_PREFIX = "^[^/]*:(//[^/]*)?"
 
 _PIECE = ["input", "path", "split", "chunk"]
+# Each input's records lie in a folder of their own. Its name may be a long path, so the folder is named by a hash.
+_FOLDER = "input_hash"
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class CsvRecords:
         """
         pieces = evaluate_once(self._pieces, "positions", csv_syntax.positions_of(F.col("names"), headers))
         readable = pieces.where(F.size(csv_syntax.missing_headers(F.col("positions"), headers)) == 0)
-        records = self._records.join(readable, _PIECE).where(F.col("input") == name)
+        own_folder = self._records.where(F.col(_FOLDER) == F.xxhash64(F.lit(name)))
+        records = own_folder.join(readable, _PIECE).where(F.col("input") == name)
         numbered = records.select(
             "path",
             (F.col("before_in_file") + F.col("offset")).alias("record_no"),
@@ -65,7 +68,10 @@ def plain_path(uri: Column) -> Column:
 
 
 def cut_records(inputs: Mapping[str, DataFrame]) -> CsvRecords:
-    """Find the records in the :func:`scan_lines` of several inputs at once. The text is shuffled one time."""
+    """Find the records in the :func:`scan_lines` of several inputs at once.
+
+    The text is shuffled one time, and reading one input's rows afterwards opens no file of another's.
+    """
     lines = written(union_all(_placed_lines(scan, name) for name, scan in inputs.items()))
     in_order = F.sort_array(F.collect_list("line"))["text"]
     records = written(
@@ -73,8 +79,9 @@ def cut_records(inputs: Mapping[str, DataFrame]) -> CsvRecords:
         .withColumns({"home": F.coalesce("home", F.struct("split", "chunk")), "line": F.struct("split", "row", "text")})
         .groupBy("input", "path", "home.split", "home.chunk")
         .agg(csv_syntax.records_of(F.array_join(in_order, "\n")).alias("records"))
-        .withColumns({"path": plain_path(F.col("path")), "piece_size": F.size("records")})
-        .select(*_PIECE, "piece_size", F.posexplode("records").alias("offset", "record"))
+        .withColumns({"path": plain_path(F.col("path")), "piece_size": F.size("records"), _FOLDER: F.xxhash64("input")})
+        .select(*_PIECE, "piece_size", F.posexplode("records").alias("offset", "record"), _FOLDER),
+        partition=_FOLDER if len(inputs) > 1 else None,
     )
 
     def records_before(window: WindowSpec) -> Column:

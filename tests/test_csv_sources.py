@@ -18,7 +18,7 @@ from calltally.schemas import EXPORT_HEADERS
 from calltally.sources import csv_files, csv_records, site_files
 from calltally.sources.site_folder import read_site_folder
 from calltally.sources.tables import INPUT_SCHEMAS
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.made_up import csv_text, export_row
 
 TRICKY = ["a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", " padded ", "back\\", '\\"', "#1", "📞"]
@@ -213,3 +213,12 @@ def test_a_site_folder_reads_the_same_whether_files_are_held_whole_or_split(spar
     assert_same_rows(delivery.rows, read_with_python(files))
     unreadable = [("mill.csv", "mill", "Reason"), ("quay.csv", "quay", ",".join(EXPORT_HEADERS.values()))]
     assert_same_rows(delivery.unreadable_files, unreadable)
+
+
+def test_an_input_is_read_without_scanning_the_records_of_the_others(spark, tmp_path):
+    for name in ("small", "large"):
+        (tmp_path / f"{name}.csv").write_text(f"Name\n{name}\n")
+    layouts = {str(tmp_path / f"{name}.csv"): {"name": "Name"} for name in ("small", "large")}
+    small, large = csv_files.read_inputs(spark, layouts)
+    assert [row.name for rows in (small, large) for row in rows.collect()] == ["small", "large"]
+    assert "PartitionFilters: [isnotnull(input_hash" in physical_plan(small)
