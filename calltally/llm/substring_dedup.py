@@ -36,10 +36,11 @@ BLOCKS_KEPT_TOGETHER = 16
 VISITORS_PER_COPY = 1024
 ROWS_PER_BATCH = 2048
 
-_BLOCKS = pa.schema(
-    {"shard": pa.int64(), "visiting": pa.bool_(), "doc_id": pa.int64(), "start": pa.int64(), "text": pa.binary()}
-)
-_SPANS = pa.schema(dict.fromkeys(["doc_id", "start", "end"], pa.int64()))
+# Spans belong to a text, not just to its id, which another text may share.
+_TEXT_KEY = ["doc_id", "text_hash"]
+_POSITION = dict.fromkeys([*_TEXT_KEY, "start"], pa.int64())
+_BLOCKS = pa.schema({"shard": pa.int64(), "visiting": pa.bool_(), **_POSITION, "text": pa.binary()})
+_SPANS = pa.schema({**_POSITION, "end": pa.int64()})
 
 
 def remove_repeated_spans(
@@ -57,13 +58,15 @@ def remove_repeated_spans(
     can be removed wrongly.
 
     A null text counts and comes back as empty. Rows without an id are left out. Repeated rows are one document and
-    do not remove each other; of equal texts under different ids, the least id keeps its words. Texts of any length
-    are read whole. An empty table gives no rows, and other columns are ignored.
+    do not remove each other; of equal texts under different ids, the least id keeps its words. Different texts under
+    one id each lose only their own repeats, and what they share with none but each other may stay. Texts of any
+    length are read whole. An empty table gives no rows, and other columns are ignored.
     """
     if min(min_words, shard_blocks, broadcast_shards) < 1:
         raise ValueError("min_words, shard_blocks and broadcast_shards must be at least 1.")
     texts = identified_texts(docs)
     trips = _trips(stored(earlier_blocks(texts, min_words)), shard_blocks, broadcast_shards)
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     cut = partial(_cut_blocks, min_words=min_words)
     blocks = stored(join_by_id(texts, trips).mapInArrow(cut, from_arrow_schema(_BLOCKS)))
 
@@ -78,7 +81,8 @@ def remove_repeated_spans(
         .unionByName(_by_shard(blocks.where(~is_broadcast)).mapInArrow(stream_by_shard, from_arrow_schema(_SPANS)))
     )
     spans = merged_spans(F.collect_set(span(F.col("start"), F.col("end"))))
-    marked = join_by_id(texts, stored(found.groupBy("doc_id").agg(spans.alias("removed_spans"))), "left")
+    removals = stored(found.groupBy(*_TEXT_KEY).agg(spans.alias("removed_spans")))
+    marked = texts.join(removals.hint("shuffle_hash"), _TEXT_KEY, "left")
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS_TYPE)))
     return marked.mapInArrow(_remove, f"doc_id long, n_words long, removed_spans {SPANS_TYPE}, text binary").select(
         "doc_id",
@@ -118,13 +122,14 @@ def _trips(links: DataFrame, shard_blocks: int, broadcast_shards: int) -> DataFr
 
 def _by_shard(blocks: DataFrame) -> DataFrame:
     """Each shard in one task: first its own blocks in reading order, then its visitors."""
-    return blocks.repartition("shard").sortWithinPartitions("shard", "visiting", "doc_id", "start")
+    return blocks.repartition("shard").sortWithinPartitions("shard", "visiting", "doc_id", "start", "text_hash")
 
 
 class _Block(NamedTuple):
     shard: int
     visiting: bool
     doc_id: int
+    text_hash: int
     start: int
     text: bytes
 
@@ -132,9 +137,9 @@ class _Block(NamedTuple):
     def place(self) -> int:
         return (self.doc_id << 32) + self.start
 
-    def repeats_in(self, automaton: SuffixAutomaton, min_words: int) -> Iterator[tuple[int, int, int]]:
+    def repeats_in(self, automaton: SuffixAutomaton, min_words: int) -> Iterator[tuple[int, int, int, int]]:
         for start, end in automaton.repeated_spans(self.text.split(), self.place, min_words):
-            yield self.doc_id, self.start + start, self.start + end
+            yield self.doc_id, self.text_hash, self.start + start, self.start + end
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
@@ -148,7 +153,7 @@ def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    def blocks_of(doc_id: int, text: bytes, trips: Iterable[dict]) -> Iterator[_Block]:
+    def blocks_of(doc_id: int, text: bytes, text_hash: int, trips: Iterable[dict]) -> Iterator[_Block]:
         words = text.split()
         if max(map(len, words), default=0) >= LONG_WORD_BYTES:
             # A digest stands in for an overlong word, which bounds a block in bytes as well as in words.
@@ -156,7 +161,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
         for trip in trips:
             start = trip["block"] * BLOCK_WINDOWS
             own = words[start : start + BLOCK_WINDOWS + min_words - 1]
-            yield _Block(trip["shard"], trip["visiting"], doc_id, start, b" ".join(own))
+            yield _Block(trip["shard"], trip["visiting"], doc_id, text_hash, start, b" ".join(own))
 
     rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
     return _batched((block for row in rows for block in blocks_of(**row)), _BLOCKS)
@@ -179,7 +184,7 @@ def _stream_past_broadcast(
 
 
 def _stream_shards(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    def spans() -> Iterator[tuple[int, int, int]]:
+    def spans() -> Iterator[tuple[int, int, int, int]]:
         for _, blocks in groupby(_blocks(batches), key=lambda block: block.shard):
             automaton = SuffixAutomaton()
             for block in blocks:

@@ -70,3 +70,10 @@ def test_a_bucket_that_arrives_in_portions_links_all_but_the_first_sighting(monk
 
 def test_empty_table(spark):
     assert remove_repeated_spans(as_documents(spark, [])).collect() == []
+
+
+def test_a_text_is_not_cut_for_the_repeats_of_another_with_its_id(spark):
+    passage, clean = (" ".join(f"{letter}{number}" for number in range(200)) for letter in "pc")
+    rows = [(1, passage), (2, passage), (2, clean), (2, f"own words {passage}"), (2, None)]
+    cleaned = remove_repeated_spans(as_documents(spark, rows)).select("doc_id", "n_removed", "text")
+    assert_same_rows(cleaned, [(1, 0, passage), (2, 200, ""), (2, 0, clean), (2, 200, "own words "), (2, 0, "")])
