@@ -35,8 +35,9 @@ def top_k_inner_product(
     lists are merged ``fan_in`` at a time.
 
     Equal scores rank by the smaller id. A row takes no part if its id or vector is null or a component is null or
-    not finite. Shorter vectors, even empty ones, are padded with zeros. Repeated rows count once. An empty table
-    gives no rows, and other columns are ignored.
+    not finite. Shorter vectors, even empty ones, are padded with zeros. Repeated rows count once, and an id with
+    several vectors takes part with the one that sorts first. An empty table gives no rows, and other columns are
+    ignored.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("Need k >= 1 and fan_in >= 2.")
@@ -108,10 +109,14 @@ def _best_of_tile(tile: pa.Table, k: int, exclude_self: bool) -> pa.Table:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in rising order, and their vectors."""
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    values = rows["vector"].combine_chunks().flatten().to_numpy()
-    return ids, values.reshape(len(rows), len(values) // max(len(rows), 1))[firsts]
+    """The distinct ids in rising order, each with its least vector, so that all tiles and retries choose alike."""
+    row_ids, values = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy()
+    vectors = values.reshape(len(rows), len(values) // max(len(rows), 1))
+    ids, chosen = np.unique(row_ids, return_index=True)
+    if len(ids) < len(row_ids):
+        order = np.lexsort([*vectors.T[::-1], row_ids])
+        chosen = order[np.searchsorted(row_ids[order], ids)]
+    return ids, vectors[chosen]
 
 
 def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:

@@ -53,3 +53,11 @@ def test_empty_tables_and_a_lone_vector(spark):
     none, one = as_vectors(spark, []), as_vectors(spark, [(1, [1, 2])])
     for queries, corpus in [(none, none), (none, one), (one, none), (one, one)]:
         assert top_k_inner_product(queries, corpus).collect() == []
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_an_id_with_several_vectors_takes_part_with_the_least_in_any_order_of_rows(spark, direction):
+    rows = [(1, [1, 0]), (2, [5, 0]), (2, [1, 7]), (2, [1, 9])][::direction]
+    vectors = literal_table(spark, rows, "vec_id long, embedding array<long>")
+    queries = literal_table(spark, [(9, [1, 1])], "vec_id long, embedding array<long>")
+    assert_same_rows(top_k_inner_product(queries, vectors), [(9, 1, 2, 8), (9, 2, 1, 1)])
