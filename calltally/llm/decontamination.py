@@ -60,7 +60,8 @@ def find_contamination(
 
     A null or empty text has no words, so it neither is hit nor hits. Documents without an id are left out; an
     item without one hits but is not listed. Repeated rows count once, and items with equal windows are all
-    listed. Texts of any length are read whole. An empty benchmark hits nothing. Other columns are ignored.
+    listed. Different texts under one id are one document, as long as the longest and hit wherever any of them is.
+    Texts of any length are read whole. An empty benchmark hits nothing. Other columns are ignored.
     """
     if not (0 < containment <= 1 and 1 <= shingle <= window):
         raise ValueError("Need 0 < containment <= 1 and 1 <= shingle <= window.")

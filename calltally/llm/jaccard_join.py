@@ -54,8 +54,9 @@ def similarity_classes(
     ``slice_size``, the documents on one side of a tile, never change the result.
 
     A null or blank text has no shingles and no links. Rows without an id are left out, and repeated rows count
-    once. A similarity equal to the threshold links. Texts of any length are read whole. An empty table gives no
-    rows, and other columns are ignored.
+    once. An id should name one text: with several sets it gets a row for each, and their classes may merge.
+    A similarity equal to the threshold links. Texts of any length are read whole. An empty table gives no rows,
+    and other columns are ignored.
     """
     if not (0 < threshold <= 1 and min(n, orders, slice_size) >= 1):
         raise ValueError("Need 0 < threshold <= 1, and n, orders and slice_size of at least 1.")

@@ -46,7 +46,7 @@ def classify_quality(
     A null or wordless text is not kept and does not weigh on its site. A null host or path is one like any other. Rows
     without an id are left out, repeated rows count once, and equal texts of one site get equal scores. Texts of any
     length are read whole. Without bad examples a criterion passes all, and without documents there are no rows.
-    Other columns are ignored.
+    An id should name one text: of several, any one is scored. Other columns are ignored.
     """
     # Wrapped in structs, null hosts and paths join like any others.
     host_key = F.struct(host.alias("host"))

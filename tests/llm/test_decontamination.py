@@ -63,3 +63,9 @@ def test_empty_tables(spark):
 def test_senseless_settings_are_refused(spark):
     with pytest.raises(ValueError, match="containment"):
         find_contamination(as_documents(spark, []), as_benchmark(spark, []), containment=0)
+
+
+def test_an_id_with_several_texts_is_hit_wherever_one_of_them_is(spark):
+    docs = as_documents(spark, [(1, "some words"), (1, "a clean and longer text"), (1, None)])
+    found = find_contamination(docs, as_benchmark(spark, [(7, "some words")]))
+    assert_same_rows(found, [(1, 5, 2, [(0, 2)], ["7"], True)])
