@@ -3,6 +3,7 @@
 Each window of a benchmark item is a set of shingles at known offsets. A stretch of a document that
 holds enough of them must hold one of the rarest few, the window's prefix (Chaudhuri, Ganti and
 Kaushik, ICDE 2006). So only prefix tokens are joined, and only stretches that fit are verified.
+A window that many items share, such as their instructions, is joined and verified once for all of them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from calltally.frames import evaluate_once
 from calltally.llm.expressions import SPANS_TYPE, covered, merged_spans, span
 from calltally.llm.rarity import RarityOrder, rarity_order
-from calltally.llm.steps import identified_texts, stored
+from calltally.llm.steps import identified_texts, stored, stored_narrow
 from calltally.llm.words import ALPHANUMERIC, Words, chunks
 
 # The screen of prefix tokens never takes more than 32 MiB. A fuller one lets more shingles through to the join.
@@ -71,13 +72,11 @@ def find_contamination(
     )
     order = rarity_order(texts, ALPHANUMERIC, shingle)
     choose = partial(_prefixes, order=order, window=window, shingle=shingle, containment=Fraction(str(containment)))
-    prefixes = stored(items.mapInArrow(choose, from_arrow_schema(_PREFIXES)).distinct())
+    prefixes, item_sets = _pooled(stored_narrow(items.mapInArrow(choose, from_arrow_schema(_PREFIXES)).distinct()))
     scan = partial(_scan, screen=_Screen.of(prefixes), window=window, shingle=shingle)
     scanned = stored(texts.mapInArrow(scan, from_arrow_schema(_SCANNED)))
 
-    hits = _occurrences(scanned, prefixes).groupBy("doc_id").agg(
-        merged_spans(F.collect_set("span")).alias("hit_spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
+    hits = _hits(_occurrences(scanned, prefixes), item_sets)
     sizes = scanned.groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
     hit_spans = F.coalesce("hit_spans", F.array().cast(SPANS_TYPE))
     n_hit, share = F.col("n_hit"), Fraction(str(min_hit_share))
@@ -94,6 +93,30 @@ def find_contamination(
     )
 
 
+def _pooled(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The prefixes of distinct windows, each with a key for the ``item_set`` that has the window, and each set's items.
+
+    A set is named by its least item and a hash of all, so that it is never gathered in one place.
+    """
+    entry = prefixes.drop("item_id").columns
+    key = F.struct(F.min("item_id").alias("least"), F.bit_xor(F.xxhash64("item_id")).alias("digest"))
+    pooled = stored_narrow(prefixes.groupBy(*entry).agg(key.alias("item_set")))
+    return pooled, stored_narrow(prefixes.join(pooled, entry).select("item_set", "item_id").distinct())
+
+
+def _hits(occurrences: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """The ``hit_spans`` and ``item_ids`` of each document that is hit. It meets a set once, however often it is hit."""
+    spans, sets = merged_spans(F.collect_set("span")), F.collect_set("item_set")
+    hits = stored_narrow(occurrences.groupBy("doc_id").agg(spans.alias("hit_spans"), sets.alias("item_sets")))
+    items = (
+        hits.select("doc_id", F.explode("item_sets").alias("item_set"))
+        .join(item_sets, "item_set")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return hits.drop("item_sets").join(items, "doc_id")
+
+
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Join on prefix tokens, keep the windows that fit around the token, and compare their words."""
     length, width, start = F.col("length"), F.col("width"), F.col("position") - F.col("offset")
@@ -112,7 +135,7 @@ def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
         lambda first: F.array_min(F.slice("agrees", first, width.cast("int"))),
     )
     verified = compared.where(F.size(in_place) >= F.col("needed"))
-    return verified.select("doc_id", "item_id", span(start, start + length).alias("span"))
+    return verified.select("doc_id", "item_set", span(start, start + length).alias("span"))
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from calltally.frames import literal_table
 from calltally.llm import decontamination
@@ -69,3 +70,19 @@ def test_an_id_with_several_texts_is_hit_wherever_one_of_them_is(spark):
     docs = as_documents(spark, [(1, "some words"), (1, "a clean and longer text"), (1, None)])
     found = find_contamination(docs, as_benchmark(spark, [(7, "some words")]))
     assert_same_rows(found, [(1, 5, 2, [(0, 2)], ["7"], True)])
+
+
+def test_instructions_that_all_items_share_are_verified_once_and_list_every_item(spark, monkeypatch):
+    instructions = " ".join(f"i{number}" for number in range(20))
+    items = [(number, f"{instructions} question{number}") for number in range(2000)]
+    docs = [(doc_id, f"{instructions} stop " * 5) for doc_id in range(30)]
+    occurrences, summarise = [], decontamination._hits
+
+    def counting(found, item_sets):
+        occurrences.append(found.count())
+        return summarise(found, item_sets)
+
+    monkeypatch.setattr(decontamination, "_hits", counting)
+    found = find_contamination(as_documents(spark, docs), as_benchmark(spark, items))
+    assert_same_rows(found.select("doc_id", "n_hit", F.size("item_ids")), [(doc_id, 100, 2000) for doc_id, _ in docs])
+    assert occurrences == [30 * 5 * 8]
