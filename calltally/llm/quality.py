@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.llm.quality_evidence import train_classifier
-from calltally.llm.steps import identified_texts, stored_narrow
+from calltally.llm.steps import identified_texts, least_row_per_id, stored_narrow
 
 WELL_WRITTEN_AND_CIVIL = MappingProxyType({"quality": 1, "toxic": 0})
 
@@ -46,13 +46,13 @@ def classify_quality(
     A null or wordless text is not kept and does not weigh on its site. A null host or path is one like any other. Rows
     without an id are left out, repeated rows count once, and equal texts of one site get equal scores. Texts of any
     length are read whole. Without bad examples a criterion passes all, and without documents there are no rows.
-    An id should name one text: of several, any one is scored. Other columns are ignored.
+    An id with several texts is judged by the worst that has words. Other columns are ignored.
     """
     # Wrapped in structs, null hosts and paths join like any others.
     host_key = F.struct(host.alias("host"))
     texts = identified_texts(docs, F.struct(host_key.alias("host_key"), path.alias("path")).alias("site"))
     classifier = train_classifier(texts.drop("site"), labels, wanted, max_examples)
-    scored = stored_narrow(classifier.log_odds(texts).dropDuplicates(["doc_id"]))
+    scored = stored_narrow(_worst_of_each_id(classifier.log_odds(texts)))
 
     has_words = F.col("n_words") > 0
     alone = [_sigmoid(F.col("log_odds")[number]) for number in range(len(wanted))]
@@ -99,6 +99,12 @@ def with_site_priors(ballots: DataFrame, n_criteria: int) -> DataFrame:
     return ballots.join(sites, "site").select(*ballots.columns, F.array(*bounded).alias("priors"))
 
 
+def _worst_of_each_id(scored: DataFrame) -> DataFrame:
+    """One row per id, whatever the order of the rows: that with words whose weakest criterion has the lowest odds."""
+    order = (F.col("n_words") == 0).alias("wordless"), F.array_min("log_odds").alias("weakest")
+    return least_row_per_id(scored.select(*order, "*")).select(*scored.columns)
+
+
 def _totals(ballots: DataFrame, key: Column, criteria: range) -> DataFrame:
     return ballots.groupBy(key).agg(F.sum("voters"), F.array(*(F.sum(F.col("votes")[each]) for each in criteria)))
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.llm.steps import stored
+from calltally.llm.steps import least_row_per_id, stored
 from calltally.llm.words import ALPHANUMERIC, Words, chunks
 
 LEXICON_SIZE = 2048
@@ -81,7 +81,7 @@ def train_classifier(
 
     At most ``max_examples`` labelled documents are used, chosen by the hash of their id. That bounds the broadcast of
     their labels and the few numbers per document that are collected. A null label says nothing, and where
-    the labels of one document disagree, it counts as bad.
+    the labels of one document disagree, it counts as bad. Of several texts under one id, the least is the example.
     """
     verdicts = F.array(*(F.min((F.col(name) == value).cast("double")) for name, value in wanted.items()))
     chosen = (
@@ -91,7 +91,7 @@ def train_classifier(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = stored(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
+    examples = stored(least_row_per_id(texts.join(F.broadcast(chosen), "doc_id")))
     usage = stored(examples.mapInArrow(_word_usage, "key long, good array<long>, bad array<long>"))
     lexicons = [_telling_words(examples, usage, number) for number in range(len(wanted))]
 

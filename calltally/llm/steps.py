@@ -23,6 +23,12 @@ def identified_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def least_row_per_id(df: DataFrame) -> DataFrame:
+    """Of the rows with one ``doc_id``, that whose other columns sort first. Any run and any retry choose the same."""
+    row = F.struct(*df.drop("doc_id").columns)
+    return df.groupBy("doc_id").agg(F.min(row).alias("row")).select("doc_id", "row.*")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """End a step: write its result to the shared checkpoint folder and let Spark free the step's shuffle files.
 

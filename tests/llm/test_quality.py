@@ -87,3 +87,13 @@ def test_empty_tables(spark, corpus):
     docs, labels = corpus
     assert classify(spark, [], labels) == {}
     assert [row.keep for row in classify(spark, docs[:20], []).values()] == [True] * 20
+
+
+def test_an_id_with_several_texts_is_judged_by_its_worst_in_any_order(spark, corpus):
+    docs, labels = corpus
+    good = next(doc[1] for doc, label in zip(docs, labels) if label[1:] == (1, 0))
+    texts = {-1: [good, f"{good} grumblewort"], -2: [f"{good} grumblewort", good], -3: [None, good], -4: [good]}
+    several = [(doc_id, text, "news", "a") for doc_id, own in texts.items() for text in own]
+    scores = classify(spark, docs[:600] + several, labels[:600])
+    assert [scores[doc_id].keep for doc_id in texts] == [False, False, True, True]
+    assert scores[-1][3:] == pytest.approx(scores[-2][3:]) and scores[-3][3:] == pytest.approx(scores[-4][3:])
