@@ -48,6 +48,7 @@ def mix_sources(
     Documents without an id or without tokens, as with a null or blank text, are never drawn. A null source is a source
     of its own. Repeated rows count once, equal sources get equal weights, and no text is cut. An empty table gives
     an empty mixture, and other columns are ignored. A budget above ``max_epochs`` times the corpus is a ``ValueError``.
+    Rows of one id that differ in source or length are drawn as separate documents, within a source the shorter first.
     """
     n_tokens = word_count(F.col("text")) if tokens is None else tokens.cast("long")
     # Wrapped in a struct, a null source joins like any other.
@@ -114,7 +115,7 @@ def _draws(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """A source of n documents has √n blocks of √n, so that no running total in a hot source spans more rows."""
 
     def tokens_before(tokens: str, within: list[str], name: str) -> Column:
-        shuffled = Window.partitionBy(*within).orderBy(F.xxhash64(F.lit(seed), *within, name), name)
+        shuffled = Window.partitionBy(*within).orderBy(F.xxhash64(F.lit(seed), *within, name), name, tokens)
         return F.sum(tokens).over(shuffled.rowsBetween(Window.unboundedPreceding, 0)) - F.col(tokens)
 
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.sqrt("n_docs")))

@@ -69,3 +69,10 @@ def test_equal_sources_are_read_once_and_long_texts_are_counted_whole(spark):
 def test_an_empty_table_with_token_counts_of_its_own(spark):
     mixture = mix_sources(as_documents(spark, []), tokens=F.length("text"), budget_tokens=10)
     assert mixture.draws.collect() == mixture.sources.collect() == []
+
+
+def test_different_rows_of_one_id_are_drawn_apart_and_the_shorter_first(spark):
+    rows = [(1, "one two three", "web"), (1, "one", "web")]
+    for ordered in (rows, rows[::-1]):
+        draws = mix_sources(as_documents(spark, ordered)).draws
+        assert_same_rows(draws.select("n_tokens", "position"), [(1, 0.125), (3, 0.625)])
