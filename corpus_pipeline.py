@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 Parquet tables with ``documents``, ``labels`` and ``benchmark``.
 
 In every stage, columns other than those of ``documents`` are dropped and an empty table gives an empty table. The
-stages that choose documents drop rows without a ``doc_id``, and treat repeated rows of one id alike.
+stages that choose documents drop rows without a ``doc_id``, and keep or drop the rows of one id together. Where only
+one of those can stay, it is that whose text sorts first.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from calltally.llm.mixing import mix_sources
 from calltally.llm.queries import read_table, score_by_source
 from calltally.llm.secret_examples import starter_forest
 from calltally.llm.secret_scan import redact_secrets
-from calltally.llm.steps import join_by_id, stored, stored_narrow
+from calltally.llm.steps import join_by_id, least_row_per_id, stored, stored_narrow
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -31,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the least id, from each group of exact or near copies. Blank texts are not copies."""
     classes = similarity_classes(docs, count_links=False)
-    return _only(docs, classes.where(F.col("doc_id") == F.col("component_id"))).dropDuplicates(["doc_id"])
+    return least_row_per_id(_only(docs, classes.where(F.col("doc_id") == F.col("component_id"))))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Large sources are thinned and small ones repeated. Repeated rows count once, and texts without words are not drawn.
     """
     draws = stored_narrow(mix_sources(docs).draws.select("doc_id", "epoch", "position"))
-    return join_by_id(docs.select(*DOCUMENT_COLUMNS).repartition("doc_id").dropDuplicates(["doc_id"]), draws)
+    return join_by_id(least_row_per_id(docs.select(*DOCUMENT_COLUMNS).repartition("doc_id")), draws)
 
 
 STAGES = [
