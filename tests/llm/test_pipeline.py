@@ -108,3 +108,11 @@ def test_the_later_stages_take_null_texts_and_ids_of_their_own(spark, small_dir)
 
 def test_an_empty_corpus_passes_through_every_stage(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, tables_with(literal_table(spark, [], SCHEMA), small_dir, tmp_path)).isEmpty()
+
+
+def test_of_several_texts_under_one_id_the_least_stays(spark, small_dir):
+    texts = [(1, "first text"), (1, "second text"), (2, "yet another"), (2, "one more")]
+    docs = literal_table(spark, [(doc_id, text, "en", "web", len(text)) for doc_id, text in texts], SCHEMA)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix):
+        kept = stage(spark, docs, small_dir).select("doc_id", "text").collect()
+        assert sorted(map(tuple, kept)) == [(1, "first text"), (2, "one more")]
