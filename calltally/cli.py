@@ -98,7 +98,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Stage a night's CSV exports and merge them into the fact table."""
-    exports = stack_feeds(csv_files.read_feeds(spark, args.input_dir, args.feeds))
+    exports = csv_files.read_exports(spark, args.input_dir, args.feeds)
     incremental.nightly_refresh(_warehouse(spark, args), exports, args.batch)
 
 

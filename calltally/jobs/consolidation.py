@@ -58,7 +58,7 @@ def consolidate_exports(
     """
     delivery = csv_files.read_delivery(spark, input_dir, feeds)
     agents = listed_agents(delivery.org_chart)
-    screened = standardize.screened_once(standardize.screen(delivery.exports()))
+    screened = standardize.screened_once(standardize.screen(delivery.exports))
     (rows_read, rows_rejected), calls = in_parallel(
         spark,
         lambda: _count_intake(screened, feeds),

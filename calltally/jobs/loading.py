@@ -133,7 +133,7 @@ def rebuild(warehouse: Warehouse, delivery: Delivery) -> None:
 
     Raises ``LoadRefused`` after staging if the load is refused, so the staged rows can be examined.
     """
-    load_staging(warehouse, delivery.exports())
+    load_staging(warehouse, delivery.exports)
     load_warehouse(warehouse, warehouse.read(STAGING), delivery.org_chart, delivery.managers)
     publish_views(warehouse)
 

@@ -139,7 +139,7 @@ def raw_load_violations(staging: DataFrame, delivery: Delivery) -> DataFrame:
         FACT.name: staging.withColumnRenamed("source_system", "winning_source"),
         DIM_AGENT.name: delivery.org_chart.withColumn(STATUS, F.lit(MAPPED)),
         DIM_MANAGER.name: delivery.managers,
-        STAGING.name: delivery.exports().withColumnRenamed("agent_id", "agent_id_raw"),
+        STAGING.name: delivery.exports.withColumnRenamed("agent_id", "agent_id_raw"),
     }
     constraints = {
         FACT.name: rules(FACT, "primary_key", "not_null", "foreign_key", "positive_duration"),

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from calltally.errors import LayoutError, MissingColumns
 from calltally.functions.text import parse_integer
 from calltally.schemas import EXPORT_HEADERS, EXTRACT_COLUMNS, EXTRACT_SCHEMA, FEEDS, MANAGER_HEADERS, ORG_CHART_HEADERS
-from calltally.sources.csv_records import cut_records, scan_lines
+from calltally.sources.csv_records import CsvRecords, cut_records, scan_lines
 from calltally.sources.feeds import Delivery
 from calltally.storage.files import Location
 
@@ -34,6 +34,11 @@ def read_inputs(spark: SparkSession, layouts: Mapping[str, Mapping[str, str]]) -
     Files may differ in column order, quoting and line ends. ``line_no`` rises in reading order, by file name and then
     by position. Raises ``MissingColumns`` if a file's header lacks a column, or if no file of an input has a header.
     """
+    records = _checked_records(spark, layouts)
+    return [_rows_of(records, path, headers) for path, headers in layouts.items()]
+
+
+def _checked_records(spark: SparkSession, layouts: Mapping[str, Mapping[str, str]]) -> CsvRecords:
     records = cut_records({path: scan_lines(spark, path) for path in layouts})
     wanted = F.coalesce(*[F.when(F.col("input") == path, F.lit(list(own.values()))) for path, own in layouts.items()])
     lacking = F.array_except(wanted, "names")
@@ -42,7 +47,11 @@ def read_inputs(spark: SparkSession, layouts: Mapping[str, Mapping[str, str]]) -
     for path, headers in layouts.items():
         if fault := faults.get(path, (path, list(headers.values()))):
             raise MissingColumns(*fault)
-    return [records.rows(path, headers).drop("path", "record_no") for path, headers in layouts.items()]
+    return records
+
+
+def _rows_of(records: CsvRecords, path: str, headers: Mapping[str, str]) -> DataFrame:
+    return records.rows([path], headers).select("line_no", *headers)
 
 
 def read_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
@@ -73,24 +82,37 @@ def find_input(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{found[0]}"
 
 
-def read_feeds(spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS) -> dict[str, DataFrame]:
-    """The named call feeds in a folder, in the order given."""
-    return _read_named(spark, folder, dict.fromkeys(feeds, EXPORT_HEADERS))
+def read_exports(spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """The named call feeds in a folder as one table, with their ``source`` and ``feed_no`` in the order given."""
+    paths = _find_inputs(spark, folder, feeds)
+    return _stacked(_checked_records(spark, dict.fromkeys(paths, EXPORT_HEADERS)), feeds, paths)
 
 
 def read_delivery(spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS) -> Delivery:
     """The call feeds, ``org_chart`` and ``manager_reference`` in a folder."""
-    staff = {"org_chart": ORG_CHART_HEADERS, "manager_reference": MANAGER_HEADERS}
-    inputs = _read_named(spark, folder, dict.fromkeys(feeds, EXPORT_HEADERS) | staff)
-    org_chart, managers = (inputs.pop(name) for name in staff)
-    return Delivery(inputs, _with_agent_numbers(org_chart), managers)
-
-
-def _read_named(spark: SparkSession, folder: str, layouts: Mapping[str, Mapping[str, str]]) -> dict[str, DataFrame]:
-    by_path = {find_input(spark, folder, name): headers for name, headers in layouts.items()}
-    if len(by_path) < len(layouts):
-        raise LayoutError(f"Some of {', '.join(layouts)} name the same input in {folder}")
-    return dict(zip(layouts, read_inputs(spark, by_path)))
+    *paths, org_chart, managers = _find_inputs(spark, folder, [*feeds, "org_chart", "manager_reference"])
+    staff = {org_chart: ORG_CHART_HEADERS, managers: MANAGER_HEADERS}
+    records = _checked_records(spark, dict.fromkeys(paths, EXPORT_HEADERS) | staff)
+    return Delivery(
+        feeds,
+        _stacked(records, feeds, paths),
+        _with_agent_numbers(_rows_of(records, org_chart, ORG_CHART_HEADERS)),
+        _rows_of(records, managers, MANAGER_HEADERS),
+    )
+
+
+def _find_inputs(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    paths = [find_input(spark, folder, name) for name in names]
+    if len(set(paths)) < len(paths):
+        raise LayoutError(f"Some of {', '.join(names)} name the same input in {folder}")
+    return paths
+
+
+def _stacked(records: CsvRecords, feeds: Sequence[str], paths: list[str]) -> DataFrame:
+    """The feeds share a layout, so one scan and one join parse them all, however many there are."""
+    feed_no = (F.array_position(F.lit(paths), F.col("input")) - 1).cast("int")
+    origin = F.lit(list(feeds))[feed_no].alias("source"), feed_no.alias("feed_no")
+    return records.rows(paths, EXPORT_HEADERS).select(*origin, "line_no", *EXPORT_HEADERS)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

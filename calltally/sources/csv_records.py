@@ -7,7 +7,7 @@ record. Those join the chunk before them, and the pieces that result can be pars
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -37,16 +37,17 @@ class CsvRecords:
         """The ``input``, ``path`` and column ``names`` of each file that has a header."""
         return self._pieces.where(F.col("before_in_file") == 0).select("input", "path", "names")
 
-    def rows(self, name: str, headers: Mapping[str, str]) -> DataFrame:
-        """The records of one input's files that have all the headers, bound by each file's own.
+    def rows(self, inputs: Sequence[str], headers: Mapping[str, str]) -> DataFrame:
+        """The records of these inputs' files that have all the headers, bound by each file's own, in one scan.
 
-        ``record_no`` counts from 1 in each ``path``. ``line_no`` rises through the input, by path and then position.
+        ``record_no`` counts from 1 in each ``path``. ``line_no`` rises through each ``input``, by path and position.
         """
         pieces = evaluate_once(self._pieces, "positions", csv_syntax.positions_of(F.col("names"), headers))
         readable = pieces.where(F.size(csv_syntax.missing_headers(F.col("positions"), headers)) == 0)
-        own_folder = self._records.where(F.col(_FOLDER) == F.xxhash64(F.lit(name)))
-        records = own_folder.join(readable, _PIECE).where(F.col("input") == name)
+        own_folders = self._records.where(F.col(_FOLDER).isin(*[F.xxhash64(F.lit(name)) for name in inputs]))
+        records = own_folders.join(readable, _PIECE).where(F.col("input").isin(*inputs))
         numbered = records.select(
+            "input",
             "path",
             (F.col("before_in_file") + F.col("offset")).alias("record_no"),
             (F.col("before_in_input") + F.col("offset")).alias("line_no"),
@@ -54,7 +55,7 @@ class CsvRecords:
             csv_syntax.fields_of(F.col("record")).alias("fields"),
         )
         values = csv_syntax.values_at(F.col("fields"), F.col("positions"), headers)
-        return numbered.where(F.col("record_no") > 0).select("path", "record_no", "line_no", *values)
+        return numbered.where(F.col("record_no") > 0).select("input", "path", "record_no", "line_no", *values)
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +73,7 @@ def cut_records(inputs: Mapping[str, DataFrame]) -> CsvRecords:
 
     The text is shuffled one time, and reading one input's rows afterwards opens no file of another's.
     """
-    lines = written(union_all(_placed_lines(scan, name) for name, scan in inputs.items()))
+    lines = written(_with_quote_states(union_all(_placed_lines(scan, name) for name, scan in inputs.items())))
     in_order = F.sort_array(F.collect_list("line"))["text"]
     records = written(
         lines.join(written(_continued_chunks(lines)), _PIECE, "left")
@@ -100,26 +101,25 @@ def cut_records(inputs: Mapping[str, DataFrame]) -> CsvRecords:
 
 
 def _placed_lines(scan: DataFrame, name: str) -> DataFrame:
-    """Each line with its chunk, and the state it ends in (1 for inside quotes) from outside and from inside them."""
-    text = F.col("text")
-
-    def state_after(opening: str, unchanged: int) -> Column:
-        in_quotes = csv_syntax.ends_in_quotes(F.concat(F.lit(opening), text))
-        return F.when(text.contains('"'), in_quotes.cast("int")).otherwise(unchanged)
-
+    """Each line with its file, its split and its chunk."""
     return scan.select(
         F.lit(name).alias("input"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("text"),
-    ).withColumns(
-        {
-            "chunk": F.floor(F.col("row") / LINES_PER_CHUNK),
-            "from_outside": state_after("", 0),
-            "from_inside": state_after('"', 1),
-        }
-    )
+    ).withColumn("chunk", F.floor(F.col("row") / LINES_PER_CHUNK))
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add the state that each line ends in (1 for inside quotes), from outside and from inside them."""
+    text = F.col("text")
+
+    def state_after(opening: str, unchanged: int) -> Column:
+        in_quotes = csv_syntax.ends_in_quotes(F.concat(F.lit(opening), text))
+        return F.when(text.contains('"'), in_quotes.cast("int")).otherwise(unchanged)
+
+    return lines.withColumns({"from_outside": state_after("", 0), "from_inside": state_after('"', 1)})
 
 
 def _continued_chunks(lines: DataFrame) -> DataFrame:

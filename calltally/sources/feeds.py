@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.frames import union_all
+from calltally.frames import literal_table, union_all
 
 
 def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,18 +21,17 @@ def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Call feeds as text, in reading order, with the org chart and the list of managers."""
+    """The names of some call feeds and their stacked rows as text, with the org chart and the list of managers."""
 
-    feeds: Mapping[str, DataFrame]
+    feeds: Sequence[str]
+    exports: DataFrame
     org_chart: DataFrame
     managers: DataFrame
 
-    def exports(self) -> DataFrame:
-        return stack_feeds(self.feeds)
-
     def row_counts(self) -> DataFrame:
         """Each input's number of rows before any cleaning; an empty input counts 0."""
-        inputs = {**self.feeds, "org_chart": self.org_chart, "manager_reference": self.managers}
-        return union_all(
-            rows.agg(F.lit(name).alias("source"), F.count("*").alias("row_count")) for name, rows in inputs.items()
-        )
+        staff = {"org_chart": self.org_chart, "manager_reference": self.managers}
+        tagged = [rows.select(F.lit(name).alias("source")) for name, rows in staff.items()]
+        ones = union_all([self.exports.select("source"), *tagged]).withColumn("rows", F.lit(1))
+        zeros = literal_table(ones.sparkSession, [(name, 0) for name in (*self.feeds, *staff)], ones.schema)
+        return ones.union(zeros).groupBy("source").agg(F.sum("rows").alias("row_count"))

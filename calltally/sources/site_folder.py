@@ -26,7 +26,7 @@ def read_site_folder(spark: SparkSession, folder: str) -> SiteDelivery:
     origin = [file_name.alias("file_name"), F.regexp_extract(file_name, SITE_PATTERN, 1).alias("site_name")]
     files = _listed_files(scan).join(records.headers(), "path", "left")
     return SiteDelivery(
-        records.rows(root, EXPORT_HEADERS).select(*origin, "record_no", *EXPORT_HEADERS),
+        records.rows([root], EXPORT_HEADERS).select(*origin, "record_no", *EXPORT_HEADERS),
         files.select(*origin, F.coalesce("names", F.array()).alias("names")),
     )
 

@@ -49,7 +49,7 @@ class InputTables:
         return stack_feeds(self._feeds(feeds))
 
     def delivery(self) -> Delivery:
-        return Delivery(self._feeds(FEEDS), self.org_chart(), self.managers())
+        return Delivery(FEEDS, self.exports(), self.org_chart(), self.managers())
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's files as they arrive. By default a micro-batch takes all that are waiting."""

@@ -19,7 +19,7 @@ from calltally.sources import csv_files, csv_records, site_files
 from calltally.sources.site_folder import read_site_folder
 from calltally.sources.tables import INPUT_SCHEMAS
 from tests.comparing import assert_same_rows, physical_plan
-from tests.made_up import csv_text, export_row
+from tests.made_up import csv_text, export_row, write_delivery
 
 TRICKY = ["a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", " padded ", "back\\", '\\"', "#1", "📞"]
 
@@ -92,9 +92,9 @@ def test_line_numbers_follow_file_names_and_positions(spark, tmp_path):
 def test_a_missing_column_or_input_is_a_layout_error(spark, tmp_path):
     (tmp_path / "old_enterprise_calls.csv").write_text("CallRef,AgentID\nC1,A1\n")
     with pytest.raises(LayoutError, match="CallDate"):
-        csv_files.read_feeds(spark, str(tmp_path), ["enterprise"])
+        csv_files.read_exports(spark, str(tmp_path), ["enterprise"])
     with pytest.raises(LayoutError, match="north_east"):
-        csv_files.read_feeds(spark, str(tmp_path), ["north_east"])
+        csv_files.read_exports(spark, str(tmp_path), ["north_east"])
 
 
 def test_each_file_of_a_feed_is_bound_by_its_own_header_and_line_ends(spark, tmp_path):
@@ -222,3 +222,14 @@ def test_an_input_is_read_without_scanning_the_records_of_the_others(spark, tmp_
     small, large = csv_files.read_inputs(spark, layouts)
     assert [row.name for rows in (small, large) for row in rows.collect()] == ["small", "large"]
     assert "PartitionFilters: [isnotnull(input_hash" in physical_plan(small)
+
+
+def test_all_feeds_are_parsed_in_one_scan_and_numbered_in_the_order_given(spark, tmp_path):
+    feeds = {"north_east": [export_row("a")], "enterprise": [export_row("b"), export_row("c")]}
+    folder = write_delivery(tmp_path / "in", feeds)
+    delivery = csv_files.read_delivery(spark, folder, ["enterprise", "west_south", "north_east"])
+    expected = [("enterprise", 0, 1, "b"), ("enterprise", 0, 2, "c"), ("north_east", 2, 1, "a")]
+    assert_same_rows(delivery.exports.select("source", "feed_no", "line_no", "call_ref"), expected)
+    assert physical_plan(delivery.exports).count("PartitionFilters: [input_hash") == 1
+    counts = {"enterprise": 2, "west_south": 0, "north_east": 1, "org_chart": 3, "manager_reference": 2}
+    assert dict(delivery.row_counts().collect()) == counts
