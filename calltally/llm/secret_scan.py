@@ -50,6 +50,27 @@ def corpus_dictionary(docs: DataFrame, size: int = 4096) -> list[str]:
     return [row.word for row in commonest.collect() if row.word] + PLACEHOLDER_WORDS
 
 
+def contexts(candidates: Column, gaps: Column) -> Column:
+    """For each candidate, the ``CONTEXT_CHARACTERS`` characters of the text ``before`` and ``after`` it.
+
+    They run on through other candidates, as a long key name is one itself. They are joined from the neighbouring
+    pieces, because finding each offset in a UTF-8 text would take quadratic time on a long one.
+    """
+    width = F.lit(CONTEXT_CHARACTERS)
+    tails = F.transform(candidates, lambda found, number: F.right(F.concat(gaps[number], found), width))
+    heads = F.transform(candidates, lambda found, number: F.left(F.concat(found, gaps[number + 1]), width))
+
+    def around(edges: Column, number: Column) -> Column:
+        # No candidate is empty, so as many neighbours as characters always fill the window.
+        earlier = F.slice(edges["tails"], F.greatest(number - width, F.lit(0)) + 1, F.least(number, width))
+        later = F.slice(edges["heads"], number + 2, width)
+        before, after = F.concat_ws("", earlier, gaps[number]), F.concat_ws("", gaps[number + 1], later)
+        return F.struct(F.right(before, width).alias("before"), F.left(after, width).alias("after"))
+
+    both = F.struct(tails.alias("tails"), heads.alias("heads"))
+    return let(both, lambda edges: F.transform(candidates, lambda _, number: around(edges, number)))
+
+
 def features(candidate: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]) -> Column:
     """A struct of numbers that describes a candidate, the text on either side of it and the path of its document."""
     length, lower = F.length(candidate), F.lower(candidate)
@@ -159,12 +180,10 @@ def redact_secrets(
     Every row gives one row, repeated or not, and needs no id. A null or empty text stays as it is, and a null path is
     empty. Texts of any length are read whole, and an empty table gives no rows.
     """
-    text, context = F.col("text"), F.lit(CONTEXT_CHARACTERS)
-    candidates, gaps = F.col("candidates"), F.col("gaps")
+    text, candidates, gaps = F.col("text"), F.col("candidates"), F.col("gaps")
 
-    def describe(candidate: Column, number: Column) -> Column:
-        before, after = F.right(gaps[number], context), F.left(gaps[number + 1], context)
-        return features(candidate, before, after, F.col("path"), forest.dictionary)
+    def describe(candidate: Column, context: Column) -> Column:
+        return features(candidate, context["before"], context["after"], F.col("path"), forest.dictionary)
 
     def finding(score: Column, number: Column) -> Column:
         length = F.length(candidates[number])
@@ -174,7 +193,7 @@ def redact_secrets(
     steps = {
         "candidates": F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 0),
         "gaps": F.when(F.size(candidates) > 0, F.split(text, CANDIDATE)),
-        "described": F.transform(candidates, describe),
+        "described": F.zip_with(candidates, contexts(candidates, gaps), describe),
         "scores": forest.scores("described"),
         "ends": running_totals(widths),
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import string
 import uuid
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from calltally.frames import literal_table
 from calltally.llm.queries import read_table
 from calltally.llm.secret_examples import starter_forest
-from calltally.llm.secret_scan import PLACEHOLDER_WORDS, redact_secrets, train_forest
+from calltally.llm.secret_scan import CANDIDATE, PLACEHOLDER_WORDS, contexts, redact_secrets, train_forest
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, with_clutter
 
@@ -61,6 +62,37 @@ def test_held_out_secrets_are_masked_and_look_alikes_are_not(spark, forest):
     assert sum(masked) / len(masked) >= 0.98 and sum(spared) / len(spared) >= 0.98
 
 
+def test_values_under_long_key_names_are_masked_and_the_names_stay(spark, forest):
+    # The values are made up for the test.
+    rng, cases = random.Random(5), []
+    for _ in range(10):
+        cases += [
+            ('AWS_SECRET_ACCESS_KEY="{}"', noise(rng, BASE62, 40)),
+            ('DATABASE_PASSWORD="{}"', noise(rng, HEX, 32)),
+            ("export PAYMENT_SERVICE_TOKEN={}", noise(rng, HEX, 40)),
+            ('"oauth_client_secret": "{}",', noise(rng, BASE62, 32)),
+            ('DATABASE_PASSWORD="{0}"\nAWS_SECRET_ACCESS_KEY="{0}"\n', noise(rng, HEX, 40)),
+            (f'RELEASE_FILE_CHECKSUM="{noise(rng, HEX, 40)}"', None),
+        ]
+    files = as_files(spark, [(number, around.format(value), "web") for number, (around, value) in enumerate(cases)])
+    scanned = sorted(redact_secrets(files, forest, path=F.col("path")).collect())
+    wrong = [row.text for row, (around, _) in zip(scanned, cases, strict=True) if row.text != around.format("<SECRET>")]
+    assert len(wrong) == 0
+
+
+def test_contexts_are_the_characters_of_the_text_whatever_candidates_lie_in_them(spark):
+    # Made-up credentials, from tightly packed to far apart.
+    rng = random.Random(6)
+    pieces = ["key=abcdef ", 'DATABASE_PASSWORD="', "x://a:abcd@", " wörd 😀 ", " " * 60, noise(rng, HEX, 70) + ";"]
+    texts = ["", "key=abcdef," * 70, *(noise(rng, pieces, length) for length in range(1, 200, 9))]
+    cut = {"found": F.regexp_extract_all("text", F.lit(CANDIDATE), 0), "gaps": F.split("text", CANDIDATE)}
+    files = as_files(spark, [(0, text, "") for text in texts]).withColumns(cut)
+    for row in files.withColumn("contexts", contexts(F.col("found"), F.col("gaps"))).collect():
+        ends = accumulate(len(gap + found) for gap, found in zip(row.gaps, row.found))
+        sides = [(row.text[: end - len(found)], row.text[end:]) for end, found in zip(ends, row.found)]
+        assert row.contexts == [(before[-48:], after[:48]) for before, after in sides]
+
+
 def test_a_forest_learns_from_triaged_findings_that_a_path_makes_the_difference(spark):
     rng = random.Random(2)
     paths = ["config/prod.yaml", "tests/data.py"] * 60
