@@ -1,11 +1,11 @@
-"""The document classifier behind the quality filter: logistic regression on a text's shape and its telling words."""
+"""The document classifier behind the quality filter: logistic regression on a text's shape, words and their parts."""
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.llm.steps import least_row_per_id, stored
-from calltally.llm.words import ALPHANUMERIC, Words, chunks
+from calltally.llm.words import ALPHANUMERIC, Words, chunks, combine
 
 LEXICON_SIZE = 2048
 # The G statistic that a word must reach to count as telling; chance gets there about once in 20,000 words.
@@ -24,6 +24,7 @@ NEWTON_STEPS = 25
 PADDING_BYTES = 60
 
 _WORD_BITS = 44
+_CELL_BITS = 20
 _CHARACTER_CLASSES = [
     characters.encode()
     for characters in (string.ascii_uppercase, string.digits, string.punctuation.translate(dict.fromkeys(b".,'-")))
@@ -45,11 +46,40 @@ class Lexicon:
         return [np.log1p(np.bincount(owners[known], np.maximum(sign * weights, 0), n_texts)) for sign in (1, -1)]
 
 
+@dataclass(frozen=True)
+class Fragments:
+    """For each hash cell of character n-grams, in how many of the good and of the bad examples it occurs.
+
+    Through these every word counts, also one that is too rare for the lexicon or that no example holds.
+    Most cells have the same few ``counts``, so each pair of them is kept once.
+    """
+
+    pair_of_cell: np.ndarray
+    counts: np.ndarray
+    n_good: int
+    n_bad: int
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """Three rows of weights by pair of counts: without one bad example, without one good one, and with all."""
+        rows = []
+        for left_out in np.array([(0, 1), (1, 0), (0, 0)]):
+            counts, totals = self.counts - left_out[:, None], (self.n_good, self.n_bad) - left_out
+            rows.append(_shrunk_log_odds(*np.maximum(counts, 0), *np.maximum(totals, 0)))
+        return np.array(rows, np.float32)
+
+    def strongest(self, cells: np.ndarray, sizes: np.ndarray, row: int) -> np.ndarray:
+        """For words with ``sizes`` cells each, how strongly the best speaks for a document and the worst against it."""
+        weights, firsts = self.weights[row][self.pair_of_cell[cells]], np.cumsum(sizes) - sizes
+        return np.maximum([np.maximum.reduceat(weights, firsts), -np.minimum.reduceat(weights, firsts)], 0)
+
+
 @dataclass(frozen=True)
 class Criterion:
-    """One trained judgement, such as "is well written": its lexicon, its coefficients and the labels' log odds."""
+    """One trained judgement, such as "is well written": its word evidence, coefficients and the labels' log odds."""
 
     lexicon: Lexicon
+    fragments: Fragments
     coefficients: np.ndarray
     base_log_odds: float
 
@@ -66,7 +96,7 @@ class DocumentClassifier:
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             criteria = list(self.criteria.values())
             for chunk in chunks(batches):
-                n_words, features = _features(chunk, [criterion.lexicon for criterion in criteria])
+                n_words, features = _features(chunk, [(each.lexicon, each.fragments) for each in criteria])
                 scores = np.column_stack([own @ each.coefficients for own, each in zip(features, criteria)])
                 judged = chunk.drop_columns("text").append_column("n_words", pa.array(n_words))
                 yield judged.append_column("log_odds", pa.array(list(scores)))
@@ -93,19 +123,21 @@ def train_classifier(
     )
     examples = stored(least_row_per_id(texts.join(F.broadcast(chosen), "doc_id")))
     usage = stored(examples.mapInArrow(_word_usage, "key long, good array<long>, bad array<long>"))
-    lexicons = [_telling_words(examples, usage, number) for number in range(len(wanted))]
+    totals = [_label_counts(examples, number) for number in range(len(wanted))]
+    lexicons = [_telling_words(usage, number, *own) for number, own in enumerate(totals)]
+    models = list(zip(lexicons, _count_fragments(examples, totals)))
 
     described = examples.mapInArrow(
-        partial(_describe, lexicons=lexicons), "doc_id long, criterion long, good double, features array<double>"
+        partial(_describe, models=models), "doc_id long, criterion long, good double, features array<double>"
     )
     rows = described.toArrow().sort_by("doc_id")
-    width = _features(pa.record_batch({"text": [b""]}), lexicons)[1][0].shape[1]
+    width = _features(pa.record_batch({"text": [b""]}), models)[1][0].shape[1]
     criteria = {}
-    for number, (name, lexicon) in enumerate(zip(wanted, lexicons)):
+    for number, (name, model) in enumerate(zip(wanted, models)):
         own = rows.filter(rows["criterion"].to_numpy() == number)
         good, features = own["good"].to_numpy(), own["features"].combine_chunks().flatten().to_numpy()
         base_log_odds = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
-        criteria[name] = Criterion(lexicon, _fit_logistic(features.reshape(-1, width), good), base_log_odds)
+        criteria[name] = Criterion(*model, _fit_logistic(features.reshape(-1, width), good), base_log_odds)
     return DocumentClassifier(criteria)
 
 
@@ -116,8 +148,40 @@ def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> _WORD_BITS, pairs & (2**_WORD_BITS - 1)
 
 
-def _features(chunk: pa.RecordBatch, lexicons: Sequence[Lexicon]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The texts' numbers of words, and for each lexicon a matrix of features whose first column is 1."""
+def _cells(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash cells of the chosen words' fragments, and how many each word has."""
+    hashes, sizes = words.fragments(chosen)
+    return (hashes >> (64 - _CELL_BITS)).view(np.int64), sizes
+
+
+def _fragment_evidence(
+    words: Words, tables: Sequence[Fragments], labels: np.ndarray | None
+) -> Iterator[list[np.ndarray]]:
+    """For each table, the damped sum and the greatest of what a text's words say for it, and of what they say against.
+
+    An example with a label is left out of the counts that judge it, or its rare fragments would give the label away.
+    """
+    _, firsts, numbers = np.unique(words.hashes, return_index=True, return_inverse=True)
+    cells, sizes = _cells(words, firsts)
+    n_texts = len(words.counts)
+    for number, table in enumerate(tables):
+        if labels is None:
+            strengths = table.strongest(cells, sizes, -1)[:, numbers]
+        else:
+            if_bad, if_good = (table.strongest(cells, sizes, label)[:, numbers] for label in (0, 1))
+            strengths = np.where(labels[number][words.owners] == 1, if_good, if_bad)
+        columns = []
+        for own in strengths:
+            greatest = np.zeros(n_texts, own.dtype)
+            np.maximum.at(greatest, words.owners, own)
+            columns += [np.log1p(np.bincount(words.owners, own, n_texts)), greatest]
+        yield columns
+
+
+def _features(
+    chunk: pa.RecordBatch, models: Sequence[tuple[Lexicon, Fragments]], labels: np.ndarray | None = None
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The texts' numbers of words, and for each criterion a matrix of features whose first column is 1."""
     texts = chunk["text"].to_pylist()
     words = Words(texts, ALPHANUMERIC)
     owners, keys = _distinct_words(words)
@@ -137,7 +201,9 @@ def _features(chunk: pa.RecordBatch, lexicons: Sequence[Lexicon]) -> tuple[np.nd
         repeats / padded_words,
         *np.sqrt(shares),
     ]
-    return words.counts, [np.column_stack(shape + lexicon.evidence(owners, keys, len(texts))) for lexicon in lexicons]
+    whole = [lexicon.evidence(owners, keys, len(texts)) for lexicon, _ in models]
+    parts = _fragment_evidence(words, [fragments for _, fragments in models], labels)
+    return words.counts, [np.column_stack(shape + of_words + of_parts) for of_words, of_parts in zip(whole, parts)]
 
 
 def _labels(chunk: pa.RecordBatch) -> np.ndarray:
@@ -158,10 +224,55 @@ def _word_usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns)
 
 
-def _telling_words(examples: DataFrame, usage: DataFrame, number: int) -> Lexicon:
-    """The words whose use differs most between good and bad documents, by a G test (Dunning, 1993)."""
+def _fragment_usage(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """For each hash cell that a task meets, in how many good and how many bad documents it is, by criterion."""
+    counts = np.zeros((len(names), 2**_CELL_BITS), np.int32)
+    for chunk in chunks(batches):
+        words = Words.of(chunk, ALPHANUMERIC)
+        chosen = np.unique(combine(words.hashes, words.owners.view(np.uint64)), return_index=True)[1]
+        cells, sizes = _cells(words, chosen)
+        pairs = np.sort((np.repeat(words.owners[chosen], sizes) << _CELL_BITS) | cells)
+        owners, cells = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 2**_CELL_BITS)
+        for row, members in zip(counts, (own == value for own in _labels(chunk) for value in (1, 0))):
+            row += np.bincount(cells[members[owners]], minlength=len(row))
+    met = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+    yield from pa.table([met, *counts[:, met]], ["cell", *names]).to_batches(2**16)
+
+
+def _count_fragments(examples: DataFrame, totals: Sequence[tuple[int, int]]) -> list[Fragments]:
+    """The fragments of all words of all examples, by criterion. The number of cells bounds what is collected."""
+    names = [f"{label}_{number}" for number in range(len(totals)) for label in ("good", "bad")]
+    schema = ", ".join(f"{name} int" for name in ["cell", *names])
+    usage = examples.mapInArrow(partial(_fragment_usage, names=names), schema)
+    summed = usage.groupBy("cell").agg(*(F.sum(name).cast("int").alias(name) for name in names)).toArrow()
+    tables = []
+    for number, (n_good, n_bad) in enumerate(totals):
+        good, bad = (summed[f"{label}_{number}"].to_numpy().astype(np.int64) for label in ("good", "bad"))
+        packed = np.zeros(2**_CELL_BITS, np.int64)
+        packed[summed["cell"].to_numpy()] = good * (n_bad + 1) + bad
+        pairs, places = np.unique(packed, return_inverse=True)
+        counts = np.array(np.divmod(pairs, n_bad + 1))
+        tables.append(Fragments(places.astype(np.min_scalar_type(len(pairs))), counts, n_good, n_bad))
+    return tables
+
+
+def _shrunk_log_odds(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int) -> np.ndarray:
+    """The log odds ratio, times a belief that it is not chance, which is a half where a word would be telling."""
+    rate = (good + bad) / max(n_good + n_bad, 1)
+    cells = [(good, n_good * rate), (bad, n_bad * rate)]
+    cells += [(n_good - good, n_good * (1 - rate)), (n_bad - bad, n_bad * (1 - rate))]
+    statistic = 2 * sum(seen * np.log(np.maximum(seen, 1) / np.where(seen, expected, 1)) for seen, expected in cells)
+    weight = np.log((good + 0.5) / (n_good - good + 0.5)) - np.log((bad + 0.5) / (n_bad - bad + 0.5))
+    return weight * (good + bad > 0) * (1 + np.tanh((statistic - LEAST_G_STATISTIC) / 4)) / 2
+
+
+def _label_counts(examples: DataFrame, number: int) -> tuple[int, int]:
     label = F.col("good")[number]
-    n_good, n_bad = examples.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
+    return tuple(examples.agg(F.count_if(label == 1), F.count_if(label == 0)).first())
+
+
+def _telling_words(usage: DataFrame, number: int, n_good: int, n_bad: int) -> Lexicon:
+    """The words whose use differs most between good and bad documents, by a G test (Dunning, 1993)."""
     good, bad = F.col("good"), F.col("bad")
     rate = (good + bad) / max(n_good + n_bad, 1)
     cells = [(good, n_good * rate), (bad, n_bad * rate)]
@@ -180,10 +291,13 @@ def _telling_words(examples: DataFrame, usage: DataFrame, number: int) -> Lexico
     return Lexicon(np.array([key for key, _ in telling], np.int64), np.array([own for _, own in telling], np.float64))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], lexicons: Sequence[Lexicon]) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batches: Iterator[pa.RecordBatch], models: Sequence[tuple[Lexicon, Fragments]]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        n_words, features = _features(chunk, lexicons)
-        for number, (good, own) in enumerate(zip(_labels(chunk), features)):
+        labels = _labels(chunk)
+        n_words, features = _features(chunk, models, labels)
+        for number, (good, own) in enumerate(zip(labels, features)):
             rows = {"doc_id": chunk["doc_id"], "criterion": [number] * len(chunk), "good": good, "features": list(own)}
             yield pa.record_batch(rows).filter((n_words > 0) & ~np.isnan(good))
 

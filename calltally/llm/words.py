@@ -15,6 +15,7 @@ SPACE = 0x20
 CHUNK_BYTES = 2**20
 ROW_BYTES = 16
 LONG_WORD_BYTES = 64
+SHORTEST_FRAGMENT = 3
 
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 # The increment and the multipliers of SplitMix64.
@@ -106,6 +107,21 @@ class Words:
             counts[short] = 1
         return hashes, np.concatenate([[0], np.cumsum(counts)])
 
+    def fragments(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all runs of three to eight bytes in the chosen words, and how many each word has.
+
+        A word includes the space on either side of it, so its beginning and its end differ from its middle.
+        """
+        eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
+        starts, ends = self._starts[chosen] - 1, self._ends[chosen] + 1
+        n_places = ends - starts - SHORTEST_FRAGMENT + 1
+        word = np.repeat(np.arange(len(chosen)), n_places)
+        places = np.arange(len(word)) + (starts - np.cumsum(n_places) + n_places)[word]
+        lengths = np.arange(SHORTEST_FRAGMENT, 9)
+        fits = lengths <= (ends[word] - places)[:, None]
+        runs = (eights[places, None] & _FIRST_BYTES[lengths])[fits]
+        return combine(runs, _GOLDEN), np.bincount(word, fits.sum(axis=1), len(chosen)).astype(np.int64)
+
     def passage(self, first: int, end: int) -> bytes:
         """Words ``first`` up to ``end``, with one or more spaces between them."""
         return self._data[self._starts[first] : self._ends[end - 1]]

@@ -61,6 +61,19 @@ def test_held_out_documents_and_odd_rows(any_spark, corpus):
     assert on_new_host.quality_prior == pytest.approx(0.74, abs=0.03)
 
 
+def test_words_that_no_example_holds_count_by_their_parts(spark):
+    # Each made-up insult occurs once, so none can enter a lexicon of whole words.
+    rng, docs, labels = random.Random(3), [], []
+    for doc_id in range(900):
+        words, toxic = prose(rng, rng.randrange(30, 200)), doc_id % 7 == 0
+        rare = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=13))
+        docs.append((doc_id, " ".join([*words, "grumble" + rare[7:] if toxic else rare]), "news", "a"))
+        labels.append((doc_id, 1, int(toxic)))
+    scores = classify(spark, docs, labels[:600])
+    rejected = [[not scores[doc_id].keep for doc_id, _, toxic in labels[600:] if toxic == own] for own in (0, 1)]
+    assert sum(rejected[1]) / len(rejected[1]) >= 0.98 and sum(rejected[0]) / len(rejected[0]) <= 0.01
+
+
 def priors_of(spark, groups):
     """The prior of the first document of each group ``(host, path, documents, good ones)``, which is a bad one."""
     rows = [(((host,), path), n, 1, [float(n >= of - good)]) for host, path, of, good in groups for n in range(of)]

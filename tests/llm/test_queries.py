@@ -54,3 +54,5 @@ def test_quality_on_held_out_labels_of_the_sample_corpus(spark, medium_dir):
     assert sum((row.quality_passes >= 0.5) == row.quality for row in scores) / len(scores) >= 0.98
     assert sum((row.toxic_passes < 0.5) == row.toxic for row in scores) / len(scores) >= 0.93
     assert sum(clean) / len(clean) >= 0.98
+    caught = [row.toxic_passes < 0.5 for row in scores if row.toxic]
+    assert sum(caught) / len(caught) >= 0.85
