@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import hashlib
-import hmac
-import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltally.frames import union_all
+from calltally.frames import evaluate_once, literal_table, union_all
 from calltally.llm.expressions import let, woven
 from calltally.llm.pii_entities import (
     DIGIT_KINDS,
     GIVEN_NAMES,
     SURNAME_ENDING,
     GivenNames,
-    all_names,
     describe,
     luhn_remainder,
     mention_pattern,
+    paired_words,
+    with_given_names,
     with_short_forms,
 )
 from calltally.llm.steps import restored, set_aside, stored
@@ -46,7 +45,7 @@ _ALPHABETS = {
 }
 
 
-def replace_pii(docs: DataFrame, key: bytes, *, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
+def replace_pii(docs: DataFrame, key: bytes, *, given_names: GivenNames | DataFrame = GIVEN_NAMES) -> DataFrame:
     """Rewrite ``text`` with a surrogate for each name, email address, phone, card or national id number and IP address.
 
     A surrogate keeps the layout, case and script of what it replaces, a card its network and a valid check digit, a
@@ -54,6 +53,9 @@ def replace_pii(docs: DataFrame, key: bytes, *, given_names: GivenNames = GIVEN_
     is written, and two get two. Apart from given names, which trade places, no surrogate is itself found in the
     corpus. Once a text has a full name, its parts are replaced there also when they stand alone.
 
+    A name is found after a title or one of ``given_names``: lists by group, or a table of any size with ``name`` and
+    ``group`` that is joined to the texts' capitalised word pairs. A name in several groups belongs to the least.
+
     Surrogates are drawn by HMAC-SHA-256 under ``key``: the same for the same corpus and key, and not to be traced back
     without it. The key can be read from the query plan, so protect Spark's logs as you do the key.
 
@@ -61,45 +63,55 @@ def replace_pii(docs: DataFrame, key: bytes, *, given_names: GivenNames = GIVEN_
     replacement in order; an input column of that name is replaced. Every row gives one row, repeated or not, and needs
     no id. A null or empty text stays as it is, texts of any length are read whole, and an empty table gives no rows.
     """
-    if any(len(set(names)) < 2 for names in given_names.values()):
-        raise ValueError("Each group of given names needs at least two.")
-    pattern, text = mention_pattern(given_names), F.col("text")
-    rows, has_mention = set_aside(docs, "text"), F.coalesce(text.rlike(pattern), F.lit(False))
-
-    # Only texts with a mention are stored and shuffled; all others pass straight from a second scan.
-    own_pattern = F.col("own_pattern")
-    found = F.transform(F.regexp_extract_all(text, own_pattern, 0), lambda mention: describe(mention, given_names))
+    if not isinstance(given_names, DataFrame):
+        listed = [(name, group) for group, names in given_names.items() for name in names]
+        given_names = literal_table(docs.sparkSession, listed, "name string, group string")
+    successors, text = _successors(given_names, key), F.col("text")
+    rows, may_mention = set_aside(docs, "text"), F.coalesce(text.rlike(mention_pattern()), F.lit(False))
+
+    # Only texts that may hold a mention are stored and shuffled; all others pass straight from a second scan.
+    suspects = stored(rows.where(may_mention).withColumn("row_id", F.monotonically_increasing_id()))
+    swaps = (
+        suspects.select("row_id", F.explode_outer(paired_words(text)).alias("name"))
+        .join(successors, "name")
+        .groupBy("row_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "successor"))).alias("swaps"))
+    )
+    own_names, own_pattern = F.map_keys("swaps"), F.col("own_pattern")
+    named = suspects.join(swaps.hint("shuffle_hash"), "row_id", "left")
+    described = F.transform(F.regexp_extract_all(text, own_pattern, 0), lambda mention: describe(mention, own_names))
+    found = F.transform(described, lambda each: each.withField("head", _swapped(each["head"], F.col("swaps"))))
     affected = stored(
-        rows.where(has_mention)
-        .withColumn("own_pattern", with_short_forms(text, pattern))
-        .withColumns({"row_id": F.monotonically_increasing_id(), "gaps": F.split(text, own_pattern), "mentions": found})
-        .drop("text", "own_pattern")
+        evaluate_once(named, "own_pattern", with_short_forms(text, with_given_names(own_names)))
+        .withColumns({"gaps": F.split(text, own_pattern), "mentions": found})
+        .drop("text", "own_pattern", "swaps")
     )
     mentions = affected.select("row_id", F.posexplode("mentions")).select("row_id", "pos", "col.*")
-    surrogates = assign_surrogates(mentions.where(F.col("value") != ""), key, given_names)
-    written = F.concat(_swapped(F.col("head"), key, given_names), _laid_out(F.col("surrogate")), "tail")
+    surrogates = assign_surrogates(mentions.where(F.col("value") != ""), key, successors)
+    written = F.concat("head", _laid_out(F.col("surrogate")), "tail")
     replacements = (
         mentions.join(surrogates, ["kind", "canonical"], "left")
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "kind", written.alias("surrogate")))).alias("new"))
     )
     entities = F.transform(F.filter("new", lambda each: each["kind"].isNotNull()), lambda each: each.dropFields("pos"))
-    new_text = woven(F.col("gaps"), F.col("new.surrogate"))
-    rewritten = restored(affected.join(replacements, "row_id"), docs, text=new_text, entities=entities)
-    untouched = restored(rows.where(~has_mention), docs, text=text, entities=F.array().cast(ENTITIES_TYPE))
+    new_text = F.coalesce(woven(F.col("gaps"), F.col("new.surrogate")), F.col("gaps")[0])
+    joined, none = affected.join(replacements, "row_id", "left"), F.array().cast(ENTITIES_TYPE)
+    rewritten = restored(joined, docs, text=new_text, entities=F.coalesce(entities, none))
+    untouched = restored(rows.where(~may_mention), docs, text=text, entities=none)
     return rewritten.union(untouched)
 
 
-def assign_surrogates(mentions: DataFrame, key: bytes, given_names: GivenNames) -> DataFrame:
+def assign_surrogates(mentions: DataFrame, key: bytes, given_names: DataFrame) -> DataFrame:
     """One ``surrogate`` for each distinct ``kind`` and ``canonical`` value, unlike every real value and all others.
 
     Each entity proposes one per attempt. A free proposal goes to the least entity that makes it; the rest try again.
     """
     entity = ["kind", "canonical"]
     pending = stored(mentions.select(*entity).distinct())
-    taken, assigned = [pending.toDF("kind", "surrogate")], []
-    surrogate, lower_names = F.col("surrogate"), [name.lower() for name in all_names(given_names)]
-    passes_for_another_name = surrogate.isin(lower_names) | surrogate.rlike(f"^[^@]{{2,}}{SURNAME_ENDING}$")
+    reserved = given_names.select(F.lit("name").alias("kind"), F.lower("name").alias("surrogate"))
+    taken, assigned = [pending.toDF("kind", "surrogate"), reserved], []
+    passes_for_another_name = F.col("surrogate").rlike(f"^[^@]{{2,}}{SURNAME_ENDING}$")
     for attempt in range(MAX_ATTEMPTS):
         winners = stored(
             pending.select(*entity, F.explode(F.array(_proposal(key, attempt))).alias("surrogate"))
@@ -176,11 +188,18 @@ def _laid_out(surrogate: Column) -> Column:
     return F.coalesce(F.when(F.col("kind").isin(*DIGIT_KINDS), spaced).otherwise(capitalised), F.lit(""))
 
 
-def _swapped(words: Column, key: bytes, given_names: GivenNames) -> Column:
-    """Each given name becomes the next of its group in a keyed order: never itself, and never the same as another."""
-    lots = {name: hmac.digest(key, name.encode(), "sha256") for name in all_names(given_names)}
-    rings = [sorted(set(names), key=lots.get) for names in given_names.values()]
-    successors = {name: following for ring in rings for name, following in zip(ring, ring[1:] + ring[:1])}
-    table = F.from_json(F.lit(json.dumps(successors)), "map<string,string>")
+def _successors(given_names: DataFrame, key: bytes) -> DataFrame:
+    """Each ``name`` with its ``successor``, the next of its group in a keyed order: never itself, nor another's."""
+    names = given_names.select("name", "group").dropna().groupBy("name").agg(F.min("group").alias("group"))
+    ring = Window.partitionBy("group").orderBy(keyed_digest(key, F.col("name")))
+    following = F.coalesce(F.lead("name").over(ring), F.first("name").over(ring))
+    successors = stored(names.select("name", following.alias("successor")))
+    if not successors.where(F.col("name") == F.col("successor")).isEmpty():
+        raise ValueError("Each group of given names needs at least two.")
+    return successors
+
+
+def _swapped(words: Column, table: Column) -> Column:
+    """The words, with each given name replaced as the map ``table`` says."""
     swapped = F.transform(F.split(words, " "), lambda word: F.coalesce(F.try_element_at(table, word), word))
     return F.array_join(swapped, " ")

@@ -14,8 +14,32 @@ GivenNames = Mapping[str, Sequence[str]]
 
 # Common given names by script and the gender that they usually signal. A name is only replaced by one of its own group.
 GIVEN_NAMES: GivenNames = {
-    "Latin, feminine": "Alice Camille Emma Hannah Isabel Julia Laura Lucia Maria Mary Olivia Sarah Sophie".split(),
-    "Latin, masculine": "Carlos Daniel David Hugo James John Lukas Michael Pablo Paul Peter Pierre Thomas".split(),
+    "Latin, feminine": (
+        "Abigail Agnieszka Aisha Alice Amanda Amelia Amy Ana Andrea Angela Anjali Ann Anna Anne Ashley Barbara Betty "
+        "Birgit Brenda Brigitte Camille Carmen Carol Carolyn Catherine Charlotte Cheryl Chiara Chloe Chloé Christina "
+        "Christine Claire Claudia Cristina Cynthia Céline Danielle Deborah Debra Denise Diana Diane Dolores Donna "
+        "Doris Dorothy Elena Elizabeth Emily Emma Evelyn Fatima Frances Francesca Françoise Gabriela Giulia Gloria "
+        "Hannah Heather Heike Helen Helga Hélène Ingrid Isabel Isabella Isabelle Jacqueline Jane Janet Janice "
+        "Jennifer Jessica Joan Josefa Joyce Judith Judy Julia Julie Karen Karin Katarzyna Katharina Katherine "
+        "Kathleen Kathryn Kayla Kelly Kimberly Laura Lauren Leila Lena Linda Lisa Lucia Lucía Léa Manon Margaret "
+        "Maria Marie Marilyn Marta Martha Mary María Megan Mei Melissa Mia Michelle Monika Monique Nancy Natalie "
+        "Nathalie Nicole Olga Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Ruth Sabine "
+        "Samantha Sandra Sara Sarah Sharon Shirley Sofía Sophia Sophie Stephanie Susan Susanne Sylvie Teresa Theresa "
+        "Ursula Victoria Yuki"
+    ).split(),
+    "Latin, masculine": (
+        "Aaron Adam Ahmed Alain Alan Albert Alejandro Alexander Ali Amit Andreas Andrew André Anthony Antoine Antonio "
+        "Arthur Benjamin Bernard Billy Brandon Brian Bruce Bryan Carl Carlos Charles Christian Christopher Daniel "
+        "David Dennis Diego Dieter Donald Douglas Dylan Edward Elijah Eric Ethan Eugene Felix Fernando Florian "
+        "Francisco Frank François Gabriel Gary George Gerald Giovanni Giuseppe Gregory Hans Harold Henry Hiroshi Hugo "
+        "Ivan Jack Jacob Jacques James Jan Jason Javier Jean Jeffrey Jeremy Jerry Jesse Joe John Jonathan Jorge Jose "
+        "Joseph Joshua José João Juan Julien Justin Jürgen Karl Keith Kenneth Kevin Klaus Krzysztof Kyle Larry "
+        "Laurent Lawrence Liam Logan Louis Luca Lucas Luis Lukas Manfred Manuel Marco Mark Matthew Matthias Mehmet "
+        "Michael Michel Miguel Mohammed Muhammad Nathan Nicholas Nicolas Noah Oliver Omar Pablo Patrick Paul Pedro "
+        "Peter Philip Philippe Pierre Piotr Rafael Rahul Ralph Randy Raymond Richard Robert Roger Ronald Roy Russell "
+        "Ryan Samuel Scott Sean Sergio Stefan Stephen Steven Terry Thomas Timothy Tyler Uwe Vincent Walter Wayne Wei "
+        "Werner William Wolfgang Zachary"
+    ).split(),
     "Cyrillic, feminine": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "Cyrillic, masculine": "Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
     "Greek, feminine": "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
@@ -28,6 +52,9 @@ SURNAME_ENDING = "(?:(?:ов|ев|ин)а?|ский|ская|ος|ου|ης|η|
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 _SURNAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’-]{0,63}+"
+_TITLE = "|".join(map(re.escape, TITLES))
+_NAME_START = rf"(?=[\p{{Lu}}{''.join(title[0] for title in TITLES if title.islower())}])"
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"
 _NUMBERS = {
     "ip": rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])",
@@ -41,28 +68,37 @@ _NUMBERS = {
 DIGIT_KINDS = ("card", "national_id", "phone")
 
 
-def all_names(given_names: GivenNames) -> list[str]:
-    return [name for names in given_names.values() for name in names]
+def mention_pattern(given: str = _CAPITALISED) -> str:
+    """Finds every kind at once. Each repetition is bounded, so the time is linear in the text.
 
-
-def mention_pattern(given_names: GivenNames) -> str:
-    """Finds every kind at once. Each repetition is bounded, so the time is linear in the text."""
-    given = "|".join(map(re.escape, all_names(given_names))) or "(?!)"
-    titles, initials = "|".join(map(re.escape, TITLES)), "".join(title[0] for title in TITLES if title.islower())
-    name = rf"(?=[\p{{Lu}}{initials}])(?:(?:{titles}) (?:(?:{given}) ){{0,2}}|(?:(?:{given}) ){{1,2}}){_SURNAME}"
+    ``given`` is the pattern of a given name; by default, any word that could be one.
+    """
+    name = f"{_NAME_START}(?:(?:{_TITLE}) (?:(?:{given}) ){{0,2}}|(?:(?:{given}) ){{1,2}}){_SURNAME}"
     return f"{_START}(?:{_EMAIL}|(?=[0-9+(])(?:{'|'.join(_NUMBERS.values())})|{name}){_END}"
 
 
-def with_short_forms(text: Column, pattern: str) -> Column:
+def paired_words(text: Column) -> Column:
+    """The distinct words of a text's capitalised pairs, which may overlap. Only these need looking up as names."""
+    pairs = F.regexp_extract_all(text, F.lit(f"{_NAME_START}{_START}(?=((?:{_TITLE}|{_CAPITALISED}) {_SURNAME}))"), 1)
+    return F.array_distinct(F.flatten(F.transform(pairs, lambda pair: F.split(pair, " "))))
+
+
+def with_given_names(names: Column) -> Column:
+    """The pattern of a text in which the array ``names`` was found among the :func:`paired_words`."""
+    alternatives = F.concat_ws("|", F.sort_array(names), F.lit("(?!)"))
+    return F.replace(F.lit(mention_pattern("<given>")), F.lit("<given>"), alternatives)
+
+
+def with_short_forms(text: Column, pattern: Column) -> Column:
     """A text's own pattern, which also finds each part of its full names where that stands alone."""
-    mentions = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
+    mentions = F.array_distinct(F.regexp_extract_all(text, pattern, 0))
     names = F.filter(mentions, lambda mention: _kind(mention) == "name")
     parts = F.array_except(F.flatten(F.transform(names, lambda name: F.split(name, " "))), F.lit(TITLES))
     alternatives = F.array_join(F.array_append(F.sort_array(parts, asc=False), "(?!)"), "|")
-    return F.concat(F.lit(f"{pattern}|{_START}(?=\\p{{Lu}})(?:"), alternatives, F.lit(f"){_END}"))
+    return F.concat(pattern, F.lit(f"|{_START}(?=\\p{{Lu}})(?:"), alternatives, F.lit(f"){_END}"))
 
 
-def describe(mention: Column, given_names: GivenNames) -> Column:
+def describe(mention: Column, given_names: Column) -> Column:
     """A mention as its ``kind``, and as ``head``, ``value`` and ``tail``, of which the value identifies someone.
 
     ``canonical`` is the value without case and layout: the same wherever the same thing is meant. The kind is null
@@ -70,7 +106,7 @@ def describe(mention: Column, given_names: GivenNames) -> Column:
     """
 
     def cut(kind: Column) -> Column:
-        only_given_names = F.substring_index(mention, " ", -1).isin(all_names(given_names))
+        only_given_names = F.array_contains(given_names, F.substring_index(mention, " ", -1))
         parts = (
             F.when(kind.isNull() | ((kind == "name") & only_given_names), "(?s)(.*)()()")
             .when(kind == "name", rf"(.* |)(\S\S+?)({SURNAME_ENDING}?)$")

@@ -13,6 +13,7 @@ from calltally.llm.expressions import WHITE_SPACE
 from calltally.llm.jaccard_join import similarity_classes
 from calltally.llm.mixing import mix_sources
 from calltally.llm.pii import replace_pii
+from calltally.llm.pii_entities import GIVEN_NAMES
 from calltally.llm.quality import classify_quality
 from calltally.llm.secret_examples import starter_forest
 from calltally.llm.secret_scan import redact_secrets
@@ -22,6 +23,8 @@ from calltally.llm.url_filter import judge_urls
 
 # The session setting that holds the key for surrogates. The default is public, so it protects no one.
 SURROGATE_KEY_SETTING, EXAMPLE_KEY = "spark.calltally.surrogateSecret", "example key"
+# The session setting that holds the path of a Parquet table of given names. Without it, only common ones are known.
+GIVEN_NAMES_SETTING = "spark.calltally.givenNames"
 FIXED_POINT_SCALE = 1024
 QUERY_ID_STEP = 100
 URL_RULES = [
@@ -81,7 +84,9 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data, and the list of those."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, EXAMPLE_KEY).encode()
-    replaced = replace_pii(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    path = spark.conf.get(GIVEN_NAMES_SETTING, None)
+    names = spark.read.parquet(path) if path else GIVEN_NAMES
+    replaced = replace_pii(read_table(spark, data_dir, "documents").select("doc_id", "text"), key, given_names=names)
     return replaced.withColumn("n_entities", F.size("entities"))
 
 

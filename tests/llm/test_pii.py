@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from calltally.llm.pii import keyed_digest, replace_pii
 from calltally.llm.pii_entities import GIVEN_NAMES
+from calltally.llm.queries import GIVEN_NAMES_SETTING, pii_surrogates
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, as_documents, with_clutter
 
@@ -102,6 +103,26 @@ def test_odd_rows_look_alikes_long_texts_and_clashing_columns(spark):
     assert_same_rows(result.select("doc_id", "text", "row"), expected)
 
 
+def test_common_names_need_no_title_and_other_capitalised_pairs_stay(spark):
+    named, other = replaced(spark, ["Dear Robert Smith, Jennifer Lee is in New York.", "The United Nations"])
+    assert re.fullmatch(r"Dear \w+ \w+, \w+ \w+ is in New York\.", named.text)
+    assert not re.search("Robert|Smith|Jennifer|Lee", named.text)
+    assert (other.text, other.entities) == ("The United Nations", [])
+
+
+def test_the_query_joins_a_large_table_of_given_names(spark, tmp_path):
+    session = spark.newSession()
+    name = F.concat(F.lit("Z"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    names = session.range(100_000).select("id", name.alias("name"), (F.col("id") % 2).alias("group"))
+    names.write.parquet(str(tmp_path / "names"))
+    texts = {row.id: f"Ask {row.name} Miller." for row in names.where("id % 499 = 0").collect()}
+    as_documents(session, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    session.conf.set(GIVEN_NAMES_SETTING, str(tmp_path / "names"))
+    rows = pii_surrogates(session, str(tmp_path)).collect()
+    assert len({row.text for row in rows}) == len(texts)
+    assert all(set(row.text.split()) & set(texts[row.doc_id].split()) == {"Ask"} for row in rows)
+
+
 def test_empty_table(spark):
     assert replaced(spark, []) == []
 
