@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltally.llm.jaccard_tiles import LINKS_SCHEMA, join_tile, prefix_length
+from calltally.llm.jaccard_tiles import LABELS_SCHEMA, LINKS_SCHEMA, join_tile, label_graph, prefix_length
 from calltally.llm.rarity import RarityOrder, rarity_order
 from calltally.llm.steps import identified_texts, join_by_id, stored, stored_narrow
 from calltally.llm.words import LOWER_CASED, Words, chunks
@@ -233,6 +233,11 @@ class _Tiling:
 def _components(links: DataFrame) -> DataFrame:
     """The least id that each linked document reaches."""
     edges = links.where(F.col("doc_id") != F.col("root")).select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
-    labels = stored_narrow(connected_components(edges))
+    edges = edges.coalesce(links.sparkSession.sparkContext.defaultParallelism)
+    labels = stored_narrow(connected_components(edges, finish=_label_small_graph))
     least = stored_narrow(labels.groupBy("component").agg(F.min("node").alias("component_id")))
     return labels.join(least, "component").select(F.col("node").alias("doc_id"), "component_id")
+
+
+def _label_small_graph(edges: DataFrame) -> DataFrame:
+    return edges.distinct().coalesce(1).mapInArrow(label_graph, LABELS_SCHEMA)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 from calltally.llm.words import combine
 
 LINKS_SCHEMA = "doc_id long, root long, n_links long"
+LABELS_SCHEMA = "node long, component long"
 TOKENS_PER_PRODUCT = 4096
 
 
@@ -39,7 +40,8 @@ def join_tile(tile: pa.Table, threshold: Fraction, orders: int) -> pa.Table:
     pairs &= common * threshold.denominator >= (np.add.outer(sizes, sizes) - common) * threshold.numerator
 
     links = pairs | pairs.T
-    summary = {"doc_id": ids, "root": ids[_least_reachable(links)], "n_links": links @ tile["copies"].to_numpy()}
+    roots = ids[_least_reachable(len(ids), *np.nonzero(links))]
+    summary = {"doc_id": ids, "root": roots, "n_links": links @ tile["copies"].to_numpy()}
     return pa.table(summary).filter(links.any(axis=1))
 
 
@@ -59,6 +61,15 @@ def candidates(sets: Sequence[np.ndarray], pairs: np.ndarray, threshold: Fractio
     return pairs
 
 
+def label_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` of a task's edges ``(a, b)``, with the least node that they connect it to as its ``component``."""
+    if ends := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]:
+        nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
+        edges = numbers.reshape(2, -1)
+        least = _least_reachable(len(nodes), edges.ravel(), edges[::-1].ravel())
+        yield pa.record_batch({"node": nodes, "component": nodes[least]})
+
+
 def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
     lists = column.combine_chunks()
     return np.split(lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()[1:-1])
@@ -85,10 +96,9 @@ def _overlaps(sets: Sequence[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     return common
 
 
-def _least_reachable(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row of its component."""
-    least = np.arange(len(links))
-    sources, targets = np.nonzero(links)
+def _least_reachable(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, and links that are listed in both directions, the least node that each reaches."""
+    least = np.arange(n_nodes)
     while (least[sources] != least[targets]).any():
         np.minimum.at(least, least[sources], least[targets])
         while (least != least[least]).any():

@@ -126,6 +126,8 @@ def train_classifier(
     totals = [_label_counts(examples, number) for number in range(len(wanted))]
     lexicons = [_telling_words(usage, number, *own) for number, own in enumerate(totals)]
     models = list(zip(lexicons, _count_fragments(examples, totals)))
+    # Arrow's pool would otherwise keep the pages of the collected counts for the rest of the application.
+    pa.default_memory_pool().release_unused()
 
     described = examples.mapInArrow(
         partial(_describe, models=models), "doc_id long, criterion long, good double, features array<double>"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,21 @@ from calltally.operators.skew import fits_broadcast
 from calltally.storage.scratch import written
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``, named after an arbitrary member.
 
     In each pass every node merges into its neighbour of least hash, or stays if its own is less. The
     graph shrinks by a constant factor per pass, so a chain of any length takes logarithmically many.
+
+    A pass costs the same plans, threads and broadcasts however few edges are left. So ``finish``, if given,
+    labels the nodes in one step as soon as the graph has shrunk to the size of a broadcast.
     """
     edges = _kept(edges.select("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
+        if finish and fits_broadcast(edges):
+            merges.append(finish(edges))
+            break
         merge = _kept(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         edges = _kept(_edges_between_components(edges, merge))

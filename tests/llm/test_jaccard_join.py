@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from calltally.frames import literal_table
 from calltally.llm import jaccard_join
 from calltally.llm.jaccard_join import similarity_classes
 from calltally.llm.jaccard_tiles import candidates
@@ -71,3 +73,29 @@ def test_each_further_order_removes_candidates_but_no_similar_pair():
 @pytest.mark.parametrize("count_links", [True, False])
 def test_empty_table(spark, count_links):
     assert similarity_classes(as_documents(spark, []), count_links=count_links).collect() == []
+
+
+def chained_links(session, nodes):
+    return literal_table(session, pairwise(nodes), "doc_id long, root long")
+
+
+def test_a_small_graph_takes_few_jobs_however_long_its_chains(spark):
+    def jobs_for(length):
+        nodes, group = random.Random(length).sample(range(length), length), f"chain of {length}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            assert_same_rows(jaccard_join._components(chained_links(spark, nodes)), [(node, 0) for node in nodes])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert max(jobs_for(2), jobs_for(2000)) <= 10
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "4k"])
+def test_components_are_the_same_wherever_the_contraction_ends(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    chains = [random.Random(0).sample(range(-50, 250), 300), [2**63 - 1, 2**62]]
+    links = chained_links(session, chains[0]).union(chained_links(session, chains[1] * 2))
+    assert_same_rows(jaccard_join._components(links), [(node, min(chain)) for chain in chains for node in chain])
