@@ -1,4 +1,4 @@
-"""Size checks that choose between an operator's plain plan and its plan for hot groups.
+"""Size checks that choose between an operator's plain plan and its plan for large inputs and hot groups.
 
 Both plans give the same rows, so these estimates affect speed only.
 """
@@ -18,7 +18,11 @@ from calltally.storage.scratch import checkpoint
 
 HOT_GROUP_ROWS = "spark.calltally.hotGroupRows"
 SMALL_INPUT_BYTES = "spark.calltally.smallInputBytes"
-DEFAULTS = {HOT_GROUP_ROWS: 50_000, SMALL_INPUT_BYTES: 128 * 2**20}
+TASK_ROWS = "spark.calltally.taskRows"
+DEFAULTS = {HOT_GROUP_ROWS: 50_000, SMALL_INPUT_BYTES: 128 * 2**20, TASK_ROWS: 500_000}
+
+# Beyond so many tasks, keeping track of a shuffle's blocks costs more than letting the tasks spill.
+MAX_TASKS = 100_000
 
 # Bounds the broadcast list of hot groups. A group that misses the list holds under 1 / 100,000 of the
 # rows and goes whole through the plain plan.
@@ -49,6 +53,18 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= _setting(df.sparkSession, SMALL_INPUT_BYTES)
 
 
+def tasks_needed(df: DataFrame) -> int | None:
+    """How many tasks must share a table for each to get about ``spark.calltally.taskRows`` rows at most.
+
+    None if the session's own partitions will do. Those are fixed in number or sized by compressed bytes, which says
+    little of the memory that sorting them takes. The rows are counted unless the input is small.
+    """
+    spark = df.sparkSession
+    if is_small(df) or (tasks := math.ceil(df.count() / _setting(spark, TASK_ROWS))) <= 1:
+        return None
+    return min(max(tasks, spark.sparkContext.defaultParallelism), MAX_TASKS)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jconf.autoBroadcastJoinThreshold()

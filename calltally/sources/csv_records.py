@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from calltally.frames import evaluate_once, union_all
+from calltally.operators.skew import tasks_needed
 from calltally.sources import csv_syntax
 from calltally.storage.scratch import written
 
@@ -74,11 +75,17 @@ def cut_records(inputs: Mapping[str, DataFrame]) -> CsvRecords:
     The text is shuffled one time, and reading one input's rows afterwards opens no file of another's.
     """
     lines = written(_with_quote_states(union_all(_placed_lines(scan, name) for name, scan in inputs.items())))
-    in_order = F.sort_array(F.collect_list("line"))["text"]
-    records = written(
+    homed = (
         lines.join(written(_continued_chunks(lines)), _PIECE, "left")
         .withColumns({"home": F.coalesce("home", F.struct("split", "chunk")), "line": F.struct("split", "row", "text")})
-        .groupBy("input", "path", "home.split", "home.chunk")
+        .select("input", "path", "home.split", "home.chunk", "line")
+    )
+    # A task holds all the lines it gathers, and sorts all the records it writes.
+    if tasks := tasks_needed(lines):
+        homed = homed.repartition(tasks, *_PIECE)
+    in_order = F.sort_array(F.collect_list("line"))["text"]
+    records = written(
+        homed.groupBy(*_PIECE)
         .agg(csv_syntax.records_of(F.array_join(in_order, "\n")).alias("records"))
         .withColumns({"path": plain_path(F.col("path")), "piece_size": F.size("records"), _FOLDER: F.xxhash64("input")})
         .select(*_PIECE, "piece_size", F.posexplode("records").alias("offset", "record"), _FOLDER),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from calltally.operators.skew import HOT_GROUP_ROWS, SMALL_INPUT_BYTES
+from calltally.operators.skew import HOT_GROUP_ROWS, SMALL_INPUT_BYTES, TASK_ROWS
 from calltally.session import build_session
 from calltally.storage.warehouse import Warehouse
 from tests import made_up
@@ -38,6 +38,18 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session with one shuffle partition, in which no input is small and a task is to hold about 100 rows."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "100")
+    session.conf.set(HOT_GROUP_ROWS, "50")
+    session.conf.set(SMALL_INPUT_BYTES, "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(params=["spark", "strained_spark"])
 def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     """Runs a test with the plain plans and again with the plans for large, skewed data."""

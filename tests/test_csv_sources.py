@@ -124,6 +124,15 @@ def test_untidy_files_are_split_over_tasks_and_read_as_by_python(
     assert as_feed.collect() == [row[3:] for row in expected]
 
 
+def test_a_long_file_is_cut_into_records_by_tasks_of_bounded_size(cramped_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", 7.618)
+    notes = [f"note\n{number}" for number in range(1000)]
+    (tmp_path / "notes.csv").write_text("Note\n" + "".join(f'"{note}"\n' for note in notes))
+    records = csv_records.cut_records({"notes": csv_records.scan_lines(cramped_spark, str(tmp_path))})
+    assert max(size for _, size in records._records.groupBy("_metadata.file_name").count().collect()) <= 200
+    assert_same_rows(records.rows(["notes"], {"note": "Note"}).select("record_no", "note"), enumerate(notes, 1))
+
+
 def test_written_text_is_read_back_exactly_by_python(spark, tmp_path):
     rows = [(str(number), value) for number, value in enumerate([*TRICKY, ""])]
     csv_files.write_csv(literal_table(spark, rows, "id string, value string"), str(tmp_path / "out"))
