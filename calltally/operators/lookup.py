@@ -8,18 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.operators.joins import join_null_safe
-from calltally.operators.skew import SLICE, SLICES, HotGroups, broadcast_limit, find_hot_groups, fits_broadcast
+from calltally.operators.skew import (
+    SLICE,
+    SLICES,
+    HotGroups,
+    broadcast_limit,
+    find_hot_groups,
+    fits_broadcast,
+    tasks_needed,
+)
 from calltally.storage.scratch import reusable
 
 # Keys that differ only in this many final characters form a block.
 BLOCK_DIGITS = (0, 2, 4, 6)
 
+_KEY = "_lookup_key"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table, usually of one row per key, as a left or inner join in which null keys match each other.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, and each hot key's
-    rows are salted over several tasks, with a copy of its table rows sent to each.
+    The table is broadcast if its size allows. Otherwise both sides are shuffled to as many tasks as the rows
+    need, and each hot key's rows are salted over several, with a copy of its table rows sent to each.
     """
     return lookup_all(rows, [(table, keys)], how)
 
@@ -27,16 +37,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
     """Like :func:`lookup` for several tables, each joined on its own columns of ``rows``."""
     sized = [(table, keys, fits_broadcast(table)) for table, keys in tables]
+    tasks = None
     if not all(fits for _, _, fits in sized):
         rows = reusable(rows)
+        tasks = tasks_needed(rows)
     joined = rows
     for table, keys, fits in sized:
         if fits:
             joined = join_null_safe(joined, F.broadcast(table), keys, how)
         elif hot := find_hot_groups(rows, keys):
-            joined = _salted_join(joined, table, hot, how)
+            joined = _salted_join(joined, table, hot, how, tasks)
         else:
-            joined = join_null_safe(joined, table, keys, how)
+            joined = _shuffled_join(joined, table, keys, how, tasks)
     return joined
 
 
@@ -59,11 +71,19 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return in_range
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, hot: HotGroups, how: str) -> DataFrame:
+def _shuffled_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, tasks: int | None) -> DataFrame:
+    """A null-safe comparison would deal the rows out anew, so they meet on a struct, in which nulls match as well."""
+    if not tasks:
+        return join_null_safe(rows, table, keys, how)
+    rows, table = (side.withColumn(_KEY, F.struct(*keys)).repartition(tasks, _KEY) for side in (rows, table))
+    return rows.join(table.drop(*keys), _KEY, how).drop(_KEY)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, hot: HotGroups, how: str, tasks: int | None) -> DataFrame:
     """The salt is a hash of the row, so a task that is run again sends each row to the same place."""
     slices = F.coalesce(F.col(SLICES), F.lit(1))
     one_slice = F.pmod(F.xxhash64(*rows.columns), slices)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     salted = join_null_safe(rows, hot.groups, hot.keys, "left").withColumn(SLICE, one_slice).drop(SLICES)
     copies = join_null_safe(table, hot.groups, hot.keys, "left").withColumn(SLICE, every_slice).drop(SLICES)
-    return join_null_safe(salted, copies, [*hot.keys, SLICE], how).drop(SLICE)
+    return _shuffled_join(salted, copies, [*hot.keys, SLICE], how, tasks).drop(SLICE)

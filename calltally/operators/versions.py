@@ -8,17 +8,38 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from calltally.operators.skew import find_hot_groups, tasks_needed
+
 TieRule = Literal["first", "last"]
 
 
 def latest_version(
-    df: DataFrame, keys: Sequence[str], version: str, arrival: Sequence[str] = (), ties: TieRule = "last"
+    df: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    arrival: Sequence[str] = (),
+    ties: TieRule = "last",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Keep, per key, the whole row with the greatest ``version``; ``ties`` picks the first or last ``arrival``.
 
     Filtering on ``row_number() = 1`` makes Spark plan a partial ``WindowGroupLimit`` ahead of the
     shuffle. Each task then sends at most one row per key, however many copies of a record there are.
+    But it must sort all that it reads, so of a large table only the hot keys go that way. The other rows
+    are first dealt out to as many tasks as their number needs, and sorted there.
+
+    To plan that, a large table's keys are counted and sampled at once. If its rows are costly to compute,
+    pass as ``sized_by`` a cheaper table with about the same keys; it never changes the result.
     """
     direction = {"first": F.asc, "last": F.desc}[ties]
     best_first = Window.partitionBy(*keys).orderBy(F.desc(version), *map(direction, arrival))
-    return df.withColumn("_place", F.row_number().over(best_first)).where(F.col("_place") == 1).drop("_place")
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_place", F.row_number().over(best_first)).where(F.col("_place") == 1).drop("_place")
+
+    sized_by = df if sized_by is None else sized_by
+    if not (tasks := tasks_needed(sized_by)):
+        return best(df)
+    if hot := find_hot_groups(sized_by, keys):
+        df = hot.cold_rows(df).unionByName(best(hot.hot_rows(df)))
+    return best(df.repartition(tasks, *keys))

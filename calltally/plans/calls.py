@@ -35,9 +35,12 @@ def newest_where(condition: Column, *fields: str) -> Column:
     return F.max(F.when(condition, F.struct(*VERSION_ORDER, *fields)))
 
 
-def consolidated_calls(versions: DataFrame, reading_order: Sequence[str] = FEED_ORDER) -> DataFrame:
+def consolidated_calls(
+    versions: DataFrame, reading_order: Sequence[str] = FEED_ORDER, sized_by: DataFrame | None = None
+) -> DataFrame:
     """One row per call by the rule for files: of equally new versions, the first one read wins."""
-    return latest_version(versions, ["call_ref"], "load_ts", reading_order, ties="first").drop(*reading_order)
+    winners = latest_version(versions, ["call_ref"], "load_ts", reading_order, ties="first", sized_by=sized_by)
+    return winners.drop(*reading_order)
 
 
 def dedup_summary(versions: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from calltally.storage.warehouse import Warehouse
 
 
 def _consolidated(inputs: Inputs, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    return calls.consolidated_calls(standardize(inputs.exports(feeds)))
+    exports = inputs.exports(feeds)
+    return calls.consolidated_calls(standardize(exports), sized_by=exports)
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

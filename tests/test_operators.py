@@ -16,7 +16,7 @@ from calltally.operators.groups import highest_first, lowest_first, with_group_t
 from calltally.operators.lookup import lookup, prefilter
 from calltally.operators.skew import find_hot_groups, fits_broadcast, is_small
 from calltally.operators.versions import latest_version
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 SCHEMA = "team string, id int, value int"
 _chance = random.Random(0)
@@ -145,6 +145,37 @@ def test_latest_version_breaks_ties_by_arrival(spark, ties, winner):
     assert_same_rows(latest_version(rows, ["team"], "value", ["id"], ties), [("a", winner, 6)])
 
 
+def most_rows_in_a_task(df) -> int:
+    return max(size for _, size in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_many_versions_are_sorted_only_in_tasks_of_bounded_size(cramped_spark):
+    rows = cramped_spark.range(3000, numPartitions=1).withColumn("key", F.col("id") % 1500)
+    latest = latest_version(rows, ["key"], "id")
+    assert "Sort" not in physical_plan(latest).partition("Exchange")[2]
+    assert most_rows_in_a_task(latest) <= 100
+    assert_same_rows(latest, [(key + 1500, key) for key in range(1500)])
+
+
+@pytest.mark.parametrize(("ties", "sign"), [("first", -1), ("last", 1)])
+def test_hot_keys_among_many_versions_are_reduced_before_the_shuffle(cramped_spark, ties, sign):
+    latest = latest_version(literal_table(cramped_spark, ROWS * 2, SCHEMA), ["team"], "value", ["id"], ties)
+    assert "Partial" in physical_plan(latest)
+    expected = {max(group_of(row), key=lambda own: (own[2] is not None, own[2] or 0, sign * own[1])) for row in ROWS}
+    assert_same_rows(latest, expected)
+
+
+@pytest.mark.parametrize("null_keys", [1, 80])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_large_lookup_is_joined_in_tasks_of_bounded_size(cramped_spark, how, null_keys):
+    rows = [(number, None if number < null_keys else number) for number in range(2000)]
+    names = {key: str(key) for key in [None, *range(0, 2000, 2)]}
+    table = literal_table(cramped_spark, names.items(), "key long, name string")
+    found = lookup(literal_table(cramped_spark, rows, "id long, key long"), table, ["key"], how)
+    assert most_rows_in_a_task(found) <= 250
+    assert_same_rows(found, [(*row, names.get(row[1])) for row in rows if how == "left" or row[1] in names])
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(1).sample(range(500), 500)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (2000, 2001), (2001, 2000)]
