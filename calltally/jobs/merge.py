@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from calltally.frames import literal_table
 from calltally.functions.metrics import sum_or_zero
-from calltally.operators.skew import broadcast_limit
+from calltally.operators.skew import broadcast_limit, tasks_needed
 from calltally.plans import merging
 from calltally.plans.dimensions import agent_dimension, date_dimension
 from calltally.plans.quality import has_invalid_duration
@@ -118,6 +118,8 @@ def _write_calls(change: Transaction, merge: Merge, winners: DataFrame) -> None:
     few = merge.leaving_key_bytes <= broadcast_limit(change.spark)
     if few:
         leaving, winners = F.broadcast(leaving), winners.hint("rebalance", "call_date")
+    elif tasks := tasks_needed(stored):
+        stored, leaving = (side.repartition(tasks, "call_ref") for side in (stored, leaving))
     change.append(FACT, stored.join(leaving, "call_ref", "left_anti").unionByName(winners), folders, clustered=few)
     after = FactFigures(
         before.rows + merge.inserted - merge.removed,

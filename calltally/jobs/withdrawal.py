@@ -14,7 +14,7 @@ from calltally.jobs.merge import apply_merge, summarize
 from calltally.plans.merging import REMOVED, plan_withdrawal
 from calltally.schemas import FACT, STAGING
 from calltally.session import in_parallel
-from calltally.storage.warehouse import Snapshot, Table, Warehouse
+from calltally.storage.warehouse import Snapshot, Table, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def withdraw_export(warehouse: Warehouse, feed: str, exported_at: datetime) -> D
             batches = change.read(WITHDRAWN_ROWS, [name]).agg(F.collect_set("batch")).first()[0]
             in_parallel(
                 change.spark,
-                lambda: change.replace(STAGING, change.read(STAGING, batches).where(~in_export), batches),
+                lambda: _unstage(change, in_export, batches),
                 lambda: apply_merge(change, merge, f"withdrawal of {name}"),
             )
             log.info("Withdrew %s: %d calls restored, %d removed", name, merge.replaced, merge.removed)
@@ -65,6 +65,12 @@ def is_withdrawn(stored: Snapshot, feed_column: str, time_column: str) -> Column
     return reduce(operator.or_, tests, F.lit(False))
 
 
+def _unstage(change: Transaction, in_export: Column, batches: list[str]) -> None:
+    """Rewrite each batch under its own name: were that read from the rows, each task would first sort all it reads."""
+    for batch in batches:
+        change.add_batch({STAGING: change.read(STAGING, [batch]).where(~in_export)}, batch)
+
+
 def _is_from(export: list[str], feed_column: str, time_column: str) -> Column:
     feed, exported_at = export
     return F.col(feed_column).eqNullSafe(feed) & F.col(time_column).eqNullSafe(F.lit(exported_at).cast("timestamp_ntz"))

@@ -13,7 +13,7 @@ from calltally.operators.versions import latest_version
 from calltally.plans.calls import current_calls
 from calltally.plans.standardize import accepted
 from calltally.schemas import CALL_COLUMNS
-from calltally.storage.scratch import reusable
+from calltally.storage.scratch import reusable, written
 from calltally.storage.warehouse import WRITE
 
 INSERTED, REPLACED, KEPT, REMOVED = "inserted", "replaced", "kept", "removed"
@@ -43,7 +43,7 @@ def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def plan_withdrawal(won: DataFrame, staging: DataFrame) -> DataFrame:
     """Like :func:`plan_merge` for stored calls that lose their version: the best left in staging, if any, steps in."""
     won = reusable(won)
-    runners_up = current_calls(staging if is_small(staging) else prefilter(staging, won, "call_ref"))
+    runners_up = current_calls(staging if is_small(staging) else written(prefilter(staging, won, "call_ref")))
     action = F.when(F.col("load_ts").isNull(), REMOVED).otherwise(REPLACED)
     paired = _packed(won).join(runners_up, "call_ref", "left")
     return paired.withColumns({"merge_action": action, "alters_fact": F.lit(True)})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from calltally.plans.calls import agent_days, current_calls
 from calltally.queries.cross_check import sql_for
 from calltally.queries.inputs import Inputs
 from calltally.schemas import AGENT_DAYS, CALL_COLUMNS, DIM_AGENT, DIM_DATE, FACT, QUARANTINE, STAGING, UNMAPPED
-from calltally.storage.warehouse import Snapshot, Warehouse
+from calltally.storage.warehouse import Snapshot, Transaction, Warehouse
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
 from tests.made_up import day, export_row, night, version
 from tests.stopping import stopping_at_commit
 
@@ -109,6 +111,31 @@ def test_a_withdrawal_equals_a_rebuild_without_the_export_across_stops_and_repea
     assert warehouse.read(QUARANTINE).first().reject_reason == "withdrawn_export"
 
 
+def test_a_withdrawal_rewrites_each_staged_batch_without_sorting_it(cramped_spark, tmp_path, monkeypatch):
+    faulty = {"source_system": "enterprise", "load_ts": night(3)}
+    kept = [version(f"C{number}") for number in range(150)]
+    warehouse = Warehouse(cramped_spark, str(tmp_path))
+    with warehouse.transaction() as change:
+        for batch, others in {"first": kept[:70], "second": kept[70:], "third": []}.items():
+            rows = made_up.staging(cramped_spark, *others, version("C1", **faulty))
+            change.add_batch({STAGING: rows.selectExpr("*", "NULL AS line_no")}, batch)
+    loading.import_fact(warehouse, current_calls(warehouse.read(STAGING)))
+    plans, replace = [], Transaction.replace
+
+    def noting_plans(change, table, rows, partitions=None):
+        if table is STAGING:
+            plans.append(physical_plan(rows))
+        replace(change, table, rows, partitions)
+
+    monkeypatch.setattr(Transaction, "replace", noting_plans)
+    withdrawal.withdraw_export(warehouse, *faulty.values())
+    # Spark's writer sorts by the partition column unless that is a constant.
+    assert sorted(re.findall(r"(\w+) AS batch#", "".join(plans))) == ["first", "second", "third"]
+    assert dict(warehouse.read(STAGING).groupBy("batch").count().collect()) == {"first": 70, "second": 80}
+    rebuilt = current_calls(made_up.staging(cramped_spark, *kept))
+    assert_same_rows(warehouse.read(FACT).select(*CALL_COLUMNS), rebuilt.select(*CALL_COLUMNS))
+
+
 def test_a_nightly_batch_wins_ties_with_calls_that_were_staged_elsewhere(spark, warehouse):
     loading.import_fact(warehouse, current_calls(made_up.staging(spark, version("C1", stg_call_raw_id=2**40))))
     incremental.nightly_refresh(warehouse, made_up.exports(spark, enterprise=[export_row("C1", duration_sec="7")]), "n")
