resume_incremental_load: stop rereading the fact table every week

Symptom: Every week of a backfill scanned and shuffled the whole fact table, then read and rewrote most of it for a few late corrections, so cost grew with the square of the number of weeks.
Evidence: On 4.7 M staged rows it read 37.7 M rows, 16.4 M of them from the fact table, wrote 12.2 M rows and shuffled 614 MB in 84 stages.
Fix: A run of several weeks flags the calls that come again and stores them in folders of their own, which are all that a week reads or rewrites; the week counts also size the deduplication of a large input, in place of another scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2055 -> 1496 s, shuffle 5.08 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 2.74 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 776 -> 302 MB; at 6 GB of input CPU 7809 -> 5385 s, shuffle 30.94 -> 26.79 GB, spill 8.02 -> 0.00 GB, read 42.18 -> 18.17 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1325 -> 805 MB; with hot keys, at 1 GB of input CPU 1604 -> 1569 s, shuffle 5.05 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 2.70 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 776 -> 302 MB.

@@ -14,7 +14,7 @@ from calltally.functions.dates import week_start
 from calltally.functions.metrics import sum_or_zero
 from calltally.jobs.gate import refuse_if_invalid
 from calltally.jobs.loading import last_staging_id, stage_batch
-from calltally.jobs.merge import apply_merge, fact_figures, merge_calls, prepare_merge, restated_totals
+from calltally.jobs.merge import apply_merge, fact_figures, merge_calls, prepare_merge, restated_totals, set_apart
 from calltally.plans import merging, standardize
 from calltally.plans.calls import agent_days, current_calls
 from calltally.plans.dimensions import refreshed_agents
@@ -101,6 +101,9 @@ def backfill(warehouse: Warehouse, staging: DataFrame, max_batches: int | None =
 
     Each week is committed with its row in ``load_log``, which is all that a later run needs to carry on.
     A logged week is merged again only if it has gained rows since. ``max_batches`` ends this run early.
+
+    A run of several weeks stores the calls that come again in a later one apart from the rest. Each week then
+    reads and rewrites only those, not the whole fact table.
     """
     with warehouse.transaction() as stored:
         stored.create_if_absent(FACT, LOAD_LOG)
@@ -112,11 +115,15 @@ def backfill(warehouse: Warehouse, staging: DataFrame, max_batches: int | None =
     if not pending:
         return mondays
 
+    several, usable_rows = len(pending) > 1, sum(rows - skipped for _, rows, skipped in pending)
+    calls = current_calls(arrivals.where(F.col("week").isin(mondays)), per=["week"], row_count=usable_rows)
     # Filters on a zoneless time do not reach Parquet, so staging is split once instead of scanned for each week.
-    batches = written(current_calls(arrivals.where(F.col("week").isin(mondays)), per=["week"]), partition="week")
+    batches = written(merging.flag_returning(calls, "week") if several else calls, partition="week")
     fact_rows, fact_seconds = stored.read(FACT).agg(F.count("*"), sum_or_zero("duration_sec")).first()
     for monday, *row_counts in pending:
         with warehouse.transaction() as change:
+            if several and monday == mondays[0]:
+                set_apart(change, batches, usable_rows)
             merge = prepare_merge(change, batches.where(F.col("week") == monday).drop("week"))
             fact_rows += merge.inserted
             fact_seconds += merge.added_seconds

@@ -17,7 +17,7 @@ from calltally.plans.quality import has_invalid_duration
 from calltally.schemas import AGENT_DAYS, DIM_AGENT, DIM_DATE, FACT
 from calltally.session import in_parallel
 from calltally.storage.scratch import checkpoint
-from calltally.storage.warehouse import WRITE, Snapshot, Transaction
+from calltally.storage.warehouse import APART, WRITE, Snapshot, Transaction
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,37 @@ class Merge:
 
 
 def prepare_merge(stored: Snapshot, calls: DataFrame) -> Merge:
-    """Set one row per call against the stored calls, without changing anything yet."""
-    return summarize(merging.plan_merge(stored.read_with_origin(FACT), calls))
+    """Set one row per call against the stored calls, without changing anything yet.
+
+    Calls with the flag ``APART`` are a batch of a series that began with :func:`set_apart`. Whatever they can meet
+    is stored apart, so nothing else is read.
+    """
+    fact = stored.read_apart(FACT) if APART in calls.columns else stored.read_with_origin(FACT)
+    return summarize(merging.plan_merge(fact, calls))
+
+
+def set_apart(change: Transaction, batches: DataFrame, most_rows: int) -> None:
+    """Ahead of a series of batches, move the stored calls that they bring again to folders of their own.
+
+    No row changes. The calls beside them are rewritten this once, instead of by one batch after another.
+    """
+    if not change.partitions(FACT):
+        return
+    returning = checkpoint(merging.returning_calls(change.read_with_origin(FACT), batches, most_rows))
+    origin = F.struct(F.col("call_date").cast("string"), WRITE)
+    origins, key_bytes = returning.agg(F.collect_set(origin), sum_or_zero(F.octet_length("call_ref"))).first()
+    if not origins:
+        return
+    figures, folders = change.figures(FACT), change.folders(FACT, origins)
+    stored = change.read_folders(FACT, folders).drop(WRITE)
+    flags = returning.select("call_ref").distinct().withColumn(APART, F.lit(True))
+    few = key_bytes <= broadcast_limit(change.spark)
+    if few:
+        flags = F.broadcast(flags)
+    elif tasks := tasks_needed(stored):
+        stored, flags = (side.repartition(tasks, "call_ref") for side in (stored, flags))
+    change.append(FACT, stored.join(flags, "call_ref", "left"), folders, clustered=few)
+    change.record(FACT, figures)
 
 
 def summarize(planned: DataFrame) -> Merge:
@@ -114,6 +143,8 @@ def _write_calls(change: Transaction, merge: Merge, winners: DataFrame) -> None:
     """If the leaving keys are few enough to broadcast, the rows that stay go from scan to write without a shuffle."""
     before, folders = fact_figures(change), change.folders(FACT, merge.losing)
     stored = change.read_folders(FACT, folders).drop(WRITE)
+    if APART in winners.columns:
+        stored = stored.withColumn(APART, F.lit(True))
     winners, leaving = winners.select(*stored.columns), merging.leaving(merge.changes).select("call_ref")
     few = merge.leaving_key_bytes <= broadcast_limit(change.spark)
     if few:

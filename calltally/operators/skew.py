@@ -53,14 +53,17 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= _setting(df.sparkSession, SMALL_INPUT_BYTES)
 
 
-def tasks_needed(df: DataFrame) -> int | None:
+def tasks_needed(df: DataFrame, row_count: int | None = None) -> int | None:
     """How many tasks must share a table for each to get about ``spark.calltally.taskRows`` rows at most.
 
     None if the session's own partitions will do. Those are fixed in number or sized by compressed bytes, which says
-    little of the memory that sorting them takes. The rows are counted unless the input is small.
+    little of the memory that sorting them takes. A large input is counted, unless its ``row_count`` is given.
     """
     spark = df.sparkSession
-    if is_small(df) or (tasks := math.ceil(df.count() / _setting(spark, TASK_ROWS))) <= 1:
+    if is_small(df):
+        return None
+    row_count = df.count() if row_count is None else row_count
+    if (tasks := math.ceil(row_count / _setting(spark, TASK_ROWS))) <= 1:
         return None
     return min(max(tasks, spark.sparkContext.defaultParallelism), MAX_TASKS)
 

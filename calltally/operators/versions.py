@@ -20,6 +20,8 @@ def latest_version(
     arrival: Sequence[str] = (),
     ties: TieRule = "last",
     sized_by: DataFrame | None = None,
+    row_count: int | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Keep, per key, the whole row with the greatest ``version``; ``ties`` picks the first or last ``arrival``.
 
@@ -29,16 +31,19 @@ def latest_version(
     are first dealt out to as many tasks as their number needs, and sorted there.
 
     To plan that, a large table's keys are counted and sampled at once. If its rows are costly to compute,
-    pass as ``sized_by`` a cheaper table with about the same keys; it never changes the result.
+    pass as ``sized_by`` a cheaper table with about the same keys. A known ``row_count`` saves the counting.
+    Neither ever changes the result.
+
+    With ``per``, a key keeps one row for each value of these columns, which must have few, such as weeks.
     """
     direction = {"first": F.asc, "last": F.desc}[ties]
-    best_first = Window.partitionBy(*keys).orderBy(F.desc(version), *map(direction, arrival))
+    best_first = Window.partitionBy(*keys, *per).orderBy(F.desc(version), *map(direction, arrival))
 
     def best(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_place", F.row_number().over(best_first)).where(F.col("_place") == 1).drop("_place")
 
     sized_by = df if sized_by is None else sized_by
-    if not (tasks := tasks_needed(sized_by)):
+    if not (tasks := tasks_needed(sized_by, row_count)):
         return best(df)
     if hot := find_hot_groups(sized_by, keys):
         df = hot.cold_rows(df).unionByName(best(hot.hot_rows(df)))

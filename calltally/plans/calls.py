@@ -24,9 +24,15 @@ def usable_versions(staging: DataFrame) -> DataFrame:
     return staging.where(F.col("agent_num").isNotNull())
 
 
-def current_calls(staging: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One row per call, or per call and value of ``per``: of equally new versions, the last one staged wins."""
-    winners = latest_version(usable_versions(staging), ["call_ref", *per], "load_ts", ["stg_call_raw_id"], ties="last")
+def current_calls(staging: DataFrame, per: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
+    """One row per call, or per call and value of ``per``: of equally new versions, the last one staged wins.
+
+    A caller that knows the ``row_count`` of the usable versions spares a large table one scan.
+    """
+    versions = usable_versions(staging)
+    winners = latest_version(
+        versions, ["call_ref"], "load_ts", ["stg_call_raw_id"], ties="last", row_count=row_count, per=per
+    )
     return winners.withColumnRenamed("source_system", "winning_source").select(*CALL_COLUMNS, "stg_call_raw_id", *per)
 
 

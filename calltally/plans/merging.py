@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.functions.changes import differs
 from calltally.functions.metrics import TOTALS, sum_or_zero
 from calltally.operators.lookup import lookup, prefilter
-from calltally.operators.skew import is_small
+from calltally.operators.skew import is_small, tasks_needed
 from calltally.operators.versions import latest_version
 from calltally.plans.calls import current_calls
 from calltally.plans.standardize import accepted
 from calltally.schemas import CALL_COLUMNS
 from calltally.storage.scratch import reusable, written
-from calltally.storage.warehouse import WRITE
+from calltally.storage.warehouse import APART, WRITE
 
 INSERTED, REPLACED, KEPT, REMOVED = "inserted", "replaced", "kept", "removed"
 VERSION_FIELDS = (*(column for column in CALL_COLUMNS if column != "call_ref"), "stg_call_raw_id")
@@ -40,6 +40,22 @@ def plan_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return paired.withColumns({"merge_action": action, "alters_fact": alters_fact})
 
 
+def flag_returning(batches: DataFrame, order: str) -> DataFrame:
+    """Flag as ``APART``, among one row per call and batch, the calls that a later batch in ``order`` brings again."""
+    later = F.lead(order).over(Window.partitionBy("call_ref").orderBy(order))
+    return batches.withColumn(APART, later.isNotNull())
+
+
+def returning_calls(stored: DataFrame, batches: DataFrame, most_rows: int) -> DataFrame:
+    """The key, date and ``WRITE`` of each stored call that comes again in batches of at most so many rows."""
+    if not is_small(stored):
+        stored = prefilter(stored, batches, "call_ref")
+    stored, keys = stored.select("call_ref", "call_date", WRITE), batches.select("call_ref")
+    if tasks := tasks_needed(keys, most_rows):
+        stored, keys = (side.repartition(tasks, "call_ref") for side in (stored, keys))
+    return stored.join(keys.hint("merge"), "call_ref", "left_semi")
+
+
 def plan_withdrawal(won: DataFrame, staging: DataFrame) -> DataFrame:
     """Like :func:`plan_merge` for stored calls that lose their version: the best left in staging, if any, steps in."""
     won = reusable(won)

@@ -33,6 +33,13 @@ from calltally.storage.scratch import scratch_folder
 # The folder level, and so the partition column, that tells a table's writes apart.
 WRITE = "_write"
 
+# An optional flag on rows for a partitioned table; it is not stored. Flagged rows get folders of their own, so that
+# they can be read and replaced without touching the others.
+APART = "_apart"
+_APART_SUFFIX = "-apart"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -95,10 +102,20 @@ class Snapshot:
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         return self.read_folders(table, [folder for value in sorted(wanted) for folder in folders[value]])
 
-    def folders(self, table: Table, origins: Collection[tuple[str, str]]) -> list[str]:
+    def read_apart(self, table: Table) -> DataFrame:
+        """Like :meth:`read_with_origin`, for the rows that were written with the flag ``APART``."""
+        folders = chain(*self._stored(table.name).folders.values())
+        return self.read_folders(table, [own for own in folders if own.split("/")[0].endswith(_APART_SUFFIX)])
+
+    def folders(self, table: Table, origins: Collection[tuple[str | None, str]]) -> list[str]:
         """The folders that hold the rows of these pairs of partition value and write."""
         folders = self._stored(table.name).folders
-        return [own for value, write in origins for own in folders[value] if own.startswith(f"{WRITE}={write}/")]
+        return [
+            own
+            for value, write in origins
+            for own in folders[value or _NULL_PARTITION]
+            if own.startswith(f"{WRITE}={write}/")
+        ]
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         base = f"{self._root.path}/{table.name}"
@@ -178,19 +195,26 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> tuple[str, dict[str, list[str]]]:
         """Write rows to new folders, and return their columns and those folders."""
+        flag = [APART] if table.partition and APART in rows.columns else []
         if table.columns:
-            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.columns)])
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.columns)], *flag)
         if table.rebalance and not clustered:
             rows = rows.hint("rebalance", table.partition)
-        name = f"{WRITE}={self._number + 1}-{uuid4().hex[:12]}"
-        folder = self._root / f"{table.name}/{name}"
-        rows.write.parquet(folder.path, partitionBy=table.partition)
-        folders = {"": [name]}
+        home, write = self._root / table.name, f"{self._number + 1}-{uuid4().hex[:12]}"
+        names = [f"{WRITE}={write}"]
+        if flag:
+            names.append(names[0] + _APART_SUFFIX)
+            named = rows.withColumn(WRITE, F.when(F.col(APART), write + _APART_SUFFIX).otherwise(write))
+            named.drop(APART).write.parquet(home.path, mode="append", partitionBy=[WRITE, table.partition])
+        else:
+            rows.write.parquet((home / names[0]).path, partitionBy=table.partition)
+        folders = {"": names}
         if table.partition:
-            prefix = f"{table.partition}="
-            found = [child for child in folder.children() if child.startswith(prefix)]
-            folders = {unquote(child.removeprefix(prefix)): [f"{name}/{child}"] for child in found}
-        return ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes), folders
+            prefix, folders = f"{table.partition}=", {}
+            found = [(name, child) for name in names for child in (home / name).children() if child.startswith(prefix)]
+            for name, child in found:
+                folders.setdefault(unquote(child.removeprefix(prefix)), []).append(f"{name}/{child}")
+        return ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes if column not in flag), folders
 
     def _commit(self) -> None:
         tables = {name: asdict(stored) for name, stored in self._tables.items()}

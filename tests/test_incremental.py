@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from calltally.errors import LoadRefused
 from calltally.jobs import incremental, loading, withdrawal
 from calltally.jobs.merge import fact_figures
+from calltally.plans import merging
 from calltally.plans.calls import agent_days, current_calls
 from calltally.queries.cross_check import sql_for
 from calltally.queries.inputs import Inputs
@@ -208,6 +209,62 @@ def test_a_backfill_resumes_from_stored_progress_alone(spark, awkward_dir, tmp_p
     assert_matches_sql(warehouse.read(FACT).select(*CALL_COLUMNS), awkward_dir, sql_for("dedup_latest"))
 
 
+def in_week(week, call_ref, **fields):
+    return version(call_ref, **{"ingested_at": night(7 * week), "load_ts": night(7 * week), **fields})
+
+
+def test_a_backfill_reads_and_rewrites_only_the_calls_that_come_again(any_spark, tmp_path, monkeypatch):
+    weeks = [in_week(week, call_ref) for week in range(4) for call_ref in ("again", f"once{week}")]
+    warehouse, staging = Warehouse(any_spark, str(tmp_path)), made_up.staging(any_spark, *weeks)
+    incremental.backfill(warehouse, staging, max_batches=1)
+    met, plan_merge = [], merging.plan_merge
+
+    def watched(stored, batch):
+        met.append([row.call_ref for row in stored.collect()])
+        return plan_merge(stored, batch)
+
+    monkeypatch.setattr(merging, "plan_merge", watched)
+    incremental.backfill(warehouse, staging)
+    assert met == [["again"]] * 3
+    writes = any_spark.read.parquet(f"{tmp_path}/{FACT.name}").groupBy("call_ref").count()
+    assert dict(writes.where("call_ref != 'again'").collect()) == {"once0": 2, "once1": 1, "once2": 1, "once3": 1}
+    assert_same_rows(warehouse.read(FACT).select(*CALL_COLUMNS), current_calls(staging).select(*CALL_COLUMNS))
+
+
+@pytest.mark.parametrize("first_run", [1, 3, None])
+def test_a_backfill_treats_null_keys_copies_and_stale_rows_alike_wherever_it_stops(spark, warehouse, first_run):
+    stale, copy = {"load_ts": night(-1)}, in_week(2, "moved", stg_call_raw_id=99, call_date=day(3), duration_sec=7)
+    staging = made_up.staging(
+        spark,
+        *[in_week(0, None), in_week(0, "moved"), in_week(0, "undated", call_date=None, reason=None)],
+        *[in_week(1, "moved", agent_num=None)],
+        *[in_week(2, None), copy, copy, in_week(2, "undated", **stale)],
+        *[in_week(3, "moved", **stale)],
+    )
+    assert incremental.backfill(warehouse, staging.limit(0)) == []
+    incremental.backfill(warehouse, staging, first_run)
+    incremental.backfill(warehouse, staging)
+    expected_log = [
+        (day(0), 3, 0, 3, 0, 0, 3, 300),
+        (day(7), 1, 1, 0, 0, 0, 3, 300),
+        (day(14), 4, 0, 1, 1, 1, 4, 307),
+        (day(21), 1, 0, 0, 0, 1, 4, 307),
+    ]
+    assert_same_rows(warehouse.read(incremental.LOAD_LOG), expected_log)
+    nameless = [(None, 1, day(0), 100)] * 2
+    assert_same_rows(stored_calls(warehouse), [*nameless, ("moved", 1, day(3), 7), ("undated", 1, None, 100)])
+    assert fact_figures(warehouse.snapshot()).rows == 4
+
+
+def test_large_batches_are_deduplicated_and_flagged_in_one_shuffle_without_a_count(cramped_spark, monkeypatch):
+    versions = [in_week(week, f"C{number}") for number in range(80) for week in range(2)]
+    staging = made_up.staging(cramped_spark, *versions).withColumn("week", F.col("ingested_at").cast("date"))
+    monkeypatch.setattr(type(staging), "count", lambda _: pytest.fail("staging was counted again"))
+    flagged = merging.flag_returning(current_calls(staging, per=["week"], row_count=len(versions)), "week")
+    assert physical_plan(flagged).count("Exchange") == 1
+    assert sorted(row[-2:] for row in flagged.collect()) == [(day(0), True)] * 80 + [(day(7), False)] * 80
+
+
 def test_the_same_staff_export_changes_nothing_the_second_time(spark, loaded):
     staff = made_up.org_chart(spark, (1, None), (2, "M2"))
     first = incremental.upsert_agents(loaded, staff, "spring").collect()
