@@ -21,7 +21,7 @@ from calltally.plans.dimensions import enrich_calls, is_unmapped
 from calltally.plans.reconciliation import LAYER_CHECKS, ReportInputs, compare_layers
 from calltally.schemas import DIM_AGENT, DIM_MANAGER, FACT, STATUS, column_names
 from calltally.session import in_parallel
-from calltally.storage.scratch import checkpoint, reusable
+from calltally.storage.scratch import checkpoint, checkpoint_by, reusable, with_known_partitioning
 from calltally.storage.warehouse import Table, Warehouse
 
 # Each morning report, with the column whose sum serves as its control total.
@@ -131,16 +131,19 @@ def reconcile(warehouse: Warehouse, calls: DataFrame, agents: DataFrame, manager
     Returns one row of counts per check. Raises ``DuplicateKeys`` first if any call occurs twice,
     since both layers would then agree on wrong figures.
     """
-    calls = reusable(calls.select("call_ref", "agent_num", "call_date", "duration_sec", "resolved_flag"))
+    needed = calls.select("call_ref", "agent_num", "call_date", "duration_sec", "resolved_flag")
+    # Freshly deduplicated calls are partitioned by call, so both layers count the distinct ones where they lie.
+    calls = reusable(with_known_partitioning(needed))
     integrity = checkpoint(controls.dedup_integrity(calls))
     rows, distinct_calls, verdict = integrity.first()
     if verdict != controls.INTEGRITY_PASS:
         raise DuplicateKeys(f"{rows} fact rows hold only {distinct_calls} calls")
 
+    # Nearly every check joins or groups its totals by agent, and even the busiest agent has only one row a day.
     inputs, model = in_parallel(
         warehouse.spark,
-        lambda: ReportInputs(calls, integrity, checkpoint(agent_days(calls)), agents, managers),
-        Model(calls, agents, managers).with_daily_totals,
+        lambda: ReportInputs(calls, integrity, checkpoint_by(agent_days(calls), "agent_num"), agents, managers),
+        lambda: Model(calls, agents, managers).with_daily_totals(by_agent=True),
     )
 
     def run(name: str) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from calltally.errors import BadRequest
 from calltally.functions.dates import calendar_columns
-from calltally.functions.metrics import sum_totals
+from calltally.functions.metrics import TOTALS, sum_totals
 from calltally.functions.text import null_if_empty
 from calltally.measures.context import CALENDAR, MANAGER, Context, unique
 from calltally.operators.lookup import lookup
 from calltally.schemas import STATUS, UNMAPPED
-from calltally.storage.scratch import checkpoint, reusable
+from calltally.storage.scratch import checkpoint, checkpoint_by, reusable
 
 
 @dataclass(frozen=True)
@@ -36,11 +36,15 @@ class Model:
         columns = unique([*self._keys(attributes), "call_ref", "duration_sec", "resolved_flag"])
         return replace(self, calls=reusable(self.calls.select(*columns)))
 
-    def with_daily_totals(self, attributes: Collection[str] = ()) -> Model:
-        """The model with its calls totalled once per agent, date and these attributes, for later requests to share."""
+    def with_daily_totals(self, attributes: Collection[str] = (), by_agent: bool = False) -> Model:
+        """The model with its calls totalled once per agent, date and these attributes, for later requests to share.
+
+        ``by_agent`` partitions the totals by agent once, which pays if several requests join or group them so.
+        """
         if self._has_totals_by(attributes):
             return self
-        return replace(self, daily_totals=checkpoint(self.calls.groupBy(*self._keys(attributes)).agg(*_call_sums())))
+        totals = self.calls.groupBy(*self._keys(attributes)).agg(*_call_sums())
+        return replace(self, daily_totals=checkpoint_by(totals, "agent_num") if by_agent else checkpoint(totals))
 
     def call_dates(self) -> DataFrame:
         """A ``call_date`` column that holds every date with calls."""
@@ -64,7 +68,10 @@ class Model:
         facts, sums = (self.daily_totals, sum_totals()) if shared else (self.calls, _call_sums())
         facts = _without_empty_reasons(_with_calendar(facts, context.attributes()))
         on_facts = context.only(facts.columns).also_by("agent_num")
-        totals = on_facts.apply_filters(facts).groupBy(*on_facts.grain).agg(*sums)
+        if shared and self._is_totalled_at(on_facts.grain):
+            totals = on_facts.apply_filters(facts).select(*on_facts.grain, *TOTALS).fillna(0, list(TOTALS))
+        else:
+            totals = on_facts.apply_filters(facts).groupBy(*on_facts.grain).agg(*sums)
         staff = self._staff(context.attributes())
         if staff is None:
             return totals
@@ -81,6 +88,10 @@ class Model:
     def _has_totals_by(self, attributes: Collection[str]) -> bool:
         return self.daily_totals is not None and set(self._keys(attributes)) <= set(self.daily_totals.columns)
 
+    def _is_totalled_at(self, grain: Collection[str]) -> bool:
+        """Whether the daily totals already have one row per agent and cell of this grain."""
+        return "date_key" in grain and set(self.daily_totals.columns) == {"agent_num", "call_date", *TOTALS}
+
     def _staff(self, attributes: Collection[str]) -> DataFrame | None:
         """One row per agent with the attributes that the calls lack, or None if they lack none."""
         missing = set(attributes) - set(self.calls.columns) - set(CALENDAR)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from calltally.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 _session_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
@@ -46,6 +47,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_known_partitioning(df: DataFrame) -> DataFrame:
+    """The table, planned so that a checkpoint of it remembers by which keys its rows are partitioned and sorted.
+
+    The checkpoint of an adaptive plan forgets both, and every later grouping or join shuffles the rows again. So
+    adaptive execution is off while this one plan is made. Use it only where no skewed join needs splitting.
+    """
+    conf, planned = df.sparkSession.conf, df.select("*")
+    with _lock:
+        adaptive = conf.get(_ADAPTIVE_SETTING)
+        conf.set(_ADAPTIVE_SETTING, "false")
+        try:
+            planned._jdf.queryExecution().executedPlan()
+        finally:
+            conf.set(_ADAPTIVE_SETTING, adaptive)
+    return planned
+
+
+def checkpoint_by(df: DataFrame, key: str) -> DataFrame:
+    """A checkpoint that is grouped and joined on ``key`` without a shuffle. No key may have very many rows."""
+    return checkpoint(with_known_partitioning(df.repartition(key).sortWithinPartitions(key)))
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """A table that is cheap to read again: a checkpoint if computing it takes a shuffle, else the table itself."""
     shuffles = re.search(r"\bExchange\b", df._jdf.queryExecution().executedPlan().toString())

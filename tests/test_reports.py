@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from calltally.errors import DuplicateKeys
 from calltally.jobs import auditing, loading, reporting
 from calltally.measures import Model
+from calltally.measures.context import Context
 from calltally.plans import controls, reports
 from calltally.plans.calls import agent_days, current_calls
 from calltally.plans.reconciliation import LAYER_CHECKS, ReportInputs
 from calltally.schemas import DIM_AGENT, DIM_MANAGER, FACT
 from calltally.storage.warehouse import Table
 from tests import made_up
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.made_up import MONDAY, day, night, version
 from tests.stopping import stopping_at_commit
 
@@ -124,6 +126,44 @@ def test_the_reconciliation_catches_wrong_totals_in_either_layer(spark, warehous
     assert {row.check_name for row in checks.collect() if row.rows_different} >= {"agent_day", "manager_day"}
 
 
+def test_the_reconciliation_reuses_the_partitioning_of_calls_and_totals(spark, warehouse, staff, monkeypatch):
+    layers, compare_layers = [], reporting.compare_layers
+
+    def watched(inputs, model, name):
+        layers.append((inputs, model))
+        return compare_layers(inputs, model, name)
+
+    monkeypatch.setattr(reporting, "compare_layers", watched)
+    reporting.reconcile(warehouse, made_up.calls(spark, (1, 0, 100), (2, 1, 50)), *staff)
+    inputs, model = layers[0]
+    unshuffled = [
+        controls.dedup_integrity(inputs.calls),
+        LAYER_CHECKS["dedup_integrity"].measured(model),
+        LAYER_CHECKS["grand_totals"].measured(model),
+        LAYER_CHECKS["rolling_7day"].report(inputs),
+    ]
+    assert not any("Exchange hashpartitioning" in physical_plan(table) for table in unshuffled)
+    assert not re.search("Exchange|Aggregate", physical_plan(model.totals_in(Context(["date_key"], {}))))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_the_reconciliation_pairs_null_keys_and_counts_copies_once(spark, warehouse, staff):
+    copy = version("copied", stg_call_raw_id=1)
+    odd = [version("undated", call_date=None), version("teamless", agent_num=4, resolved_flag=None)]
+    staging = made_up.staging(spark, copy, copy, *odd, version("unmapped", agent_num=9))
+    expected = [
+        ("dedup_integrity", 1, 0, 0, 0),
+        ("grand_totals", 1, 0, 0, 0),
+        ("agent_day", 4, 0, 0, 0),
+        ("manager_day", 2, 0, 0, 1),
+        ("unmapped_day", 1, 0, 0, 1),
+        ("rolling_7day", 3, 0, 1, 0),
+    ]
+    assert_same_rows(reporting.reconcile(warehouse, current_calls(staging), *staff), expected)
+    with pytest.raises(DuplicateKeys):
+        reporting.reconcile(warehouse, current_calls(made_up.staging(spark, version(None))), *staff)
+
+
 def test_a_dated_report_reads_one_week_and_replaces_one_date(spark, warehouse, staff, monkeypatch):
     calls = made_up.calls(spark, *[(1, offset, 100 * (offset + 1)) for offset in range(9)])
     stored_twice = calls.where("call_ref = 'C0'").withColumn("call_date", F.lit(day(2)))
