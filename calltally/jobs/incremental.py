@@ -65,8 +65,8 @@ def nightly_refresh(warehouse: Warehouse, exports: DataFrame, batch: str) -> boo
 
     with warehouse.transaction() as change:
         change.create_if_absent(FACT, DIM_AGENT, DIM_DATE)
-        stage_batch(change, exports, batch, last_staging_id(change))
-        merge = merge_calls(change, current_calls(change.read(STAGING, [batch])), batch)
+        usable_rows = stage_batch(change, exports, batch, last_staging_id(change))
+        merge = merge_calls(change, current_calls(change.read(STAGING, [batch]), row_count=usable_rows), batch)
         merged = fact_figures(change)
         refuse_if_invalid(merged.invalid_rows, merged.rows)
     log.info("Batch %s: %d calls inserted, %d replaced, %d kept", batch, merge.inserted, merge.replaced, merge.kept)

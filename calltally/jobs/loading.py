@@ -6,13 +6,13 @@ import logging
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from calltally.errors import ConstraintsBroken
 from calltally.functions.metrics import sum_or_zero
 from calltally.jobs.gate import refuse_if_invalid
-from calltally.jobs.merge import FactFigures, fact_figures
+from calltally.jobs.merge import FactFigures, count_fact_figures, fact_figures
 from calltally.jobs.views import publish_views
 from calltally.jobs.withdrawal import is_withdrawn
 from calltally.plans import standardize
@@ -34,14 +34,20 @@ CONSTRAINT_REPORT = Table("constraint_report")
 _LAST_STAGING_ID = "last_staging_id"
 
 
-def stage_batch(change: Transaction, exports: DataFrame, batch: str, after_id: int) -> None:
-    """Append export rows to staging with ids above ``after_id``, and quarantine those that cannot be staged."""
+def stage_batch(change: Transaction, exports: DataFrame, batch: str, after_id: int) -> int:
+    """Append export rows to staging with ids above ``after_id``, and quarantine those that cannot be staged.
+
+    Returns the number of staged versions that have an agent.
+    """
     withdrawn = F.when(is_withdrawn(change, "source", "typed.load_ts"), "withdrawn_export")
     screened = standardize.screen_for_staging(exports)
     screened = standardize.screened_once(screened.withColumn("reject_reason", F.coalesce("reject_reason", withdrawn)))
     screened, change.marks[_LAST_STAGING_ID] = standardize.with_staging_ids(screened, after_id)
     staged = standardize.staging_rows(screened).withColumn("ingested_at", change.now)
-    change.add_batch({STAGING: staged, QUARANTINE: standardize.rejected(screened)}, batch)
+    seen = Observation()
+    counted = staged.observe(seen, F.count("agent_num").alias("usable"))
+    change.add_batch({STAGING: counted, QUARANTINE: standardize.rejected(screened)}, batch)
+    return seen.get["usable"]
 
 
 def load_staging(warehouse: Warehouse, exports: DataFrame) -> None:
@@ -139,14 +145,19 @@ def rebuild(warehouse: Warehouse, delivery: Delivery) -> None:
 
 
 def _replace_staging(change: Transaction, staging: DataFrame) -> None:
+    seen = Observation()
+    staging = staging.observe(seen, F.zeroifnull(F.max("stg_call_raw_id")).alias("greatest_id"))
     standing = staging.where(~is_withdrawn(change, "source_system", "load_ts"))
     change.replace(STAGING, standing.withColumns({"line_no": F.lit(None), "batch": F.lit(FULL_LOAD)}))
-    change.marks[_LAST_STAGING_ID] = staging.agg(F.zeroifnull(F.max("stg_call_raw_id"))).first()[0]
+    change.marks[_LAST_STAGING_ID] = seen.get["greatest_id"]
 
 
 def _replace_fact(change: Transaction, calls: DataFrame, figures: FactFigures | None = None) -> None:
     audit = {"loaded_at": change.now, "batch": F.lit(FULL_LOAD), "merge_action": F.lit(INSERTED)}
-    change.replace(FACT, calls.withColumns(audit))
-    change.record(FACT, asdict(figures or fact_figures(change)))
+    if figures:
+        change.replace(FACT, calls.withColumns(audit))
+        change.record(FACT, asdict(figures))
+    else:
+        change.replace_and_record(FACT, calls.withColumns(audit), count_fact_figures())
     if change.has(AGENT_DAYS):
         change.replace(AGENT_DAYS, agent_days(change.read(FACT)))

@@ -29,14 +29,22 @@ class FactFigures:
     greatest_id: int
 
 
+def count_fact_figures() -> list[Column]:
+    """Aggregates that turn calls into :class:`FactFigures`."""
+    return [
+        F.count("*").alias("rows"),
+        sum_or_zero(has_invalid_duration().cast("int")).alias("invalid_rows"),
+        F.zeroifnull(F.max("stg_call_raw_id")).alias("greatest_id"),
+    ]
+
+
 def fact_figures(stored: Snapshot) -> FactFigures:
     """The recorded figures. They are counted only if the table was last written by something that records none."""
     if recorded := stored.figures(FACT):
         return FactFigures(**recorded)
     if not stored.partitions(FACT):
         return FactFigures(0, 0, 0)
-    counts = F.count("*"), F.count_if(has_invalid_duration()), F.zeroifnull(F.max("stg_call_raw_id"))
-    return FactFigures(*stored.read(FACT).agg(*counts).first())
+    return FactFigures(*stored.read(FACT).agg(*count_fact_figures()).first())
 
 
 @dataclass(frozen=True)

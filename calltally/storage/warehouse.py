@@ -18,7 +18,7 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,6 +156,13 @@ class Transaction(Snapshot):
         columns, written = self._write(table, rows)
         self._define(table, columns, kept | written)
 
+    def replace_and_record(self, table: Table, rows: DataFrame, figures: Sequence[Column]) -> None:
+        """Make ``rows`` the whole table, and :meth:`record` these named aggregates, taken as the rows are written."""
+        seen = Observation()
+        # After the last shuffle, a task that has to run again does not count its rows twice.
+        self._define(table, *self._save(table, _arranged(table, rows).observe(seen, *figures)))
+        self.record(table, seen.get)
+
     def append(self, table: Table, rows: DataFrame, in_place_of: Collection[str] = (), clustered: bool = False) -> None:
         """Add rows without touching a stored file, and let go of the folders ``in_place_of``.
 
@@ -195,13 +202,11 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> tuple[str, dict[str, list[str]]]:
         """Write rows to new folders, and return their columns and those folders."""
-        flag = [APART] if table.partition and APART in rows.columns else []
-        if table.columns:
-            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.columns)], *flag)
-        if table.rebalance and not clustered:
-            rows = rows.hint("rebalance", table.partition)
+        return self._save(table, _arranged(table, rows, clustered))
+
+    def _save(self, table: Table, rows: DataFrame) -> tuple[str, dict[str, list[str]]]:
         home, write = self._root / table.name, f"{self._number + 1}-{uuid4().hex[:12]}"
-        names = [f"{WRITE}={write}"]
+        names, flag = [f"{WRITE}={write}"], _apart_flag(table, rows)
         if flag:
             names.append(names[0] + _APART_SUFFIX)
             named = rows.withColumn(WRITE, F.when(F.col(APART), write + _APART_SUFFIX).otherwise(write))
@@ -303,5 +308,17 @@ class Warehouse:
             self._registered[name] = stored
 
 
+def _apart_flag(table: Table, rows: DataFrame) -> list[str]:
+    return [APART] if table.partition and APART in rows.columns else []
+
+
+def _arranged(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
+    """The rows with the table's types, dealt out to the tasks that will write them."""
+    if table.columns:
+        typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.columns)]
+        rows = rows.select(*typed, *_apart_flag(table, rows))
+    return rows.hint("rebalance", table.partition) if table.rebalance and not clustered else rows
+
+
 def _commit_file(root: Location, number: int) -> Location:
     return root / f"_commits/{number:012d}.json"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from calltally.errors import LoadRefused
 from calltally.jobs import incremental, loading, withdrawal
-from calltally.jobs.merge import fact_figures
+from calltally.jobs.merge import FactFigures, fact_figures
 from calltally.plans import merging
 from calltally.plans.calls import agent_days, current_calls
 from calltally.queries.cross_check import sql_for
@@ -88,6 +88,44 @@ def test_the_gate_and_the_next_id_need_no_scan_of_the_fact_table(spark, loaded,
     assert not loaded.snapshot().figures(FACT) and fact_figures(loaded.snapshot()) == recorded
 
 
+def test_an_import_takes_its_figures_while_it_writes(spark, warehouse, monkeypatch):
+    staging = made_up.staging(spark, version("A"), version("B", duration_sec=0), version("C", agent_num=None))
+    monkeypatch.setattr(type(staging), "collect", lambda _: pytest.fail("the rows were scanned again"))
+    loading.import_warehouse(warehouse, staging, made_up.org_chart(spark))
+    assert fact_figures(warehouse.snapshot()) == FactFigures(rows=2, invalid_rows=1, greatest_id=2)
+    assert loading.last_staging_id(warehouse.snapshot()) == 3
+
+
+def test_an_imports_figures_hold_for_nulls_copies_withdrawn_rows_and_no_rows(spark, loaded):
+    withdrawal.withdraw_export(loaded, "enterprise", night(5))
+    copy = version("copied", stg_call_raw_id=7, duration_sec=-1)
+    blank = version(None, stg_call_raw_id=None, call_date=None, duration_sec=None)
+    staging = made_up.staging(spark, copy, copy, blank, version("out", stg_call_raw_id=9, load_ts=night(5)))
+    loading.import_staging(loaded, staging)
+    loading.import_fact(loaded, current_calls(made_up.staging(spark, copy, copy, blank)))
+    assert (fact_figures(loaded.snapshot()), loading.last_staging_id(loaded.snapshot())) == (FactFigures(2, 1, 7), 9)
+    for nothing in (loaded.read(STAGING).where("agent_num = 5"), staging.limit(0)):
+        loading.import_staging(loaded, nothing)
+        loading.import_fact(loaded, current_calls(nothing))
+        assert fact_figures(loaded.snapshot()) == FactFigures(0, 0, 0)
+        assert loading.last_staging_id(loaded.snapshot()) == 0
+
+
+def test_a_large_nightly_batch_is_not_scanned_for_its_size(cramped_spark, tmp_path, monkeypatch):
+    warehouse, exports = Warehouse(cramped_spark, str(tmp_path)), made_up.exports(cramped_spark, enterprise=BATCH)
+    counted, count = [], type(exports).count
+
+    def watched(rows):
+        counted.extend(rows.inputFiles())
+        return count(rows)
+
+    monkeypatch.setattr(type(exports), "count", watched)
+    assert incremental.nightly_refresh(warehouse, exports.limit(0), "quiet night")
+    assert incremental.nightly_refresh(warehouse, exports, "night")
+    assert not [file for file in counted if STAGING.name in file]
+    assert warehouse.read(FACT).count() == 4
+
+
 def test_a_withdrawal_equals_a_rebuild_without_the_export_across_stops_and_repeats(any_spark, tmp_path):
     faulty = {"source_system": "enterprise", "load_ts": night(3)}
     kept = [version("restored", agent_num=5), version("newer", load_ts=night(4)), version("removed", agent_num=None)]
